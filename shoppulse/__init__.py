@@ -1,3 +1,7 @@
 """Event analytics for a web shop's logs, as batch and streaming Spark jobs."""
 
+from shoppulse.sinks.tables import read_table
+from shoppulse.streaming.job import StreamOptions
+
+__all__ = ["StreamOptions", "read_table"]
 __version__ = "0.1.0"

@@ -7,26 +7,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from shoppulse.jobs.registry import JOBS
+from shoppulse.jobs.registry import JOBS, Job, is_streaming
 from shoppulse.plans.explain import plan_text
 from shoppulse.session import build_session
 from shoppulse.streaming.job import StreamOptions
 
-Job = Callable[..., DataFrame]
-
 
 def _settings(job: Job) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(job).parameters.values() if each.kind is each.KEYWORD_ONLY]
 
 
-def _is_streaming(job: Job) -> bool:
-    return "options" in inspect.signature(job).parameters
-
-
 def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     flag, default = "--" + setting.name.replace("_", "-"), setting.default
     if default is setting.empty:
@@ -52,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")
         command.add_argument("--explain", action="store_true", help="print the plans of the result")
         command.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
-        if _is_streaming(job):
+        if is_streaming(job):
             command.add_argument("--files-per-batch", type=int, help="at most this many files per micro-batch")
             command.add_argument("--interval", help="keep running and look for input this often, as in '30 seconds'")
             command.add_argument("--end-of-input", action="store_true", help="emit what still waits for event time")
@@ -65,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     job = JOBS[arguments.job]
     settings = {setting.name: getattr(arguments, setting.name) for setting in _settings(job)}
-    if _is_streaming(job):
+    if is_streaming(job):
         settings["options"] = StreamOptions(arguments.files_per_batch, arguments.interval, arguments.end_of_input)
 
     spark = build_session(f"shoppulse {arguments.job}", hive=arguments.hive)

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
+
 
 def space_separated(line: Column) -> Column:
     """The pieces between single spaces, as an array.
@@ -36,7 +38,7 @@ def unsigned(text: Column, max_digits: int) -> Column:
 
 def plain_decimal(text: Column) -> Column:
     """``text`` as a double if it is digits with an optional minus sign and fraction, else null."""
-    return F.when(matches(text, r"-?[0-9]+(\.[0-9]+)?"), text.cast("double"))
+    return F.when(matches(text, PLAIN_DECIMAL), text.cast("double"))
 
 
 def shortest_decimal(number: Column) -> Column:

@@ -9,13 +9,15 @@ from shoppulse.functions.time import utc_day, window_label
 from shoppulse.jobs.ads.limit import DAILY_LIMIT, with_verdict
 from shoppulse.jobs.ads.provinces import LAST_HOUR, province_panes
 from shoppulse.plans.lineage import cached
-from shoppulse.sinks.tables import AppendTable, KeyedTable, read_all
+from shoppulse.sinks.tables import AppendTable, KeyedTable, append_routed, read_all
 from shoppulse.sources.logs import AD_CLICKS
 from shoppulse.streaming.arrivals import count_on
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
-from shoppulse.streaming.panes import refreshed_windows
+from shoppulse.streaming.panes import PaneStore
 
 JUDGED_SCHEMA = f"{AD_CLICKS.schema}, utc_day date, verdict string, msg string"
+COUNTS_SCHEMA = "utc_day date, user_id bigint, ad_id bigint, cnt bigint"
+COUNTS_KEYS = ["utc_day", "user_id", "ad_id"]
 VERDICT_OUTPUTS = {"pass": "passed", "warn": "warnings", "drop": "dropped"}
 
 
@@ -24,23 +26,15 @@ def _click_stream(job: StreamJob, day: Column) -> DataFrame:
     return clicks.withColumn("utc_day", day)
 
 
-def _click_counts(job: StreamJob) -> KeyedTable:
-    schema = "utc_day date, user_id bigint, ad_id bigint, cnt bigint"
-    return KeyedTable(job.state / "click_counts", schema, ["utc_day", "user_id", "ad_id"])
-
-
 def _judge(batch: Batch, counts: KeyedTable, limit: int) -> DataFrame:
     return with_verdict(count_on(batch.rows, counts, batch.number), F.col("cnt"), limit)
 
 
-def _route_by_verdict(job: StreamJob, day: Column, limit: int) -> DataFrame:
-    counts = _click_counts(job)
+def _route_by_verdict(job: StreamJob, day: Column, counts: KeyedTable, limit: int) -> DataFrame:
     outputs = {verdict: AppendTable(job.folder / name, JUDGED_SCHEMA) for verdict, name in VERDICT_OUTPUTS.items()}
 
     def handle(batch: Batch) -> None:
-        with cached(_judge(batch, counts, limit)) as judged:
-            for verdict, output in outputs.items():
-                output.append(judged.where(F.col("verdict") == verdict), batch.number)
+        append_routed(_judge(batch, counts, limit), "verdict", outputs, batch.number)
 
     job.run(_click_stream(job, day), handle, in_seq_order=True)
     return read_all(outputs.values()).select("seq", "user_id", "ad_id", "utc_day", "verdict", "msg")
@@ -55,7 +49,9 @@ def stream_click_blacklist(
     limit: int = DAILY_LIMIT,
 ) -> DataFrame:
     """Judge each ad click for good as it arrives: pass, warn or drop. A late click counts for its own day."""
-    return _route_by_verdict(StreamJob(spark, "click_blacklist", data_dir, out_dir, options), utc_day("ts_s"), limit)
+    job = StreamJob(spark, "click_blacklist", data_dir, out_dir, options)
+    counts = KeyedTable(job.state / "click_counts", COUNTS_SCHEMA, COUNTS_KEYS)
+    return _route_by_verdict(job, utc_day("ts_s"), counts, limit)
 
 
 def wall_clock_day() -> Column:
@@ -63,6 +59,10 @@ def wall_clock_day() -> Column:
     return utc_day(F.unix_seconds(F.current_timestamp()))
 
 
+def _newest_day(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("utc_day") == counts.agg(F.max("utc_day")).scalar())
+
+
 def stream_click_blacklist_wall_clock(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +76,8 @@ def stream_click_blacklist_wall_clock(
     A script can't escape this limit by forging the times of its clicks.
     """
     job = StreamJob(spark, "wall_clock_blacklist", data_dir, out_dir, options)
-    return _route_by_verdict(job, wall_clock_day(), limit)
+    counts = KeyedTable(job.state / "click_counts", COUNTS_SCHEMA, COUNTS_KEYS, retain=_newest_day)
+    return _route_by_verdict(job, wall_clock_day(), counts, limit)
 
 
 def stream_ad_clicks_by_province(
@@ -89,25 +90,18 @@ def stream_ad_clicks_by_province(
 ) -> DataFrame:
     """Drop the clicks beyond the daily limit as they arrive, and keep the sliding counts per province current."""
     job = StreamJob(spark, "clicks_by_province", data_dir, out_dir, options)
-    counts = _click_counts(job)
-    panes = KeyedTable(
-        job.state / "panes",
-        "first_end bigint, last_end bigint, province string, cnt bigint",
-        keys=["first_end", "last_end", "province"],
-    )
+    counts = KeyedTable(job.state / "click_counts", COUNTS_SCHEMA, COUNTS_KEYS)
+    panes = PaneStore.of_counts(job, LAST_HOUR, province="string")
     warnings = AppendTable(job.folder / "warnings", JUDGED_SCHEMA)
     provinces = KeyedTable(
         job.folder / "province_counts", "window_end string, province string, cnt bigint", ["window_end", "province"]
     )
 
-    def count_windows(stored: DataFrame) -> DataFrame:
-        return LAST_HOUR.counts(stored, ["province"])
-
     def handle(batch: Batch) -> None:
         with cached(_judge(batch, counts, limit)) as judged:
             warnings.append(judged.where("verdict = 'warn'"), batch.number)
-            new_panes = province_panes(judged.where("verdict = 'pass'"))
-            fresh = refreshed_windows(batch, LAST_HOUR, panes, new_panes, F.sum("cnt").alias("cnt"), count_windows)
+            panes.add(batch, province_panes(judged.where("verdict = 'pass'")))
+        fresh = LAST_HOUR.counts(panes.reached_by(batch), ["province"])
         provinces.upsert(fresh.withColumn("window_end", window_label("window_end")), batch.number)
 
     job.run(_click_stream(job, utc_day("ts_s")), handle, time="ts_s", in_seq_order=True)

@@ -14,7 +14,7 @@ from shoppulse.sinks.reports import ReportLayout, publish_reports
 from shoppulse.sinks.tables import KeyedTable
 from shoppulse.sources.logs import USER_BEHAVIOR
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
-from shoppulse.streaming.panes import refreshed_windows
+from shoppulse.streaming.panes import PaneStore
 
 # The wording that the shop's display expects: the window's end, then place, item id and views.
 REPORT_LAYOUT = ReportLayout(
@@ -105,11 +105,7 @@ def stream_hot_items(
 ) -> DataFrame:
     """Keep the hot items of every window current as views stream in. A late view may change an old ranking."""
     job = StreamJob(spark, "hot_items", data_dir, out_dir, options)
-    panes = KeyedTable(
-        job.state / "panes",
-        "first_end bigint, last_end bigint, item_id bigint, cnt bigint",
-        keys=["first_end", "last_end", "item_id"],
-    )
+    panes = PaneStore.of_counts(job, LAST_HOUR, item_id="bigint")
     # A window only gains items, so its new ranking covers every place of the old one.
     rankings = KeyedTable(
         job.folder / "rankings",
@@ -118,9 +114,8 @@ def stream_hot_items(
     )
 
     def handle(batch: Batch) -> None:
-        new_panes, total = LAST_HOUR.panes(batch.rows, "ts_s", ["item_id"]), F.sum("cnt").alias("cnt")
-        fresh = refreshed_windows(batch, LAST_HOUR, panes, new_panes, total, lambda stored: rank_panes(stored, top))
-        rankings.upsert(fresh, batch.number)
+        panes.add(batch, LAST_HOUR.panes(batch.rows, "ts_s", ["item_id"]))
+        rankings.upsert(rank_panes(panes.reached_by(batch), top), batch.number)
 
     views = page_views(job.read(USER_BEHAVIOR)).where("item_id IS NOT NULL AND ts_s IS NOT NULL")
     job.run(views.select("item_id", "ts_s"), handle, time="ts_s")

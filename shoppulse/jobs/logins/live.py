@@ -20,7 +20,7 @@ from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.logs import LOGINS
 from shoppulse.streaming.arrivals import with_previous
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
-from shoppulse.streaming.watermark import run_by_event_time
+from shoppulse.streaming.watermark import EventTimeRule, run_by_event_time
 
 DISORDER_S = 3
 
@@ -30,15 +30,15 @@ def _login_stream(job: StreamJob) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _TimelyLogins:
+class _TimelyLogins(EventTimeRule):
     """An attempt that is ``disorder_s`` or more behind the clock is late, so seconds that old are settled."""
 
     disorder_s: int
     within_s: int
     held_schema = LOGINS.schema
 
-    def admit(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("ts_s") > F.col("clock") - self.disorder_s).select(*LOGINS.columns)
+    def admit(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(F.col("ts_s") > F.col("clock") - self.disorder_s).select(*LOGINS.columns)
 
 
 class _SettledPairs(_TimelyLogins):
@@ -54,13 +54,12 @@ class _SettledPairs(_TimelyLogins):
 class _SettledBursts(_TimelyLogins):
     """A burst is final when all of its seconds are settled."""
 
-    def admit(self, rows: DataFrame) -> DataFrame:
-        return super().admit(rows).where(IS_FAIL)
+    def prepare(self, held: DataFrame) -> DataFrame:
+        return fail_bursts(held)
 
     def release(self, held: DataFrame, clock_before: int, clock: int) -> tuple[DataFrame, DataFrame]:
-        bursts = fail_bursts(held)
         is_final = F.col("burst_start") + (self.within_s - 1) <= clock - self.disorder_s
-        return burst_alerts(bursts.where(is_final)), bursts.where(~is_final)
+        return burst_alerts(held.where(is_final)), held.where(~is_final)
 
 
 def stream_login_fail_pattern(

@@ -11,9 +11,7 @@ from shoppulse.functions.time import HOUR, MILLIS, MINUTE, whole_units, window_l
 from shoppulse.operators.joins import join_nearest
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.sinks.outputs import JobOutput
-from shoppulse.sinks.tables import SnapshotTable
 from shoppulse.sources.logs import MARKETING
-from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
 
 LAST_HOUR = SlidingWindows(size=HOUR, slide=1)
 KIND = ["channel", "behavior"]
@@ -25,11 +23,15 @@ def counted_events(events: DataFrame) -> DataFrame:
     return kept.select(*KIND, whole_units("ts_ms", MILLIS).alias("ts_s"))
 
 
-def last_hour_counts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of counted events per window and ``keys``, with the window's bounds as text."""
-    counts = LAST_HOUR.counts(LAST_HOUR.panes(counted_events(events), "ts_s", keys), keys)
+def with_text_bounds(counts: DataFrame) -> DataFrame:
+    """Put the window's bounds in front as text, in place of its end in seconds."""
     start, end = window_label(F.col("window_end") - LAST_HOUR.size), window_label("window_end")
-    return counts.select(start.alias("window_start"), end.alias("window_end"), *keys, "cnt")
+    return counts.select(start.alias("window_start"), end.alias("window_end"), *counts.drop("window_end").columns)
+
+
+def last_hour_counts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of counted events per window and ``keys``."""
+    return with_text_bounds(LAST_HOUR.counts(LAST_HOUR.panes(counted_events(events), "ts_s", keys), keys))
 
 
 def marketing_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,30 +69,3 @@ def marketing_channel_conversion(
     out = JobOutput(spark, out_dir)
     events = out.require(MARKETING.read(spark, data_dir), "user_id", "ts_ms")
     return out.publish("conversion", channel_conversion(events, within_s * MILLIS))
-
-
-def stream_marketing_last_hour(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Keep a board of the hour up to the newest event current: counts per channel and behaviour, and their total.
-
-    The window only moves forward, so the state is one count per second of the last hour.
-    """
-    job = StreamJob(spark, "marketing_board", data_dir, out_dir, options)
-    seconds = SnapshotTable(job.state / "seconds", "channel string, behavior string, ts_s bigint, cnt bigint")
-    board = SnapshotTable(
-        job.folder / "board", "channel string, behavior string, window_end string, cnt bigint, total_cnt bigint"
-    )
-    total = F.sum("cnt").alias("cnt")
-
-    def handle(batch: Batch) -> None:
-        end = batch.clock + 1
-        known = batch.rows.withColumn("cnt", F.lit(1)).unionByName(seconds.read(before=batch.number))
-        in_window = known.where(F.col("ts_s") >= end - LAST_HOUR.size)
-        seconds.replace(in_window.groupBy(*KIND, "ts_s").agg(total), batch.number)
-        hour = seconds.read(before=batch.number + 1)
-        overall = {"window_end": window_label(F.lit(end)), "total_cnt": hour.agg(total).scalar()}
-        board.replace(hour.groupBy(*KIND).agg(total).withColumns(overall), batch.number)
-
-    job.run(counted_events(job.read(MARKETING).where("ts_ms IS NOT NULL")), handle, time="ts_s")
-    return board.read()

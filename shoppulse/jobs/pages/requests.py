@@ -18,7 +18,7 @@ from shoppulse.sinks.tables import AppendTable
 from shoppulse.sources.lines import parse_requests
 from shoppulse.sources.logs import ACCESS_LOG
 from shoppulse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
-from shoppulse.streaming.watermark import run_by_event_time
+from shoppulse.streaming.watermark import EventTimeRule, run_by_event_time
 
 LAST_TEN_MINUTES = SlidingWindows(size=10 * MINUTE, slide=5)
 
@@ -70,21 +70,21 @@ def hot_urls_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 @dataclass(frozen=True)
-class _ClosingRankings:
+class _ClosingRankings(EventTimeRule):
     """A window closes once the clock is ``disorder_s`` past its end. Held are the panes of open windows."""
 
     top: int
     disorder_s: int
     held_schema = "first_end bigint, last_end bigint, url string, cnt bigint"
 
-    def admit(self, rows: DataFrame) -> DataFrame:
+    def admit(self, arrivals: DataFrame) -> DataFrame:
         first_open = window_end(F.col("clock") - self.disorder_s, LAST_TEN_MINUTES.slide)
-        pages = LAST_TEN_MINUTES.assign(rows.where("NOT is_static"), "ts_s")
+        pages = LAST_TEN_MINUTES.assign(arrivals.where("NOT is_static"), "ts_s")
         panes = LAST_TEN_MINUTES.from_window(pages, first_open).groupBy("first_end", "last_end", "url")
         return panes.agg(F.count("*").alias("cnt"))
 
     def release(self, held: DataFrame, clock_before: int, clock: int) -> tuple[DataFrame, DataFrame]:
-        first_open = window_end(F.lit(clock - self.disorder_s).cast("bigint"), LAST_TEN_MINUTES.slide)
+        first_open = F.lit(LAST_TEN_MINUTES.first_end_after(clock - self.disorder_s))
         closed = LAST_TEN_MINUTES.before_window(held, first_open)
         return _rank_panes(closed, self.top), LAST_TEN_MINUTES.from_window(held, first_open)
 
@@ -105,5 +105,5 @@ def stream_hot_urls(
     job = StreamJob(spark, "hot_urls", data_dir, out_dir, options)
     rankings = AppendTable(job.folder / "rankings", "window_end_ms bigint, rank_no int, url string, requests bigint")
     requests = parse_requests(job.read(ACCESS_LOG)).where("is_valid").select("seq", "ts_s", "url", "is_static")
-    run_by_event_time(job, requests, "ts_s", _ClosingRankings(top, disorder_s), rankings)
+    run_by_event_time(job, requests, "ts_s", _ClosingRankings(top, disorder_s), rankings, cache=True)
     return rankings.read()

@@ -1,186 +1,45 @@
-"""All jobs by name, for the command line."""
+"""All jobs by name."""
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
-from shoppulse.jobs.ads.conversion import ad_click_conversion
-from shoppulse.jobs.ads.fraud import click_fraud_early_score
-from shoppulse.jobs.ads.limit import ad_click_blacklist, ad_click_filter
-from shoppulse.jobs.ads.live import (
-    stream_ad_clicks_by_province,
-    stream_click_blacklist,
-    stream_click_blacklist_wall_clock,
-)
-from shoppulse.jobs.ads.provinces import ad_clicks_by_province, ad_clicks_by_province_filtered
-from shoppulse.jobs.items.funnel import purchase_funnel_by_category
-from shoppulse.jobs.items.hourly import hot_items_approx, item_views_incremental_merge
-from shoppulse.jobs.items.rankings import (
-    hot_items_full_ranking,
-    hot_items_per_category,
-    hot_items_rank_changes,
-    hot_items_report,
-    hot_items_top3,
-    stream_hot_items,
-)
-from shoppulse.jobs.landing.deliveries import (
-    behavior_csv_load,
-    csv_landing_quarantine,
-    csv_landing_validation,
-    stream_csv_landing_load,
-)
-from shoppulse.jobs.logins.failures import (
-    login_fail_buffered,
-    login_fail_pairwise,
-    login_fail_pattern,
-    login_fail_runs,
-    login_fail_then_success,
-)
-from shoppulse.jobs.logins.live import stream_login_fail_buffered, stream_login_fail_pairwise, stream_login_fail_pattern
-from shoppulse.jobs.logins.suspects import login_attack_groups, risky_users_daily
-from shoppulse.jobs.marketing.campaigns import (
-    marketing_by_channel,
-    marketing_channel_conversion,
-    marketing_total,
-    stream_marketing_last_hour,
-)
-from shoppulse.jobs.orders.lifecycle import order_deadline_times, order_state_merge, payment_delay_quantiles
-from shoppulse.jobs.orders.timeouts import order_timeout_pattern, order_timeout_state, stream_order_timeout
-from shoppulse.jobs.pages.requests import access_log_parse, hot_urls_report, hot_urls_top5, stream_hot_urls
-from shoppulse.jobs.payments.pairing import stream_tx_match
-from shoppulse.jobs.payments.reconciliation import (
-    landing_unmatched_transactions,
-    order_settlement_status,
-    reconciliation_by_channel,
-    tx_match,
-)
-from shoppulse.jobs.quality.lateness import late_row_report
-from shoppulse.jobs.sensors.catalog import sensor_catalog_query
-from shoppulse.jobs.sensors.live import (
-    stream_hot_sensor_upserts,
-    stream_sensor_count_histogram,
-    stream_sensor_count_retractions,
-    stream_sensor_silence,
-)
-from shoppulse.jobs.sensors.readings import (
-    sensor_condition_flags,
-    sensor_derived_fields,
-    sensor_id_hash,
-    sensor_reading_ranks,
-    sensor_totals,
-)
-from shoppulse.jobs.sensors.windows import sensor_tumble_count, sensor_window_custom_stats
-from shoppulse.jobs.text.key_times import stream_key_time_sets
-from shoppulse.jobs.text.words import lines_by_keyword, stream_word_count, word_count
-from shoppulse.jobs.topics.messages import sensor_changelog_merge, stream_topic_word_count
-from shoppulse.jobs.topics.readings import (
-    stream_sensor_count_upsert,
-    stream_sensor_relay,
-    stream_sensor_to_csv,
-    stream_sensor_topic_decode,
-)
-from shoppulse.jobs.traffic.counts import page_views_hourly, unique_visitors_hourly, unique_visitors_sliding
-from shoppulse.jobs.traffic.live import (
-    stream_site_traffic,
-    stream_unique_visitors_approx,
-    stream_unique_visitors_running,
-)
-from shoppulse.jobs.traffic.summaries import (
-    returning_visitors_approx,
-    unique_visitors_bitmap,
-    unique_visitors_sketch_rollup,
-)
+from pyspark.sql import DataFrame
 
-_ALL = (
-    ad_click_conversion,
-    click_fraud_early_score,
-    ad_click_filter,
-    ad_click_blacklist,
-    stream_click_blacklist,
-    stream_click_blacklist_wall_clock,
-    stream_ad_clicks_by_province,
-    ad_clicks_by_province,
-    ad_clicks_by_province_filtered,
-    purchase_funnel_by_category,
-    item_views_incremental_merge,
-    hot_items_approx,
-    hot_items_top3,
-    hot_items_full_ranking,
-    hot_items_per_category,
-    hot_items_report,
-    hot_items_rank_changes,
-    stream_hot_items,
-    csv_landing_validation,
-    csv_landing_quarantine,
-    behavior_csv_load,
-    stream_csv_landing_load,
-    login_fail_pattern,
-    login_fail_pairwise,
-    login_fail_buffered,
-    login_fail_runs,
-    login_fail_then_success,
-    stream_login_fail_pattern,
-    stream_login_fail_buffered,
-    stream_login_fail_pairwise,
-    login_attack_groups,
-    risky_users_daily,
-    marketing_by_channel,
-    marketing_total,
-    marketing_channel_conversion,
-    stream_marketing_last_hour,
-    order_deadline_times,
-    order_state_merge,
-    payment_delay_quantiles,
-    order_timeout_pattern,
-    order_timeout_state,
-    stream_order_timeout,
-    access_log_parse,
-    hot_urls_top5,
-    hot_urls_report,
-    stream_hot_urls,
-    stream_tx_match,
-    tx_match,
-    reconciliation_by_channel,
-    order_settlement_status,
-    landing_unmatched_transactions,
-    late_row_report,
-    sensor_catalog_query,
-    stream_sensor_count_retractions,
-    stream_hot_sensor_upserts,
-    stream_sensor_count_histogram,
-    stream_sensor_silence,
-    sensor_condition_flags,
-    sensor_derived_fields,
-    sensor_id_hash,
-    sensor_totals,
-    sensor_reading_ranks,
-    sensor_tumble_count,
-    sensor_window_custom_stats,
-    stream_key_time_sets,
-    word_count,
-    lines_by_keyword,
-    stream_word_count,
-    stream_topic_word_count,
-    sensor_changelog_merge,
-    stream_sensor_topic_decode,
-    stream_sensor_to_csv,
-    stream_sensor_relay,
-    stream_sensor_count_upsert,
-    page_views_hourly,
-    unique_visitors_hourly,
-    unique_visitors_sliding,
-    stream_site_traffic,
-    stream_unique_visitors_running,
-    stream_unique_visitors_approx,
-    unique_visitors_bitmap,
-    unique_visitors_sketch_rollup,
-    returning_visitors_approx,
-)
+from shoppulse import jobs
 
-JOBS = {job.__name__: job for job in _ALL}
+Job = Callable[..., DataFrame]
+
+
+def _find_jobs() -> Iterator[tuple[str, Job]]:
+    """The public functions of the subject packages whose parameters begin ``spark, data_dir, out_dir``."""
+    for found in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
+        if found.name != __name__:
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                parameters = list(inspect.signature(function).parameters)
+                if parameters[:3] == ["spark", "data_dir", "out_dir"] and not name.startswith("_"):
+                    yield name, function
+
+
+JOBS: dict[str, Job] = dict(_find_jobs())
+
+
+def is_streaming(job: Job) -> bool:
+    """Whether the job takes ``StreamOptions``."""
+    return "options" in inspect.signature(job).parameters
 
 
 def sql_definition(name: str) -> str | None:
-    """DuckDB SQL over the logs that gives the job's result with its default parameters, if SQL can state it."""
-    found = next(Path(__file__).parent.glob(f"*/{name}.sql"), None)
-    return None if found is None else found.read_text(encoding="utf-8")
+    """DuckDB SQL over the logs that gives the job's result with its default parameters, if SQL can state it.
+
+    A streaming job that ends with the same result as its batch namesake shares that one's SQL.
+    """
+    folder = Path(inspect.getfile(JOBS[name])).parent
+    for stem in (name, name.removeprefix("stream_")):
+        if (folder / f"{stem}.sql").exists():
+            return (folder / f"{stem}.sql").read_text(encoding="utf-8")
+    return None

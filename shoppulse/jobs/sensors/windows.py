@@ -10,7 +10,9 @@ from shoppulse.jobs.sensors.readings import KELVIN_AT_ZERO
 from shoppulse.operators.ordered import previous
 from shoppulse.operators.tumbling import MergeableAggregate, TumblingWindows, WindowFunction
 from shoppulse.sinks.outputs import JobOutput
+from shoppulse.sinks.tables import KeyedTable
 from shoppulse.sources.logs import SENSOR_READINGS
+from shoppulse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
 TEN_MINUTES = TumblingWindows(keys=["sensor_id"], time="ts_s", size=10 * MINUTE)
 
@@ -23,6 +25,34 @@ def sensor_tumble_count(spark: SparkSession, data_dir: str, out_dir: str | None
     return out.publish("counts", counts.selectExpr("sensor_id", "window_end * 1000 AS window_end_ms", "cnt"))
 
 
+def stream_sensor_tumble_count(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+    *,
+    lateness: str | None = None,
+) -> DataFrame:
+    """Keep each sensor's counts per ten minutes current, however late a reading comes.
+
+    A ``lateness`` such as "3 hours" bounds the state with Spark's watermark: a window is forgotten,
+    and readings for it are dropped, once an earlier micro-batch has brought a time that far past its
+    end. That watermark starts at the epoch, so it also drops all windows before 1970.
+    """
+    job = StreamJob(spark, "sensor_windows", data_dir, out_dir, options)
+    table = KeyedTable(
+        job.folder / "counts", "sensor_id string, window_end_ms bigint, cnt bigint", ["window_end_ms", "sensor_id"]
+    )
+    readings = job.read(SENSOR_READINGS).where("sensor_id IS NOT NULL AND ts_s IS NOT NULL")
+    timed = readings.withColumn("event_time", F.timestamp_seconds("ts_s"))
+    if lateness is not None:
+        timed = timed.withWatermark("event_time", lateness)
+    counts = timed.groupBy("sensor_id", F.window("event_time", f"{TEN_MINUTES.size} seconds")).count()
+    changed = counts.selectExpr("sensor_id", "unix_millis(window.end) AS window_end_ms", "count AS cnt")
+    job.run(changed, lambda batch: table.upsert(batch.rows, batch.number), output_mode="update", cache=True)
+    return table.read()
+
+
 def mean_kelvin() -> MergeableAggregate:
     """The mean absolute temperature, accumulated as a total and a count."""
     return MergeableAggregate(

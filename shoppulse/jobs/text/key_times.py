@@ -12,19 +12,19 @@ from shoppulse.sinks.tables import AppendTable
 from shoppulse.sources.lines import parse_key_times
 from shoppulse.sources.logs import KEY_TIME_LINES
 from shoppulse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
-from shoppulse.streaming.watermark import run_by_event_time
+from shoppulse.streaming.watermark import EventTimeRule, run_by_event_time
 
 
 @dataclass(frozen=True)
-class _ClosingSets:
+class _ClosingSets(EventTimeRule):
     """A window closes once the clock is ``disorder_ms`` past its end. A set has at most ``size_ms`` times."""
 
     size_ms: int
     disorder_ms: int
     held_schema = "event_key string, window_end_ms bigint, ts_ms bigint"
 
-    def admit(self, rows: DataFrame) -> DataFrame:
-        windowed = rows.withColumn("window_end_ms", window_end("ts_ms", self.size_ms))
+    def admit(self, arrivals: DataFrame) -> DataFrame:
+        windowed = arrivals.withColumn("window_end_ms", window_end("ts_ms", self.size_ms))
         timely = windowed.where(F.col("window_end_ms") > F.col("clock") - self.disorder_ms)
         return timely.select("event_key", "window_end_ms", "ts_ms")
 
@@ -47,5 +47,5 @@ def stream_key_time_sets(
     job = StreamJob(spark, "key_time_sets", data_dir, out_dir, options)
     sets = AppendTable(job.folder / "time_sets", "event_key string, window_end_ms bigint, times_ms array<bigint>")
     events = parse_key_times(job.read(KEY_TIME_LINES)).where("ts_ms IS NOT NULL").drop("line")
-    run_by_event_time(job, events, "ts_ms", _ClosingSets(size_ms, disorder_ms), sets)
+    run_by_event_time(job, events, "ts_ms", _ClosingSets(size_ms, disorder_ms), sets, cache=True)
     return sets.read()

@@ -53,5 +53,5 @@ def stream_word_count(
         running.append(counted.withColumnRenamed("cnt", "running_cnt"), batch.number)
 
     occurrences = job.read(TEXT_LINES).select("seq", F.posexplode(words(F.col("line"))).alias("index", "word"))
-    job.run(occurrences.selectExpr("seq", "index + 1 AS word_no", "word"), handle, in_seq_order=True)
+    job.run(occurrences.selectExpr("seq", "index + 1 AS word_no", "word"), handle, in_seq_order=True, cache=True)
     return running.read()

@@ -45,7 +45,7 @@ def _deliver(job: StreamJob, wanted: Column, write: Callable[[DataFrame, int], N
     messages = messages.withColumns(
         {"payload": F.expr("IF(is_valid, NULL, payload)"), "processed_at": F.current_timestamp()}
     )
-    job.run(messages.dropDuplicates(MESSAGE_ID), handle)
+    job.run(messages.dropDuplicates(MESSAGE_ID), handle, cache=True)
 
 
 def stream_sensor_topic_decode(
@@ -119,6 +119,7 @@ def stream_sensor_count_upsert(
     job = StreamJob(spark, "sensor_count", data_dir, out_dir, options)
     quarantine = _quarantine(job)
     table = KeyedTable(job.folder / "sensor_count", "sensor_id string, cnt bigint", ["sensor_id"])
+    table.create()
 
     def upsert(batch: Batch) -> None:
         table.upsert(batch.rows, batch.number)
@@ -130,7 +131,7 @@ def stream_sensor_count_upsert(
     messages = _decoded_messages(job).withColumn("reason", F.coalesce("reason", too_long))
     accepted = messages.where("reason IS NULL").select(*MESSAGE_ID, "sensor_id").dropDuplicates(MESSAGE_ID)
     rejected = messages.where("reason IS NOT NULL").dropDuplicates(MESSAGE_ID)
-    job.start(accepted.groupBy("sensor_id").agg(F.count("*").alias("cnt")), upsert, output_mode="update")
-    job.start(rejected, lambda batch: quarantine.append(batch.rows, batch.number), part="quarantine")
+    job.start(accepted.groupBy("sensor_id").agg(F.count("*").alias("cnt")), upsert, output_mode="update", cache=True)
+    job.start(rejected, lambda batch: quarantine.append(batch.rows, batch.number), part="quarantine", cache=True)
     job.wait()
     return table.read()

@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import HOUR, MILLIS, window_end_ms
 from shoppulse.jobs.traffic.counts import LAST_HOUR, page_views
-from shoppulse.jobs.traffic.summaries import estimated_visitors, visitor_sketch
+from shoppulse.jobs.traffic.summaries import (
+    count_visitor_bits,
+    estimated_visitors,
+    visitor_bitmaps,
+    visitor_bits,
+    visitor_sketch,
+)
+from shoppulse.operators.bitmaps import union
 from shoppulse.plans.lineage import cached
 from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.logs import USER_BEHAVIOR
 from shoppulse.streaming.arrivals import count_on, first_sightings
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
-from shoppulse.streaming.panes import refreshed_windows
+from shoppulse.streaming.panes import PaneStore
 
 VISIT = ["window_end_ms", "user_id"]
 
 
+def _visit_stream(job: StreamJob) -> DataFrame:
+    return page_views(job.read(USER_BEHAVIOR)).where("user_id IS NOT NULL AND ts_s IS NOT NULL")
+
+
 def _seen_visitors(job: StreamJob) -> KeyedTable:
     return KeyedTable(job.state / "seen_visitors", "window_end_ms bigint, user_id bigint", VISIT)
 
@@ -60,29 +71,39 @@ def stream_unique_visitors_running(
             counted = count_on(first_sightings(visits, seen, batch.number), totals, batch.number)
             early_counts.append(counted.withColumnRenamed("cnt", "visitors_so_far"), batch.number)
 
-    views = page_views(job.read(USER_BEHAVIOR)).where("user_id IS NOT NULL AND ts_s IS NOT NULL")
-    job.run(views.select("seq", window_end_ms("ts_s", HOUR), "user_id"), handle, in_seq_order=True)
+    job.run(_visit_stream(job).select("seq", window_end_ms("ts_s", HOUR), "user_id"), handle, in_seq_order=True)
     return early_counts.read()
 
 
+def stream_unique_visitors_bitmap(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Keep each hour's visitor count current in bounded space, with a stored bitmap of hashed user ids."""
+    job = StreamJob(spark, "bitmap_visitors", data_dir, out_dir, options)
+    bitmaps = visitor_bitmaps(job.folder)
+    visitors = KeyedTable(job.folder / "visitors", "window_end_ms bigint, visitors bigint", ["window_end_ms"])
+
+    def handle(batch: Batch) -> None:
+        bitmaps.merge(visitor_bits(batch.rows), batch.number, union())
+        reached = F.col("window_end_ms").between(batch.earliest * MILLIS + 1, (batch.latest + HOUR) * MILLIS)
+        visitors.upsert(count_visitor_bits(bitmaps.read(before=batch.number + 1).where(reached)), batch.number)
+
+    job.run(_visit_stream(job).select("user_id", "ts_s"), handle, time="ts_s")
+    return visitors.read()
+
+
 def stream_unique_visitors_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Keep estimates of the last hour's visitors current for every five minutes, from one sketch per five minutes."""
     job = StreamJob(spark, "estimated_visitors", data_dir, out_dir, options)
-    pane = ["first_end", "last_end"]
-    sketches = KeyedTable(job.state / "sketches", "first_end bigint, last_end bigint, sketch binary", pane)
+    sketches = PaneStore(job, LAST_HOUR, {}, "sketch binary", F.hll_union_agg("sketch").alias("sketch"))
     estimates = KeyedTable(job.folder / "visitors", "window_end_ms bigint, visitors_est bigint", ["window_end_ms"])
 
-    def estimate(panes: DataFrame) -> DataFrame:
-        return LAST_HOUR.expand(panes).groupBy("window_end").agg(estimated_visitors())
-
     def handle(batch: Batch) -> None:
-        new_panes = LAST_HOUR.assign(batch.rows, "ts_s").groupBy(*pane).agg(visitor_sketch())
-        union = F.hll_union_agg("sketch").alias("sketch")
-        fresh = refreshed_windows(batch, LAST_HOUR, sketches, new_panes, union, estimate)
-        estimates.upsert(fresh.withColumn("window_end_ms", F.col("window_end") * MILLIS), batch.number)
+        sketches.add(batch, LAST_HOUR.assign(batch.rows, "ts_s").groupBy("first_end", "last_end").agg(visitor_sketch()))
+        windows = LAST_HOUR.expand(sketches.reached_by(batch)).groupBy(F.expr("window_end * 1000 AS window_end_ms"))
+        estimates.upsert(windows.agg(estimated_visitors()), batch.number)
 
-    views = page_views(job.read(USER_BEHAVIOR)).where("user_id IS NOT NULL AND ts_s IS NOT NULL")
-    job.run(views.select("user_id", "ts_s"), handle, time="ts_s")
+    job.run(_visit_stream(job).select("user_id", "ts_s"), handle, time="ts_s")
     return estimates.read()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shoppulse.functions.hashing import decimal_text_hash
 from shoppulse.functions.time import DAY, HOUR, floor_to, utc_day, window_end_ms
 from shoppulse.jobs.traffic.counts import page_views
-from shoppulse.locations import output_folder
-from shoppulse.operators.bitmaps import bits_set, contains, members, to_bitmap
+from shoppulse.locations import Location, output_folder
+from shoppulse.operators.bitmaps import bits_set, contains, members, to_bitmap, union
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sinks.tables import KeyedTable, SnapshotTable
 from shoppulse.sources.logs import USER_BEHAVIOR
@@ -31,8 +31,19 @@ def estimated_visitors() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors_est")
 
 
-def _add_bits(bitmaps: KeyedTable, words: DataFrame) -> None:
-    bitmaps.merge(words, bitmaps.next_commit(), F.bit_or("bits").alias("bits"))
+def visitor_bitmaps(folder: Location) -> KeyedTable:
+    """The store of each hour's bitmap."""
+    schema = "window_end_ms bigint, word_no bigint, bits bigint"
+    return KeyedTable(folder / "bitmaps", schema, keys=["window_end_ms", "word_no"])
+
+
+def visitor_bits(views: DataFrame) -> DataFrame:
+    """The words of the hourly bitmaps in which the users of ``views`` set a bit."""
+    return to_bitmap(views, [window_end_ms("ts_s", HOUR)], decimal_text_hash("user_id", BITMAP_SEED, BITMAP_BITS))
+
+
+def count_visitor_bits(words: DataFrame) -> DataFrame:
+    return words.groupBy("window_end_ms").agg(bits_set().alias("visitors"))
 
 
 def unique_visitors_bitmap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,14 +54,9 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
-    bitmaps = KeyedTable(
-        output_folder(spark, out_dir) / "bitmaps",
-        "window_end_ms bigint, word_no bigint, bits bigint",
-        keys=["window_end_ms", "word_no"],
-    )
-    user_bit = decimal_text_hash("user_id", BITMAP_SEED, BITMAP_BITS)
-    _add_bits(bitmaps, to_bitmap(views, [window_end_ms("ts_s", HOUR)], user_bit))
-    return out.publish("visitors", bitmaps.read().groupBy("window_end_ms").agg(bits_set().alias("visitors")))
+    bitmaps = visitor_bitmaps(output_folder(spark, out_dir))
+    bitmaps.merge(visitor_bits(views), bitmaps.next_commit(), union())
+    return out.publish("visitors", count_visitor_bits(bitmaps.read()))
 
 
 def roll_up(hourly: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def returning_visitors_approx(spark: SparkSession, data_dir: str, out_dir: str |
         "utc_day date, word_no bigint, bits bigint",
         keys=["utc_day", "word_no"],
     )
-    _add_bits(record, to_bitmap(views, [utc_day("ts_s")], F.col("user_id")))
+    record.merge(to_bitmap(views, [utc_day("ts_s")], F.col("user_id")), record.next_commit(), union())
 
     # A word has one row per day, however busy its users are.
     earlier_days = Window.partitionBy("word_no").orderBy("utc_day").rowsBetween(Window.unboundedPreceding, -1)

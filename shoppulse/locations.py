@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,12 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def create(self) -> Location:
+        """Make this folder, unless it exists."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        return self
+
     def draft(self) -> Location:
         """An unused name in this folder that Spark's readers ignore, to write to before a rename."""
         return self / f"_draft-{uuid.uuid4().hex}"
@@ -55,21 +62,19 @@ class Location:
         system, path = self._resolve()
         system.delete(path, True)
 
-    def write_text(self, text: str) -> None:
-        system, path = self._resolve()
-        stream = system.create(path, False)
-        try:
+    def add_file(self, name: str, text: str) -> Location:
+        """Put a small new file into this folder. It appears whole or not at all."""
+        draft = self.draft()
+        system, path = draft._resolve()
+        with closing(system.create(path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.rename_to(self / name)
+        return self / name
 
     def read_text(self) -> str:
         system, path = self._resolve()
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

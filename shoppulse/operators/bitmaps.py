@@ -18,6 +18,11 @@ def to_bitmap(rows: DataFrame, keys: Sequence[Column | str], member: Column) ->
     return words.agg(F.expr("bit_or(shiftleft(1L, CAST(_member & 63 AS INT)))").alias("bits"))
 
 
+def union() -> Column:
+    """An aggregate: the ``bits`` that are set in any version of a word."""
+    return F.bit_or("bits").alias("bits")
+
+
 def bits_set() -> Column:
     """An aggregate: the number of members in the bitmap that a group's words make up."""
     return F.sum(F.bit_count("bits"))

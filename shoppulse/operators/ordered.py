@@ -9,22 +9,13 @@ with one row per slice. The sample only places the cuts: results are exact for a
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from shoppulse.session import shuffle_partitions
-
-MIN_SLICE_ROWS_SETTING = "spark.shoppulse.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 32_768
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 16
-# Bounds the list of cuts and, at two rows per cut, the broadcast summaries, whatever the size of the input.
-MAX_CUTS = 8192
+from shoppulse.operators.slices import Cuts
 
 _SLICE = "_slice"
 
@@ -100,7 +91,8 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_heavy_keys: bool
+    cuts: Cuts | None
+    """None if no key is heavy, which makes every scan a plain window."""
 
     @classmethod
     def of(
@@ -111,9 +103,8 @@ class OrderedGroups:
         Rows that tie in ``order`` stay in one slice, so it should tell a key's rows apart. If ``rows``
         are costly to compute, pass cheaper rows with the same key and order columns as ``like``.
         """
-        slice_no = _slice_number(rows if like is None else like, keys, order)
-        sliced = rows.withColumn(_SLICE, F.lit(0) if slice_no is None else slice_no)
-        return cls(sliced, tuple(keys), tuple(order), slice_no is not None)
+        cuts = Cuts.find(rows if like is None else like, keys, order)
+        return cls(rows if cuts is None else cuts.with_slice(rows, _SLICE), tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -123,7 +114,7 @@ class OrderedGroups:
         """Add one column per measure."""
         window = self._within_slice().orderBy(*self.order)
         scanned = self.sliced.withColumns({name: measure.within_slice(window) for name, measure in measures.items()})
-        if not self.has_heavy_keys:
+        if self.cuts is None:
             return replace(self, sliced=scanned)
 
         position, earlier = F.struct(*self.order), self._earlier_slices(Window.unboundedPreceding)
@@ -138,7 +129,7 @@ class OrderedGroups:
         row, depth = F.struct(*columns), len(names)
         window = self._within_slice().orderBy(*self.order)
         scanned = self.sliced.withColumns({name: F.lag(row, back).over(window) for back, name in enumerate(names, 1)})
-        if not self.has_heavy_keys:
+        if self.cuts is None:
             return replace(self, sliced=scanned)
 
         from_end = F.row_number().over(self._within_slice().orderBy(*map(F.desc, self.order)))
@@ -155,13 +146,13 @@ class OrderedGroups:
         return self._with_carry(scanned.withColumn("_place", F.row_number().over(window)), summaries, carry, combined)
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE) if self.has_heavy_keys else Window.partitionBy(*self.keys)
+        return Window.partitionBy(*self.keys) if self.cuts is None else Window.partitionBy(*self.keys, _SLICE)
 
     def _earlier_slices(self, start: int) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(start, -1)
 
     def _heavy_rows(self) -> DataFrame:
-        return self.sliced.where(F.col(_SLICE) > 0)
+        return self.sliced.where(self.cuts.is_heavy)
 
     def _with_carry(
         self, scanned: DataFrame, summaries: DataFrame, carry: Column, combined: dict[str, Column]
@@ -170,47 +161,3 @@ class OrderedGroups:
         carries = F.broadcast(summaries.select(slice_id.alias("_slice_id"), carry.alias("_carry")))
         joined = scanned.join(carries, slice_id == F.col("_slice_id"), "left")
         return replace(self, sliced=joined.withColumns(combined).drop("_slice_id", "_carry", "_place"))
-
-
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that is 0 for light keys and numbers a heavy key's slices along its order.
-
-    Returns None if no key is heavy. The cuts become a constant of the plan, so a task that is run
-    again after a failure puts every row in the same slice.
-    """
-    spark = rows.sparkSession
-    point = F.struct(F.xxhash64(*keys).alias("key_hash"), F.struct(*order).alias("position"))
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    per_slice = min(SAMPLES_PER_SLICE, min_slice_rows)
-    slices = min(MAX_CUTS, SLICES_PER_TASK * shuffle_partitions(spark))
-
-    sample = rows.select(*keys, *order).sample(per_slice / min_slice_rows, seed=0)
-    sample = sample.select(point.alias("point")).persist()
-    try:
-        total, heaviest = sample.groupBy("point.key_hash").count().agg(F.sum("count"), F.max("count")).first()
-        slice_samples = max(per_slice, (total or 0) // slices)
-        if not heaviest or heaviest < 2 * slice_samples:
-            return None
-        place = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
-        thinned = sample.sample(per_slice / slice_samples, seed=1).withColumn("place", place)
-        chosen = thinned.where(F.col("place") % per_slice == 0).limit(MAX_CUTS)
-        cuts_json = chosen.agg(F.to_json(F.collect_list("point"))).first()[0]
-    finally:
-        sample.unpersist()
-
-    key_hashes = [cut["key_hash"] for cut in json.loads(cuts_json)]
-    if not key_hashes:
-        return None
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(sample.schema["point"].dataType)))
-    is_heavy = F.xxhash64(*keys).isin(set(key_hashes))
-    return F.when(is_heavy, _count_below(cuts, len(key_hashes), point) + 1).otherwise(0)
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are below ``value``, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + stride) < value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -25,6 +25,8 @@ from shoppulse.operators.ranking import top_rows
 from shoppulse.plans.lineage import materialize
 from shoppulse.session import shuffle_partitions
 
+GRID_WINDOWS = 12
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -41,6 +43,10 @@ class SlidingWindows:
         if self.slide <= 0 or self.size <= 0 or self.size % self.slide:
             raise ValueError(f"the size {self.size} must be a positive multiple of the slide {self.slide}")
 
+    def first_end_after(self, time: int) -> int:
+        """The end of the first window that holds ``time``."""
+        return (time // self.slide + 1) * self.slide
+
     def assign(self, rows: DataFrame, time: Column | str) -> DataFrame:
         """Add the ends of the first and last window that hold each row: ``first_end`` and ``last_end``."""
         start = floor_to(time, self.slide)
@@ -72,7 +78,7 @@ class SlidingWindows:
 
         Ties go to the lower item.
         """
-        runs = self._runs(panes, [*within, item], ["cnt"])
+        runs = self._runs(panes, [item, *within], ["cnt"])
         runs = materialize(runs) if n is None else self._contenders(runs, item, n, within)
         ranked = top_rows(self.expand(runs), ["window_end", *within], "cnt", item, n)
         return ranked.select("window_end", *within, "rank_no", item, "cnt")
@@ -100,7 +106,7 @@ class SlidingWindows:
         return floor_to("first_end", self.size)
 
     def _runs(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """The keys, ``span``, ``first_end``, ``last_end`` and the totals, for each run with rows in it."""
+        """The keys, ``first_end``, ``last_end`` and the totals, for each run with rows in it."""
         next_span, leaves = f"span + {self.size}", f"last_end + {self.slide}"
         steps = panes.withColumn("span", self._span()).selectExpr(
             *(f"`{name}`" for name in (*keys, *sums)),
@@ -116,21 +122,22 @@ class SlidingWindows:
         so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         next_step = F.coalesce(F.lead("first_end").over(in_time), F.expr(next_span))
         totals = [F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in sums]
-        runs = steps.select(*keys, "span", "first_end", (next_step - self.slide).alias("last_end"), *totals)
+        runs = steps.select(*keys, "first_end", (next_step - self.slide).alias("last_end"), *totals)
         return runs.where("first_end <= last_end AND cnt > 0")
 
     def _contenders(self, runs: DataFrame, item: str, n: int, within: Sequence[str]) -> DataFrame:
-        """Leave out the runs that at least ``n`` other items beat in every one of their windows.
+        """Cut the runs into pieces along a fixed grid, and keep the best ``n`` of those over the same windows.
 
-        That holds for all but the best ``n`` runs over the same stretch, which bounds the runs of a
-        span however many items it has. It also holds for a run below the *bar*: the n-th best of the
-        lowest totals of those items that are present throughout the span.
+        The others are beaten in every one of their windows. A grid cell has room for only so many
+        different pieces, so what is left to expand no longer depends on the number of items.
         """
-        covered = F.sum(F.col("last_end") - F.col("first_end") + self.slide)
-        steady = runs.groupBy(*within, item, "span").agg(F.min("cnt").alias("bar_cnt"), covered.alias("covered"))
-        best_steady = top_rows(steady.where(F.col("covered") == self.size), [*within, "span"], "bar_cnt", item, n)
-        bars = best_steady.where(F.col("rank_no") == n).select(*within, "span", "bar_cnt", F.col(item).alias("bar_item"))
-
-        best_runs = top_rows(runs, [*within, "first_end", "last_end"], "cnt", item, n).drop("rank_no")
-        clears_bar = f"bar_cnt IS NULL OR cnt > bar_cnt OR (cnt = bar_cnt AND `{item}` <= bar_item)"
-        return best_runs.join(bars, [*within, "span"], "left").where(clears_bar).select(*runs.columns)
+        cell = GRID_WINDOWS * self.slide
+        cells = F.explode(F.sequence(floor_to("first_end", cell), "last_end", F.lit(cell).cast("bigint")))
+        cut = {
+            "first_end": F.expr("greatest(first_end, _cell)"),
+            "last_end": F.expr(f"least(last_end, _cell + {cell - self.slide})"),
+        }
+        # Both ends in one number, which sorts faster than two.
+        piece = F.expr(f"first_end * {GRID_WINDOWS} + (last_end - first_end)")
+        pieces = runs.withColumn("_cell", cells).withColumns(cut).withColumn("_piece", piece)
+        return top_rows(pieces, ["_piece", *within], "cnt", item, n).select(*runs.columns)

@@ -26,9 +26,10 @@ class JdbcTable:
         """Insert or replace ``rows``, creating the table if it is missing. Repeating this changes nothing.
 
         The executors fill a staging table side by side, and one statement then applies it atomically.
+        The staging table has no key, since a task that is run again inserts its rows again.
         """
         spark, staging = rows.sparkSession, f"{self.name}_{uuid4().hex[:12]}"
-        self._execute(spark, self.create_statement(self.name), self.create_statement(staging))
+        self._execute(spark, self.create_statement(self.name), self.create_statement(staging, keyed=False))
         try:
             writer = rows.select(*self.columns).write.option("numPartitions", MAX_CONNECTIONS)
             writer.jdbc(self.url, staging, mode="append")
@@ -36,17 +37,18 @@ class JdbcTable:
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
 
-    def create_statement(self, name: str) -> str:
+    def create_statement(self, name: str, keyed: bool = True) -> str:
         columns = ", ".join(f"{column} {sql_type} NOT NULL" for column, sql_type in self.columns.items())
+        key = f", PRIMARY KEY ({', '.join(self.keys)})" if keyed else ""
         # MySQL's default collation would take keys that differ in case or accents to be the same.
         collation = " COLLATE utf8mb4_0900_bin" if self._is_mysql else ""
-        return f"CREATE TABLE IF NOT EXISTS {name} ({columns}, PRIMARY KEY ({', '.join(self.keys)})){collation}"
+        return f"CREATE TABLE IF NOT EXISTS {name} ({columns}{key}){collation}"
 
     def upsert_statement(self, staging: str) -> str:
         names, values = ", ".join(self.columns), [name for name in self.columns if name not in self.keys]
-        insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
+        insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) staged"
         if self._is_mysql:
-            return f"{insert} ON DUPLICATE KEY UPDATE " + ", ".join(f"{name} = {staging}.{name}" for name in values)
+            return f"{insert} ON DUPLICATE KEY UPDATE " + ", ".join(f"{name} = staged.{name}" for name in values)
         assignments = ", ".join(f"{name} = excluded.{name}" for name in values)
         return f"{insert} ON CONFLICT ({', '.join(self.keys)}) DO UPDATE SET {assignments}"
 

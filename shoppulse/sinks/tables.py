@@ -3,15 +3,17 @@
 A commit is written under a hidden name and then renamed, so readers never see half of one and a
 stopped job leaves the table as it was. Writing a number that already exists does nothing, which
 makes a replayed micro-batch harmless. Reading ``before`` a number gives such a replay the very rows
-that the first attempt saw.
+that the first attempt saw. A table has one writer at a time, and ``read_table`` reads any of them.
 """
 
 from __future__ import annotations
 
+import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +22,10 @@ from shoppulse.locations import Location
 COMMIT = "commit"
 BASE = "base"
 DELETED = "is_deleted"
+DESCRIPTION = "_table.json"
 
 
-class Table:
+class Table(ABC):
     """What the three kinds of table share: the schema, the format and atomic commits."""
 
     def __init__(
@@ -40,6 +43,16 @@ class Table:
         self.partition_by = list(partition_by)
         self._written: list[tuple[int, Location]] = []
 
+    @abstractmethod
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, now or as they were before the commit numbered ``before``."""
+
+    def create(self) -> None:
+        """Create the empty table, unless it exists."""
+        if not (self.folder / DESCRIPTION).exists():
+            description = {"kind": type(self).__name__, "schema": self.schema.jsonValue(), "settings": self._settings()}
+            self.folder.add_file(DESCRIPTION, json.dumps(description))
+
     def commits(self, before: int | None = None) -> list[int]:
         """The numbers of the finished commits, rising."""
         return self._numbers(COMMIT, before)
@@ -50,6 +63,9 @@ class Table:
     def commit_folder(self, number: int) -> Location:
         return self.folder / f"{COMMIT}={number}"
 
+    def _settings(self) -> dict:
+        return {"file_format": self.file_format, "options": self.options}
+
     def _numbers(self, kind: str, before: int | None) -> list[int]:
         parts = (name.partition("=") for name in self.folder.names())
         numbers = sorted(int(number) for prefix, _, number in parts if prefix == kind)
@@ -60,6 +76,7 @@ class Table:
         target = self.folder / f"{kind}={number}"
         if target.exists():
             return
+        self.create()
         draft = self.folder.draft()
         rows.write.save(draft.path, self.file_format, partitionBy=self.partition_by, **self.options)
         draft.rename_to(target)
@@ -114,13 +131,22 @@ class KeyedTable(Table):
 
     Keys must not be null. Where one of them is a time, name it first: lookups then skip the files
     outside the range of time that they ask for. Every ``compact_every`` commits, the table is folded
-    into a ``base=<n>`` folder that stands for all commits up to n.
+    into a ``base=<n>`` folder that stands for all commits up to n. On that occasion, ``retain`` may
+    leave out rows that will never be asked for again.
     """
 
-    def __init__(self, folder: Location, schema: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self,
+        folder: Location,
+        schema: str | StructType,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         super().__init__(folder, schema)
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.retain = retain
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks some of them by their keys, before the costly merge of commits."""
@@ -163,6 +189,9 @@ class KeyedTable(Table):
         changes = new.join(old, unchanged, "left_anti").unionByName(gone, allowMissingColumns=True)
         self.upsert(changes, number, delete_if=F.col(DELETED))
 
+    def _settings(self) -> dict:
+        return {"keys": self.keys}
+
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add(DELETED, "boolean")
 
@@ -185,12 +214,35 @@ class KeyedTable(Table):
     def _compact(self, before: int) -> None:
         base, commits = self._layers(before)
         if len(commits) >= self.compact_every:
-            ordered = self.read(before).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-            self._write(ordered, commits[-1], BASE)
+            rows = self.retain(self.read(before))
+            self._write(rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), commits[-1], BASE)
             if base is not None:
                 self._discard_own(before=base)
 
 
-def read_all(tables: Iterable[AppendTable | SnapshotTable | KeyedTable]) -> DataFrame:
+def append_routed(rows: DataFrame, tag: str, tables: Mapping[str, AppendTable], number: int) -> None:
+    """Append each row to the table for its value of the column ``tag``, in one pass. The tables share a schema."""
+    missing = {value: table for value, table in tables.items() if not table.commit_folder(number).exists()}
+    if not missing:
+        return
+    first = next(iter(missing.values()))
+    draft = first.folder.draft()
+    route = F.array_position(F.lit(list(missing)), F.col(tag))
+    rows.to(first.schema).withColumn("route", route).where("route > 0").write.parquet(draft.path, partitionBy="route")
+    for place, table in enumerate(missing.values(), 1):
+        table.create()
+        (draft / f"route={place}").create().rename_to(table.commit_folder(number))
+    draft.remove()
+
+
+def read_all(tables: Iterable[Table]) -> DataFrame:
     """The rows of several tables of one schema."""
     return reduce(DataFrame.unionByName, (table.read() for table in tables))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, such as ``<output folder>/rankings``."""
+    folder = Location(spark, path)
+    description = json.loads((folder / DESCRIPTION).read_text())
+    kind = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, KeyedTable)}[description["kind"]]
+    return kind(folder, StructType.fromJson(description["schema"]), **description["settings"]).read()

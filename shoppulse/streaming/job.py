@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,15 @@ from shoppulse.plans.lineage import cached
 from shoppulse.session import default_settings
 from shoppulse.sources.logs import Log
 
+END_MARKER = "input_ended"
+
 # Keeps the state of deduplications and aggregations off the executors' heaps.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -87,13 +91,9 @@ class ProgressLog:
         return Progress() if newest is None else Progress(**json.loads((self._folder / str(newest)).read_text()))
 
     def write(self, progress: Progress) -> None:
-        target = self._folder / str(progress.number)
-        if target.exists():
-            return
-        draft = self._folder.draft()
-        draft.write_text(json.dumps(asdict(progress)))
-        draft.rename_to(target)
-        self._written.append(target)
+        name = str(progress.number)
+        if not (self._folder / name).exists():
+            self._written.append(self._folder.add_file(name, json.dumps(asdict(progress))))
         if len(self._written) > 2:
             self._written.pop(0).remove()
 
@@ -128,22 +128,24 @@ class StreamJob:
         output_mode: str = "append",
         time: str | None = None,
         in_seq_order: bool = False,
+        cache: bool = False,
     ) -> None:
         """Start a query that calls ``handle`` for each micro-batch of ``stream`` that has rows.
 
         ``time`` names an integer event time column without nulls. With ``in_seq_order``, a batch that
         reaches back before an earlier one fails the query, as the results would depend on the cuts.
+        ``cache`` computes each batch only once, which pays if the stream parses text or keeps state.
         """
         log = self._progress_log(part)
         seq, time = "seq" if in_seq_order else "NULL", time or "NULL"
 
         def process(rows: DataFrame, number: int) -> None:
-            with cached(rows):
+            with cached(rows) if cache else nullcontext():
                 extent = rows.selectExpr("count(*)", f"min({seq})", f"max({seq})", f"min({time})", f"max({time})")
                 count, first_seq, last_seq, earliest, latest = extent.first()
                 if not count:
                     return
-                if self._end_marker().exists():
+                if (self.state / END_MARKER).exists():
                     raise RuntimeError(f"{self.name} got new rows after its input was declared to have ended")
                 before = log.read(before=number)
                 if before.last_seq is not None and first_seq <= before.last_seq:
@@ -170,12 +172,9 @@ class StreamJob:
 
     def end_input(self, part: str = "main") -> Progress:
         """Refuse any further rows, and return how far the query came."""
-        if not self._end_marker().exists():
-            self._end_marker().write_text("")
+        if not (self.state / END_MARKER).exists():
+            self.state.add_file(END_MARKER, "")
         return self._progress_log(part).read()
 
-    def _end_marker(self) -> Location:
-        return self.state / "input_ended"
-
     def _progress_log(self, part: str) -> ProgressLog:
         return ProgressLog(self.state / "progress" / f"{self.name}.{part}")

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.sinks.tables import KeyedTable
-from shoppulse.streaming.job import Batch
-
-
-def refreshed_windows(
-    batch: Batch,
-    windows: SlidingWindows,
-    stored_panes: KeyedTable,
-    new_panes: DataFrame,
-    combined: Column,
-    evaluate: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge ``new_panes`` into the stored ones, and ``evaluate`` again the windows that the batch reaches.
-
-    ``combined`` is the aggregate that merges two versions of a pane. ``evaluate`` turns panes into
-    rows with a ``window_end``, and gets only the panes of the windows in question.
-    """
-    stored_panes.merge(new_panes, batch.number, combined)
-    last_end = batch.latest + windows.size
-    panes = stored_panes.read(before=batch.number + 1).where(f"last_end > {batch.earliest} AND first_end <= {last_end}")
-    return evaluate(panes).where(F.col("window_end").between(batch.earliest + 1, last_end))
+from shoppulse.streaming.job import Batch, StreamJob
+
+
+class PaneStore:
+    """A job's panes. ``keys`` gives their SQL types, and ``merged`` is the aggregate that joins two of a ``value``."""
+
+    def __init__(self, job: StreamJob, windows: SlidingWindows, keys: Mapping[str, str], value: str, merged: Column):
+        keys = {"first_end": "bigint", "last_end": "bigint", **keys}
+        schema = ", ".join([*(f"{name} {sql_type}" for name, sql_type in keys.items()), value])
+        self._table = KeyedTable(job.state / "panes", schema, list(keys))
+        self._windows = windows
+        self._merged = merged
+
+    @classmethod
+    def of_counts(cls, job: StreamJob, windows: SlidingWindows, **keys: str) -> PaneStore:
+        """A store for the results of ``windows.panes``."""
+        return cls(job, windows, keys, "cnt bigint", F.sum("cnt").alias("cnt"))
+
+    def add(self, batch: Batch, panes: DataFrame) -> None:
+        self._table.merge(panes, batch.number, self._merged)
+
+    def reached_by(self, batch: Batch) -> DataFrame:
+        """All panes so far, narrowed to the windows that overlap the batch's times. Only those can have changed."""
+        first_end = self._windows.first_end_after(batch.earliest)
+        beyond = self._windows.first_end_after(batch.latest) + self._windows.size
+        panes = self._table.read(before=batch.number + 1).where(f"last_end >= {first_end} AND first_end < {beyond}")
+        return self._windows.before_window(self._windows.from_window(panes, F.lit(first_end)), F.lit(beyond))

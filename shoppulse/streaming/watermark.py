@@ -8,7 +8,7 @@ run in thousands then drop the same rows and emit the same results.
 
 from __future__ import annotations
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +22,27 @@ from shoppulse.streaming.job import Batch, StreamJob
 END_OF_TIME = 1 << 62
 
 
-class EventTimeRule(Protocol):
+class EventTimeRule(ABC):
     """What a job holds back, and when it lets it go."""
 
     held_schema: str
 
-    def admit(self, rows: DataFrame) -> DataFrame:
-        """What to hold of new rows, each of which has the ``clock`` at its arrival. Late rows go here."""
+    @abstractmethod
+    def admit(self, arrivals: DataFrame) -> DataFrame:
+        """What to hold of new rows, each of which has the ``clock`` at its arrival. This drops the late ones."""
 
+    def prepare(self, held: DataFrame) -> DataFrame:
+        """Work on the held rows, old and new, that both halves of ``release`` need. It is done once."""
+        return held
+
+    @abstractmethod
     def release(self, held: DataFrame, clock_before: int, clock: int) -> tuple[DataFrame, DataFrame]:
         """The results that became final as the clock moved on, and what must still be held."""
 
 
-def run_by_event_time(job: StreamJob, stream: DataFrame, time: str, rule: EventTimeRule, output: AppendTable) -> None:
+def run_by_event_time(
+    job: StreamJob, stream: DataFrame, time: str, rule: EventTimeRule, output: AppendTable, cache: bool = False
+) -> None:
     """Apply ``rule`` to a stream that arrives in ``seq`` order, appending each result to ``output`` once."""
     held = SnapshotTable(job.state / "held", rule.held_schema)
 
@@ -42,14 +50,16 @@ def run_by_event_time(job: StreamJob, stream: DataFrame, time: str, rule: EventT
         clock_before = -END_OF_TIME if batch.clock_before is None else batch.clock_before
         clock = running_max(F.greatest(time, F.lit(clock_before)))
         arrivals = OrderedGroups.of(batch.rows, ["_stream"], ["seq"]).scan(clock=clock).rows
-        with cached(rule.admit(arrivals).unionByName(held.read(before=batch.number))) as waiting:
-            due, kept = rule.release(waiting, clock_before, batch.clock)
+        waiting = rule.admit(arrivals).unionByName(held.read(before=batch.number))
+        with cached(rule.prepare(waiting)) as prepared:
+            due, kept = rule.release(prepared, clock_before, batch.clock)
             output.append(due, batch.number)
             held.replace(kept, batch.number)
 
-    job.run(stream.withColumn("_stream", F.lit(0)), handle, time=time, in_seq_order=True)
+    # The clock runs across all keys, so the whole stream is one heavy key that gets sliced by seq.
+    job.run(stream.withColumn("_stream", F.lit(0)), handle, time=time, in_seq_order=True, cache=cache)
     if job.input_ends:
         progress = job.end_input()
         if progress.clock is not None:
-            due, _ = rule.release(held.read(), progress.clock, END_OF_TIME)
+            due, _ = rule.release(rule.prepare(held.read()), progress.clock, END_OF_TIME)
             output.append(due, progress.number + 1)

@@ -1,4 +1,4 @@
-"""Comparing a job's result with its SQL definition."""
+"""Comparing results with expected rows and with SQL definitions."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shoppulse.jobs.registry import sql_definition
 
 
-def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each log in ``data_dir``."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -54,6 +54,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert _same(*pair), f"{actual.slice(place, 1).to_pylist()} should be {expected.slice(place, 1).to_pylist()}"
 
 
-def assert_matches_definition(name: str, result: DataFrame, data_dir: Path) -> None:
+def assert_matches_definition(name: str, result: DataFrame, data_dir: Path | str) -> None:
     with connect(data_dir) as connection:
-        assert_same_rows(result.toArrow(), connection.execute(sql_definition(name)).to_arrow_table())
+        assert_same_rows(result.toArrow(), connection.sql(sql_definition(name)).to_arrow_table())
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, sorted with nulls first."""
+    chosen = result.select(*columns) if columns else result
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def query(data_dir: Path | str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.execute(sql).fetchall()
