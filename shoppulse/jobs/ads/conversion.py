@@ -32,7 +32,7 @@ def credit_purchases(clicks: DataFrame, purchases: DataFrame, within_s: int) ->
 def ad_click_conversion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, within_s: int = 15 * MINUTE
 ) -> DataFrame:
-    """Credit each purchase to the buyer's last ad click of the 15 minutes before it, and total per ad."""
+    """Last-click attribution: an ad earns a purchase if the buyer clicked it last, under 15 minutes before."""
     out = JobOutput(spark, out_dir)
     purchases = USER_BEHAVIOR.read(spark, data_dir).where("behavior = 'buy'")
     purchases = out.require(purchases, "user_id", "ts_s", name="set_aside_purchases")

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import utc_day, window_label
-from shoppulse.jobs.ads.limit import DAILY_LIMIT, with_verdict
+from shoppulse.jobs.ads.limit import DAILY_LIMIT, warning_click_no, with_verdict
 from shoppulse.jobs.ads.provinces import LAST_HOUR, province_panes
-from shoppulse.plans.lineage import cached
 from shoppulse.sinks.tables import AppendTable, KeyedTable, append_routed, read_all
 from shoppulse.sources.logs import AD_CLICKS
-from shoppulse.streaming.arrivals import count_on
+from shoppulse.streaming.arrivals import count_on, first_arrivals
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
 from shoppulse.streaming.panes import PaneStore
 
-JUDGED_SCHEMA = f"{AD_CLICKS.schema}, utc_day date, verdict string, msg string"
+VERDICT_SCHEMA = f"{AD_CLICKS.schema}, utc_day date, verdict string, msg string"
 COUNTS_SCHEMA = "utc_day date, user_id bigint, ad_id bigint, cnt bigint"
 COUNTS_KEYS = ["utc_day", "user_id", "ad_id"]
 VERDICT_OUTPUTS = {"pass": "passed", "warn": "warnings", "drop": "dropped"}
@@ -26,15 +25,12 @@ def _click_stream(job: StreamJob, day: Column) -> DataFrame:
     return clicks.withColumn("utc_day", day)
 
 
-def _judge(batch: Batch, counts: KeyedTable, limit: int) -> DataFrame:
-    return with_verdict(count_on(batch.rows, counts, batch.number), F.col("cnt"), limit)
-
-
 def _route_by_verdict(job: StreamJob, day: Column, counts: KeyedTable, limit: int) -> DataFrame:
-    outputs = {verdict: AppendTable(job.folder / name, JUDGED_SCHEMA) for verdict, name in VERDICT_OUTPUTS.items()}
+    outputs = {verdict: AppendTable(job.folder / name, VERDICT_SCHEMA) for verdict, name in VERDICT_OUTPUTS.items()}
 
     def handle(batch: Batch) -> None:
-        append_routed(_judge(batch, counts, limit), "verdict", outputs, batch.number)
+        screened = with_verdict(count_on(batch.rows, counts, batch.number), F.col("cnt"), limit)
+        append_routed(screened, "verdict", outputs, batch.number)
 
     job.run(_click_stream(job, day), handle, in_seq_order=True)
     return read_all(outputs.values()).select("seq", "user_id", "ad_id", "utc_day", "verdict", "msg")
@@ -48,7 +44,7 @@ def stream_click_blacklist(
     *,
     limit: int = DAILY_LIMIT,
 ) -> DataFrame:
-    """Judge each ad click for good as it arrives: pass, warn or drop. A late click counts for its own day."""
+    """Screen live ad clicks with a verdict that is never revised. A late click counts for its own day."""
     job = StreamJob(spark, "click_blacklist", data_dir, out_dir, options)
     counts = KeyedTable(job.state / "click_counts", COUNTS_SCHEMA, COUNTS_KEYS)
     return _route_by_verdict(job, utc_day("ts_s"), counts, limit)
@@ -71,7 +67,7 @@ def stream_click_blacklist_wall_clock(
     *,
     limit: int = DAILY_LIMIT,
 ) -> DataFrame:
-    """Judge each ad click as it arrives, with counts that start anew at midnight UTC by the wall clock.
+    """Screen live ad clicks with counts that start anew at midnight UTC by the wall clock.
 
     A script can't escape this limit by forging the times of its clicks.
     """
@@ -92,15 +88,16 @@ def stream_ad_clicks_by_province(
     job = StreamJob(spark, "clicks_by_province", data_dir, out_dir, options)
     counts = KeyedTable(job.state / "click_counts", COUNTS_SCHEMA, COUNTS_KEYS)
     panes = PaneStore.of_counts(job, LAST_HOUR, province="string")
-    warnings = AppendTable(job.folder / "warnings", JUDGED_SCHEMA)
+    warnings = AppendTable(job.folder / "warnings", VERDICT_SCHEMA)
     provinces = KeyedTable(
         job.folder / "province_counts", "window_end string, province string, cnt bigint", ["window_end", "province"]
     )
 
     def handle(batch: Batch) -> None:
-        with cached(_judge(batch, counts, limit)) as judged:
-            warnings.append(judged.where("verdict = 'warn'"), batch.number)
-            panes.add(batch, province_panes(judged.where("verdict = 'pass'")))
+        with first_arrivals(batch.rows, counts, batch.number, warning_click_no(limit)) as clicks:
+            screened = with_verdict(clicks, F.col("cnt"), limit)
+            warnings.append(screened.where("verdict = 'warn'"), batch.number)
+            panes.add(batch, province_panes(screened.where("verdict = 'pass'")))
         fresh = LAST_HOUR.counts(panes.reached_by(batch), ["province"])
         provinces.upsert(fresh.withColumn("window_end", window_label("window_end")), batch.number)
 

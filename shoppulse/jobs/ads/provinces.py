@@ -20,7 +20,7 @@ def province_panes(clicks: DataFrame) -> DataFrame:
 
 
 def ad_clicks_by_province(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the last hour's clicks per province, those beyond the daily limit included."""
+    """Where ads are clicked: the past hour's raw clicks per province, those beyond the daily limit included."""
     out = JobOutput(spark, out_dir)
     counts = LAST_HOUR.counts(province_panes(out.require(AD_CLICKS.read(spark, data_dir), "ts_s")), ["province"])
     return out.publish("province_counts", counts.withColumn("window_end", window_label("window_end")))
@@ -29,7 +29,7 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str, out_dir: str | Non
 def ad_clicks_by_province_filtered(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, limit: int = DAILY_LIMIT
 ) -> DataFrame:
-    """Count the last hour's clicks per province that the daily limit let pass, and those that it blocked."""
+    """How much the daily limit changes each province's figures: the past hour's passed and blocked clicks."""
     out = JobOutput(spark, out_dir)
     clicks = identified_clicks(spark, data_dir, out)
     # The blocked clicks are what is left of the total, so a flood of them is never sorted.

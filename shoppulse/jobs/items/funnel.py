@@ -27,7 +27,7 @@ def funnel_by_category(behavior: DataFrame, within_s: int) -> DataFrame:
 def purchase_funnel_by_category(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, within_s: int = 15 * MINUTE
 ) -> DataFrame:
-    """Follow each page view to a cart and then a purchase of that item by that user, all within 15 minutes."""
+    """Where each category loses its buyers: views, carts and purchases of an item within 15 minutes."""
     out = JobOutput(spark, out_dir)
     behavior = out.require(USER_BEHAVIOR.read(spark, data_dir), "user_id", "item_id", "ts_s")
     return out.publish("funnel", funnel_by_category(behavior, within_s))

@@ -51,6 +51,6 @@ def heavy_items(views: DataFrame, share: float) -> DataFrame:
 def hot_items_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, share: float = 0.01
 ) -> DataFrame:
-    """Find each hour's heavily viewed items in bounded space, without a counter for every item."""
+    """The items with a large share of an hour's views, from a fixed-size sketch instead of a count per item."""
     out = JobOutput(spark, out_dir)
     return out.publish("heavy_items", heavy_items(item_views(spark, data_dir, out), share))

@@ -42,13 +42,13 @@ def item_views(spark: SparkSession, data_dir: str, out: JobOutput, *also_needed:
 
 
 def hot_items_top3(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 3) -> DataFrame:
-    """Rank the three most viewed items of the last hour, every five minutes."""
+    """The shop's trending list: the past hour's three most viewed items, renewed every five minutes."""
     out = JobOutput(spark, out_dir)
     return out.publish("rankings", rank_items(item_views(spark, data_dir, out), top))
 
 
 def hot_items_full_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank every item that was viewed in the last hour, every five minutes."""
+    """The trending list without a cut-off, to follow the place of any item over time."""
     out = JobOutput(spark, out_dir)
     ranked = rank_items(item_views(spark, data_dir, out), top=None)
     return out.publish("rankings", ranked.select("window_end_ms", "item_id", "views", "rank_no"))
@@ -57,13 +57,13 @@ def hot_items_full_ranking(spark: SparkSession, data_dir: str, out_dir: str | No
 def hot_items_per_category(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 3
 ) -> DataFrame:
-    """Rank each category's three most viewed items. A view counts for the category on its own row."""
+    """A trending list for each category page. A view counts for the category on its own row."""
     out = JobOutput(spark, out_dir)
     return out.publish("rankings", rank_items(item_views(spark, data_dir, out, "category_id"), top, ["category_id"]))
 
 
 def hot_items_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 3) -> DataFrame:
-    """Render each window's hottest items as a text for display."""
+    """The trending list of each window as a ready-made text for the shop's display."""
     out = JobOutput(spark, out_dir)
     ranked = rank_items(item_views(spark, data_dir, out), top)
     return publish_reports(out, REPORT_LAYOUT.render(ranked, "item_id", "views"))
@@ -90,7 +90,7 @@ def rank_changes(ranked: DataFrame) -> DataFrame:
 def hot_items_rank_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 3
 ) -> DataFrame:
-    """Report only how the list of hot items changes: which items enter it, leave it or move."""
+    """The entries, exits and moves of the trending list, for consumers that only want the news."""
     out = JobOutput(spark, out_dir)
     return out.publish("changes", rank_changes(rank_items(item_views(spark, data_dir, out), top)))
 

@@ -50,7 +50,8 @@ def burst_alerts(bursts: DataFrame) -> DataFrame:
     sizes = bursts.groupBy("user_id", "burst_start").agg(
         F.min(F.struct("ts_s", "seq", "ip", "event_type")).alias("first"), F.count("*").alias("fails")
     )
-    return sizes.where("fails > 1").select("first.seq", "user_id", "first.ip", "first.event_type", "first.ts_s", "fails")
+    several = sizes.where("fails > 1")
+    return several.select("first.seq", "user_id", "first.ip", "first.event_type", "first.ts_s", "fails")
 
 
 def fail_runs(logins: DataFrame, within_s: int) -> DataFrame:
@@ -94,7 +95,7 @@ def login_fail_pairwise(
 
 
 def login_fail_buffered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect a user's failures for two seconds at a time, and alert on the first if there are several."""
+    """One alert, rather than one per pair, for a user who fails several times in two seconds."""
     out = JobOutput(spark, out_dir)
     return out.publish("alerts", burst_alerts(fail_bursts(identified_logins(spark, data_dir, out))))
 
@@ -102,7 +103,7 @@ def login_fail_buffered(spark: SparkSession, data_dir: str, out_dir: str | None
 def login_fail_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, within_s: int = QUICK_S
 ) -> DataFrame:
-    """Fold overlapping warnings into one incident per unbroken run of quick failures."""
+    """One incident per streak of quick failures, with its length and addresses, to size up a guessing attack."""
     out = JobOutput(spark, out_dir)
     return out.publish("incidents", fail_runs(identified_logins(spark, data_dir, out), within_s))
 
@@ -110,6 +111,6 @@ def login_fail_runs(
 def login_fail_then_success(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fails: int = 3, within_s: int = MINUTE
 ) -> DataFrame:
-    """Flag likely account takeovers: a success directly after three failures, all within a minute."""
+    """Logins that look like a guessed password: three failures, then a success, all within a minute."""
     out = JobOutput(spark, out_dir)
     return out.publish("takeovers", takeovers(identified_logins(spark, data_dir, out), fails, within_s))

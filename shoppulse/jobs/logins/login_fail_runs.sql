@@ -3,7 +3,8 @@ WITH logins AS (
     SELECT * FROM login_log WHERE user_id IS NOT NULL AND ts_s IS NOT NULL
 ), linked AS (
     SELECT *,
-        event_type = 'fail' AND lag(event_type) OVER attempts = 'fail' AND ts_s < lag(ts_s) OVER attempts + 2 AS continues
+        event_type = 'fail' AND lag(event_type) OVER attempts = 'fail'
+            AND ts_s < lag(ts_s) OVER attempts + 2 AS continues
     FROM logins
     WINDOW attempts AS (PARTITION BY user_id ORDER BY ts_s, seq)
 ), numbered AS (

@@ -1,4 +1,4 @@
-"""Accounts to review: those attacked from the same addresses, and those that raised alerts."""
+"""Suspicious accounts: those attacked from the same addresses, and those that raised alerts."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def attack_groups(fails: DataFrame) -> DataFrame:
 
 
 def login_attack_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group the accounts that are linked, over any number of steps, by failed logins from shared addresses."""
+    """Accounts that may be targets of one attacker, because shared addresses connect their failed logins."""
     out = JobOutput(spark, out_dir)
     fails = out.keep(LOGINS.read(spark, data_dir).where(IS_FAIL), F.expr("user_id IS NOT NULL AND ip != ''"))
     return out.publish("groups", attack_groups(fails))
@@ -56,7 +56,7 @@ def risky_users(clicks: DataFrame, logins: DataFrame, limit: int) -> DataFrame:
 def risky_users_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, limit: int = DAILY_LIMIT
 ) -> DataFrame:
-    """Combine ad blacklistings and login alerts into one daily list of users to review."""
+    """The abuse team's daily worklist: users who broke a click limit or raised login alerts."""
     out = JobOutput(spark, out_dir)
     clicks, logins = identified_clicks(spark, data_dir, out), identified_logins(spark, data_dir, out)
     return out.publish("risky_users", risky_users(clicks, logins, limit))

@@ -35,13 +35,13 @@ def last_hour_counts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def marketing_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every second, count the last hour's marketing events per channel and behaviour, without uninstalls."""
+    """A campaign's pulse: the past hour's events by channel and behaviour, second by second, uninstalls aside."""
     out = JobOutput(spark, out_dir)
     return out.publish("counts", last_hour_counts(out.require(MARKETING.read(spark, data_dir), "ts_ms"), KIND))
 
 
 def marketing_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every second, count all of the last hour's marketing events, without uninstalls."""
+    """A campaign's overall pulse: all of the past hour's events, second by second, uninstalls aside."""
     out = JobOutput(spark, out_dir)
     totals = last_hour_counts(out.require(MARKETING.read(spark, data_dir), "ts_ms"), keys=[])
     labelled = totals.selectExpr("window_start", "window_end", "'total' AS channel", "'total' AS behavior", "cnt")
@@ -65,7 +65,7 @@ def channel_conversion(events: DataFrame, within_ms: int) -> DataFrame:
 def marketing_channel_conversion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, within_s: int = 15 * MINUTE
 ) -> DataFrame:
-    """Compare the channels by their share of clicks that a purchase follows within 15 minutes."""
+    """Which channel is worth its money: the share of its clicks that led to a purchase in under 15 minutes."""
     out = JobOutput(spark, out_dir)
     events = out.require(MARKETING.read(spark, data_dir), "user_id", "ts_ms")
     return out.publish("conversion", channel_conversion(events, within_s * MILLIS))

@@ -82,14 +82,15 @@ def order_state_merge(
 
 def payment_delays(events: DataFrame) -> DataFrame:
     """Per order, its earliest ``create_s`` and the ``delay_s`` until its first pay at or after that."""
-    groups = OrderedGroups.of(events.selectExpr("*", "event_type = 'pay' AS is_pay"), ["order_id"], ["ts_s", "is_pay", "seq"])
+    marked = events.withColumn("is_pay", F.col("event_type") == "pay")
+    groups = OrderedGroups.of(marked, ["order_id"], ["ts_s", "is_pay", "seq"])
     scanned = groups.scan(create_s=running_min(F.expr("IF(is_pay, NULL, ts_s)"))).rows
     pays = scanned.where("is_pay AND create_s IS NOT NULL")
     return pays.groupBy("order_id", "create_s").agg(F.expr("min(ts_s - create_s) AS delay_s"))
 
 
 def payment_delay_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of the time to pay, per hour of order creation."""
+    """Whether 15 minutes is enough: the median, 90th and 99th percentile of the time to pay, hour by hour."""
     out = JobOutput(spark, out_dir)
     hours = payment_delays(creates_and_pays(spark, data_dir, out)).groupBy(window_end_ms("create_s", HOUR))
     quantiles = F.percentile_approx("delay_s", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

@@ -38,11 +38,11 @@ def creates_with_pay(events: DataFrame, within_s: int) -> DataFrame:
 def order_timeout_pattern(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, within_s: int = PAY_WITHIN_S
 ) -> DataFrame:
-    """Judge each create on its own: a success if a pay follows in under 15 minutes, else a timeout."""
+    """Give each create its own outcome: a success if a pay follows in under 15 minutes, else a timeout."""
     out = JobOutput(spark, out_dir)
     creates = creates_with_pay(creates_and_pays(spark, data_dir, out), within_s)
-    judged = creates.withColumn("outcome", F.expr("IF(pay_s IS NULL, 'timeout', 'success')"))
-    return out.route(judged, "outcome", OUTCOME_OUTPUTS)
+    decided = creates.withColumn("outcome", F.expr("IF(pay_s IS NULL, 'timeout', 'success')"))
+    return out.route(decided, "outcome", OUTCOME_OUTPUTS)
 
 
 def missed_deadlines(events: DataFrame, within_s: int) -> DataFrame:
@@ -121,7 +121,7 @@ def stream_order_timeout(
     """Report each live create as paid in time or, once event time reaches its deadline, as timed out.
 
     Events count however late they come, so a delayed pay turns a timeout into a success. A batch
-    judges again only its own orders and the pending ones, and only as far back as it reaches.
+    revisits only its own orders and the pending ones, and only as far back as it reaches.
     """
     job = StreamJob(spark, "order_timeout", data_dir, out_dir, options)
     history = KeyedTable(

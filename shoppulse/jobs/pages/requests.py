@@ -48,7 +48,7 @@ def rank_pages(requests: DataFrame, top: int) -> DataFrame:
 
 
 def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn raw web server lines into a typed table of requests, and quarantine the malformed ones."""
+    """Make the web server's log queryable: one typed row per request, and a quarantine for the rest."""
     out = JobOutput(spark, out_dir)
     requests = _valid_requests(spark, data_dir, out).selectExpr(
         "seq", "ip", "user_name", "ts_s * 1000 AS event_ms", "http_method", "url", "is_static"
@@ -57,13 +57,13 @@ def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def hot_urls_top5(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 5) -> DataFrame:
-    """Rank the five most requested pages of the last ten minutes, every five seconds."""
+    """Where the load is: the five busiest pages of the past ten minutes, renewed every five seconds."""
     out = JobOutput(spark, out_dir)
     return out.publish("rankings", rank_pages(_valid_requests(spark, data_dir, out), top))
 
 
 def hot_urls_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 5) -> DataFrame:
-    """Render each window's hottest pages as a text for display."""
+    """The busiest pages of each window as a ready-made text for the shop's display."""
     out = JobOutput(spark, out_dir)
     ranked = rank_pages(_valid_requests(spark, data_dir, out), top)
     return publish_reports(out, REPORT_LAYOUT.render(ranked, "url", "requests"))
@@ -98,7 +98,7 @@ def stream_hot_urls(
     top: int = 5,
     disorder_s: int = 1,
 ) -> DataFrame:
-    """Publish each window's hottest pages once, when the live log is a second past the window's end.
+    """The busiest pages from a live log. A window's list is final, and written, one second after its end.
 
     A late request counts in those of its windows that are still open.
     """

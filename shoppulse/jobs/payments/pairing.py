@@ -96,4 +96,4 @@ def stream_tx_match(
                 output.revise(reopened[status], outcomes.where(F.col("match_status") == status), batch.number)
 
     job.run(both_sides(job.read(ORDERS), job.read(RECEIPTS)), handle, time="ts_s")
-    return read_all(outputs.values()).select("tx_id", "match_status", "pay_seq", "order_id", "receipt_seq", "pay_channel")
+    return read_all(outputs.values()).drop("last_s", "least_seq", "pay_s", "receipt_s")

@@ -31,9 +31,11 @@ def match_status() -> Column:
 
 
 def _pays(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
+    events = ORDERS.read(spark, data_dir)
     # Other events normally have no transaction, which is no reason to set them aside.
-    pays = ORDERS.read(spark, data_dir).where("event_type = 'pay' OR tx_id != ''")
-    return out.keep(pays, F.expr(HAS_TRANSACTION), "set_aside_pays")
+    meant_as_pays = events.where("event_type = 'pay' OR tx_id != ''")
+    out.publish("set_aside_pays", meant_as_pays.where(f"({HAS_TRANSACTION}) IS NOT TRUE"))
+    return events.where(HAS_TRANSACTION)
 
 
 def _receipts(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
@@ -65,7 +67,8 @@ def reconciliation_by_channel(spark: SparkSession, data_dir: str, out_dir: str |
     out = JobOutput(spark, out_dir)
     transactions = match_transactions(_pays(spark, data_dir, out), _receipts(spark, data_dir, out))
     gap = F.abs(F.col("receipt_s") - F.col("pay_s"))
-    channels = transactions.fillna("", ["pay_channel"]).groupBy(utc_day(F.coalesce("pay_s", "receipt_s")), "pay_channel")
+    day = utc_day(F.coalesce("pay_s", "receipt_s"))
+    channels = transactions.fillna("", ["pay_channel"]).groupBy(day, "pay_channel")
     counts = [F.count_if(F.col("match_status") == status).alias(f"{status}_cnt") for status in STATUS_OUTPUTS]
     return out.publish("channels", channels.agg(*counts, F.avg(gap).alias("mean_gap_s"), F.max(gap).alias("max_gap_s")))
 
@@ -98,7 +101,7 @@ def order_settlement_status(
 
 
 def landing_unmatched_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reconcile straight from delivered order and receipt files: list the transactions that one side lacks."""
+    """An early check on delivered order and receipt files, before loading: the transactions that one side lacks."""
     out = JobOutput(spark, out_dir)
     feeds = (ORDER_FEED, RECEIPT_FEED)
     lines = CSV_LANDING.read(spark, data_dir).where(F.col("feed").isin([feed.name for feed in feeds]))

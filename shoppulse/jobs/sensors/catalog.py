@@ -10,6 +10,8 @@ from shoppulse.sinks.tables import SnapshotTable
 from shoppulse.sources.catalog import LOSSLESS_CSV, create_database, declare_csv_table, sql_name
 from shoppulse.sources.logs import SENSOR_READINGS
 
+FILE_SCHEMA = "sensor_id string, ts_s bigint, temperature double"
+
 
 def sensor_catalog_query(
     spark: SparkSession,
@@ -25,7 +27,7 @@ def sensor_catalog_query(
     A later run points the table at its own export only once that is complete.
     """
     folder = output_folder(spark, out_dir)
-    files = SnapshotTable(folder / "readings_csv", "sensor_id string, ts_s bigint, temperature double", "csv", LOSSLESS_CSV)
+    files = SnapshotTable(folder / "readings_csv", FILE_SCHEMA, "csv", LOSSLESS_CSV)
     export = files.next_commit()
     files.replace(SENSOR_READINGS.read(spark, data_dir), export)
 

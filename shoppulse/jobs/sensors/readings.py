@@ -63,7 +63,11 @@ def sensor_id_hash(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def sensor_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Total each sensor's readings: counts, the sum, the sum of distinct values, and a sum that is never null."""
+    """Counts and sums per sensor, from which means follow and dead sensors stand out.
+
+    ``temp_sum`` and ``distinct_sum`` are null for a sensor without any temperature, where ``temp_sum0``
+    is zero.
+    """
     out = JobOutput(spark, out_dir)
     readings = nan_as_null(out.require(SENSOR_READINGS.read(spark, data_dir), "sensor_id"))
     totals = readings.groupBy("sensor_id").agg(
@@ -76,7 +80,7 @@ def sensor_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def sensor_reading_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank and number each sensor's readings from hottest to coldest. Ties share a rank and number by arrival."""
+    """Each sensor's readings in order of heat, to find its extremes. Ties share a rank and number by arrival."""
     out = JobOutput(spark, out_dir)
     readings = out.require(nan_as_null(SENSOR_READINGS.read(spark, data_dir)), "sensor_id", "temperature")
     return out.publish("ranks", rank_all(readings.drop("ts_s"), ["sensor_id"], "temperature", "seq"))

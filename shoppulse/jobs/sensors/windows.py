@@ -18,7 +18,7 @@ TEN_MINUTES = TumblingWindows(keys=["sensor_id"], time="ts_s", size=10 * MINUTE)
 
 
 def sensor_tumble_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each sensor's readings per ten minutes, whatever their temperature."""
+    """How regularly each sensor reports: its readings per ten minutes, whatever their temperature."""
     out = JobOutput(spark, out_dir)
     readings = out.require(SENSOR_READINGS.read(spark, data_dir), "sensor_id", "ts_s")
     counts = TEN_MINUTES.aggregate(readings, cnt=F.count("*"))
@@ -77,7 +77,10 @@ def window_stats(readings: DataFrame, **statistics: MergeableAggregate | WindowF
 
 
 def sensor_window_custom_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply a user-defined aggregate and a user-defined window function to each sensor's finite readings."""
+    """How hot and how jumpy each sensor is per ten minutes, and an example of user-defined window statistics.
+
+    Only finite temperatures count. Pass other statistics to ``window_stats``.
+    """
     out = JobOutput(spark, out_dir)
     usable = F.expr("sensor_id IS NOT NULL AND ts_s IS NOT NULL AND abs(temperature) < double('inf')")
     readings = out.keep(SENSOR_READINGS.read(spark, data_dir), usable)

@@ -43,7 +43,7 @@ def lines_by_keyword(
 def stream_word_count(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Emit a word's new running total every time it occurs in a stream of lines, split at ASCII white space."""
+    """Running word totals from a stream of lines: one row per occurrence, split at ASCII white space."""
     job = StreamJob(spark, "running_words", data_dir, out_dir, options)
     totals = KeyedTable(job.state / "totals", "word string, cnt bigint", ["word"])
     running = AppendTable(job.folder / "running_totals", "seq bigint, word_no int, word string, running_cnt bigint")

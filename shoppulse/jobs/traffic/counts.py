@@ -19,14 +19,17 @@ def page_views(behavior: DataFrame) -> DataFrame:
 
 
 def page_views_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the page views of each hour. Views without a time are set aside."""
+    """Page views per hour, the shop's basic measure of traffic.
+
+    Views without a time are set aside; a missing user or item is no obstacle.
+    """
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "ts_s")
     return out.publish("page_views", views.groupBy(window_end_ms("ts_s", HOUR)).agg(F.count("*").alias("views")))
 
 
 def unique_visitors_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count exactly the distinct users who viewed a page in each hour."""
+    """The exact size of each hour's audience: how many different users viewed a page."""
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
     hours = views.groupBy(window_end_ms("ts_s", HOUR))
@@ -34,7 +37,7 @@ def unique_visitors_hourly(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def unique_visitors_sliding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every five minutes, count exactly the distinct users who viewed a page in the last hour."""
+    """The exact audience of the past hour in steps of five minutes, for a smoother curve than hourly figures give."""
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
     counts = LAST_HOUR.distinct_counts(views, "ts_s", "user_id")

@@ -36,10 +36,12 @@ def _seen_visitors(job: StreamJob) -> KeyedTable:
 def stream_site_traffic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Keep a table of each hour's page views and exact visitors current. Anonymous views count as views only."""
+    """Hourly views and exact visitors for a live dashboard. An anonymous view counts as a view only."""
     job = StreamJob(spark, "site_traffic", data_dir, out_dir, options)
     seen = _seen_visitors(job)
-    traffic = KeyedTable(job.folder / "traffic", "window_end_ms bigint, views bigint, visitors bigint", ["window_end_ms"])
+    traffic = KeyedTable(
+        job.folder / "traffic", "window_end_ms bigint, views bigint, visitors bigint", keys=["window_end_ms"]
+    )
     totals = [F.sum("views").alias("views"), F.sum("visitors").alias("visitors")]
 
     def handle(batch: Batch) -> None:
@@ -58,7 +60,7 @@ def stream_site_traffic(
 def stream_unique_visitors_running(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Emit the hour's visitor count so far whenever a new visitor appears, without waiting for the hour's end."""
+    """A ticker of the hour's audience: each newcomer gives a row with the count so far."""
     job = StreamJob(spark, "running_visitors", data_dir, out_dir, options)
     seen = _seen_visitors(job)
     totals = KeyedTable(job.state / "totals", "window_end_ms bigint, cnt bigint", ["window_end_ms"])

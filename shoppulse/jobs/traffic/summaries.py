@@ -10,6 +10,7 @@ from shoppulse.functions.time import DAY, HOUR, floor_to, utc_day, window_end_ms
 from shoppulse.jobs.traffic.counts import page_views
 from shoppulse.locations import Location, output_folder
 from shoppulse.operators.bitmaps import bits_set, contains, members, to_bitmap, union
+from shoppulse.plans.lineage import cached
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sinks.tables import KeyedTable, SnapshotTable
 from shoppulse.sources.logs import USER_BEHAVIOR
@@ -47,10 +48,11 @@ def count_visitor_bits(words: DataFrame) -> DataFrame:
 
 
 def unique_visitors_bitmap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each hour's visitors in a stored bitmap of 2^29 bits, in which each user's hash sets one.
+    """Hourly audience from a stored bitmap of 2^29 bits, whose size is capped however many users come.
 
-    Users that share a bit count once. A later run into the same folder adds its rows to the bitmaps.
-    Rows that were seen before set the same bits again, and so change no count.
+    Each user's hash sets one bit. Users that share a bit count once. A later run into the same folder
+    adds its rows to the bitmaps. Rows that were seen before set the same bits again, and so change no
+    count.
     """
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
@@ -68,7 +70,11 @@ def roll_up(hourly: DataFrame) -> DataFrame:
 
 
 def unique_visitors_sketch_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a view count and a visitor sketch per hour, and answer days and the whole log from those."""
+    """Audience per hour, day and overall, from one stored sketch per hour.
+
+    Distinct counts can't be added up, but sketches can be merged, so longer periods need no second pass
+    over the log.
+    """
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
     summaries = SnapshotTable(
@@ -80,11 +86,11 @@ def unique_visitors_sketch_rollup(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def returning_visitors_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tell whether each day's visitors were seen on an earlier day, from the input's first day on.
+    """Mark each day's visitors as new or returning, from the input's first day on, to follow retention.
 
-    The record of past visitors is a bitmap over user ids per day, which takes a few bits per user
-    where ids are dense. Unlike a Bloom filter it needs no capacity chosen in advance, and it never
-    mistakes a new user for a returning one. The next day's run needs only that day's log.
+    The record of past visitors is a bitmap over user ids per day, which takes a few bits per user where
+    ids are dense. Unlike a Bloom filter it needs no capacity chosen in advance, and it never mistakes a
+    new user for a returning one. The next day's run needs only that day's log.
     """
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
@@ -93,12 +99,13 @@ def returning_visitors_approx(spark: SparkSession, data_dir: str, out_dir: str |
         "utc_day date, word_no bigint, bits bigint",
         keys=["utc_day", "word_no"],
     )
-    record.merge(to_bitmap(views, [utc_day("ts_s")], F.col("user_id")), record.next_commit(), union())
+    with cached(to_bitmap(views, [utc_day("ts_s")], F.col("user_id"))) as words:
+        record.merge(words, record.next_commit(), union())
+        first_day_no = words.agg(F.min(F.unix_date("utc_day"))).first()[0]
 
     # A word has one row per day, however busy its users are.
     earlier_days = Window.partitionBy("word_no").orderBy("utc_day").rowsBetween(Window.unboundedPreceding, -1)
     history = record.read().withColumn("seen_before", F.bit_or("bits").over(earlier_days))
-    first_day = views.agg(utc_day(F.min("ts_s"))).scalar()
-    visitors = members(history.where(F.col("utc_day") >= first_day), "user_id")
+    visitors = members(history.where(F.unix_date("utc_day") >= first_day_no), "user_id")
     is_returning = contains(F.col("seen_before"), F.col("user_id"))
     return out.publish("visitors", visitors.select("utc_day", "user_id", is_returning.alias("is_returning")))

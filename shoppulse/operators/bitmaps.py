@@ -31,7 +31,8 @@ def bits_set() -> Column:
 def members(words: DataFrame, name: str) -> DataFrame:
     """Repeat each word for every bit set in ``bits``, with that bit's number as the column ``name``."""
     positions = words.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-    return positions.where("getbit(bits, _bit) = 1").withColumn(name, F.expr("shiftleft(word_no, 6) | _bit")).drop("_bit")
+    set_bits = positions.where("getbit(bits, _bit) = 1")
+    return set_bits.withColumn(name, F.expr("shiftleft(word_no, 6) | _bit")).drop("_bit")
 
 
 def contains(word: Column, member: Column) -> Column:

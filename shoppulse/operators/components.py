@@ -45,5 +45,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"IF(xxhash64({salt}, a) < xxhash64({salt}, b), a, b) AS to")
-    return ends.groupBy("node").agg(F.min_by("to", F.xxhash64(F.lit(salt), "to")).alias("component"))
+    """For each node, whichever of its neighbours and itself has the least hash."""
+    lesser_end = f"IF(xxhash64({salt}, a) < xxhash64({salt}, b), a, b)"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS choice")
+    return ends.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(salt), "choice")).alias("component"))

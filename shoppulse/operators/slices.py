@@ -77,6 +77,7 @@ class Cuts:
         searched = rows.withColumns({"_place": self.place, "_cuts": self.places, "_below": F.lit(0)})
         for power in reversed(range(self.length.bit_length())):
             further = f"_below + {1 << power}"
-            searched = searched.withColumn("_below", F.expr(f"IF(get(_cuts, {further} - 1) < _place, {further}, _below)"))
+            step = F.expr(f"IF(get(_cuts, {further} - 1) < _place, {further}, _below)")
+            searched = searched.withColumn("_below", step)
         # Left free to trace the result back, the optimiser would inline step into step, to exponential size.
         return with_computed_once(searched, **{name: F.col("_below")}).drop("_place", "_cuts", "_below")

@@ -154,9 +154,8 @@ class KeyedTable(Table):
         if narrow is not None and layers:
             changes = narrow(changes)
         if layers > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            newest = F.max_by(F.struct(DELETED, *values), COMMIT).alias("newest")
-            changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+            values = [DELETED, *(name for name in self.schema.names if name not in self.keys)]
+            changes = changes.groupBy(*self.keys).agg(*(F.max_by(name, COMMIT).alias(name) for name in values))
         return changes.where(f"NOT {DELETED}").select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:

@@ -6,13 +6,16 @@ A key that floods a batch is therefore spread over many tasks, which a per-key c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.operators.joins import join_lookup
 from shoppulse.operators.ordered import OrderedGroups, previous, running_sum
-from shoppulse.operators.ranking import last_row
+from shoppulse.operators.ranking import first_rows, last_row
+from shoppulse.plans.lineage import cached
 from shoppulse.sinks.tables import KeyedTable
 
 
@@ -29,6 +32,20 @@ def count_on(rows: DataFrame, totals: KeyedTable, number: int, order: Sequence[s
     return counted.where(F.col(order[0]).isNotNull()).select(*rows.columns, F.col("_so_far").alias("cnt"))
 
 
+@contextmanager
+def first_arrivals(rows: DataFrame, totals: KeyedTable, number: int, n: int) -> Iterator[DataFrame]:
+    """Like ``count_on``, where only each key's first ``n`` rows matter: the others are shed before the shuffle.
+
+    The rows stay cached for the length of the block.
+    """
+    earlier = totals.lookup(rows, before=number).withColumnRenamed("cnt", "_earlier")
+    numbered = join_lookup(first_rows(rows, totals.keys, ["seq"], n, "_place"), earlier, totals.keys, "left")
+    counted = numbered.select(*rows.columns, F.expr("coalesce(_earlier, 0) + _place AS cnt"))
+    with cached(counted.where(F.col("cnt") <= n)) as first:
+        totals.upsert(first.groupBy(*totals.keys).agg(F.max("cnt").alias("cnt")), number)
+        yield first
+
+
 def with_previous(rows: DataFrame, last_rows: KeyedTable, number: int) -> DataFrame:
     """Add ``before``, a struct of the key's previous row by ``seq``, and commit the new ``last_rows``.
 

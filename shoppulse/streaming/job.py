@@ -8,6 +8,7 @@ of the micro-batch, so a batch that Spark replays after a failure is written exa
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
@@ -155,7 +156,9 @@ class StreamJob:
                 log.write(Progress(number, last_seq, batch.clock))
 
         trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
-        writer = stream.writeStream.queryName(f"{self.name}.{part}").outputMode(output_mode).trigger(**trigger)
+        # Spark runs one query of a name at a time, which keeps a second run off the same folder.
+        query_name = f"{self.name}.{part}.{zlib.crc32(self.folder.uri().encode()):08x}"
+        writer = stream.writeStream.queryName(query_name).outputMode(output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoints" / f"{self.name}.{part}").path)
         with default_settings(self.spark, STATE_STORE_SETTINGS):
             self._queries.append(writer.foreachBatch(process).start())

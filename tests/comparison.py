@@ -51,7 +51,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if actual[name].equals(expected[name]):
             continue
         for place, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-            assert _same(*pair), f"{actual.slice(place, 1).to_pylist()} should be {expected.slice(place, 1).to_pylist()}"
+            assert _same(*pair), f"{actual.take([place]).to_pylist()} should be {expected.take([place]).to_pylist()}"
 
 
 def assert_matches_definition(name: str, result: DataFrame, data_dir: Path | str) -> None:

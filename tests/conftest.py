@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shoppulse.locations import Location
 from shoppulse.operators.slices import MIN_SLICE_ROWS_SETTING
 from shoppulse.session import default_settings
+from tests.failures import unreliable_rename
 from tests.inbox import Inbox
 from tests.odd_logs import odd_logs
 
@@ -18,7 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -33,6 +38,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "rename_to", unreliable_rename)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample logs in the sizes sf0.001, sf0.01 and sf0.1."""

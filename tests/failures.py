@@ -4,24 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 import pytest
 
 from shoppulse.locations import Location
 from shoppulse.sinks.tables import DESCRIPTION
 
+_commits_left: dict[str, int] = {}
+_rename_to = Location.rename_to
+
+
+def unreliable_rename(draft: Location, target: Location) -> None:
+    """Stands in for ``Location.rename_to``, the step that makes a commit visible."""
+    for folder, left in _commits_left.copy().items():
+        if target.path.startswith(folder) and not target.path.endswith(DESCRIPTION):
+            if not left:
+                raise OSError("simulated stop")
+            _commits_left[folder] = left - 1
+    _rename_to(draft, target)
+
 
 @contextmanager
-def stopped_after(commits: int) -> Iterator[None]:
-    """Let ``commits`` commits through and fail the next one. The block must end with that failure."""
-    rename_to, attempts = Location.rename_to, count()
-
-    def failing_rename(draft: Location, target: Location) -> None:
-        if not target.path.endswith(DESCRIPTION) and next(attempts) >= commits:
-            raise OSError("simulated stop")
-        rename_to(draft, target)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(Location, "rename_to", failing_rename)
-        yield
+def stopped(folder: str, after_commits: int) -> Iterator[None]:
+    """Let so many commits below ``folder`` through and fail the next. The block must end with that failure."""
+    _commits_left[folder] = after_commits
+    try:
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+    finally:
+        del _commits_left[folder]

@@ -68,7 +68,8 @@ def test_fraud_scores_rank_the_held_out_day(spark, sample_data):
         data_dir,
         """
         SELECT user_id, ad_id, count(*) >= 102 FROM ad_click_log
-        WHERE user_id IS NOT NULL AND ad_id IS NOT NULL AND ts_s // 86400 = (SELECT max(ts_s) // 86400 FROM ad_click_log)
+        WHERE user_id IS NOT NULL AND ad_id IS NOT NULL
+            AND ts_s // 86400 = (SELECT max(ts_s) // 86400 FROM ad_click_log)
         GROUP BY ALL HAVING count(*) >= 10
         """,
     )

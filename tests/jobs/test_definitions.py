@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from shoppulse import StreamOptions
 from shoppulse.jobs.registry import JOBS, is_streaming, sql_definition
+from shoppulse.operators.slices import MIN_SLICE_ROWS_SETTING
+from shoppulse.session import default_settings
+from shoppulse.streaming.job import STATE_STORE_SETTINGS
 from tests.comparison import assert_matches_definition
-from tests.failures import stopped_after
+from tests.failures import stopped
+from tests.inbox import Inbox
 from tests.odd_logs import odd_logs
 
 DEFINED = [name for name in JOBS if sql_definition(name)]
@@ -15,23 +22,56 @@ STREAMS = [name for name in DEFINED if is_streaming(JOBS[name])]
 BATCH_JOBS = [name for name in DEFINED if name not in STREAMS]
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the job of every selected test that uses the fixture. One small job leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_data):
+    data_dir = str(sample_data / "sf0.001")
+    return side_by_side(request, lambda name: assert_matches_definition(name, JOBS[name](spark, data_dir), data_dir))
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_data, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def check(name: str) -> None:
+        assert_matches_definition(name, JOBS[name](spark, odd_data, str(outputs / name)), odd_data)
+
+    with default_settings(spark, {MIN_SLICE_ROWS_SETTING: "8"}):
+        return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    scratch, logs = tmp_path_factory.mktemp("streams"), odd_logs(seed=2)
+
+    def check(name: str) -> None:
+        job, inbox, out_dir = JOBS[name], Inbox(scratch / name / "in"), str(scratch / name / "out")
+        job(spark, inbox.deliver_part(logs, 0, of=3), out_dir)
+        with stopped(out_dir, after_commits=1):
+            job(spark, inbox.deliver_part(logs, 1, of=3), out_dir)
+        result = job(spark, inbox.deliver_part(logs, 2, of=3), out_dir, StreamOptions(end_of_input=True))
+        assert_matches_definition(name, result, inbox.path)
+
+    with default_settings(spark, STATE_STORE_SETTINGS):
+        return side_by_side(request, check)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_logs(spark, sample_data, name):
-    data_dir = sample_data / "sf0.001"
-    assert_matches_definition(name, JOBS[name](spark, str(data_dir)), data_dir)
+def test_on_the_sample_logs(sample_runs, name):
+    sample_runs[name].result()
 
 
-@pytest.mark.usefixtures("small_slices")
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_written_output_on_odd_logs_with_heavy_keys(spark, odd_data, out_dir, name):
-    assert_matches_definition(name, JOBS[name](spark, odd_data, out_dir), odd_data)
+def test_written_output_on_odd_logs_with_heavy_keys(odd_runs, name):
+    odd_runs[name].result()
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_that_is_stopped_halfway_through_a_batch_resumes_exactly(spark, inbox, out_dir, name):
-    job, logs = JOBS[name], odd_logs(seed=2)
-    job(spark, inbox.deliver_part(logs, 0, of=3), out_dir)
-    with stopped_after(commits=1):
-        job(spark, inbox.deliver_part(logs, 1, of=3), out_dir)
-    result = job(spark, inbox.deliver_part(logs, 2, of=3), out_dir, StreamOptions(end_of_input=True))
-    assert_matches_definition(name, result, inbox.path)
+def test_stream_that_is_stopped_halfway_through_a_batch_resumes_exactly(interrupted_runs, name):
+    interrupted_runs[name].result()

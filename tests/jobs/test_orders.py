@@ -10,7 +10,7 @@ from shoppulse.jobs.payments.reconciliation import STATUS_OUTPUTS, tx_match
 from shoppulse.session import default_settings
 from shoppulse.sources.logs import ORDERS, RECEIPTS
 from tests.comparison import assert_matches_definition, rows_of
-from tests.failures import stopped_after
+from tests.failures import stopped
 from tests.odd_logs import odd_logs
 
 
@@ -47,7 +47,7 @@ def test_pending_order_times_out_and_a_late_pay_corrects_that(spark, inbox, out_
 def test_merge_resumes_after_a_stop_and_takes_each_row_once(spark, inbox, out_dir):
     logs = {ORDERS: odd_logs(seed=4)[ORDERS]}
     inbox.deliver_part(logs, 0, of=2)
-    with stopped_after(commits=2):
+    with stopped(out_dir, after_commits=2):
         order_state_merge(spark, inbox.path, out_dir, portions=3)
     assert len(list(Path(out_dir, "order_state").glob("commit=*"))) == 1
 

@@ -13,7 +13,7 @@ from shoppulse.jobs.topics.messages import sensor_changelog_merge
 from shoppulse.jobs.topics.readings import stream_sensor_count_upsert, stream_sensor_to_csv, stream_sensor_topic_decode
 from shoppulse.sources.logs import SENSOR_READINGS, SENSOR_TOPIC
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
-from tests.failures import stopped_after
+from tests.failures import stopped
 from tests.inbox import Inbox
 from tests.odd_logs import EPOCH
 
@@ -60,7 +60,7 @@ def test_watermark_drops_a_reading_for_a_forgotten_window(spark, inbox, out_dir)
 def test_decoding_stamps_each_message_once_despite_redelivery_and_a_stop(spark, inbox, out_dir):
     started = time.time()
     inbox.deliver(SENSOR_TOPIC, messages("a,100,1.5,extra", "a, 100,1.5", None) * 2)
-    with stopped_after(commits=1):
+    with stopped(out_dir, after_commits=1):
         stream_sensor_topic_decode(spark, inbox.path, out_dir)
     inbox.deliver(SENSOR_TOPIC, messages("a,100,1.5,extra", "a, 100,1.5", None, "b ,0,-2", ",1,1", "a,1,1."))
     decoded = stream_sensor_topic_decode(spark, inbox.path, out_dir)
@@ -96,6 +96,6 @@ def test_older_upsert_never_undoes_a_delete_and_a_stopped_merge_changes_nothing(
 
     assert merge(5, None) == merge(4, "old") == []
     assert merge(6, "") == merge(5, None) == [("",)]
-    with stopped_after(commits=1):
+    with stopped(out_dir, after_commits=1):
         merge(7, "new")
     assert rows_of(read_table(spark, f"{out_dir}/current_values"), "payload") == [("",)]

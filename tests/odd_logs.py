@@ -15,7 +15,8 @@ from shoppulse.sources import logs
 from shoppulse.sources.logs import Log
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-SENSORS = ["sensor_2", "sensor_1 ", "Sensor_1", "", "straße", "炉🌡", "x" * 20, "y" * 21, '"a,\r\nsensor_1', "\ufeffsensor_1"]
+SENSORS = ["sensor_2", "sensor_1 ", "Sensor_1", "", "straße", "炉🌡", "x" * 20, "y" * 21]
+SENSORS += ['"a,\r\nsensor_1', "\ufeffsensor_1"]
 
 
 class _Dice(random.Random):
@@ -37,15 +38,16 @@ class _Dice(random.Random):
         if self.random() < 0.3:
             place = self.randrange(len(fields))
             field = fields[place]
-            broken = ["", f" {field}", f"{field}\r", f"{field}\u2028", f"-{field}", f'"{field}"', "9" * 19, "１２", "1.5", "1e3"]
-            fields[place] = self.choice(broken)
+            broken = ["", f" {field}", f"{field}\r", f"{field}\u2028", f"-{field}", f'"{field}"']
+            fields[place] = self.choice([*broken, "9" * 19, "１２", "1.5", "1e3"])
         return separator.join(self.choice([fields] * 12 + [fields[:-1], [*fields, "extra", ""], []]))
 
 
 def _behavior(dice: _Dice) -> Iterator[tuple]:
     for seq, time in dice.arrivals(900, [0, 0, 0, 1, 59, 60] * 40 + [4000], [1, 300, 900, 7200]):
         user = dice.mostly(7, -3, 0, 64, -(2**63), 2**63 - 1, *range(100, 130))
-        values = user, dice.mostly(5, *range(1, 12)), dice.mostly(1, 2, 3), dice.mostly("pv", "pv", "cart", "buy", "PV"), time
+        item, category = dice.mostly(5, *range(1, 12)), dice.mostly(1, 2, 3)
+        values = user, item, category, dice.mostly("pv", "pv", "cart", "buy", "PV"), time
         yield seq, *map(dice.or_null, values)
 
 
@@ -94,7 +96,8 @@ def _topic(dice: _Dice) -> list[tuple]:
     messages = []
     for number in range(500):
         sensor = dice.mostly("sensor_1", *SENSORS)
-        payload = dice.corrupt([sensor, str(number), dice.mostly("65", "070.50", "-0.001", "-0", "12345678.9", "NaN")], ",")
+        temperature = dice.mostly("65", "070.50", "-0.000012", "-0", "12345678.9", "NaN")
+        payload = dice.corrupt([sensor, str(number), temperature], ",")
         payload = dice.choice([payload] * 8 + [None, "  ", " link  up "])
         messages.append((number // 3, number % 3, dice.or_null(sensor), payload, EPOCH + timedelta(seconds=number)))
         if dice.random() < 0.2:
@@ -103,10 +106,11 @@ def _topic(dice: _Dice) -> list[tuple]:
 
 
 def _requests(dice: _Dice) -> Iterator[tuple]:
+    odd_urls = ["/a.css", "/a.CSS", "/a.js", "/a.js?v=3", "/ｚ", "/🌡", "/%s"]
     bad_times = ["31/02/1970:00:00:00", "01/01/1970:24:00:00", "01/01/1970:00:00:60", "1/1/1970:00:00:00"]
     for seq, time in dice.arrivals(900, [0, 0, 1, 1, 4, 5] * 40 + [700], [1, 2, 5, 300, 900]):
         moment = dice.choice([f"{EPOCH + timedelta(seconds=time):%d/%m/%Y:%H:%M:%S}"] * 60 + bad_times)
-        url = dice.mostly("/", "/a.css", "/a.CSS", "/a.js", "/a.js?v=3", "/ｚ", "/🌡", "/%s", *(f"/{n}" for n in range(9)))
+        url = dice.mostly("/", *odd_urls, *(f"/{number}" for number in range(9)))
         yield seq, dice.corrupt(["192.0.2.1", "-", dice.mostly("-", "u7"), moment, "+0800", "GET", url], " ")
 
 
@@ -134,7 +138,8 @@ def _deliveries(dice: _Dice) -> list[tuple]:
                 ("receipt", [tx_id, "card", seconds]),
                 ("LOGIN", ["7", "192.0.2.7", "fail", seconds]),
             ][number % 6]
-            lines.append((f"file-{number}", line_no, feed, ",".join(fields) if number < 6 else dice.corrupt(fields, ",")))
+            line = ",".join(fields) if number < 6 else dice.corrupt(fields, ",")
+            lines.append((f"file-{number}", line_no, feed, line))
     return lines + lines[::3]
 
 

@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoppulse.operators.ordered import OrderedGroups, latest, previous, row_number, running_max, running_min, running_sum
+from shoppulse.operators.ordered import (
+    OrderedGroups,
+    latest,
+    previous,
+    row_number,
+    running_max,
+    running_min,
+    running_sum,
+)
 from shoppulse.operators.slices import MAX_CUTS, Cuts
 from tests.comparison import rows_of
 

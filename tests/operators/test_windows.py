@@ -57,7 +57,9 @@ def test_own_aggregate_and_window_function_see_order_and_bounds(values):
         merge={"low": F.min, "high": F.max},
         finish=lambda low, high: high - low,
     )
-    longest_wait = WindowFunction(F.expr("max(time - coalesce(before.time, window_start))"), {"before": previous("time")})
+    longest_wait = WindowFunction(
+        measures={"before": previous("time")}, result=F.expr("max(time - coalesce(before.time, window_start))")
+    )
     assert rows_of(TENS.aggregate(values, spread=spread, longest_wait=longest_wait)) == [
         ("a", -10, 0, 0.0, 9),
         ("a", 0, 10, 8.0, 7),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoppulse.locations import Location, shared_folder
 from shoppulse.sinks.tables import AppendTable, KeyedTable, SnapshotTable, read_table
 from tests.comparison import rows_of
-from tests.failures import stopped_after
+from tests.failures import stopped
 
 SCHEMA = "key bigint, value string"
 
@@ -32,7 +32,7 @@ def test_append_is_atomic_and_a_repeated_commit_does_nothing(spark, folder, fram
     table = AppendTable(folder, SCHEMA)
     assert rows_of(table.read()) == []
     table.append(frame("(1, 'a')"), 0)
-    with stopped_after(commits=0):
+    with stopped(folder.path, after_commits=0):
         table.append(frame("(2, 'lost')"), 1)
     table.append(frame("(1, 'again')"), 0)
     table.append(frame("(2, 'b')"), 1)

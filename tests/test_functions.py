@@ -22,8 +22,8 @@ def test_space_separated_keeps_leading_and_inner_empty_words_only(spark):
 
 
 def test_words_split_at_ascii_white_space_only(spark):
-    assert apply(spark, words, [" a\tb\x0bc\fd\r\ne f　g\x1f ", " "]) == [
-        ["a", "b", "c", "d", "e f　g\x1f"],
+    assert apply(spark, words, [" a\tb\x0bc\fd\r\ne\u00a0f\u3000g\x1f ", " "]) == [
+        ["a", "b", "c", "d", "e\u00a0f\u3000g\x1f"],
         [],
     ]
 
@@ -40,7 +40,8 @@ def test_shortest_decimal_has_no_exponent_and_no_spare_digits(spark):
 
 
 def test_calendar_values_are_utc_through_clock_changes_and_before_the_epoch(spark):
-    seconds = [-1, 0, *range(1_710_030_600, 1_710_060_000, 1800), *range(1_730_590_200, 1_730_620_000, 1800), 9_999_999_999]
+    spring, autumn = range(1_710_030_600, 1_710_060_000, 1800), range(1_730_590_200, 1_730_620_000, 1800)
+    seconds = [-1, 0, *spring, *autumn, 9_999_999_999]
     moments = [datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=each) for each in seconds]
     assert apply(spark, window_label, seconds, "bigint") == [f"{moment:%Y/%m/%d-%H:%M:%S}" for moment in moments]
     assert apply(spark, utc_day, seconds, "bigint") == [moment.date() for moment in moments]
