@@ -9,9 +9,11 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from shoppulse.jobs.registry import JOBS, Job, is_streaming
 from shoppulse.plans.explain import plan_text
-from shoppulse.session import build_session
+from shoppulse.session import build_session, default_settings, local_defaults
 from shoppulse.streaming.job import StreamOptions
 
 
@@ -53,6 +55,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.explain:
+        print(plan_text(result))
+    if arguments.show is not None:
+        result.show(arguments.show, truncate=False)
+    elif arguments.output is None and not arguments.explain:
+        result.show(truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     job = JOBS[arguments.job]
@@ -61,10 +72,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings["options"] = StreamOptions(arguments.files_per_batch, arguments.interval, arguments.end_of_input)
 
     spark = build_session(f"shoppulse {arguments.job}", hive=arguments.hive)
-    result = job(spark, arguments.input, arguments.output, **settings)
-    if arguments.explain:
-        print(plan_text(result))
-    if arguments.show is not None:
-        result.show(arguments.show, truncate=False)
-    elif arguments.output is None and not arguments.explain:
-        result.show(truncate=False)
+    with default_settings(spark, local_defaults(spark)):
+        _print(job(spark, arguments.input, arguments.output, **settings), arguments)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from shoppulse.session import is_local
+
 
 @dataclass(frozen=True)
 class Location:
@@ -90,7 +92,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
+        if configured is None and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shoppulse-"))
     return Location(spark, context.getCheckpointDir())

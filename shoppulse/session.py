@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(app_name: str = "shoppulse", *, hive: bool = False) -> SparkSession:
     """Return the one session that serves batch and streaming jobs alike.
@@ -20,9 +22,19 @@ def build_session(app_name: str = "shoppulse", *, hive: bool = False) -> SparkSe
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core instead of Spark's 200. Nothing on a cluster."""
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -9,9 +9,12 @@ that the first attempt saw. A table has one writer at a time, and ``read_table``
 from __future__ import annotations
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +23,27 @@ from pyspark.sql.types import StructType
 from shoppulse.locations import Location
 
 COMMIT = "commit"
-BASE = "base"
+MERGED = "merged"
 DELETED = "is_deleted"
 DESCRIPTION = "_table.json"
 
 
+class Layer(NamedTuple):
+    """One folder of a table: a commit at level 0, or above that, a merge of the layers up to ``number``."""
+
+    number: int
+    level: int = 0
+
+    @classmethod
+    def parse(cls, name: str) -> Layer | None:
+        found = re.fullmatch(rf"(?:{COMMIT}|{MERGED}(\d+))=(-?\d+)", name)
+        return found and cls(int(found[2]), int(found[1] or 0))
+
+    @property
+    def kind(self) -> str:
+        return f"{MERGED}{self.level}" if self.level else COMMIT
+
+
 class Table(ABC):
     """What the three kinds of table share: the schema, the format and atomic commits."""
 
@@ -41,46 +60,50 @@ class Table(ABC):
         self.file_format = file_format
         self.options = dict(options or {})
         self.partition_by = list(partition_by)
-        self._written: list[tuple[int, Location]] = []
+        self._written: list[Layer] = []
 
     @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before the commit numbered ``before``."""
 
     def create(self) -> None:
-        """Create the empty table, unless it exists."""
+        """Create the empty table, unless it exists. A different table in its place is an error."""
+        description = {"kind": type(self).__name__, "schema": self.schema.toDDL(), "settings": self._settings()}
         if not (self.folder / DESCRIPTION).exists():
-            description = {"kind": type(self).__name__, "schema": self.schema.jsonValue(), "settings": self._settings()}
             self.folder.add_file(DESCRIPTION, json.dumps(description))
+        elif json.loads((self.folder / DESCRIPTION).read_text()) != description:
+            raise ValueError(f"{self.folder.path} already holds a different table")
 
     def commits(self, before: int | None = None) -> list[int]:
         """The numbers of the finished commits, rising."""
-        return self._numbers(COMMIT, before)
+        return [layer.number for layer in self._layers(before) if not layer.level]
 
     def next_commit(self) -> int:
         return max(self.commits(), default=-1) + 1
 
     def commit_folder(self, number: int) -> Location:
-        return self.folder / f"{COMMIT}={number}"
+        return self._folder_of(Layer(number))
 
     def _settings(self) -> dict:
         return {"file_format": self.file_format, "options": self.options}
 
-    def _numbers(self, kind: str, before: int | None) -> list[int]:
-        parts = (name.partition("=") for name in self.folder.names())
-        numbers = sorted(int(number) for prefix, _, number in parts if prefix == kind)
-        return [number for number in numbers if before is None or number < before]
+    def _layers(self, before: int | None) -> list[Layer]:
+        layers = filter(None, map(Layer.parse, self.folder.names()))
+        return sorted(layer for layer in layers if before is None or layer.number < before)
 
-    def _write(self, rows: DataFrame, number: int | None, kind: str = COMMIT) -> None:
-        number = self.next_commit() if number is None else number
-        target = self.folder / f"{kind}={number}"
-        if target.exists():
-            return
+    def _folder_of(self, layer: Layer) -> Location:
+        return self.folder / f"{layer.kind}={layer.number}"
+
+    def _commit(self, rows: DataFrame, number: int | None) -> None:
+        self._write(rows, Layer(self.next_commit() if number is None else number))
+
+    def _write(self, rows: DataFrame, layer: Layer) -> None:
         self.create()
-        draft = self.folder.draft()
-        rows.write.save(draft.path, self.file_format, partitionBy=self.partition_by, **self.options)
-        draft.rename_to(target)
-        self._written.append((number, target))
+        if not self._folder_of(layer).exists():
+            draft = self.folder.draft()
+            rows.write.save(draft.path, self.file_format, partitionBy=self.partition_by, **self.options)
+            draft.rename_to(self._folder_of(layer))
+            self._written.append(layer)
 
     def _load(self, folders: Sequence[Location], schema: StructType | None = None, **options: str) -> DataFrame:
         schema = schema or self.schema
@@ -91,12 +114,11 @@ class Table(ABC):
         paths = [folder.path for folder in folders]
         return spark.read.load(paths, self.file_format, schema, **self.options, **options)
 
-    def _discard_own(self, before: int) -> None:
-        """Remove the superseded folders that this object wrote. Those of other runs are left alone."""
-        for number, folder in self._written:
-            if number < before:
-                folder.remove()
-        self._written = [(number, folder) for number, folder in self._written if number >= before]
+    def _discard_own(self, keep: Sequence[Layer]) -> None:
+        """Remove the other folders that this object wrote. Those of earlier runs are left alone."""
+        for layer in [layer for layer in self._written if layer not in keep]:
+            self._folder_of(layer).remove()
+            self._written.remove(layer)
 
 
 class AppendTable(Table):
@@ -106,7 +128,7 @@ class AppendTable(Table):
         return self._load([self.commit_folder(number) for number in self.commits(before)])
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self._write(rows.to(self.schema), number)
+        self._commit(rows.to(self.schema), number)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the table doesn't hold yet."""
@@ -121,18 +143,17 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish ``rows``. The snapshot before them stays, for running readers and for a replay."""
-        self._write(rows.to(self.schema), number)
-        if len(self._written) > 2:
-            self._discard_own(before=self._written[-2][0])
+        self._commit(rows.to(self.schema), number)
+        self._discard_own(keep=self._written[-2:])
 
 
 class KeyedTable(Table):
     """One row per key. A commit holds only what changed, and a key's newest row or deletion counts.
 
     Keys must not be null. Where one of them is a time, name it first: lookups then skip the files
-    outside the range of time that they ask for. Every ``compact_every`` commits, the table is folded
-    into a ``base=<n>`` folder that stands for all commits up to n. On that occasion, ``retain`` may
-    leave out rows that will never be asked for again.
+    outside the range of time that they ask for. Whenever ``compact_every`` folders of one level have
+    piled up, they are merged into one of the next level. That keeps the folders few without rewriting
+    old rows again and again. On that occasion, ``retain`` may leave out rows that nobody will ask for.
     """
 
     def __init__(
@@ -143,6 +164,8 @@ class KeyedTable(Table):
         compact_every: int = 16,
         retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
+        if compact_every < 2:
+            raise ValueError(f"compact_every must be at least 2, not {compact_every}")
         super().__init__(folder, schema)
         self.keys = list(keys)
         self.compact_every = compact_every
@@ -150,20 +173,20 @@ class KeyedTable(Table):
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks some of them by their keys, before the costly merge of commits."""
-        changes, layers = self._changes(before)
-        if narrow is not None and layers:
-            changes = narrow(changes)
-        if layers > 1:
-            values = [DELETED, *(name for name in self.schema.names if name not in self.keys)]
-            changes = changes.groupBy(*self.keys).agg(*(F.max_by(name, COMMIT).alias(name) for name in values))
-        return changes.where(f"NOT {DELETED}").select(*self.schema.names)
+        layers = self._live_layers(before)
+        if not layers:
+            return self._load([])
+        return self._newest_changes(layers, narrow).where(f"NOT {DELETED}").select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose key occurs in ``wanted``."""
 
         def narrow(changes: DataFrame) -> DataFrame:
-            low, high = wanted.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-            in_range = changes.where(F.col(self.keys[0]).between(low, high))
+            # The bounds travel as text, since Python's dates end at the year 9999.
+            first = self.schema[self.keys[0]]
+            bounds = wanted.agg(F.min(first.name).cast("string"), F.max(first.name).cast("string")).first()
+            low, high = (F.lit(bound).cast(first.dataType) for bound in bounds)
+            in_range = changes.where(F.col(first.name).between(low, high))
             return in_range.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
         return self.read(before, narrow)
@@ -173,7 +196,7 @@ class KeyedTable(Table):
         number = self.next_commit() if number is None else number
         self._compact(before=number)
         deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
-        self._write(rows.withColumn(DELETED, deleted).to(self._stored_schema()), number)
+        self._commit(rows.withColumn(DELETED, deleted).to(self._stored_schema()), number)
 
     def merge(self, partial: DataFrame, number: int, *combined: Column, delete_if: Column | None = None) -> None:
         """Fold ``partial`` into the stored rows of its keys, with one aggregate for each other column."""
@@ -194,29 +217,41 @@ class KeyedTable(Table):
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add(DELETED, "boolean")
 
-    def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The newest base, if there is one, and the commits on top of it."""
-        base = max(self._numbers(BASE, before), default=None)
-        return base, [number for number in self.commits(before) if base is None or number > base]
-
-    def _changes(self, before: int | None) -> tuple[DataFrame, int]:
-        """All stored changes that still matter with their commit numbers, and how many folders hold them."""
-        base, commits = self._layers(before)
-        folders = [self.commit_folder(number) for number in commits]
-        changes = self._load(folders, self._stored_schema().add(COMMIT, "long"), basePath=self.folder.path)
-        if base is None:
-            return changes, len(commits)
-        folded = self._load([self.folder / f"{BASE}={base}"])
-        folded = folded.withColumns({DELETED: F.lit(False), COMMIT: F.lit(base)})
-        return changes.unionByName(folded), len(commits) + 1
+    def _live_layers(self, before: int | None) -> list[Layer]:
+        """The layers that no other one stands for, newest first."""
+        live: list[Layer] = []
+        for layer in reversed(self._layers(before)):
+            if not live or layer.level >= live[-1].level:
+                live.append(layer)
+        return live
+
+    def _newest_changes(self, layers: Sequence[Layer], narrow: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        """Each key's last change in ``layers``, deletions included."""
+        levels = []
+        for kind, alike in groupby(layers, key=lambda layer: layer.kind):
+            folders, schema = [self._folder_of(layer) for layer in alike], self._stored_schema().add(kind, "long")
+            levels.append(self._load(folders, schema, basePath=self.folder.path).withColumnRenamed(kind, COMMIT))
+        changes = reduce(DataFrame.unionByName, levels)
+        if narrow is not None:
+            changes = narrow(changes)
+        if len(layers) == 1:
+            return changes.drop(COMMIT)
+        values = [name for name in self._stored_schema().names if name not in self.keys]
+        return changes.groupBy(*self.keys).agg(*(F.max_by(name, COMMIT).alias(name) for name in values))
 
     def _compact(self, before: int) -> None:
-        base, commits = self._layers(before)
-        if len(commits) >= self.compact_every:
-            rows = self.retain(self.read(before))
-            self._write(rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), commits[-1], BASE)
-            if base is not None:
-                self._discard_own(before=base)
+        live = in_use = self._live_layers(before)
+        while len(pile := [layer for layer in live if layer.level == live[0].level]) >= self.compact_every:
+            changes = self.retain(self._newest_changes(pile, narrow=None))
+            if pile == live:
+                # No older layer is left in which a deletion could hide a row.
+                changes = changes.where(f"NOT {DELETED}")
+            merged = Layer(pile[0].number, pile[0].level + 1)
+            self._write(changes.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), merged)
+            live = [merged, *live[len(pile) :]]
+        if live != in_use:
+            # Running readers may still need what was just merged, so that stays until the next time.
+            self._discard_own(keep=in_use + live)
 
 
 def append_routed(rows: DataFrame, tag: str, tables: Mapping[str, AppendTable], number: int) -> None:
@@ -244,4 +279,4 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     folder = Location(spark, path)
     description = json.loads((folder / DESCRIPTION).read_text())
     kind = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, KeyedTable)}[description["kind"]]
-    return kind(folder, StructType.fromJson(description["schema"]), **description["settings"]).read()
+    return kind(folder, description["schema"], **description["settings"]).read()

@@ -18,13 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.locations import Location, output_folder
 from shoppulse.plans.lineage import cached
-from shoppulse.session import default_settings
+from shoppulse.session import default_settings, local_defaults
 from shoppulse.sources.logs import Log
 
 END_MARKER = "input_ended"
 
-# Keeps the state of deduplications and aggregations off the executors' heaps.
-STATE_STORE_SETTINGS = {
+STREAM_SETTINGS = {
+    # Lets a small cached batch shrink to few partitions, and so to few output files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keeps the state of deduplications and aggregations off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,6 +46,10 @@ class StreamOptions:
     end_of_input: bool = False
     """No input will follow this run, so results that still wait for event time are emitted at its end."""
 
+    def __post_init__(self):
+        if self.interval and self.end_of_input:
+            raise ValueError("a job that keeps running can't know the end of its input")
+
 
 DEFAULT_OPTIONS = StreamOptions()
 
@@ -107,10 +113,15 @@ class StreamJob:
         self.name = name
         self.data_dir = data_dir
         self.options = options
-        self.input_ends = options.end_of_input or out_dir is None
+        self.input_ends = options.end_of_input or (out_dir is None and not options.interval)
         self.folder = output_folder(spark, out_dir)
         self.state = self.folder / "state"
         self._queries: list[StreamingQuery] = []
+        self._checkpoints = self.folder / "checkpoints" / name
+        # Without its checkpoint, the job would count batches from 0 and take the commits it finds for its own.
+        if self.folder.names() and not self._checkpoints.exists():
+            raise ValueError(f"{self.folder.path} is not empty, and has no checkpoint of {name} to resume from")
+        self._checkpoints.create()
 
     def read(self, log: Log) -> DataFrame:
         return log.read_stream(self.spark, self.data_dir, self.options.files_per_batch)
@@ -159,8 +170,8 @@ class StreamJob:
         # Spark runs one query of a name at a time, which keeps a second run off the same folder.
         query_name = f"{self.name}.{part}.{zlib.crc32(self.folder.uri().encode()):08x}"
         writer = stream.writeStream.queryName(query_name).outputMode(output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoints" / f"{self.name}.{part}").path)
-        with default_settings(self.spark, STATE_STORE_SETTINGS):
+        writer = writer.option("checkpointLocation", (self._checkpoints / part).path)
+        with default_settings(self.spark, STREAM_SETTINGS | local_defaults(self.spark)):
             self._queries.append(writer.foreachBatch(process).start())
 
     def wait(self) -> None:
@@ -180,4 +191,4 @@ class StreamJob:
         return self._progress_log(part).read()
 
     def _progress_log(self, part: str) -> ProgressLog:
-        return ProgressLog(self.state / "progress" / f"{self.name}.{part}")
+        return ProgressLog(self.state / "progress" / part)

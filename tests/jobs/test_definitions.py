@@ -11,7 +11,7 @@ from shoppulse import StreamOptions
 from shoppulse.jobs.registry import JOBS, is_streaming, sql_definition
 from shoppulse.operators.slices import MIN_SLICE_ROWS_SETTING
 from shoppulse.session import default_settings
-from shoppulse.streaming.job import STATE_STORE_SETTINGS
+from shoppulse.streaming.job import STREAM_SETTINGS
 from tests.comparison import assert_matches_definition
 from tests.failures import stopped
 from tests.inbox import Inbox
@@ -58,7 +58,7 @@ def interrupted_runs(request, spark, tmp_path_factory):
         result = job(spark, inbox.deliver_part(logs, 2, of=3), out_dir, StreamOptions(end_of_input=True))
         assert_matches_definition(name, result, inbox.path)
 
-    with default_settings(spark, STATE_STORE_SETTINGS):
+    with default_settings(spark, STREAM_SETTINGS):
         return side_by_side(request, check)
 
 

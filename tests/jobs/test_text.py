@@ -8,7 +8,7 @@ import pytest
 
 from shoppulse import StreamOptions
 from shoppulse.jobs.registry import JOBS
-from shoppulse.jobs.text.words import stream_word_count
+from shoppulse.jobs.text.words import stream_word_count, word_count
 from shoppulse.sources.logs import TEXT_LINES
 from tests.comparison import assert_matches_definition, rows_of
 from tests.odd_logs import odd_logs
@@ -25,7 +25,7 @@ def test_state_carries_over_into_batches_with_heavy_keys(spark, inbox, name):
 def test_job_with_an_interval_keeps_taking_new_files(spark, inbox, out_dir):
     def wait_for(batch):
         deadline = time.monotonic() + 120
-        while not list(Path(out_dir).glob(f"checkpoints/*/commits/{batch}")):
+        while not list(Path(out_dir).glob(f"checkpoints/*/*/commits/{batch}")):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
@@ -40,3 +40,9 @@ def test_job_with_an_interval_keeps_taking_new_files(spark, inbox, out_dir):
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result()) == [(1, 1, "a", 1), (1, 2, "b", 1), (2, 1, "b", 2)]
+
+
+def test_stream_refuses_the_output_folder_of_another_job(spark, inbox, out_dir):
+    word_count(spark, inbox.deliver(TEXT_LINES, [(1, "a")]), out_dir)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        stream_word_count(spark, inbox.path, out_dir)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.locations import Location, shared_folder
+from shoppulse.plans.explain import plan_text
 from shoppulse.sinks.tables import AppendTable, KeyedTable, SnapshotTable, read_table
 from tests.comparison import rows_of
 from tests.failures import stopped
@@ -52,24 +53,41 @@ def test_snapshots_are_tidied_only_by_the_run_that_wrote_them(folder, frame):
 
 def test_keyed_table_keeps_its_rows_through_deletes_and_compaction(spark, folder, frame):
     table, expected = KeyedTable(folder, SCHEMA, ["key"], compact_every=2), {}
-    for number, (key, value) in enumerate([(1, "a"), (2, "b"), (1, "gone"), (2, "c"), (3, "d"), (1, "e"), (3, "gone")]):
+    changes = [(1, "a"), (2, "b"), (1, "gone"), (3, "c"), (2, "gone"), (1, "d"), (4, "e"), (3, "f"), (4, "gone")]
+    for number, (key, value) in enumerate(changes):
         before = sorted(expected.items())
         table.upsert(frame(f"({key}, '{value}')"), number, delete_if=F.col("value") == "gone")
         expected = {each: text for each, text in {**expected, key: value}.items() if text != "gone"}
         assert rows_of(table.read(before=number)) == before
 
-    assert rows_of(read_table(spark, folder.path)) == [(1, "e"), (2, "c")]
-    assert rows_of(table.lookup(frame("(2, ''), (2, ''), (3, '')"))) == [(2, "c")]
-    assert folders_in(folder.path) == {"base=3", "base=5", "commit=3", "commit=4", "commit=5", "commit=6"}
+    assert rows_of(read_table(spark, folder.path)) == [(1, "d"), (3, "f")]
+    assert rows_of(table.lookup(frame("(2, ''), (3, ''), (3, '')"))) == [(3, "f")]
+    live, just_merged = {"merged3=7", "commit=8"}, {"merged2=3", "merged1=5", "commit=6", "commit=7"}
+    assert folders_in(folder.path) == live | just_merged
+    assert spark.read.parquet(f"{folder.path}/merged3=7").count() == 3
 
 
 def test_compaction_leaves_out_what_is_not_retained(folder, frame):
-    table = KeyedTable(folder, SCHEMA, ["key"], compact_every=1, retain=lambda rows: rows.where("key > 1"))
-    table.upsert(frame("(1, 'a'), (2, 'b')"))
-    table.upsert(frame("(3, 'c')"))
+    table = KeyedTable(folder, SCHEMA, ["key"], compact_every=2, retain=lambda rows: rows.where("key > 1"))
+    for key in (1, 2, 3):
+        table.upsert(frame(f"({key}, 'a')"))
     assert rows_of(table.read(), "key") == [(2,), (3,)]
 
 
+def test_lookup_hands_its_key_range_to_the_scan(folder, frame):
+    table = KeyedTable(folder, SCHEMA, ["key"])
+    for key in (1, 2):
+        table.upsert(frame(f"({key}, 'a')"))
+    plan = plan_text(table.lookup(frame("(2, ''), (5, '')")), "formatted")
+    assert "GreaterThanOrEqual(key,2), LessThanOrEqual(key,5)" in plan
+
+
+def test_folder_of_a_different_table_is_refused(folder, frame):
+    AppendTable(folder, SCHEMA).append(frame("(1, 'a')"))
+    with pytest.raises(ValueError, match="different table"):
+        SnapshotTable(folder, SCHEMA).replace(frame("(1, 'a')"))
+
+
 def test_revising_writes_only_the_differences(spark, folder, frame):
     table = KeyedTable(folder, SCHEMA, ["key"])
     table.upsert(frame("(1, NULL), (2, 'b'), (3, 'c'), (9, 'out of scope')"), 0)
