@@ -14,7 +14,10 @@ from shoppulse.operators.ranking import first_rows
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sources.logs import AD_CLICKS
 
+# The default limit, and the wording of a warning that its consumers expect.
 DAILY_LIMIT = 100
+WARNING_TEXT = "Click over {limit} times today."
+
 CLICK_DAY = ["user_id", "ad_id", "utc_day"]
 
 
@@ -29,7 +32,7 @@ def with_verdict(clicks: DataFrame, click_no: Column, limit: int) -> DataFrame:
     return clicks.withColumns(
         {
             "verdict": F.when(click_no < warns_at, "pass").when(click_no == warns_at, "warn").otherwise("drop"),
-            "msg": F.when(click_no == warns_at, f"Click over {limit} times today."),
+            "msg": F.when(click_no == warns_at, WARNING_TEXT.format(limit=limit)),
         }
     )
 

@@ -15,15 +15,14 @@ from shoppulse.operators.patterns import label_bursts, label_runs, match_consecu
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sources.logs import LOGINS
 
+# The default bound on a quick gap, and the wording of a warning that its consumers expect.
 QUICK_S = 2
+WARNING_TEXT = "login fail in {} seconds."
+
 IN_TIME = ["ts_s", "seq"]
 IS_FAIL = "event_type = 'fail'"
 
 
-def warning_text(within_s: int) -> str:
-    return f"login fail in {within_s} seconds."
-
-
 def identified_logins(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
     """The login attempts that have a user and a time; the others are set aside."""
     return out.require(LOGINS.read(spark, data_dir), "user_id", "ts_s", name="set_aside_logins")
@@ -91,7 +90,7 @@ def login_fail_pairwise(
     out = JobOutput(spark, out_dir)
     pairs = quick_fail_pairs(identified_logins(spark, data_dir, out), within_s)
     warnings = pairs.selectExpr("second.seq", "user_id", "first.ts_s AS first_fail_s", "second.ts_s AS last_fail_s")
-    return out.publish("warnings", warnings.withColumn("msg", F.lit(warning_text(within_s))))
+    return out.publish("warnings", warnings.withColumn("msg", F.lit(WARNING_TEXT.format(within_s))))
 
 
 def login_fail_buffered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

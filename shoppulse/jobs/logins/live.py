@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shoppulse.jobs.logins.failures import (
     IS_FAIL,
     QUICK_S,
+    WARNING_TEXT,
     burst_alerts,
     fail_bursts,
     pattern_matches,
     quick_fail_pairs,
-    warning_text,
 )
 from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.logs import LOGINS
@@ -119,7 +119,7 @@ def stream_login_fail_pairwise(
         attempts = with_previous(batch.rows, last_attempts, batch.number)
         pairs = attempts.where(f"is_fail AND before.is_fail AND ts_s < before.ts_s + {within_s:d}")
         times = pairs.selectExpr("seq", "user_id", "before.ts_s AS first_fail_s", "ts_s AS last_fail_s")
-        warnings.append(times.withColumn("msg", F.lit(warning_text(within_s))), batch.number)
+        warnings.append(times.withColumn("msg", F.lit(WARNING_TEXT.format(within_s))), batch.number)
 
     job.run(_login_stream(job).selectExpr("user_id", "seq", f"{IS_FAIL} AS is_fail", "ts_s"), handle, in_seq_order=True)
     return warnings.read()

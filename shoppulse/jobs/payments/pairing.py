@@ -17,7 +17,7 @@ from shoppulse.sources.logs import ORDERS, RECEIPTS
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
 
 OUTCOME_SCHEMA = """
-    last_s bigint, tx_id string, least_seq bigint, match_status string,
+    last_s bigint, tx_id string, outcome_id bigint, match_status string,
     pay_seq bigint, pay_s bigint, order_id bigint, receipt_seq bigint, receipt_s bigint, pay_channel string
 """
 
@@ -42,7 +42,6 @@ def pair_off(rows: DataFrame, wait_s: int) -> DataFrame:
     chained = groups.scan(chain_start=latest(chain_start)).rows
     outcomes = chained.groupBy("tx_id", F.expr("place - (place - chain_start) % 2 AS first_place")).agg(
         F.max("ts_s").alias("last_s"),
-        F.min("seq").alias("least_seq"),
         F.expr("max(IF(is_receipt, NULL, seq)) AS pay_seq"),
         F.expr("max(IF(is_receipt, NULL, ts_s)) AS pay_s"),
         F.max("order_id").alias("order_id"),
@@ -50,7 +49,9 @@ def pair_off(rows: DataFrame, wait_s: int) -> DataFrame:
         F.expr("max(IF(is_receipt, ts_s, NULL)) AS receipt_s"),
         F.max("pay_channel").alias("pay_channel"),
     )
-    return outcomes.drop("first_place").select("*", match_status())
+    # The two logs number their rows independently, so this id is unique only within one status.
+    outcome_id = F.coalesce("pay_seq", "receipt_seq").alias("outcome_id")
+    return outcomes.drop("first_place").select("*", outcome_id, match_status())
 
 
 def _rows_of(outcomes: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def stream_tx_match(
     """
     job = StreamJob(spark, "transaction_pairs", data_dir, out_dir, options)
     outputs = {
-        status: KeyedTable(job.folder / name, OUTCOME_SCHEMA, ["last_s", "tx_id", "least_seq"])
+        status: KeyedTable(job.folder / name, OUTCOME_SCHEMA, ["last_s", "tx_id", "outcome_id"])
         for status, name in STATUS_OUTPUTS.items()
     }
 
@@ -96,4 +97,4 @@ def stream_tx_match(
                 output.revise(reopened[status], outcomes.where(F.col("match_status") == status), batch.number)
 
     job.run(both_sides(job.read(ORDERS), job.read(RECEIPTS)), handle, time="ts_s")
-    return read_all(outputs.values()).drop("last_s", "least_seq", "pay_s", "receipt_s")
+    return read_all(outputs.values()).drop("last_s", "outcome_id", "pay_s", "receipt_s")

@@ -75,3 +75,14 @@ def test_late_receipt_pairs_a_whole_chain_anew(spark, inbox, out_dir):
 
     inbox.deliver(RECEIPTS, [(3, "a", "card", 40)])
     assert rows_of(stream_tx_match(spark, inbox.path, out_dir), "pay_seq", "receipt_seq") == [(None, 2), (1, 3), (2, 1)]
+
+
+def test_pairs_stay_apart_when_the_two_logs_use_the_same_seq(spark, inbox, out_dir):
+    inbox.deliver(ORDERS, [(9, 1, "pay", "a", 90), (1, 2, "pay", "a", 100)])
+    inbox.deliver(RECEIPTS, [(7, "a", "card", 80), (8, "a", "card", 95), (1, "a", "card", 100)])
+    inbox.deliver(ORDERS, [(2, 3, "pay", "a", 100)])
+    expected = [(1, 8), (2, 1), (9, 7)]
+    assert rows_of(stream_tx_match(spark, inbox.path, out_dir), "pay_seq", "receipt_seq") == expected
+
+    inbox.deliver(ORDERS, [(10, 4, "pay", "b", 100)])
+    assert rows_of(stream_tx_match(spark, inbox.path, out_dir), "pay_seq", "receipt_seq") == [*expected, (10, None)]

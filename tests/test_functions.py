@@ -1,3 +1,5 @@
+"""The column expressions on edge cases. All values, the malformed ones included, are made up."""
+
 from __future__ import annotations
 
 import struct
