@@ -90,11 +90,15 @@ def stream_tx_match(
             recent = outcomes.where(F.col("last_s") >= batch.earliest - wait_s)
             return join_lookup(recent, touched, ["tx_id"]).where("last_s >= reopens_from")
 
-        reopened = {status: output.read(batch.number, within_reach) for status, output in outputs.items()}
-        rows = batch.rows.unionByName(_rows_of(reduce(DataFrame.unionByName, reopened.values())))
-        with cached(pair_off(rows, wait_s)) as outcomes:
+        reopened = reduce(DataFrame.unionByName, (each.read(batch.number, within_reach) for each in outputs.values()))
+        # In the first batch, a cache would hide from the optimiser that nothing is reopened.
+        with (
+            cached(reopened, only_if=batch.clock_before is not None),
+            cached(pair_off(batch.rows.unionByName(_rows_of(reopened)), wait_s)) as outcomes,
+        ):
             for status, output in outputs.items():
-                output.revise(reopened[status], outcomes.where(F.col("match_status") == status), batch.number)
+                has_status = F.col("match_status") == status
+                output.revise(reopened.where(has_status), outcomes.where(has_status), batch.number)
 
     job.run(both_sides(job.read(ORDERS), job.read(RECEIPTS)), handle, time="ts_s")
     return read_all(outputs.values()).drop("last_s", "outcome_id", "pay_s", "receipt_s")

@@ -18,9 +18,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost blocks are computed again."""
-    rows.persist()
+    if only_if:
+        rows.persist()
     try:
         yield rows
     finally:

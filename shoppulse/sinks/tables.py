@@ -205,11 +205,11 @@ class KeyedTable(Table):
 
     def revise(self, old: DataFrame, new: DataFrame, number: int) -> None:
         """Exchange the stored rows ``old`` for ``new``, writing only where the two differ."""
-        old, new = old.to(self.schema).alias("old"), new.to(self.schema).alias("new")
-        unchanged = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in self.schema.names))
-        gone = old.join(new, self.keys, "left_anti").withColumn(DELETED, F.lit(True))
-        changes = new.join(old, unchanged, "left_anti").unionByName(gone, allowMissingColumns=True)
-        self.upsert(changes, number, delete_if=F.col(DELETED))
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        old = old.to(self.schema).select(*self.keys, values.alias("_old"))
+        new = new.to(self.schema).select(*self.keys, values.alias("_new"))
+        changes = old.join(new, self.keys, "full").where("_old IS DISTINCT FROM _new")
+        self.upsert(changes.select("*", "_new.*"), number, delete_if=F.col("_new").isNull())
 
     def _settings(self) -> dict:
         return {"keys": self.keys}

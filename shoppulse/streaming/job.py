@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,7 +151,7 @@ class StreamJob:
         seq, time = "seq" if in_seq_order else "NULL", time or "NULL"
 
         def process(rows: DataFrame, number: int) -> None:
-            with cached(rows) if cache else nullcontext():
+            with cached(rows, only_if=cache):
                 extent = rows.selectExpr("count(*)", f"min({seq})", f"max({seq})", f"min({time})", f"max({time})")
                 count, first_seq, last_seq, earliest, latest = extent.first()
                 if not count:
