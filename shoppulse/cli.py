@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--files-per-batch", type=int, help="at most this many files per micro-batch")
             command.add_argument("--interval", help="keep running and look for input this often, as in '30 seconds'")
             command.add_argument("--end-of-input", action="store_true", help="emit what still waits for event time")
+            command.add_argument("--remember-for", help="recognise redelivered rows only this long, as in '7 days'")
         for setting in _settings(job):
             _add_setting(command, setting)
     return parser
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.job]
     settings = {setting.name: getattr(arguments, setting.name) for setting in _settings(job)}
     if is_streaming(job):
-        settings["options"] = StreamOptions(arguments.files_per_batch, arguments.interval, arguments.end_of_input)
+        settings["options"] = StreamOptions(*(getattr(arguments, field.name) for field in fields(StreamOptions)))
 
     spark = build_session(f"shoppulse {arguments.job}", hive=arguments.hive)
     with default_settings(spark, local_defaults(spark)):

@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import MINUTE
-from shoppulse.operators.joins import join_lookup
 from shoppulse.operators.patterns import match_followed_by
-from shoppulse.plans.lineage import cached
 from shoppulse.sinks.outputs import JobOutput
-from shoppulse.sinks.tables import KeyedTable, SnapshotTable, read_all
 from shoppulse.sources.logs import ORDERS
-from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
 
 PAY_WITHIN_S = 15 * MINUTE
 OUTCOME_OUTPUTS = {"success": "successes", "timeout": "timeouts"}
@@ -45,27 +41,40 @@ def order_timeout_pattern(
     return out.route(decided, "outcome", OUTCOME_OUTPUTS)
 
 
-def missed_deadlines(events: DataFrame, within_s: int) -> DataFrame:
-    """The ``deadline_s`` at which an order counts as unpaid.
+def order_seconds(events: DataFrame) -> DataFrame:
+    """Per order and second, the ``seq`` of its first create and first pay: all that the deadlines depend on."""
+    return events.groupBy("order_id", "ts_s").agg(
+        F.expr("min(IF(event_type = 'create', seq, NULL)) AS create_seq"),
+        F.expr("min(IF(event_type = 'pay', seq, NULL)) AS pay_seq"),
+    )
 
-    A pay marks its order as paid, and a create sets a deadline unless the order is so marked. A
-    deadline comes after the events of its second, warns unless the mark is set, and clears it.
 
-    Whether a create sets a deadline depends on all earlier deadlines, so an order has to be replayed
-    in sequence. Its events are first reduced to one row per second, which caps the replay at the
-    seconds that the log spans however many events the order has. Orders that were created once and
-    paid by their deadline, the great majority, skip it.
-    """
-    seconds = events.groupBy("order_id", "ts_s").agg(
-        F.expr("min_by(event_type = 'create', seq) AS starts_with_create"),
-        F.expr("bool_or(event_type = 'pay') AS has_pay"),
+def _orders_in_doubt(seconds: DataFrame, within_s: int) -> DataFrame:
+    """The seconds of all orders but the great majority that were created once and paid by their deadline."""
+    steps = seconds.selectExpr(
+        "order_id",
+        "ts_s",
+        "create_seq <=> least(create_seq, pay_seq) AS starts_with_create",
+        "pay_seq IS NOT NULL AS has_pay",
     )
     order = Window.partitionBy("order_id").orderBy("ts_s")
     order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     create_s, pay_s = F.expr("IF(starts_with_create, ts_s, NULL)"), F.expr("IF(has_pay, ts_s, NULL)")
     first_create = F.min(create_s).over(order)
     is_settled = (first_create == F.max(create_s).over(order)) & (F.min(pay_s).over(order) <= first_create + within_s)
-    in_doubt = seconds.withColumn("is_settled", is_settled).where("is_settled IS NOT TRUE").drop("is_settled")
+    return steps.withColumn("is_settled", is_settled).where("is_settled IS NOT TRUE").drop("is_settled")
+
+
+def missed_deadlines(seconds: DataFrame, within_s: int) -> DataFrame:
+    """A warning for each ``deadline_s`` at which an order counts as unpaid, from its ``order_seconds``.
+
+    A pay marks its order as paid, and a create sets a deadline unless the order is so marked. A
+    deadline comes after the events of its second, warns unless the mark is set, and clears it.
+
+    Whether a create sets a deadline depends on all earlier deadlines, so an order has to be replayed
+    in sequence. That takes at most one step for each second that the log spans, however many events
+    the order has, and no more memory than its open deadlines.
+    """
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, paid, deadlines = None, False, deque()
@@ -90,8 +99,9 @@ def missed_deadlines(events: DataFrame, within_s: int) -> DataFrame:
             yield pd.DataFrame(missed, columns=["order_id", "deadline_s"])
         yield pd.DataFrame(list(expire(before=float("inf"))), columns=["order_id", "deadline_s"])
 
-    in_order = in_doubt.repartition("order_id").sortWithinPartitions("order_id", "ts_s")
-    return in_order.mapInPandas(replay, "order_id bigint, deadline_s bigint")
+    in_order = _orders_in_doubt(seconds, within_s).repartition("order_id").sortWithinPartitions("order_id", "ts_s")
+    missed = in_order.mapInPandas(replay, "order_id bigint, deadline_s bigint")
+    return missed.withColumn("outcome", F.lit("order timeout"))
 
 
 def order_timeout_state(
@@ -99,55 +109,4 @@ def order_timeout_state(
 ) -> DataFrame:
     """Warn about orders that are unpaid at their deadline. A pay before the create or at the deadline counts."""
     out = JobOutput(spark, out_dir)
-    missed = missed_deadlines(creates_and_pays(spark, data_dir, out), within_s)
-    return out.publish("warnings", missed.withColumn("outcome", F.lit("order timeout")))
-
-
-def _decide(creates: DataFrame, clock: int, within_s: int) -> DataFrame:
-    """Add the ``outcome`` as of ``clock``, which is null while a create is pending, and when it was decided."""
-    deadline = F.col("create_s") + within_s
-    outcome = F.when(F.col("pay_s").isNotNull(), "success").when(deadline <= clock, "timeout")
-    return creates.withColumns({"outcome": outcome, "decided_s": F.coalesce("pay_s", deadline)})
-
-
-def stream_order_timeout(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
-    *,
-    within_s: int = PAY_WITHIN_S,
-) -> DataFrame:
-    """Report each live create as paid in time or, once event time reaches its deadline, as timed out.
-
-    Events count however late they come, so a delayed pay turns a timeout into a success. A batch
-    revisits only its own orders and the pending ones, and only as far back as it reaches.
-    """
-    job = StreamJob(spark, "order_timeout", data_dir, out_dir, options)
-    history = KeyedTable(
-        job.state / "events", "seq bigint, order_id bigint, event_type string, ts_s bigint", ["ts_s", "order_id", "seq"]
-    )
-    pending = SnapshotTable(job.folder / "pending", "seq bigint, order_id bigint, create_s bigint")
-    schema = "seq bigint, order_id bigint, create_s bigint, outcome string, decided_s bigint"
-    outputs = {
-        outcome: KeyedTable(job.folder / name, schema, ["create_s", "order_id", "seq"])
-        for outcome, name in OUTCOME_OUTPUTS.items()
-    }
-
-    def handle(batch: Batch) -> None:
-        orders = batch.rows.select("order_id").union(pending.read(before=batch.number).select("order_id")).distinct()
-
-        def affected(table: KeyedTable) -> DataFrame:
-            in_reach = F.col(table.keys[0]) > batch.reaches_back_to - within_s
-            return table.read(batch.number, lambda rows: join_lookup(rows.where(in_reach), orders, ["order_id"]))
-
-        creates = creates_with_pay(batch.rows.unionByName(affected(history)), within_s)
-        with cached(_decide(creates, batch.clock, within_s)) as decided:
-            for outcome, output in outputs.items():
-                output.revise(affected(output), decided.where(F.col("outcome") == outcome), batch.number)
-            pending.replace(decided.where("outcome IS NULL"), batch.number)
-        history.upsert(batch.rows, batch.number)
-
-    events = job.read(ORDERS).where(f"{IS_CREATE_OR_PAY} AND order_id IS NOT NULL AND ts_s IS NOT NULL")
-    job.run(events.drop("tx_id"), handle, time="ts_s")
-    return read_all(outputs.values())
+    return out.publish("warnings", missed_deadlines(order_seconds(creates_and_pays(spark, data_dir, out)), within_s))

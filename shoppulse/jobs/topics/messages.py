@@ -21,7 +21,7 @@ def stream_topic_word_count(
     job = StreamJob(spark, "topic_words", data_dir, out_dir, options)
     totals = KeyedTable(job.folder / "word_totals", "word string, cnt bigint", ["word"])
     messages = read_topic(spark, data_dir, options.files_per_batch).where("payload IS NOT NULL")
-    changed = count_words(messages.select(*MESSAGE_ID, "payload").dropDuplicates(MESSAGE_ID), "payload")
+    changed = count_words(job.drop_repeats(messages.select(*MESSAGE_ID, "payload"), MESSAGE_ID), "payload")
     job.run(changed, lambda batch: totals.upsert(batch.rows, batch.number), output_mode="update", cache=True)
     return totals.read()
 

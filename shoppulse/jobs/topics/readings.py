@@ -42,10 +42,11 @@ def _deliver(job: StreamJob, wanted: Column, write: Callable[[DataFrame, int], N
         quarantine.append(batch.rows.where("NOT is_valid"), batch.number)
 
     messages = _decoded_messages(job).where(~F.col("is_valid") | wanted)
+    # Only the quarantine needs the payload, so that of a valid message stays out of the shuffle.
     messages = messages.withColumns(
         {"payload": F.expr("IF(is_valid, NULL, payload)"), "processed_at": F.current_timestamp()}
     )
-    job.run(messages.dropDuplicates(MESSAGE_ID), handle, cache=True)
+    job.run(job.drop_repeats(messages, MESSAGE_ID), handle, cache=True)
 
 
 def stream_sensor_topic_decode(
@@ -129,8 +130,8 @@ def stream_sensor_count_upsert(
 
     too_long = F.when(F.char_length("sensor_id") > MAX_ID_LENGTH, "id_too_long")
     messages = _decoded_messages(job).withColumn("reason", F.coalesce("reason", too_long))
-    accepted = messages.where("reason IS NULL").select(*MESSAGE_ID, "sensor_id").dropDuplicates(MESSAGE_ID)
-    rejected = messages.where("reason IS NOT NULL").dropDuplicates(MESSAGE_ID)
+    accepted = job.drop_repeats(messages.where("reason IS NULL").select(*MESSAGE_ID, "sensor_id"), MESSAGE_ID)
+    rejected = job.drop_repeats(messages.where("reason IS NOT NULL"), MESSAGE_ID)
     job.start(accepted.groupBy("sensor_id").agg(F.count("*").alias("cnt")), upsert, output_mode="update", cache=True)
     job.start(rejected, lambda batch: quarantine.append(batch.rows, batch.number), part="quarantine", cache=True)
     job.wait()

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.locations import Location, output_folder
@@ -44,6 +45,8 @@ class StreamOptions:
     """Keep running, and look for new input this often, as in ``"30 seconds"``."""
     end_of_input: bool = False
     """No input will follow this run, so results that still wait for event time are emitted at its end."""
+    remember_for: str | None = None
+    """How long a job that skips redelivered rows remembers a row, as in ``"7 days"``; for ever by default."""
 
     def __post_init__(self):
         if self.interval and self.end_of_input:
@@ -125,6 +128,15 @@ class StreamJob:
     def read(self, log: Log) -> DataFrame:
         return log.read_stream(self.spark, self.data_dir, self.options.files_per_batch)
 
+    def drop_repeats(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Pass on each row once, however often it is delivered, by keeping its ``keys`` in Spark's state store."""
+        if self.options.remember_for is None:
+            return stream.dropDuplicates(list(keys))
+        # The watermark follows the wall clock. It only expires state, since no new row can be behind it.
+        stamped = stream.withColumn("_taken_at", F.current_timestamp())
+        expiring = stamped.withWatermark("_taken_at", self.options.remember_for)
+        return expiring.dropDuplicatesWithinWatermark(list(keys)).drop("_taken_at")
+
     def run(self, stream: DataFrame, handle: Callable[[Batch], None], **query_options) -> None:
         """``start`` one query and ``wait`` for the job."""
         self.start(stream, handle, **query_options)
