@@ -43,7 +43,9 @@ def utc_day(seconds: Column | str) -> Column:
 
 def utc_text(seconds: Column | str) -> Column:
     """A time in epoch seconds as UTC ``yyyy-MM-dd HH:mm:ss``."""
-    return F.timestamp_add("SECOND", _column(seconds), F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
+    moment = F.timestamp_add("SECOND", _column(seconds), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    # The cast puts a plus before years beyond 9999, which a time sent in milliseconds by mistake reaches.
+    return F.ltrim(moment.cast("string"), F.lit("+"))
 
 
 def window_label(seconds: Column | str) -> Column:

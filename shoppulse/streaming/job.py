@@ -13,13 +13,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.locations import Location, output_folder
 from shoppulse.plans.lineage import cached
 from shoppulse.session import default_settings, local_defaults
 from shoppulse.sources.logs import Log
+from shoppulse.streaming.repeats import drop_repeats
 
 END_MARKER = "input_ended"
 
@@ -129,13 +129,8 @@ class StreamJob:
         return log.read_stream(self.spark, self.data_dir, self.options.files_per_batch)
 
     def drop_repeats(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Pass on each row once, however often it is delivered, by keeping its ``keys`` in Spark's state store."""
-        if self.options.remember_for is None:
-            return stream.dropDuplicates(list(keys))
-        # The watermark follows the wall clock. It only expires state, since no new row can be behind it.
-        stamped = stream.withColumn("_taken_at", F.current_timestamp())
-        expiring = stamped.withWatermark("_taken_at", self.options.remember_for)
-        return expiring.dropDuplicatesWithinWatermark(list(keys)).drop("_taken_at")
+        """Pass on each row, as identified by ``keys``, only the first time that it is delivered."""
+        return drop_repeats(stream, keys, self.options.remember_for)
 
     def run(self, stream: DataFrame, handle: Callable[[Batch], None], **query_options) -> None:
         """``start`` one query and ``wait`` for the job."""

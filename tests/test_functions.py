@@ -47,6 +47,7 @@ def test_calendar_values_are_utc_through_clock_changes_and_before_the_epoch(spar
     moments = [datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=each) for each in seconds]
     assert apply(spark, window_label, seconds, "bigint") == [f"{moment:%Y/%m/%d-%H:%M:%S}" for moment in moments]
     assert apply(spark, utc_day, seconds, "bigint") == [moment.date() for moment in moments]
+    assert apply(spark, window_label, [253_402_300_800], "bigint") == ["10000/01/01-00:00:00"]
 
 
 def test_text_hash_folds_utf16_units_and_wraps_like_an_int(spark):

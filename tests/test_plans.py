@@ -6,6 +6,7 @@ import pytest
 
 from shoppulse.jobs.registry import JOBS
 from shoppulse.plans.explain import plan_text
+from shoppulse.streaming.repeats import drop_nearby_repeats
 
 
 def test_filter_and_projection_reach_the_scan(spark, odd_data):
@@ -19,6 +20,13 @@ def test_click_floods_are_trimmed_before_the_shuffle(spark, odd_data):
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]
 
 
+def test_floods_of_one_message_are_thinned_before_the_shuffle(spark):
+    messages = spark.range(30_000, numPartitions=1).selectExpr("IF(id % 3 = 0, -1, id) AS msg_offset")
+    thinned = drop_nearby_repeats(messages, ["msg_offset"])
+    assert "Exchange" not in plan_text(thinned, "simple")
+    assert tuple(thinned.selectExpr("count_if(msg_offset = -1)", "count_if(msg_offset > 0)").first()) == (3, 20_000)
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [("marketing_by_channel", 2), ("hot_urls_top5", 4), ("login_fail_runs", 1), ("tx_match", 2), ("sensor_id_hash", 0)],
