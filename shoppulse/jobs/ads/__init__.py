@@ -1 +1 @@
-"""Ad clicks: the daily click limit, provinces, conversion and fraud."""
+"""The daily click limit, clicks per province, conversion and click fraud."""

@@ -10,6 +10,7 @@ from shoppulse.jobs.traffic.counts import LAST_HOUR, page_views
 from shoppulse.jobs.traffic.summaries import (
     count_visitor_bits,
     estimated_visitors,
+    merged_sketch,
     visitor_bitmaps,
     visitor_bits,
     visitor_sketch,
@@ -99,7 +100,7 @@ def stream_unique_visitors_approx(
 ) -> DataFrame:
     """Keep estimates of the last hour's visitors current for every five minutes, from one sketch per five minutes."""
     job = StreamJob(spark, "estimated_visitors", data_dir, out_dir, options)
-    sketches = PaneStore(job, LAST_HOUR, {}, "sketch binary", F.hll_union_agg("sketch").alias("sketch"))
+    sketches = PaneStore(job, LAST_HOUR, {}, "sketch binary", merged_sketch())
     estimates = KeyedTable(job.folder / "visitors", "window_end_ms bigint, visitors_est bigint", ["window_end_ms"])
 
     def handle(batch: Batch) -> None:

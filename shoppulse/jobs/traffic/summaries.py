@@ -12,8 +12,9 @@ from shoppulse.locations import Location, output_folder
 from shoppulse.operators.bitmaps import bits_set, contains, members, to_bitmap, union
 from shoppulse.plans.lineage import cached
 from shoppulse.sinks.outputs import JobOutput
-from shoppulse.sinks.tables import KeyedTable, SnapshotTable
+from shoppulse.sinks.tables import KeyedTable
 from shoppulse.sources.logs import USER_BEHAVIOR
+from shoppulse.streaming.portions import merge_new_rows
 
 # A user's bit in an hour's bitmap: the multiplier of the hash, and its width.
 BITMAP_SEED = 61
@@ -27,9 +28,14 @@ def visitor_sketch() -> Column:
     return F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch")
 
 
+def merged_sketch() -> Column:
+    """An aggregate: the union of a group's sketches."""
+    return F.hll_union_agg("sketch").alias("sketch")
+
+
 def estimated_visitors() -> Column:
     """An aggregate: ``visitors_est``, the number of distinct users in the union of a group's sketches."""
-    return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors_est")
+    return F.hll_sketch_estimate(merged_sketch()).alias("visitors_est")
 
 
 def visitor_bitmaps(folder: Location) -> KeyedTable:
@@ -61,6 +67,12 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str, out_dir: str | No
     return out.publish("visitors", count_visitor_bits(bitmaps.read()))
 
 
+def hourly_summaries(views: DataFrame) -> DataFrame:
+    """The number of ``views`` and a ``sketch`` of the visitors for each ``hour_start_s``."""
+    hours = views.groupBy(floor_to("ts_s", HOUR).alias("hour_start_s"))
+    return hours.agg(F.count("*").alias("views"), visitor_sketch())
+
+
 def roll_up(hourly: DataFrame) -> DataFrame:
     """Views and estimated visitors per hour, per day and overall, from the hourly summaries alone."""
     periods = hourly.withColumn("day_start_s", floor_to("hour_start_s", DAY)).selectExpr(
@@ -73,15 +85,16 @@ def unique_visitors_sketch_rollup(spark: SparkSession, data_dir: str, out_dir: s
     """Audience per hour, day and overall, from one stored sketch per hour.
 
     Distinct counts can't be added up, but sketches can be merged, so longer periods need no second pass
-    over the log.
+    over the log. A later run into the same folder merges in only the rows that have arrived since.
     """
     out = JobOutput(spark, out_dir)
     views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
-    summaries = SnapshotTable(
-        output_folder(spark, out_dir) / "hourly_summaries", "hour_start_s bigint, views bigint, sketch binary"
+    summaries = KeyedTable(
+        output_folder(spark, out_dir) / "hourly_summaries",
+        "hour_start_s bigint, views bigint, sketch binary",
+        keys=["hour_start_s"],
     )
-    hours = views.groupBy(floor_to("ts_s", HOUR).alias("hour_start_s"))
-    summaries.replace(hours.agg(F.count("*").alias("views"), visitor_sketch()))
+    merge_new_rows(views, summaries, hourly_summaries, [F.sum("views").alias("views"), merged_sketch()], portions=1)
     return out.publish("visitors", roll_up(summaries.read()))
 
 

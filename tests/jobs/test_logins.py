@@ -54,3 +54,8 @@ def test_stream_refuses_a_file_that_reaches_back_before_an_earlier_batch(spark,
     with pytest.raises(StreamingQueryException, match="needs rising seq"):
         stream_login_fail_pairwise(spark, inbox.path, out_dir, StreamOptions(files_per_batch=1))
     assert rows_of(stream_login_fail_pairwise(spark, inbox.path), "seq") == [(5,)]
+
+
+def test_job_that_keeps_running_cannot_declare_the_end_of_its_input():
+    with pytest.raises(ValueError, match="keeps running"):
+        StreamOptions(interval="1 second", end_of_input=True)

@@ -4,7 +4,8 @@ from pathlib import Path
 
 from shoppulse import read_table
 from shoppulse.jobs.orders.lifecycle import order_state_merge
-from shoppulse.jobs.orders.timeouts import order_timeout_pattern, order_timeout_state, stream_order_timeout
+from shoppulse.jobs.orders.live import stream_order_timeout
+from shoppulse.jobs.orders.timeouts import order_timeout_pattern, order_timeout_state
 from shoppulse.jobs.payments.pairing import stream_tx_match
 from shoppulse.jobs.payments.reconciliation import STATUS_OUTPUTS, tx_match
 from shoppulse.session import default_settings

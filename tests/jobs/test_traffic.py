@@ -7,7 +7,11 @@ from shoppulse import read_table
 from shoppulse.jobs.items.rankings import hot_items_report
 from shoppulse.jobs.pages.requests import access_log_parse
 from shoppulse.jobs.traffic.counts import page_views_hourly
-from shoppulse.jobs.traffic.summaries import returning_visitors_approx, unique_visitors_bitmap
+from shoppulse.jobs.traffic.summaries import (
+    returning_visitors_approx,
+    unique_visitors_bitmap,
+    unique_visitors_sketch_rollup,
+)
 from shoppulse.sources.logs import ACCESS_LOG, USER_BEHAVIOR
 from tests.comparison import rows_of
 from tests.inbox import Inbox
@@ -34,6 +38,13 @@ def test_bitmaps_take_in_new_rows_and_ignore_repeated_ones(spark, tmp_path, out_
         assert rows_of(unique_visitors_bitmap(spark, data_dir, out_dir)) == [(3_600_000, 3), (7_200_000, 1)]
 
 
+def test_sketches_keep_old_hours_and_take_a_late_row_once(spark, tmp_path, out_dir):
+    rows = views((1, 0), (2, 0), (2, 3600), (3, 5))
+    unique_visitors_sketch_rollup(spark, Inbox(tmp_path / "first").deliver(USER_BEHAVIOR, rows[:2]), out_dir)
+    rollup = unique_visitors_sketch_rollup(spark, Inbox(tmp_path / "second").deliver(USER_BEHAVIOR, rows[1:]), out_dir)
+    assert rows_of(rollup) == [("all", 0, 4, 3), ("day", 0, 4, 3), ("hour", 0, 3, 3), ("hour", 3600, 1, 1)]
+
+
 def test_next_day_needs_only_its_own_log_and_the_record(spark, tmp_path, out_dir):
     first_day = Inbox(tmp_path / "first").deliver(USER_BEHAVIOR, views((63, 0), (-1, 0)))
     next_day = Inbox(tmp_path / "second").deliver(USER_BEHAVIOR, views((63, 86_400), (62, 86_400), (-1, 86_400)))
