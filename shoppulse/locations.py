@@ -64,12 +64,12 @@ class Location:
         system, path = self._resolve()
         system.delete(path, True)
 
-    def add_file(self, name: str, text: str) -> Location:
+    def add_file(self, name: str, content: str | bytes) -> Location:
         """Put a small new file into this folder. It appears whole or not at all."""
         draft = self.draft()
         system, path = draft._resolve()
         with closing(system.create(path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.rename_to(self / name)
         return self / name
 

@@ -10,9 +10,9 @@ from shoppulse.plans.lineage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` on the undirected bigint ``edges`` (``a``, ``b``) a ``component``: one of its nodes.
+    """Give each ``node`` on the undirected ``edges`` (``a``, ``b``) a ``component``: one of its nodes.
 
-    Nodes that are linked to nothing but themselves are left out.
+    Nodes may be numbers or text. Those that are linked to nothing but themselves are left out.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass, every node merges into the neighbour, or itself, with the least
