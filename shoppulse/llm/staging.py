@@ -1,0 +1,57 @@
+"""Intermediate tables in the shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoppulse.locations import Location, shared_folder
+
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def stage(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back, so later readers can skip columns and know the size."""
+    spark = rows.sparkSession
+    table = (folder or shared_folder(spark)) / f"table-{uuid.uuid4().hex}"
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a ``stage`` whose tables are removed at the end of the block."""
+    folder = shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield partial(stage, folder=folder)
+    finally:
+        folder.remove()
+
+
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
+def unit_interval(hashed: Column) -> Column:
+    """A 64-bit hash as a uniform draw from the open interval (0, 1)."""
+    return (F.shiftrightunsigned(hashed, 12) + 0.5) / float(1 << 52)
+
+
+def bounded_sample(rows: DataFrame, hashed: str, bound: int) -> DataFrame:
+    """At most ``bound`` of ``rows``, those with the least draws from the unique hash column ``hashed``.
+
+    Rows that have no chance are dropped where they are read, so what is sorted doesn't grow with the input.
+    """
+    draw = unit_interval(F.col(hashed))
+    share = (bound + 6 * math.sqrt(bound) + 20) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw).limit(bound)
