@@ -13,7 +13,7 @@ No term has a negative weight, so friendly words can't make up for insults.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.corpus import agreed_labels
 from shoppulse.llm.logistic import logit, sigmoid
-from shoppulse.llm.ragged import Ragged
+from shoppulse.llm.ragged import Ragged, offsets_of, ranges
 from shoppulse.llm.staging import bounded_sample, scratch_tables
 from shoppulse.llm.words import Words
 from shoppulse.llm.workers import chunks, over_texts, utf8
@@ -31,7 +31,9 @@ from shoppulse.operators.joins import join_lookup
 
 THRESHOLD = 0.7
 STEM_BYTES = 4
-# A term's count is divided by the root of the text's length, padded by PADDING_WORDS, in units of UNIT_WORDS.
+# A longer text is scored as equal passages of at most this many words.
+PASSAGE_WORDS = 1000
+# A text's scale is the root of its length, padded by PADDING_WORDS, in units of UNIT_WORDS.
 PADDING_WORDS = 50
 UNIT_WORDS = 100
 
@@ -57,6 +59,26 @@ class ToxicityTraining:
     """The share of toxic texts in the corpus; by default their share among the labelled ones."""
 
 
+@dataclass(frozen=True)
+class Features:
+    """A sparse matrix with a row per text: the counts of its terms, divided by the text's scale."""
+
+    columns: Ragged
+    counts: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, terms: pd.Index) -> Features:
+        return cls(*_known_terms(words, terms), np.sqrt((words.lengths + PADDING_WORDS) / UNIT_WORDS))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self.columns.owners(), self.counts * weights[self.columns.values], len(self.scales))
+        return sums / self.scales
+
+    def transposed_times(self, factors: np.ndarray, n_terms: int) -> np.ndarray:
+        return np.bincount(self.columns.values, self.counts * (factors / self.scales)[self.columns.owners()], n_terms)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: pd.Index
@@ -64,8 +86,14 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
-        columns, values = _features(texts, self.terms)
-        return sigmoid(np.bincount(columns.owners(), values * self.weights[columns.values], len(texts)) + self.bias)
+        """The score of each text's worst passage, so that length neither hides insults nor piles up chance hits."""
+        words = Words.of(texts)
+        n_passages = words.lengths // PASSAGE_WORDS + 1
+        text = np.repeat(np.arange(len(texts)), n_passages)
+        starts = words.offsets[text] + ranges(0, n_passages) * words.lengths[text] // n_passages[text]
+        passages = replace(words, offsets=np.append(starts, len(words.values)))
+        gathered = Features.of(passages, self.terms).times(self.weights)
+        return sigmoid(np.maximum.reduceat(gathered, offsets_of(n_passages)[:-1]) + self.bias)
 
 
 def train_toxicity(
@@ -91,7 +119,7 @@ def train_toxicity(
         chosen = positives.union(others).select("key", confirmed.alias("confirmed"))
         sample = keep(hashed.drop("doc_id").join(F.broadcast(chosen), "key").distinct())
         terms, evidence = _choose_terms(hashed, n_docs, sample.where("confirmed"), training)
-        is_positive, columns, values = _collect_features(sample, terms)
+        is_positive, features = _collect_features(sample, terms)
 
     # Confirmed texts are part of the corpus too. Each of the two samples stands for its own part of it.
     stands_for = np.where(is_positive, n_confirmed, n_texts - n_confirmed) / np.bincount(is_positive)[is_positive * 1]
@@ -99,8 +127,8 @@ def train_toxicity(
     if not 0 < prior < 1:
         prior = n_confirmed / (n_texts + 1)
     penalties = (training.ridge / evidence) ** 2
-    fitted = fit_non_negative(columns, values, is_positive, stands_for / n_texts, prior, penalties, training.steps)
-    return ToxicityModel(terms, fitted[:-1], fitted[-1])
+    weights, bias = fit_non_negative(features, is_positive, stands_for / n_texts, prior, penalties, training.steps)
+    return ToxicityModel(terms, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -130,13 +158,6 @@ def _known_terms(words: Words, terms: pd.Index) -> tuple[Ragged, np.ndarray]:
     return Ragged(places[known], np.searchsorted(known, present.offsets)).sorted().runs()
 
 
-def _features(texts: Sequence[bytes], terms: pd.Index) -> tuple[Ragged, np.ndarray]:
-    """A sparse matrix: the columns of each text's entries, and their values."""
-    words = Words.of(texts)
-    columns, counts = _known_terms(words, terms)
-    return columns, counts / np.sqrt((words.lengths[columns.owners()] + PADDING_WORDS) / UNIT_WORDS)
-
-
 def _choose_terms(
     docs: DataFrame, n_docs: int, positives: DataFrame, training: ToxicityTraining
 ) -> tuple[pd.Index, np.ndarray]:
@@ -172,51 +193,52 @@ def _document_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
     return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), len(terms))
 
 
-def _collect_features(sample: DataFrame, terms: pd.Index) -> tuple[np.ndarray, Ragged, np.ndarray]:
+def _collect_features(sample: DataFrame, terms: pd.Index) -> tuple[np.ndarray, Features]:
+    """Which of the sampled texts are confirmed, and their features. The texts stay on the executors."""
+
     def compute(texts: Sequence[bytes]) -> pa.Array:
-        columns, values = _features(texts, terms)
-        narrowed = columns.values.astype(np.int32), values.astype(np.float32)
-        lists = [Ragged(entries, columns.offsets).to_arrow() for entries in narrowed]
-        return pa.StructArray.from_arrays(lists, ["at", "values"])
+        found = Features.of(Words.of(texts), terms)
+        entries = found.columns.values, found.counts
+        lists = [Ragged(values.astype(np.int32), found.columns.offsets).to_arrow() for values in entries]
+        return pa.StructArray.from_arrays([*lists, found.scales], ["terms", "counts", "scale"])
 
-    features = over_texts(compute, "struct<at: array<int>, values: array<float>>", "text")
+    features = over_texts(compute, "struct<terms: array<int>, counts: array<int>, scale: double>", "text")
     rows = sample.select("key", "confirmed", features.alias("features")).select("key", "confirmed", "features.*")
     rows = rows.toArrow().sort_by("key")
-    columns, values = rows["at"].combine_chunks(), rows["values"].combine_chunks()
-    matrix = Ragged(columns.flatten().to_numpy(), columns.offsets.to_numpy())
-    return rows["confirmed"].to_numpy(), matrix, values.flatten().to_numpy()
+    columns, counts = rows["terms"].combine_chunks(), rows["counts"].combine_chunks()
+    columns = Ragged(columns.flatten().to_numpy(), columns.offsets.to_numpy())
+    return rows["confirmed"].to_numpy(), Features(columns, counts.flatten().to_numpy(), rows["scale"].to_numpy())
 
 
 def fit_non_negative(
-    columns: Ragged,
-    values: np.ndarray,
+    features: Features,
     is_positive: np.ndarray,
     corpus_shares: np.ndarray,
     prior: float,
     penalties: np.ndarray,
     steps: int,
     learning_rate: float = 0.1,
-) -> np.ndarray:
-    """Minimise the non-negative positive-unlabelled logistic risk with Adam. Returns the weights, then the bias.
+) -> tuple[np.ndarray, float]:
+    """Minimise the non-negative positive-unlabelled logistic risk with Adam. Returns the weights and the bias.
 
-    ``corpus_shares`` is the share of the whole corpus that each row of the sparse matrix stands for.
+    ``corpus_shares`` is the share of the whole corpus that each row of ``features`` stands for.
     """
-    rows, one_example = columns.owners(), prior / is_positive.sum()
+    one_example = prior / is_positive.sum()
     toxic_shares = is_positive * one_example
     clean_shares = corpus_shares - toxic_shares
     fitted = np.append(np.zeros(len(penalties)), logit(prior))
     momentum, scale = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, steps + 1):
-        margins = np.bincount(rows, values * fitted[columns.values], len(columns)) + fitted[-1]
+        margins = features.times(fitted[:-1]) + fitted[-1]
         scores = sigmoid(margins)
         if clean_shares @ np.logaddexp(0, margins) >= 0:
             slopes = toxic_shares * (scores - 1) + clean_shares * scores
         else:
             slopes = -clean_shares * scores
-        of_weights = np.bincount(columns.values, values * slopes[rows], len(penalties))
+        of_weights = features.transposed_times(slopes, len(penalties))
         gradient = np.append(of_weights + one_example * penalties * fitted[:-1], slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         fitted -= learning_rate * (momentum / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
         np.maximum(fitted[:-1], 0, out=fitted[:-1])
-    return fitted
+    return fitted[:-1], fitted[-1]
