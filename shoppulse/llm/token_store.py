@@ -1,4 +1,4 @@
-"""A corpus as binary files of token ids, with an index of under two bytes per document.
+"""A corpus as binary files of token ids, with an index of about two bytes per document if its ids are dense.
 
 A store is a folder of shards and a Parquet table ``manifest`` that lists them in order. A shard is:
 
