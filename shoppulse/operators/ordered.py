@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators.slices import Cuts
 
 _SLICE = "_slice"
+_IS_HEAVY = "_is_heavy"
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,11 @@ def previous(*columns: Column | str) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ascending in ``order``. Chained scans share one shuffle and one sort."""
+    """Rows grouped by ``keys`` and ascending in ``order``.
+
+    However many scans are chained, the input is read and shuffled once. With heavy keys, each scan
+    reads that shuffle's output once more, for the summaries of their slices.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
@@ -104,11 +109,18 @@ class OrderedGroups:
         are costly to compute, pass cheaper rows with the same key and order columns as ``like``.
         """
         cuts = Cuts.find(rows if like is None else like, keys, order)
-        return cls(rows if cuts is None else cuts.with_slice(rows, _SLICE), tuple(keys), tuple(order), cuts)
+        if cuts is None:
+            return cls(rows, tuple(keys), tuple(order), None)
+        shuffled = cuts.with_slice(rows, _SLICE).repartition(*keys, _SLICE)
+        # Spark reuses a shuffle only for readers that want the same of it. A generator that takes whole
+        # rows keeps their different filters and projections from being pushed into it.
+        whole_row = F.struct(*rows.drop(*keys).columns, cuts.is_heavy(F.col(_SLICE)).alias(_IS_HEAVY))
+        sliced = shuffled.select(*keys, _SLICE, F.inline(F.array(whole_row))).select(*rows.columns, _SLICE, _IS_HEAVY)
+        return cls(sliced, tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _IS_HEAVY)
 
     def scan(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
@@ -146,13 +158,13 @@ class OrderedGroups:
         return self._with_carry(scanned.withColumn("_place", F.row_number().over(window)), summaries, carry, combined)
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys) if self.cuts is None else Window.partitionBy(*self.keys, _SLICE)
+        return Window.partitionBy(*self.keys, *(() if self.cuts is None else (_SLICE, _IS_HEAVY)))
 
     def _earlier_slices(self, start: int) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(start, -1)
 
     def _heavy_rows(self) -> DataFrame:
-        return self.sliced.where(self.cuts.is_heavy)
+        return self.sliced.where(_IS_HEAVY)
 
     def _with_carry(
         self, scanned: DataFrame, summaries: DataFrame, carry: Column, combined: dict[str, Column]

@@ -15,12 +15,13 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: in
 
     For a small ``n``, Spark trims every group to ``n`` rows in each task before it shuffles, so a heavy
     key costs nothing extra. Beyond the limit of that optimisation, heavy keys are numbered in slices.
+    The place is an int for any ``n``, and a bigint for None.
     """
     if n is not None and n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = OrderedGroups.of(rows, keys, order).scan(**{place: row_number()}).rows
-    return numbered if n is None else numbered.where(F.col(place) <= n)
+    return numbered if n is None else numbered.where(F.col(place) <= n).withColumn(place, F.col(place).cast("int"))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], score: str, tie_break: str, n: int | None) -> DataFrame:

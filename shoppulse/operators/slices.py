@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shoppulse.plans.explain import estimated_bytes
 from shoppulse.plans.lineage import cached, with_computed_once
 from shoppulse.session import shuffle_partitions
 
@@ -18,10 +18,6 @@ MIN_SLICE_ROWS_SETTING = "spark.shoppulse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
 SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 16
-# Bounds the list of cuts, and with it every table of one row per slice, whatever the size of the input.
-MAX_CUTS = 8192
-# Input that is smaller than this per row of a slice, 2 MB by default, is sorted faster than it is sampled.
-UNSAMPLED_BYTES_PER_SLICE_ROW = 64
 
 _HASH = "_key_hash"
 
@@ -35,39 +31,37 @@ class Cuts:
     places: Column
     """The sorted array of the places at which a slice ends."""
     length: int
-    is_heavy: Column
-    """Whether a row's key has a cut."""
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
         """Place the cuts from one sample of ``rows``; None if no key would fill two slices.
 
         A slice is a fraction of a shuffle partition, but no smaller than ``spark.shoppulse.minSliceRows``.
+        The number of cuts therefore follows the partitions, and not the size of the input.
         """
         spark = rows.sparkSession
         min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        narrow = rows.select(*keys, *order)
-        if estimated_bytes(narrow) < min_slice_rows * UNSAMPLED_BYTES_PER_SLICE_ROW:
-            return None
-
         per_slice = min(SAMPLES_PER_SLICE, min_slice_rows)
-        slices = min(MAX_CUTS, SLICES_PER_TASK * shuffle_partitions(spark))
         key_hash = F.xxhash64(*keys)
-        sample = narrow.sample(per_slice / min_slice_rows, seed=0).select(key_hash.alias(_HASH), *order)
-        with cached(sample):
+        sample = rows.select(*keys, *order).sample(per_slice / min_slice_rows, seed=0)
+        with cached(sample.select(key_hash.alias(_HASH), *order)) as sample:
             total, heaviest = sample.groupBy(_HASH).count().agg(F.sum("count"), F.max("count")).first()
-            slice_samples = max(per_slice, (total or 0) // slices)
+            slice_samples = max(per_slice, math.ceil((total or 0) / (SLICES_PER_TASK * shuffle_partitions(spark))))
             if not heaviest or heaviest < 2 * slice_samples:
                 return None
             number = F.row_number().over(Window.partitionBy(_HASH).orderBy(*order))
             thinned = sample.sample(per_slice / slice_samples, seed=1).withColumn("_number", number)
-            chosen = thinned.where(F.col("_number") % per_slice == 0).limit(MAX_CUTS)
+            chosen = thinned.where(F.col("_number") % per_slice == 0)
             as_json = chosen.agg(F.to_json(F.collect_list(F.struct(_HASH, *order)))).first()[0]
 
-        hashes = [cut[_HASH] for cut in json.loads(as_json)]
         place_type = sample.schema.toNullable()
         places = F.sort_array(F.from_json(F.lit(as_json), ArrayType(place_type)))
-        return cls(F.struct(key_hash, *order).cast(place_type), places, len(hashes), key_hash.isin(set(hashes)))
+        return cls(F.struct(key_hash, *order).cast(place_type), places, len(json.loads(as_json)))
+
+    def is_heavy(self, slice_no: Column) -> Column:
+        """Whether a row's key has a cut, which is then at one end of the row's slice."""
+        ends = (F.get(self.places, number)[_HASH] for number in (slice_no - 1, slice_no))
+        return self.place[_HASH].isin(*ends).eqNullSafe(True)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the number of cuts below each row. All rows of a light key get the same.

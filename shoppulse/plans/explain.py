@@ -1,4 +1,4 @@
-"""What the optimiser knows of a query: its plans and its size."""
+"""A query's plans as text."""
 
 from __future__ import annotations
 
@@ -13,8 +13,3 @@ def plan_text(rows: DataFrame, mode: str = "extended") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` as Spark estimates it to choose a join, from file sizes and without running a job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

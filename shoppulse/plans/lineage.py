@@ -20,10 +20,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost blocks are computed again."""
-    if only_if:
-        rows.persist()
-    try:
+    if not only_if or rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

@@ -15,7 +15,8 @@ from shoppulse.operators.ordered import (
     running_min,
     running_sum,
 )
-from shoppulse.operators.slices import MAX_CUTS, Cuts
+from shoppulse.operators.ranking import first_rows
+from shoppulse.operators.slices import Cuts
 from tests.comparison import rows_of
 
 SCHEMA = "key string, time double, seq bigint, value bigint"
@@ -90,6 +91,24 @@ def test_as_many_cuts_as_a_large_cluster_needs(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("shoppulse.operators.slices.shuffle_partitions", lambda _: 20_000)
         groups = OrderedGroups.of(rows, ["key"], ORDER)
-    assert MAX_CUTS / 2 < groups.cuts.length <= MAX_CUTS
+    assert groups.cuts.length == 200_000 / 8
     numbered = groups.scan(number=row_number()).rows
     assert numbered.where("number = seq div 2 + 1").count() == 200_000
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_no_slice_is_left_much_larger_than_the_others(spark, monkeypatch):
+    monkeypatch.setattr("shoppulse.operators.slices.shuffle_partitions", lambda _: 1024)
+    rows = spark.range(139_000).selectExpr("0 AS key", "0 AS time", "id AS seq")
+    sizes = Cuts.find(rows, ["key"], ORDER).with_slice(rows, "slice").groupBy("slice").count()
+    largest, median = sizes.agg(F.max("count"), F.median("count")).first()
+    assert largest <= 4 * median
+
+
+def test_heavy_key_that_a_tiny_input_explodes_into_is_sliced(spark):
+    words = spark.range(30).selectExpr("id AS time", "posexplode(array_repeat('the', 100000)) AS (seq, key)")
+    assert Cuts.find(words, ["key"], ORDER).length > 30
+
+
+def test_places_have_one_type_on_both_sides_of_the_limit_for_early_trimming(rows):
+    assert first_rows(rows, ["key"], ORDER, 1000, "place").dtypes == first_rows(rows, ["key"], ORDER, 1001, "place").dtypes
