@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import islice
+from functools import lru_cache, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,15 @@ import tokenizers
 from pyspark.sql import Column
 
 from shoppulse.llm.ragged import Ragged, offsets_of
+from shoppulse.llm.words import mix
 from shoppulse.llm.workers import over_texts
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 690_000
-LONGEST_REMEMBERED_WORD = 32
+# The cache of a worker has 2^21 places of 65 bytes, each for a word of under 24 bytes and at most 10 ids.
+CACHE_BITS = 21
+KEY_BYTES = 24
+CACHED_IDS = 10
 WORDS_PER_CALL = 4096
 
 # The characters beyond ASCII that Unicode counts, or once counted, as white space.
@@ -27,6 +32,9 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x20
 # For the last two bytes of a character, as one big-endian number: whether it may be white space.
 _MAY_BE_SPACE = np.arange(1 << 16) % 256 <= 0x20
 _MAY_BE_SPACE[[int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_SPACES]] = True
+# Likewise, whether it surely is a letter, as those of ASCII and Latin-1 are.
+_IS_LETTER = np.isin(np.arange(1 << 16) % 256, list(string.ascii_letters.encode()))
+_IS_LETTER[[int.from_bytes(chr(point).encode()) for point in range(0xC0, 0x100) if chr(point).isalpha()]] = True
 
 
 @dataclass(frozen=True)
@@ -66,24 +74,64 @@ def ids_to_arrow(ids: Ragged) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
 
 
+class _WordCache:
+    """The ids of recent words. A word has one possible place, where it is compared in full."""
+
+    def __init__(self):
+        self._keys = np.zeros((1 << CACHE_BITS, KEY_BYTES // 8), dtype=np.uint64)
+        self._ids = np.zeros((1 << CACHE_BITS, CACHED_IDS), dtype=ID_TYPE)
+        self._counts = np.zeros(1 << CACHE_BITS, dtype=np.uint8)
+
+    def look_up(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which ``words`` are held, and the ids of those."""
+        keys, places, fit = self._locate(words)
+        held = fit & (self._keys.take(places, axis=0) == keys).all(axis=1)
+        counts = self._counts[places[held]]
+        ids = self._ids.take(places[held], axis=0)[np.arange(CACHED_IDS) < counts[:, None]]
+        return held, Ragged(ids, offsets_of(counts)).to_arrow()
+
+    def store(self, words: pa.LargeBinaryArray, ids: pa.ListArray) -> None:
+        keys, places, fit = self._locate(words)
+        counts = np.diff(ids.offsets.to_numpy())
+        small = np.flatnonzero(fit & (counts <= CACHED_IDS))
+        places, firsts = np.unique(places[small], return_index=True)
+        chosen = small[firsts]
+        rows = np.zeros((len(chosen), CACHED_IDS), dtype=ID_TYPE)
+        rows[np.arange(CACHED_IDS) < counts[chosen, None]] = ids.take(chosen).flatten().to_numpy()
+        self._keys[places], self._ids[places], self._counts[places] = keys[chosen], rows, counts[chosen]
+
+    @staticmethod
+    def _locate(words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key, which is its padded bytes and its length; its place; and whether it fits into a key."""
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
+        lengths, padded = np.diff(offsets), np.frombuffer(data.to_pybytes() + bytes(KEY_BYTES), np.uint8)
+        octets = np.lib.stride_tricks.sliding_window_view(padded, KEY_BYTES)[offsets[:-1]]
+        octets *= np.arange(KEY_BYTES) < lengths[:, None]
+        octets[:, -1] = lengths
+        keys = octets.view(np.uint64)
+        hashes = reduce(lambda mixed, part: mix(mixed + part), keys.T, 0)
+        return keys, (hashes >> (64 - CACHE_BITS)).view(np.int64), lengths < KEY_BYTES
+
+
 class _WordwiseTokenizer:
     """Gives the ids of the wrapped tokenizer, but asks it only once for each frequent word.
 
-    A byte-level tokenizer never joins a character to the white space after it, so a text can be cut
-    there without changing its ids. Other kinds of tokenizer get whole texts.
+    A byte-level tokenizer never joins a character to the white space after it, nor a letter to a full
+    stop or comma, so a text can be cut there without changing its ids. Other kinds get whole texts.
     """
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         splitter = tokenizer.pre_tokenizer
         added = tokenizer.get_added_tokens_decoder().values()
         self._tokenizer = tokenizer
-        self._remembered: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
         self._may_cut = (
             isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(token.rstrip or re.search(r"[\s.,]", token.content) for token in added)
         )
 
     def encode(self, texts: Sequence[bytes]) -> Ragged:
@@ -91,31 +139,30 @@ class _WordwiseTokenizer:
         cuts = self._cuts(data, text_offsets)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        _, offsets, ids = encoded.take(words.indices).buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(cuts)) // ID_TYPE.itemsize
-        return Ragged(np.frombuffer(ids, ID_TYPE, offsets[-1]), offsets[np.searchsorted(cuts, text_offsets)])
+        held, known = self._cache.look_up(words.dictionary)
+        others = words.dictionary.filter(~held)
+        fresh = self._ask_tokenizer(others.to_pylist())
+        self._cache.store(others, fresh)
+        places = np.where(held, np.cumsum(held), len(known) + np.cumsum(~held)) - 1
+        ids = pa.concat_arrays([known, fresh]).take(places[words.indices.to_numpy()])
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
     def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, dtype=bool)
         if self._may_cut:
             octets = np.frombuffer(data, np.uint8)
             spaces = np.flatnonzero((octets == ord(" ")) | (octets == ord("\n")))
+            stops = np.flatnonzero((octets == ord(".")) | (octets == ord(",")))
             two_before = np.ndarray(len(data), ">u2", b"  " + data, strides=1)
             is_cut[spaces] = ~_MAY_BE_SPACE[two_before[spaces]]
+            is_cut[stops] = _IS_LETTER[two_before[stops]]
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(missing, WORDS_PER_CALL)):
-            spelt = [words[place].decode(errors="replace") for place in places]
-            for place, encoded in zip(places, self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)):
-                found[place] = np.array(encoded.ids, ID_TYPE).tobytes()
-                if len(self._remembered) < REMEMBERED_WORDS and len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[place]] = found[place]
-        return found
+    def _ask_tokenizer(self, words: list[bytes]) -> pa.ListArray:
+        spelt = batched((word.decode(errors="replace") for word in words), WORDS_PER_CALL)
+        calls = (self._tokenizer.encode_batch_fast(list(call), add_special_tokens=False) for call in spelt)
+        return pa.array([each.ids for encoded in calls for each in encoded], pa.list_(pa.uint32()))
 
 
 @lru_cache(maxsize=1)
