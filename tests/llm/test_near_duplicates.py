@@ -78,7 +78,7 @@ def tangled():
     return [*enumerate(texts + texts[:1] * 30, 100), *ODD_DOCS, (None, edited(prose("twice", 40), 0, 0))]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(crowd=2, block_shingles=900)], ids=["default", "tiled"])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(crowd=2, block_shingles=900)])
 def test_classes_equal_those_of_comparing_all_pairs(spark, tangled, similarity):
     rows = find_near_duplicates(with_clashing_columns(frame(spark, tangled), "class_id"), similarity).collect()
 

@@ -25,7 +25,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     leaks = {800: f"{prose(800, 80)} {prose('exam', 20)}"}
     texts = clean | junk | toxic | copies | leaks
     labels = [(n, int(n not in junk), int(n in toxic)) for n in texts if n is not None and n % 10]
-    folder = write_corpus(spark, tmp_path, [(n, text, None) for n, text in texts.items()] + [(2, clean[2], None)], labels)
+    folder = write_corpus(spark, tmp_path, [(n, texts[n], None) for n in (*texts, 2)], labels)
 
     docs = original = read_corpus_table(spark, folder, "documents")
     remaining = set(texts)

@@ -34,7 +34,7 @@ def test_content_view_teaches_the_metadata_view_a_source_that_has_no_labels(spar
     assert mistrust(CoTraining(passes=0)) < 0.7 and mistrust(CoTraining(passes=2, picks=200)) > 0.9
 
 
-@pytest.mark.parametrize(("labels", "kept"), [([], True), ([(n, 0) for n in range(20)], False)], ids=["none", "all bad"])
+@pytest.mark.parametrize(("labels", "kept"), [([], True), ([(n, 0) for n in range(20)], False)], ids=["none", "bad"])
 def test_labels_of_at_most_one_class(spark, labels, kept):
     docs = frame(spark, [page(n, "library", False) for n in range(30)], DOCS)
     model = train_quality(docs, frame(spark, labels, LABELS), CoTraining(metadata_columns=(), passes=1))

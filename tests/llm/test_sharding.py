@@ -16,13 +16,13 @@ KEYS = 100_000
 
 
 def moves(spark, before: ShardTree, after: ShardTree) -> dict[tuple[int, int], int]:
-    placed = spark.range(KEYS).select(before.shard_of(F.col("id")).alias("old"), after.shard_of(F.col("id")).alias("new"))
+    placed = spark.range(KEYS).select(before.shard_of(F.col("id")), after.shard_of(F.col("id"))).toDF("old", "new")
     return {(old, new): count for old, new, count in placed.groupBy("old", "new").count().collect()}
 
 
 def assert_gapless(rows):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in sorted(sizes) for slot in range(sizes[n])]
+    assert {(row.shard, row.slot) for row in rows} == {(n, slot) for n in sizes for slot in range(sizes[n])}
 
 
 def test_shares_follow_weights_and_rows_move_only_into_the_subtree_that_gained(spark):

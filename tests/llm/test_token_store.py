@@ -41,7 +41,8 @@ def test_offsets_beyond_32_bits_take_nearly_the_least_possible_space():
 
 def test_odd_documents_come_back_in_order_from_many_shards(spark, tmp_path, plain_ids):
     docs, folder = [*ODD_DOCS, *((number, f"# {number}") for number in range(9000, 10, -1))], tmp_path / "a store"
-    write_token_store(with_clashing_columns(frame(spark, docs), "ids"), str(folder), Encoding.default(), shard_tokens=99)
+    given = with_clashing_columns(frame(spark, docs), "ids")
+    write_token_store(given, str(folder), Encoding.default(), shard_tokens=99)
     (folder / "shard-00000000-000000-lost.ids").write_bytes(b"left behind by a failed task")
     rows = sorted(read_token_store(spark, str(folder)).collect(), key=lambda row: row.start)
 
