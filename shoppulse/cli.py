@@ -33,7 +33,7 @@ def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
     else:
-        parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}".replace("%", "%%"))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,7 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--files-per-batch", type=int, help="at most this many files per micro-batch")
             command.add_argument("--interval", help="keep running and look for input this often, as in '30 seconds'")
             command.add_argument("--end-of-input", action="store_true", help="emit what still waits for event time")
-            command.add_argument("--remember-for", help="recognise redelivered rows only this long, as in '7 days'")
+            command.add_argument("--start", default="earliest", help="a topic's first position: earliest or latest")
+            command.add_argument("--messages-per-batch", type=int, help="at most this many Kafka messages per batch")
+            command.add_argument("--consumer-settings", nargs="+", default=(), metavar="NAME=VALUE", help="for Kafka")
         for setting in _settings(job):
             _add_setting(command, setting)
     return parser

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,12 +42,23 @@ def plain_decimal(text: Column) -> Column:
 def shortest_decimal(number: Column) -> Column:
     """The shortest text without an exponent that reads back as the same double: 65 gives ``65.0``.
 
-    A cast won't do: it turns to exponents outside 0.001 to 10^7, and before Java 19 it sometimes
-    prints more digits than needed.
+    It is null for a number that isn't finite. A cast gives this text for everyday numbers. Outside
+    0.001 to 10^7 it turns to exponents, and before Java 19 it sometimes prints more digits than needed,
+    so there the number is printed with ever more digits until it reads back.
     """
 
-    @F.pandas_udf("string")
-    def positional(numbers: pd.Series) -> pd.Series:
-        return numbers.map(lambda value: np.format_float_positional(value, trim="0"), na_action="ignore").astype(object)
-
-    return positional(number)
+    def first_exact(found: Column, decimals: Column) -> Column:
+        printed = F.printf(F.concat(F.lit("%."), decimals, F.lit("e")), F.abs(number))
+        return F.coalesce(found, F.when(printed.cast("double") == F.abs(number), printed))
+
+    def without_exponent(scientific: Column) -> Column:
+        digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."), F.lit(""))
+        exponent = F.substring_index(scientific, "e", -1).cast("int")
+        zero, point = F.lit("0"), F.greatest(exponent, F.lit(0)) + 2
+        padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent + 2 - F.length(digits)))
+        return F.concat(F.when(number < 0, "-").otherwise(""), F.overlay(padded, F.lit("."), point, 0))
+
+    text = number.cast("string")
+    searched = F.aggregate(F.sequence(F.lit(0), F.lit(17)), F.lit(None).cast("string"), first_exact, without_exponent)
+    # Two different decimals of up to 15 digits never read as the same double.
+    return F.when(matches(text, "-?[0-9.]{1,16}"), text).when(F.abs(number) < float("inf"), searched)

@@ -10,6 +10,13 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MILLIS = 1000
 
+# How far from the epoch a time in seconds may lie for each use, with room left for a window or a deadline.
+# A time sent in a finer unit by mistake is beyond some of these.
+ARITHMETIC_REACH = 1 << 61
+MILLIS_REACH = 9_220_000_000_000_000
+DATE_REACH = ((1 << 31) - 1) * DAY
+TIMESTAMP_REACH = 9_220_000_000_000
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -33,12 +40,23 @@ def window_end_ms(seconds: Column | str, size_s: int) -> Column:
 
 def whole_units(time: Column | str, unit: int) -> Column:
     """How many whole ``unit`` lie between the epoch and ``time``, in exact integer arithmetic."""
-    return F.call_function("div", floor_to(time, unit), F.lit(unit))
+    time = _column(time)
+    return F.call_function("div", time, F.lit(unit)) - (time % unit < 0).cast("int")
+
+
+def day_no(seconds: Column | str) -> Column:
+    """The UTC days between the epoch and a time in epoch seconds, as the column ``day_no``."""
+    return whole_units(seconds, DAY).alias("day_no")
+
+
+def date_of(days: Column | str) -> Column:
+    """A ``day_no`` as the column ``utc_day``; null if no date lies that far from the epoch."""
+    return F.date_from_unix_date(_column(days).try_cast("int")).alias("utc_day")
 
 
 def utc_day(seconds: Column | str) -> Column:
     """The UTC date of a time in epoch seconds, as the column ``utc_day``."""
-    return F.date_from_unix_date(whole_units(seconds, DAY).cast("int")).alias("utc_day")
+    return date_of(day_no(seconds))
 
 
 def utc_text(seconds: Column | str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.functions.time import date_of
 from shoppulse.jobs.ads.limit import CLICK_DAY, DAILY_LIMIT, first_clicks, identified_clicks, warning_click_no
 from shoppulse.locations import Location, output_folder
 from shoppulse.plans.lineage import materialize
@@ -56,7 +57,7 @@ def train(cases: DataFrame) -> LogisticRegressionModel:
 def score(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
     """Each case's estimated probability of breaking the limit."""
     scored = model.transform(_with_features(cases))
-    return scored.select(*CLICK_DAY, vector_to_array(F.col("probability"))[1].alias("score"))
+    return scored.select("user_id", "ad_id", date_of("day_no"), vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def _save(model: LogisticRegressionModel, models: Location) -> None:
@@ -84,7 +85,7 @@ def click_fraud_early_score(
         return out.publish("scores", score(LogisticRegressionModel.load(model_dir), cases))
 
     cases = materialize(cases)
-    day_no = F.unix_date("utc_day")
+    day_no = F.col("day_no")
     last_day_no = cases.agg(F.max(day_no)).first()[0]
     model = train(cases.where(day_no < last_day_no))
     _save(model, output_folder(spark, out_dir) / "models")

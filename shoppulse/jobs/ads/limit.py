@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import utc_day
+from shoppulse.functions.time import ARITHMETIC_REACH, date_of, day_no
 from shoppulse.operators.ranking import first_rows
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sources.logs import AD_CLICKS
@@ -18,7 +18,7 @@ from shoppulse.sources.logs import AD_CLICKS
 DAILY_LIMIT = 100
 WARNING_TEXT = "Click over {limit} times today."
 
-CLICK_DAY = ["user_id", "ad_id", "utc_day"]
+CLICK_DAY = ["user_id", "ad_id", "day_no"]
 
 
 def warning_click_no(limit: int) -> int:
@@ -37,14 +37,15 @@ def with_verdict(clicks: DataFrame, click_no: Column, limit: int) -> DataFrame:
     )
 
 
-def identified_clicks(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
-    """The clicks that have a user, an ad and a time; the others are set aside."""
-    return out.require(AD_CLICKS.read(spark, data_dir), "user_id", "ad_id", "ts_s", name="set_aside_clicks")
+def identified_clicks(spark: SparkSession, data_dir: str, out: JobOutput, reach: int = ARITHMETIC_REACH) -> DataFrame:
+    """The clicks that have a user, an ad and a time within ``reach``; the others are set aside."""
+    clicks = AD_CLICKS.read(spark, data_dir)
+    return out.require(clicks, "user_id", "ad_id", "ts_s", name="set_aside_clicks", reach=reach)
 
 
 def first_clicks(clicks: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` clicks of each user, ad and ``utc_day`` by time, then ``seq``, with their ``click_no``."""
-    return first_rows(clicks.withColumn("utc_day", utc_day("ts_s")), CLICK_DAY, ["ts_s", "seq"], n, "click_no")
+    """The first ``n`` clicks of each user, ad and ``day_no`` by time, then ``seq``, with their ``click_no``."""
+    return first_rows(clicks.withColumn("day_no", day_no("ts_s")), CLICK_DAY, ["ts_s", "seq"], n, "click_no")
 
 
 def screen_clicks(clicks: DataFrame, limit: int) -> DataFrame:
@@ -56,7 +57,7 @@ def _apply_limit(spark: SparkSession, data_dir: str, out_dir: str | None, limit:
     out = JobOutput(spark, out_dir)
     screened = out.share(screen_clicks(identified_clicks(spark, data_dir, out), limit))
     passed = screened.where("verdict = 'pass'").select(*AD_CLICKS.columns)
-    warnings = screened.where("verdict = 'warn'").select(*CLICK_DAY, "seq", "ts_s", "msg")
+    warnings = screened.where("verdict = 'warn'").select("user_id", "ad_id", date_of("day_no"), "seq", "ts_s", "msg")
     return out.publish("passed", passed), out.publish("warnings", warnings)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import utc_day, window_label
+from shoppulse.functions.time import DATE_REACH, TIMESTAMP_REACH, utc_day, window_label
 from shoppulse.jobs.ads.limit import DAILY_LIMIT, warning_click_no, with_verdict
 from shoppulse.jobs.ads.provinces import LAST_HOUR, province_panes
 from shoppulse.sinks.tables import AppendTable, KeyedTable, append_routed, read_all
@@ -25,14 +25,14 @@ def _click_stream(job: StreamJob, day: Column) -> DataFrame:
     return clicks.withColumn("utc_day", day)
 
 
-def _route_by_verdict(job: StreamJob, day: Column, counts: KeyedTable, limit: int) -> DataFrame:
+def _route_by_verdict(job: StreamJob, day: Column, counts: KeyedTable, limit: int, time: str | None) -> DataFrame:
     outputs = {verdict: AppendTable(job.folder / name, VERDICT_SCHEMA) for verdict, name in VERDICT_OUTPUTS.items()}
 
     def handle(batch: Batch) -> None:
         screened = with_verdict(count_on(batch.rows, counts, batch.number), F.col("cnt"), limit)
         append_routed(screened, "verdict", outputs, batch.number)
 
-    job.run(_click_stream(job, day), handle, in_seq_order=True)
+    job.run(_click_stream(job, day), handle, time=time, reach=DATE_REACH, in_seq_order=True)
     return read_all(outputs.values()).select("seq", "user_id", "ad_id", "utc_day", "verdict", "msg")
 
 
@@ -47,7 +47,7 @@ def stream_click_blacklist(
     """Screen live ad clicks with a verdict that is never revised. A late click counts for its own day."""
     job = StreamJob(spark, "click_blacklist", data_dir, out_dir, options)
     counts = KeyedTable(job.state / "click_counts", COUNTS_SCHEMA, COUNTS_KEYS)
-    return _route_by_verdict(job, utc_day("ts_s"), counts, limit)
+    return _route_by_verdict(job, utc_day("ts_s"), counts, limit, time="ts_s")
 
 
 def wall_clock_day() -> Column:
@@ -73,7 +73,7 @@ def stream_click_blacklist_wall_clock(
     """
     job = StreamJob(spark, "wall_clock_blacklist", data_dir, out_dir, options)
     counts = KeyedTable(job.state / "click_counts", COUNTS_SCHEMA, COUNTS_KEYS, retain=_newest_day)
-    return _route_by_verdict(job, wall_clock_day(), counts, limit)
+    return _route_by_verdict(job, wall_clock_day(), counts, limit, time=None)
 
 
 def stream_ad_clicks_by_province(
@@ -98,8 +98,8 @@ def stream_ad_clicks_by_province(
             screened = with_verdict(clicks, F.col("cnt"), limit)
             warnings.append(screened.where("verdict = 'warn'"), batch.number)
             panes.add(batch, province_panes(screened.where("verdict = 'pass'")))
-        fresh = LAST_HOUR.counts(panes.reached_by(batch), ["province"])
+        fresh = LAST_HOUR.counts(panes.touched_by(batch, ["province"]), ["province"])
         provinces.upsert(fresh.withColumn("window_end", window_label("window_end")), batch.number)
 
-    job.run(_click_stream(job, utc_day("ts_s")), handle, time="ts_s", in_seq_order=True)
+    job.run(_click_stream(job, utc_day("ts_s")), handle, time="ts_s", reach=TIMESTAMP_REACH, in_seq_order=True)
     return provinces.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import HOUR, window_label
+from shoppulse.functions.time import HOUR, TIMESTAMP_REACH, window_label
 from shoppulse.jobs.ads.limit import DAILY_LIMIT, identified_clicks, screen_clicks
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.sinks.outputs import JobOutput
@@ -22,7 +22,8 @@ def province_panes(clicks: DataFrame) -> DataFrame:
 def ad_clicks_by_province(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Where ads are clicked: the past hour's raw clicks per province, those beyond the daily limit included."""
     out = JobOutput(spark, out_dir)
-    counts = LAST_HOUR.counts(province_panes(out.require(AD_CLICKS.read(spark, data_dir), "ts_s")), ["province"])
+    clicks = out.require(AD_CLICKS.read(spark, data_dir), "ts_s", reach=TIMESTAMP_REACH)
+    counts = LAST_HOUR.counts(province_panes(clicks), ["province"])
     return out.publish("province_counts", counts.withColumn("window_end", window_label("window_end")))
 
 
@@ -31,7 +32,7 @@ def ad_clicks_by_province_filtered(
 ) -> DataFrame:
     """How much the daily limit changes each province's figures: the past hour's passed and blocked clicks."""
     out = JobOutput(spark, out_dir)
-    clicks = identified_clicks(spark, data_dir, out)
+    clicks = identified_clicks(spark, data_dir, out, TIMESTAMP_REACH)
     # The blocked clicks are what is left of the total, so a flood of them is never sorted.
     passed = province_panes(screen_clicks(clicks, limit).where("verdict = 'pass'"))
     panes = province_panes(clicks).withColumn("passed_cnt", F.lit(0))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import MILLIS
-from shoppulse.jobs.traffic.counts import LAST_HOUR, page_views
+from shoppulse.functions.time import MILLIS, MILLIS_REACH, TIMESTAMP_REACH
+from shoppulse.jobs.traffic.counts import LAST_HOUR, page_views, timed_views
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sinks.reports import ReportLayout, publish_reports
 from shoppulse.sinks.tables import KeyedTable
@@ -38,7 +38,7 @@ def rank_items(views: DataFrame, top: int | None, within: Sequence[str] = ()) ->
 
 def item_views(spark: SparkSession, data_dir: str, out: JobOutput, *also_needed: str) -> DataFrame:
     """The page views that have an item and a time; the others are set aside."""
-    return out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "item_id", "ts_s", *also_needed)
+    return timed_views(spark, data_dir, out, "item_id", *also_needed)
 
 
 def hot_items_top3(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 3) -> DataFrame:
@@ -65,7 +65,7 @@ def hot_items_per_category(
 def hot_items_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 3) -> DataFrame:
     """The trending list of each window as a ready-made text for the shop's display."""
     out = JobOutput(spark, out_dir)
-    ranked = rank_items(item_views(spark, data_dir, out), top)
+    ranked = rank_items(timed_views(spark, data_dir, out, "item_id", reach=TIMESTAMP_REACH), top)
     return publish_reports(out, REPORT_LAYOUT.render(ranked, "item_id", "views"))
 
 
@@ -115,8 +115,8 @@ def stream_hot_items(
 
     def handle(batch: Batch) -> None:
         panes.add(batch, LAST_HOUR.panes(batch.rows, "ts_s", ["item_id"]))
-        rankings.upsert(rank_panes(panes.reached_by(batch), top), batch.number)
+        rankings.upsert(rank_panes(panes.touched_by(batch), top), batch.number)
 
     views = page_views(job.read(USER_BEHAVIOR)).where("item_id IS NOT NULL AND ts_s IS NOT NULL")
-    job.run(views.select("item_id", "ts_s"), handle, time="ts_s")
+    job.run(views.select("item_id", "ts_s"), handle, time="ts_s", reach=MILLIS_REACH)
     return rankings.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import utc_day
+from shoppulse.functions.time import date_of, day_no
 from shoppulse.jobs.ads.limit import DAILY_LIMIT, identified_clicks, warning_click_no
 from shoppulse.jobs.logins.failures import IS_FAIL, identified_logins, quick_fail_pairs
 from shoppulse.operators.components import connected_components
@@ -44,13 +44,14 @@ def login_attack_groups(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def risky_users(clicks: DataFrame, logins: DataFrame, limit: int) -> DataFrame:
     """Per user and day with either: the ads on which they broke the limit, and their pairs of quick failures."""
-    per_ad = clicks.groupBy("user_id", "ad_id", utc_day("ts_s")).count()
+    per_ad = clicks.groupBy("user_id", "ad_id", day_no("ts_s")).count()
     blacklisted = per_ad.where(F.col("count") >= warning_click_no(limit))
-    alerts = quick_fail_pairs(logins).select("user_id", utc_day("second.ts_s"), F.lit(False).alias("is_ad"))
-    signals = blacklisted.selectExpr("user_id", "utc_day", "true AS is_ad").unionByName(alerts)
-    return signals.groupBy("user_id", "utc_day").agg(
+    alerts = quick_fail_pairs(logins).select("user_id", day_no("second.ts_s"), F.lit(False).alias("is_ad"))
+    signals = blacklisted.selectExpr("user_id", "day_no", "true AS is_ad").unionByName(alerts)
+    days = signals.groupBy("user_id", "day_no").agg(
         F.expr("count_if(is_ad) AS blacklisted_ads"), F.expr("count_if(NOT is_ad) AS login_alerts")
     )
+    return days.select("user_id", date_of("day_no"), "blacklisted_ads", "login_alerts")
 
 
 def risky_users_daily(

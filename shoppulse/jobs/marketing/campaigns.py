@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import HOUR, MILLIS, MINUTE, whole_units, window_label
+from shoppulse.functions.time import HOUR, MILLIS, MINUTE, TIMESTAMP_REACH, whole_units, window_label
 from shoppulse.operators.joins import join_nearest
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.sinks.outputs import JobOutput
@@ -37,13 +37,14 @@ def last_hour_counts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def marketing_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A campaign's pulse: the past hour's events by channel and behaviour, second by second, uninstalls aside."""
     out = JobOutput(spark, out_dir)
-    return out.publish("counts", last_hour_counts(out.require(MARKETING.read(spark, data_dir), "ts_ms"), KIND))
+    events = out.require(MARKETING.read(spark, data_dir), "ts_ms", reach=TIMESTAMP_REACH)
+    return out.publish("counts", last_hour_counts(events, KIND))
 
 
 def marketing_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A campaign's overall pulse: all of the past hour's events, second by second, uninstalls aside."""
     out = JobOutput(spark, out_dir)
-    totals = last_hour_counts(out.require(MARKETING.read(spark, data_dir), "ts_ms"), keys=[])
+    totals = last_hour_counts(out.require(MARKETING.read(spark, data_dir), "ts_ms", reach=TIMESTAMP_REACH), keys=[])
     labelled = totals.selectExpr("window_start", "window_end", "'total' AS channel", "'total' AS behavior", "cnt")
     return out.publish("totals", labelled)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import window_label
+from shoppulse.functions.time import TIMESTAMP_REACH, window_label
 from shoppulse.jobs.marketing.campaigns import KIND, LAST_HOUR, counted_events, with_text_bounds
 from shoppulse.sinks.tables import KeyedTable, SnapshotTable
 from shoppulse.sources.logs import MARKETING
@@ -40,7 +40,7 @@ def stream_marketing_last_hour(
         overall = {"window_end": window_label(F.lit(end)), "total_cnt": hour.agg(total).scalar()}
         board.replace(hour.groupBy(*KIND).agg(total).withColumns(overall), batch.number)
 
-    job.run(_event_stream(job), handle, time="ts_s")
+    job.run(_event_stream(job), handle, time="ts_s", reach=TIMESTAMP_REACH)
     return board.read()
 
 
@@ -58,7 +58,7 @@ def stream_marketing_by_channel(
 
     def handle(batch: Batch) -> None:
         panes.add(batch, LAST_HOUR.panes(batch.rows, "ts_s", KIND))
-        counts.upsert(with_text_bounds(LAST_HOUR.counts(panes.reached_by(batch), KIND)), batch.number)
+        counts.upsert(with_text_bounds(LAST_HOUR.counts(panes.touched_by(batch, KIND), KIND)), batch.number)
 
-    job.run(_event_stream(job), handle, time="ts_s")
+    job.run(_event_stream(job), handle, time="ts_s", reach=TIMESTAMP_REACH)
     return counts.read()

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import DAY, HOUR, utc_day, utc_text, window_end, window_end_ms
+from shoppulse.functions.time import (
+    DAY,
+    HOUR,
+    MILLIS_REACH,
+    TIMESTAMP_REACH,
+    utc_day,
+    utc_text,
+    window_end,
+    window_end_ms,
+)
 from shoppulse.jobs.orders.timeouts import PAY_WITHIN_S, creates_and_pays
 from shoppulse.locations import output_folder
 from shoppulse.operators.ordered import OrderedGroups, running_min
@@ -28,7 +37,7 @@ def order_deadline_times(
 ) -> DataFrame:
     """Give each create its UTC calendar values and payment deadline, and tell if that falls on a later day."""
     out = JobOutput(spark, out_dir)
-    creates = out.require(ORDERS.read(spark, data_dir).where("event_type = 'create'"), "ts_s")
+    creates = out.require(ORDERS.read(spark, data_dir).where("event_type = 'create'"), "ts_s", reach=TIMESTAMP_REACH)
     created_at = F.timestamp_seconds("ts_s")
     times = creates.select(
         "seq",
@@ -92,7 +101,8 @@ def payment_delays(events: DataFrame) -> DataFrame:
 def payment_delay_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether 15 minutes is enough: the median, 90th and 99th percentile of the time to pay, hour by hour."""
     out = JobOutput(spark, out_dir)
-    hours = payment_delays(creates_and_pays(spark, data_dir, out)).groupBy(window_end_ms("create_s", HOUR))
+    delays = payment_delays(creates_and_pays(spark, data_dir, out, MILLIS_REACH))
+    hours = delays.groupBy(window_end_ms("create_s", HOUR))
     quantiles = F.percentile_approx("delay_s", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     summary = hours.agg(F.count("*").alias("order_cnt"), quantiles.alias("q"))
     return out.publish(

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.jobs.orders.timeouts import (
-    IS_CREATE_OR_PAY,
-    OUTCOME_OUTPUTS,
-    PAY_WITHIN_S,
-    creates_with_pay,
-    missed_deadlines,
-    order_seconds,
-)
+from shoppulse.jobs.orders import paid_flag
+from shoppulse.jobs.orders.timeouts import IS_CREATE_OR_PAY, OUTCOME_OUTPUTS, PAY_WITHIN_S, creates_with_pay
 from shoppulse.operators.joins import join_lookup
 from shoppulse.plans.lineage import cached
 from shoppulse.sinks.tables import KeyedTable, SnapshotTable, read_all
 from shoppulse.sources.logs import ORDERS
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
 
+IS_REDONE = "ts_s >= since_s"
+
 
 def _event_stream(job: StreamJob) -> DataFrame:
     return job.read(ORDERS).where(f"{IS_CREATE_OR_PAY} AND order_id IS NOT NULL AND ts_s IS NOT NULL").drop("tx_id")
@@ -78,6 +77,48 @@ def stream_order_timeout(
     return read_all(outputs.values())
 
 
+class _Replays:
+    """The seconds of all orders, and the traces of those that were created more than once."""
+
+    def __init__(self, job: StreamJob, within_s: int):
+        keys = ["ts_s", "order_id"]
+        schema = "order_id bigint, ts_s bigint, create_seq bigint, pay_seq bigint"
+        self._seconds = KeyedTable(job.state / "seconds", schema, keys)
+        self._traces = KeyedTable(job.state / "traces", paid_flag.TRACE_SCHEMA, keys)
+        self._within_s = within_s
+
+    @contextmanager
+    def advance(self, batch: Batch, orders: DataFrame) -> Iterator[DataFrame]:
+        """Take in the batch, and give the warnings of the recreated ``orders`` from their ``since_s`` on."""
+        earliest = [F.min(name).alias(name) for name in ("create_seq", "pay_seq")]
+        self._seconds.merge(paid_flag.order_seconds(batch.rows), batch.number, *earliest)
+        starts = orders.select("order_id", "since_s")
+        in_range = F.col("ts_s") >= F.lit(starts.agg(F.min("since_s")).first()[0])
+
+        def with_start(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, starts, ["order_id"])
+
+        later = self._seconds.read(batch.number + 1, lambda rows: with_start(rows.where(in_range)).where(IS_REDONE))
+        earlier = self._traces.read(batch.number, lambda rows: with_start(rows).where(f"NOT ({IS_REDONE})"))
+        seconds = paid_flag.resuming_seconds(with_start(earlier), self._within_s).unionByName(later)
+        with cached(paid_flag.replay(seconds, self._within_s)) as replayed:
+            self._traces.upsert(with_start(replayed.where("NOT is_warning")).where(IS_REDONE), batch.number)
+            yield paid_flag.warnings_of(replayed)
+
+
+def _orders_to_redo(batch: Batch, summaries: KeyedTable) -> DataFrame:
+    """The new summaries of the batch's orders, with the time ``since_s`` from which their warnings may change.
+
+    That is the first new event of an order which has been replayed before, and the first of all of any other.
+    """
+    first_event = F.least("first_create_s", "first_pay_s")
+    news = paid_flag.order_summaries(batch.rows).withColumn("news_s", first_event)
+    stored = summaries.lookup(batch.rows, before=batch.number).withColumn("has_trace", F.expr(paid_flag.IS_RECREATED))
+    both = news.unionByName(stored, allowMissingColumns=True).groupBy("order_id")
+    resumes_at = F.when(F.bool_or("has_trace"), F.min("news_s")).alias("since_s")
+    return both.agg(*paid_flag.combined_summary(), resumes_at).withColumn("since_s", F.coalesce("since_s", first_event))
+
+
 def stream_order_timeout_state(
     spark: SparkSession,
     data_dir: str,
@@ -89,24 +130,31 @@ def stream_order_timeout_state(
     """Warn about live orders that are unpaid at their deadline, as soon as event time has passed it.
 
     The rule is that of ``order_timeout_state``. A delayed pay withdraws the warning that it disproves.
+    An order that is created again and again is replayed only from its earliest new event on.
     """
     job = StreamJob(spark, "missed_deadlines", data_dir, out_dir, options)
-    history = KeyedTable(
-        job.state / "seconds", "order_id bigint, ts_s bigint, create_seq bigint, pay_seq bigint", ["order_id", "ts_s"]
-    )
+    summaries = KeyedTable(job.state / "orders", paid_flag.SUMMARY_SCHEMA, ["order_id"])
+    replays = _Replays(job, within_s)
     schema = "order_id bigint, deadline_s bigint, outcome string"
     pending = SnapshotTable(job.folder / "pending", schema)
-    warnings = KeyedTable(job.folder / "warnings", schema, ["order_id", "deadline_s"])
-    earliest = [F.min(name).alias(name) for name in ("create_seq", "pay_seq")]
+    warnings = KeyedTable(job.folder / "warnings", schema, ["deadline_s", "order_id"])
 
     def handle(batch: Batch) -> None:
-        def revisited(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, _orders_to_revisit(batch, pending), ["order_id"])
-
-        history.merge(order_seconds(batch.rows), batch.number, *earliest)
-        with cached(missed_deadlines(history.read(batch.number + 1, revisited), within_s)) as missed:
+        with (
+            cached(_orders_to_redo(batch, summaries)) as orders,
+            replays.advance(batch, orders.where(paid_flag.IS_RECREATED)) as replayed,
+        ):
+            summaries.upsert(orders, batch.number)
+            in_range = F.col("deadline_s") >= orders.agg(F.min("since_s")).first()[0]
+
+            def outdated(rows: DataFrame) -> DataFrame:
+                return join_lookup(rows.where(in_range), orders, ["order_id"]).where("deadline_s >= since_s")
+
+            waiting = join_lookup(pending.read(before=batch.number), orders, ["order_id"], "left")
+            waiting = waiting.where("since_s IS NULL OR deadline_s < since_s").select(*pending.schema.names)
+            missed = waiting.union(replayed).union(paid_flag.missed_only_deadlines(orders, within_s))
             has_passed = F.col("deadline_s") < batch.clock
-            warnings.revise(warnings.read(batch.number, revisited), missed.where(has_passed), batch.number)
+            warnings.revise(warnings.read(batch.number, outdated), missed.where(has_passed), batch.number)
             pending.replace(missed.where(~has_passed), batch.number)
 
     job.run(_event_stream(job), handle, time="ts_s")

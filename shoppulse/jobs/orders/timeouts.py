@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import MINUTE
+from shoppulse.functions.time import ARITHMETIC_REACH, MINUTE
+from shoppulse.jobs.orders.paid_flag import missed_deadlines
 from shoppulse.operators.patterns import match_followed_by
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sources.logs import ORDERS
@@ -19,9 +16,9 @@ OUTCOME_OUTPUTS = {"success": "successes", "timeout": "timeouts"}
 IS_CREATE_OR_PAY = "event_type IN ('create', 'pay')"
 
 
-def creates_and_pays(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
-    """The create and pay events that have an order and a time; those without are set aside."""
-    return out.require(ORDERS.read(spark, data_dir).where(IS_CREATE_OR_PAY), "order_id", "ts_s")
+def creates_and_pays(spark: SparkSession, data_dir: str, out: JobOutput, reach: int = ARITHMETIC_REACH) -> DataFrame:
+    """The create and pay events that have an order and a time within ``reach``; the others are set aside."""
+    return out.require(ORDERS.read(spark, data_dir).where(IS_CREATE_OR_PAY), "order_id", "ts_s", reach=reach)
 
 
 def creates_with_pay(events: DataFrame, within_s: int) -> DataFrame:
@@ -41,72 +38,9 @@ def order_timeout_pattern(
     return out.route(decided, "outcome", OUTCOME_OUTPUTS)
 
 
-def order_seconds(events: DataFrame) -> DataFrame:
-    """Per order and second, the ``seq`` of its first create and first pay: all that the deadlines depend on."""
-    return events.groupBy("order_id", "ts_s").agg(
-        F.expr("min(IF(event_type = 'create', seq, NULL)) AS create_seq"),
-        F.expr("min(IF(event_type = 'pay', seq, NULL)) AS pay_seq"),
-    )
-
-
-def _orders_in_doubt(seconds: DataFrame, within_s: int) -> DataFrame:
-    """The seconds of all orders but the great majority that were created once and paid by their deadline."""
-    steps = seconds.selectExpr(
-        "order_id",
-        "ts_s",
-        "create_seq <=> least(create_seq, pay_seq) AS starts_with_create",
-        "pay_seq IS NOT NULL AS has_pay",
-    )
-    order = Window.partitionBy("order_id").orderBy("ts_s")
-    order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    create_s, pay_s = F.expr("IF(starts_with_create, ts_s, NULL)"), F.expr("IF(has_pay, ts_s, NULL)")
-    first_create = F.min(create_s).over(order)
-    is_settled = (first_create == F.max(create_s).over(order)) & (F.min(pay_s).over(order) <= first_create + within_s)
-    return steps.withColumn("is_settled", is_settled).where("is_settled IS NOT TRUE").drop("is_settled")
-
-
-def missed_deadlines(seconds: DataFrame, within_s: int) -> DataFrame:
-    """A warning for each ``deadline_s`` at which an order counts as unpaid, from its ``order_seconds``.
-
-    A pay marks its order as paid, and a create sets a deadline unless the order is so marked. A
-    deadline comes after the events of its second, warns unless the mark is set, and clears it.
-
-    Whether a create sets a deadline depends on all earlier deadlines, so an order has to be replayed
-    in sequence. That takes at most one step for each second that the log spans, however many events
-    the order has, and no more memory than its open deadlines.
-    """
-
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, paid, deadlines = None, False, deque()
-
-        def expire(before: float) -> Iterator[tuple[int, int]]:
-            nonlocal paid
-            while deadlines and deadlines[0] < before:
-                deadline = deadlines.popleft()
-                if not paid:
-                    yield current, deadline
-                paid = False
-
-        for batch in batches:
-            missed = []
-            for order_id, second, starts_with_create, has_pay in batch.itertuples(index=False, name=None):
-                missed.extend(expire(before=second if order_id == current else float("inf")))
-                if order_id != current:
-                    current, paid = order_id, False
-                if starts_with_create and not paid:
-                    deadlines.append(second + within_s)
-                paid = paid or has_pay
-            yield pd.DataFrame(missed, columns=["order_id", "deadline_s"])
-        yield pd.DataFrame(list(expire(before=float("inf"))), columns=["order_id", "deadline_s"])
-
-    in_order = _orders_in_doubt(seconds, within_s).repartition("order_id").sortWithinPartitions("order_id", "ts_s")
-    missed = in_order.mapInPandas(replay, "order_id bigint, deadline_s bigint")
-    return missed.withColumn("outcome", F.lit("order timeout"))
-
-
 def order_timeout_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, within_s: int = PAY_WITHIN_S
 ) -> DataFrame:
     """Warn about orders that are unpaid at their deadline. A pay before the create or at the deadline counts."""
     out = JobOutput(spark, out_dir)
-    return out.publish("warnings", missed_deadlines(order_seconds(creates_and_pays(spark, data_dir, out)), within_s))
+    return out.publish("warnings", missed_deadlines(creates_and_pays(spark, data_dir, out), within_s))

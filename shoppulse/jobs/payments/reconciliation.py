@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import utc_day
+from shoppulse.functions.time import DATE_REACH, utc_day
 from shoppulse.jobs.orders.timeouts import PAY_WITHIN_S, creates_and_pays
 from shoppulse.operators.joins import join_lookup
 from shoppulse.operators.ranking import last_row
@@ -30,16 +30,14 @@ def match_status() -> Column:
     )
 
 
-def _pays(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
-    events = ORDERS.read(spark, data_dir)
+def _pays(spark: SparkSession, data_dir: str, out: JobOutput, reach: int | None = None) -> DataFrame:
     # Other events normally have no transaction, which is no reason to set them aside.
-    meant_as_pays = events.where("event_type = 'pay' OR tx_id != ''")
-    out.publish("set_aside_pays", meant_as_pays.where(f"({HAS_TRANSACTION}) IS NOT TRUE"))
-    return events.where(HAS_TRANSACTION)
+    meant_as_pays = ORDERS.read(spark, data_dir).where("event_type = 'pay' OR tx_id != ''")
+    return out.keep(meant_as_pays, F.expr(HAS_TRANSACTION), "set_aside_pays", reach)
 
 
-def _receipts(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
-    return out.keep(RECEIPTS.read(spark, data_dir), F.expr(HAS_TRANSACTION), "set_aside_receipts")
+def _receipts(spark: SparkSession, data_dir: str, out: JobOutput, reach: int | None = None) -> DataFrame:
+    return out.keep(RECEIPTS.read(spark, data_dir), F.expr(HAS_TRANSACTION), "set_aside_receipts", reach)
 
 
 def _last_per_transaction(rows: DataFrame, detail: str, time: str) -> DataFrame:
@@ -65,7 +63,8 @@ def tx_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def reconciliation_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum the reconciliation up per day and payment channel, with the gaps between pays and their receipts."""
     out = JobOutput(spark, out_dir)
-    transactions = match_transactions(_pays(spark, data_dir, out), _receipts(spark, data_dir, out))
+    pays, receipts = _pays(spark, data_dir, out, DATE_REACH), _receipts(spark, data_dir, out, DATE_REACH)
+    transactions = match_transactions(pays, receipts)
     gap = F.abs(F.col("receipt_s") - F.col("pay_s"))
     day = utc_day(F.coalesce("pay_s", "receipt_s"))
     channels = transactions.fillna("", ["pay_channel"]).groupBy(day, "pay_channel")

@@ -15,9 +15,13 @@ TIMED_LOGS = (USER_BEHAVIOR, AD_CLICKS, LOGINS, ORDERS, RECEIPTS, SENSOR_READING
 
 
 def with_lag(rows: DataFrame) -> DataFrame:
-    """Add ``lag_s``: how far a row's time is behind the greatest time that its log has seen up to that row."""
+    """Add ``lag_s``: how far a row's time is behind the greatest time that its log has seen up to that row.
+
+    A lag too large for a bigint is given as the largest one.
+    """
     clocked = OrderedGroups.of(rows, ["log_no"], ["seq"]).scan(clock=running_max(F.col("ts_s"))).rows
-    return clocked.selectExpr(*rows.columns, "clock - ts_s AS lag_s")
+    lag = f"IF(ts_s IS NULL, NULL, coalesce(try_subtract(clock, ts_s), {2**63 - 1})) AS lag_s"
+    return clocked.selectExpr(*rows.columns, lag)
 
 
 def late_row_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

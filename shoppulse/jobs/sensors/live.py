@@ -131,13 +131,29 @@ def stream_sensor_silence(
 
     def handle(batch: Batch) -> None:
         seen = batch.rows.withColumn("cell_s", floor_to("ts_s", silence_s))
-        seen = seen.selectExpr("cell_s", "sensor_id", "ts_s AS first_s", "ts_s AS last_s")
+        seen = seen.groupBy(*spells.keys).agg(F.min("ts_s").alias("first_s"), F.max("ts_s").alias("last_s"))
         spells.merge(seen, batch.number, F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"))
 
-        since = (batch.reaches_back_to // silence_s - 1) * silence_s
-        recent = spells.read(before=batch.number + 1).where(F.col("cell_s") >= since)
-        standing = alerts.read(before=batch.number).where(F.col("last_seen_s") >= since)
-        alerts.revise(standing, silences(recent, batch.clock, silence_s), batch.number)
+        def first_cell(time: int) -> int:
+            return (time // silence_s - 1) * silence_s
+
+        def reopened(rows: DataFrame, *steps: int) -> DataFrame:
+            """The rows of the cells that the clock has just passed, or ``steps`` cells from their sensor's news."""
+            cells = F.explode(F.array(*(F.col("cell_s") + step * silence_s for step in steps))).alias("cell_s")
+            near = spells.read_commit(batch.number).select(cells, "sensor_id")
+            is_recent = F.col("cell_s") >= first_cell(batch.clock_before)
+            older = rows.where(~is_recent & (F.col("cell_s") >= first_cell(batch.earliest)))
+            return rows.where(is_recent).unionByName(older.join(near, spells.keys, "left_semi"))
+
+        def reopened_alerts(rows: DataFrame) -> DataFrame:
+            return reopened(rows.withColumn("cell_s", floor_to("last_seen_s", silence_s)), -1, 0).drop("cell_s")
+
+        if batch.clock_before is None:
+            alerts.upsert(silences(spells.read_commit(batch.number), batch.clock, silence_s), batch.number)
+        else:
+            around = spells.read(batch.number + 1, lambda rows: reopened(rows, -1, 0, 1))
+            fresh = reopened_alerts(silences(around, batch.clock, silence_s))
+            alerts.revise(alerts.read(batch.number, reopened_alerts), fresh, batch.number)
 
     job.run(_reading_stream(job).where("ts_s IS NOT NULL").select("sensor_id", "ts_s"), handle, time="ts_s")
     return alerts.read()

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import MINUTE
+from shoppulse.functions.time import ARITHMETIC_REACH, MILLIS_REACH, MINUTE, TIMESTAMP_REACH, floor_to, window_end_ms
 from shoppulse.jobs.sensors.readings import KELVIN_AT_ZERO
 from shoppulse.operators.ordered import previous
 from shoppulse.operators.tumbling import MergeableAggregate, TumblingWindows, WindowFunction
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sinks.tables import KeyedTable
 from shoppulse.sources.logs import SENSOR_READINGS
-from shoppulse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
 
 TEN_MINUTES = TumblingWindows(keys=["sensor_id"], time="ts_s", size=10 * MINUTE)
 
@@ -20,7 +20,7 @@ TEN_MINUTES = TumblingWindows(keys=["sensor_id"], time="ts_s", size=10 * MINUTE)
 def sensor_tumble_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How regularly each sensor reports: its readings per ten minutes, whatever their temperature."""
     out = JobOutput(spark, out_dir)
-    readings = out.require(SENSOR_READINGS.read(spark, data_dir), "sensor_id", "ts_s")
+    readings = out.require(SENSOR_READINGS.read(spark, data_dir), "sensor_id", "ts_s", reach=MILLIS_REACH)
     counts = TEN_MINUTES.aggregate(readings, cnt=F.count("*"))
     return out.publish("counts", counts.selectExpr("sensor_id", "window_end * 1000 AS window_end_ms", "cnt"))
 
@@ -37,19 +37,28 @@ def stream_sensor_tumble_count(
 
     A ``lateness`` such as "3 hours" bounds the state with Spark's watermark: a window is forgotten,
     and readings for it are dropped, once an earlier micro-batch has brought a time that far past its
-    end. That watermark starts at the epoch, so it also drops all windows before 1970.
+    end. That watermark starts at the epoch, so it also drops all windows before 1970, and times that
+    no timestamp can hold.
     """
     job = StreamJob(spark, "sensor_windows", data_dir, out_dir, options)
     table = KeyedTable(
         job.folder / "counts", "sensor_id string, window_end_ms bigint, cnt bigint", ["window_end_ms", "sensor_id"]
     )
     readings = job.read(SENSOR_READINGS).where("sensor_id IS NOT NULL AND ts_s IS NOT NULL")
-    timed = readings.withColumn("event_time", F.timestamp_seconds("ts_s"))
-    if lateness is not None:
-        timed = timed.withWatermark("event_time", lateness)
-    counts = timed.groupBy("sensor_id", F.window("event_time", f"{TEN_MINUTES.size} seconds")).count()
-    changed = counts.selectExpr("sensor_id", "unix_millis(window.end) AS window_end_ms", "count AS cnt")
-    job.run(changed, lambda batch: table.upsert(batch.rows, batch.number), output_mode="update", cache=True)
+    if lateness is None:
+        start = floor_to(F.greatest("ts_s", F.lit(-ARITHMETIC_REACH)), TEN_MINUTES.size)
+        changed = readings.groupBy("sensor_id", start.alias("start_s")).count()
+    else:
+        timed = readings.where(F.col("ts_s").between(-TIMESTAMP_REACH, TIMESTAMP_REACH))
+        timed = timed.withColumn("event_time", F.timestamp_seconds("ts_s")).withWatermark("event_time", lateness)
+        counts = timed.groupBy("sensor_id", F.window("event_time", f"{TEN_MINUTES.size} seconds")).count()
+        changed = counts.selectExpr("sensor_id", "unix_seconds(window.start) AS start_s", "count")
+
+    def handle(batch: Batch) -> None:
+        end = window_end_ms("start_s", TEN_MINUTES.size)
+        table.upsert(batch.rows.select("sensor_id", end, F.col("count").alias("cnt")), batch.number)
+
+    job.run(changed, handle, output_mode="update", time="start_s", reach=MILLIS_REACH, cache=True)
     return table.read()
 
 
@@ -83,5 +92,5 @@ def sensor_window_custom_stats(spark: SparkSession, data_dir: str, out_dir: str
     """
     out = JobOutput(spark, out_dir)
     usable = F.expr("sensor_id IS NOT NULL AND ts_s IS NOT NULL AND abs(temperature) < double('inf')")
-    readings = out.keep(SENSOR_READINGS.read(spark, data_dir), usable)
+    readings = out.keep(SENSOR_READINGS.read(spark, data_dir), usable, reach=MILLIS_REACH)
     return out.publish("stats", window_stats(readings, mean_kelvin=mean_kelvin(), max_jump=max_jump()))

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import replace
+from datetime import UTC, datetime
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.jobs.text.words import count_words
 from shoppulse.locations import output_folder
 from shoppulse.operators.ranking import last_row
 from shoppulse.sinks.outputs import JobOutput
-from shoppulse.sinks.tables import KeyedTable
+from shoppulse.sinks.tables import AppendTable, KeyedTable, read_all
 from shoppulse.sources.logs import SENSOR_TOPIC
-from shoppulse.sources.topics import MESSAGE_ID, read_topic
-from shoppulse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from shoppulse.sources.topics import MESSAGE_ID
+from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
+from shoppulse.streaming.repeats import without_repeats
+from shoppulse.streaming.subscriptions import subscribe
 
 
 def stream_topic_word_count(
@@ -20,12 +29,53 @@ def stream_topic_word_count(
     """Keep the totals of the space-separated words in the topic's payloads current. A redelivery counts once."""
     job = StreamJob(spark, "topic_words", data_dir, out_dir, options)
     totals = KeyedTable(job.folder / "word_totals", "word string, cnt bigint", ["word"])
-    messages = read_topic(spark, data_dir, options.files_per_batch).where("payload IS NOT NULL")
-    changed = count_words(job.drop_repeats(messages.select(*MESSAGE_ID, "payload"), MESSAGE_ID), "payload")
-    job.run(changed, lambda batch: totals.upsert(batch.rows, batch.number), output_mode="update", cache=True)
+
+    def handle(batch: Batch) -> None:
+        totals.merge(count_words(batch.rows, "payload"), batch.number, F.sum("cnt").alias("cnt"))
+
+    messages = subscribe(job).where("payload IS NOT NULL").select(*MESSAGE_ID, "payload")
+    job.run(messages, without_repeats(job, messages, MESSAGE_ID, handle))
     return totals.read()
 
 
+def _start_consumer(job: StreamJob, group_id: str, moment: datetime | None) -> AppendTable:
+    received = AppendTable(job.folder / "messages", "group_id string, shard int, msg_offset bigint, payload string")
+    messages = subscribe(job, moment).select(F.lit(group_id).alias("group_id"), *MESSAGE_ID, "payload")
+    job.start(messages, without_repeats(job, messages, MESSAGE_ID, lambda new: received.append(new.rows, new.number)))
+    return received
+
+
+def stream_topic_consumer_groups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+    *,
+    groups: Sequence[str] = ("backfill=earliest", "consumer-group=latest"),
+    subscribed_at: str = "2024-05-21 00:00:00",
+) -> DataFrame:
+    """Hand every raw message once to each consumer group, which has its own output and progress.
+
+    A group is given as ``id``, ``id=earliest`` or ``id=latest``, and works in the folder ``group-<id>``. One
+    that starts at the latest position skips what was appended before ``subscribed_at``, a UTC time or
+    "now". Later runs carry on where each group stopped, whatever its start was.
+    """
+    folder = output_folder(spark, out_dir)
+    moment = None if subscribed_at == "now" else datetime.fromisoformat(subscribed_at)
+    moment = moment and moment.replace(tzinfo=moment.tzinfo or UTC)
+    outputs = []
+    with ExitStack() as running:
+        for group in groups:
+            group_id, _, start = group.partition("=")
+            settings = (*options.consumer_settings, f"group.id={group_id}")
+            own_options = replace(options, start=start or options.start, consumer_settings=settings)
+            own_folder = folder / f"group-{quote(group_id, safe='')}"
+            job = StreamJob(spark, "consumer_group", data_dir, own_folder.path, own_options)
+            outputs.append(_start_consumer(job, group_id, moment))
+            running.callback(job.wait)
+    return read_all(outputs)
+
+
 def apply_changes(messages: DataFrame, table: KeyedTable) -> None:
     """Store each key's message of greatest offset, then shard, unless the table has a later one.
 

@@ -1,7 +1,7 @@
 """Decoding, filtering and counting the readings on a topic of CSV messages.
 
-A broker may deliver a message twice, so each job remembers in Spark's state store which messages it
-has taken. Messages that can't be used go to a quarantine table with the reason.
+A broker may deliver a message twice, so each job remembers which messages it has taken. Messages that
+can't be used go to a quarantine table with the reason.
 """
 
 from __future__ import annotations
@@ -13,40 +13,41 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.text import shortest_decimal
 from shoppulse.jobs.sensors.readings import WATCHED_SENSOR
-from shoppulse.sinks.jdbc import JdbcTable
+from shoppulse.sinks.jdbc import JdbcTable, connection_properties
 from shoppulse.sinks.kafka import send_to_kafka
 from shoppulse.sinks.tables import AppendTable, KeyedTable
-from shoppulse.sources.topics import MESSAGE_ID, decode_readings, read_topic
+from shoppulse.sources.topics import MESSAGE_ID, decode_readings
 from shoppulse.streaming.job import DEFAULT_OPTIONS, Batch, StreamJob, StreamOptions
+from shoppulse.streaming.repeats import without_repeats
+from shoppulse.streaming.subscriptions import subscribe
 
 MAX_ID_LENGTH = 20
 UNTRIMMED_CSV = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _decoded_messages(job: StreamJob) -> DataFrame:
-    """The topic's messages with their readings, and the ``reason`` for those that have none."""
-    messages = read_topic(job.spark, job.data_dir, job.options.files_per_batch).select(*MESSAGE_ID, "payload")
-    return decode_readings(messages).withColumn("reason", F.expr("IF(is_valid, NULL, 'invalid_payload')"))
+def start_readings(
+    job: StreamJob, write: Callable[[DataFrame, int], None], sensor: str | None = None, **faults: Column
+) -> None:
+    """Start a query that passes each reading, of all sensors or one, to ``write`` once with its batch number.
 
-
-def _quarantine(job: StreamJob) -> AppendTable:
-    return AppendTable(job.folder / "quarantine", "shard int, msg_offset bigint, payload string, reason string")
-
-
-def _deliver(job: StreamJob, wanted: Column, write: Callable[[DataFrame, int], None]) -> None:
-    """Pass each ``wanted`` reading to ``write`` once, with its batch number, and quarantine invalid messages."""
-    quarantine = _quarantine(job)
+    Invalid messages are quarantined, and so are readings that meet one of ``faults``, under its name.
+    """
+    quarantine = AppendTable(job.folder / "quarantine", "shard int, msg_offset bigint, payload string, reason string")
 
     def handle(batch: Batch) -> None:
-        write(batch.rows.where("is_valid"), batch.number)
-        quarantine.append(batch.rows.where("NOT is_valid"), batch.number)
-
-    messages = _decoded_messages(job).where(~F.col("is_valid") | wanted)
-    # Only the quarantine needs the payload, so that of a valid message stays out of the shuffle.
+        write(batch.rows.where("reason IS NULL"), batch.number)
+        quarantine.append(batch.rows.where("reason IS NOT NULL"), batch.number)
+
+    messages = decode_readings(subscribe(job).select(*MESSAGE_ID, "payload"))
+    if sensor is not None:
+        messages = messages.where(~F.col("is_valid") | (F.col("sensor_id") == sensor))
+    reasons = {"invalid_payload": ~F.col("is_valid"), **faults}
+    messages = messages.withColumn("reason", F.coalesce(*(F.when(fault, name) for name, fault in reasons.items())))
+    # Only the quarantine needs the payload, so that of a usable message stays out of the shuffle.
     messages = messages.withColumns(
-        {"payload": F.expr("IF(is_valid, NULL, payload)"), "processed_at": F.current_timestamp()}
+        {"payload": F.expr("IF(reason IS NULL, NULL, payload)"), "processed_at": F.current_timestamp()}
     )
-    job.run(job.drop_repeats(messages, MESSAGE_ID), handle, cache=True)
+    job.start(messages, without_repeats(job, messages, MESSAGE_ID, handle))
 
 
 def stream_sensor_topic_decode(
@@ -63,7 +64,8 @@ def stream_sensor_topic_decode(
     def write(readings: DataFrame, number: int) -> None:
         table.append(readings.withColumn("event_time", F.timestamp_seconds("ts_s")), number)
 
-    _deliver(job, F.lit(True), write)
+    start_readings(job, write)
+    job.wait()
     return table.read()
 
 
@@ -78,7 +80,8 @@ def stream_sensor_to_csv(
     """Append one sensor's id and temperatures to a folder of headerless CSV files."""
     job = StreamJob(spark, "topic_to_csv", data_dir, out_dir, options)
     table = AppendTable(job.folder / "readings_csv", "sensor_id string, temperature double", "csv", UNTRIMMED_CSV)
-    _deliver(job, F.col("sensor_id") == sensor, table.append)
+    start_readings(job, table.append, sensor)
+    job.wait()
     return table.read()
 
 
@@ -91,7 +94,10 @@ def stream_sensor_relay(
     sensor: str = WATCHED_SENSOR,
     kafka_url: str | None = None,
 ) -> DataFrame:
-    """Forward one sensor's readings as ``id,temperature`` messages to an outbox, and to ``kafka_url`` if given."""
+    """Forward one sensor's readings as ``id,temperature`` messages to an outbox, and to ``kafka_url`` if given.
+
+    A temperature too large for a double has no plain decimal form, and is quarantined.
+    """
     job = StreamJob(spark, "topic_relay", data_dir, out_dir, options)
     outbox = AppendTable(job.folder / "outbox", "shard int, msg_offset bigint, out_payload string")
 
@@ -101,7 +107,8 @@ def stream_sensor_relay(
         if kafka_url is not None:
             send_to_kafka(readings, kafka_url, key=F.concat_ws(":", *MESSAGE_ID), value=payload)
 
-    _deliver(job, F.col("sensor_id") == sensor, write)
+    start_readings(job, write, sensor, number_too_large=F.abs("temperature") == float("inf"))
+    job.wait()
     return outbox.read()
 
 
@@ -112,27 +119,27 @@ def stream_sensor_count_upsert(
     options: StreamOptions = DEFAULT_OPTIONS,
     *,
     jdbc_url: str | None = None,
+    jdbc_table: str = "sensor_count",
+    jdbc_driver: str | None = None,
+    jdbc_user: str | None = None,
+    jdbc_password_variable: str | None = None,
 ) -> DataFrame:
     """Keep the table ``sensor_count`` of readings per sensor current, also in the database at ``jdbc_url`` if given.
 
     Its ids have at most 20 characters. Longer ones are quarantined, as cutting them could merge sensors.
+    The database password is read from the environment variable named by ``jdbc_password_variable``.
     """
     job = StreamJob(spark, "sensor_count", data_dir, out_dir, options)
-    quarantine = _quarantine(job)
     table = KeyedTable(job.folder / "sensor_count", "sensor_id string, cnt bigint", ["sensor_id"])
     table.create()
+    columns = {"sensor_id": f"VARCHAR({MAX_ID_LENGTH})", "cnt": "BIGINT"}
+    properties = connection_properties(jdbc_driver, jdbc_user, jdbc_password_variable)
 
-    def upsert(batch: Batch) -> None:
-        table.upsert(batch.rows, batch.number)
+    def write(readings: DataFrame, number: int) -> None:
+        table.merge(readings.groupBy("sensor_id").agg(F.count("*").alias("cnt")), number, F.sum("cnt").alias("cnt"))
         if jdbc_url is not None:
-            columns = {"sensor_id": f"VARCHAR({MAX_ID_LENGTH})", "cnt": "BIGINT"}
-            JdbcTable(jdbc_url, "sensor_count", columns, table.keys).upsert(batch.rows)
-
-    too_long = F.when(F.char_length("sensor_id") > MAX_ID_LENGTH, "id_too_long")
-    messages = _decoded_messages(job).withColumn("reason", F.coalesce("reason", too_long))
-    accepted = job.drop_repeats(messages.where("reason IS NULL").select(*MESSAGE_ID, "sensor_id"), MESSAGE_ID)
-    rejected = job.drop_repeats(messages.where("reason IS NOT NULL"), MESSAGE_ID)
-    job.start(accepted.groupBy("sensor_id").agg(F.count("*").alias("cnt")), upsert, output_mode="update", cache=True)
-    job.start(rejected, lambda batch: quarantine.append(batch.rows, batch.number), part="quarantine", cache=True)
+            JdbcTable(jdbc_url, jdbc_table, columns, table.keys, properties).upsert(table.read_commit(number))
+
+    start_readings(job, write, id_too_long=F.char_length("sensor_id") > MAX_ID_LENGTH)
     job.wait()
     return table.read()

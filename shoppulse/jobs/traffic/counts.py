@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import HOUR, MINUTE, window_end_ms
+from shoppulse.functions.time import HOUR, MILLIS_REACH, MINUTE, window_end_ms
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sources.logs import USER_BEHAVIOR
@@ -18,20 +18,27 @@ def page_views(behavior: DataFrame) -> DataFrame:
     return behavior.where("behavior = 'pv'")
 
 
+def timed_views(
+    spark: SparkSession, data_dir: str, out: JobOutput, *needed: str, reach: int = MILLIS_REACH
+) -> DataFrame:
+    """The page views that have the ``needed`` columns and a time within ``reach``; the others are set aside."""
+    return out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), *needed, "ts_s", reach=reach)
+
+
 def page_views_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Page views per hour, the shop's basic measure of traffic.
 
     Views without a time are set aside; a missing user or item is no obstacle.
     """
     out = JobOutput(spark, out_dir)
-    views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "ts_s")
+    views = timed_views(spark, data_dir, out)
     return out.publish("page_views", views.groupBy(window_end_ms("ts_s", HOUR)).agg(F.count("*").alias("views")))
 
 
 def unique_visitors_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exact size of each hour's audience: how many different users viewed a page."""
     out = JobOutput(spark, out_dir)
-    views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
+    views = timed_views(spark, data_dir, out, "user_id")
     hours = views.groupBy(window_end_ms("ts_s", HOUR))
     return out.publish("visitors", hours.agg(F.count_distinct("user_id").alias("visitors")))
 
@@ -39,6 +46,6 @@ def unique_visitors_hourly(spark: SparkSession, data_dir: str, out_dir: str | No
 def unique_visitors_sliding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exact audience of the past hour in steps of five minutes, for a smoother curve than hourly figures give."""
     out = JobOutput(spark, out_dir)
-    views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
+    views = timed_views(spark, data_dir, out, "user_id")
     counts = LAST_HOUR.distinct_counts(views, "ts_s", "user_id")
     return out.publish("visitors", counts.selectExpr("window_end * 1000 AS window_end_ms", "cnt AS visitors"))

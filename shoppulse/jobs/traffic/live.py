@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import HOUR, MILLIS, window_end_ms
+from shoppulse.functions.time import HOUR, MILLIS_REACH, window_end_ms
 from shoppulse.jobs.traffic.counts import LAST_HOUR, page_views
 from shoppulse.jobs.traffic.summaries import (
     count_visitor_bits,
@@ -15,7 +15,7 @@ from shoppulse.jobs.traffic.summaries import (
     visitor_bits,
     visitor_sketch,
 )
-from shoppulse.operators.bitmaps import union
+from shoppulse.operators.bitmaps import union, without
 from shoppulse.plans.lineage import cached
 from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.logs import USER_BEHAVIOR
@@ -30,6 +30,10 @@ def _visit_stream(job: StreamJob) -> DataFrame:
     return page_views(job.read(USER_BEHAVIOR)).where("user_id IS NOT NULL AND ts_s IS NOT NULL")
 
 
+def _by_visit(views: DataFrame) -> GroupedData:
+    return views.groupBy(window_end_ms("ts_s", HOUR), "user_id")
+
+
 def _seen_visitors(job: StreamJob) -> KeyedTable:
     return KeyedTable(job.state / "seen_visitors", "window_end_ms bigint, user_id bigint", VISIT)
 
@@ -46,7 +50,7 @@ def stream_site_traffic(
     totals = [F.sum("views").alias("views"), F.sum("visitors").alias("visitors")]
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows.groupBy(*VISIT).agg(F.count("*").alias("views"))) as visits:
+        with cached(_by_visit(batch.rows).agg(F.count("*").alias("views"))) as visits:
             newcomers = first_sightings(visits.where("user_id IS NOT NULL"), seen, batch.number)
             gains = visits.selectExpr("window_end_ms", "views", "0 AS visitors").unionByName(
                 newcomers.selectExpr("window_end_ms", "0 AS views", "1 AS visitors")
@@ -54,7 +58,7 @@ def stream_site_traffic(
             traffic.merge(gains.groupBy("window_end_ms").agg(*totals), batch.number, *totals)
 
     views = page_views(job.read(USER_BEHAVIOR)).where("ts_s IS NOT NULL")
-    job.run(views.select(window_end_ms("ts_s", HOUR), "user_id"), handle)
+    job.run(views.select("user_id", "ts_s"), handle, time="ts_s", reach=MILLIS_REACH)
     return traffic.read()
 
 
@@ -70,11 +74,12 @@ def stream_unique_visitors_running(
     )
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows.groupBy(*VISIT).agg(F.min("seq").alias("seq"))) as visits:
+        with cached(_by_visit(batch.rows).agg(F.min("seq").alias("seq"))) as visits:
             counted = count_on(first_sightings(visits, seen, batch.number), totals, batch.number)
             early_counts.append(counted.withColumnRenamed("cnt", "visitors_so_far"), batch.number)
 
-    job.run(_visit_stream(job).select("seq", window_end_ms("ts_s", HOUR), "user_id"), handle, in_seq_order=True)
+    visits = _visit_stream(job).select("seq", "user_id", "ts_s")
+    job.run(visits, handle, time="ts_s", reach=MILLIS_REACH, in_seq_order=True)
     return early_counts.read()
 
 
@@ -87,11 +92,12 @@ def stream_unique_visitors_bitmap(
     visitors = KeyedTable(job.folder / "visitors", "window_end_ms bigint, visitors bigint", ["window_end_ms"])
 
     def handle(batch: Batch) -> None:
-        bitmaps.merge(visitor_bits(batch.rows), batch.number, union())
-        reached = F.col("window_end_ms").between(batch.earliest * MILLIS + 1, (batch.latest + HOUR) * MILLIS)
-        visitors.upsert(count_visitor_bits(bitmaps.read(before=batch.number + 1).where(reached)), batch.number)
+        with cached(visitor_bits(batch.rows)) as words:
+            gained = without(words, bitmaps.lookup(words, before=batch.number), ["window_end_ms"])
+            visitors.merge(count_visitor_bits(gained), batch.number, F.sum("visitors").alias("visitors"))
+            bitmaps.merge(words, batch.number, union())
 
-    job.run(_visit_stream(job).select("user_id", "ts_s"), handle, time="ts_s")
+    job.run(_visit_stream(job).select("user_id", "ts_s"), handle, time="ts_s", reach=MILLIS_REACH)
     return visitors.read()
 
 
@@ -105,8 +111,8 @@ def stream_unique_visitors_approx(
 
     def handle(batch: Batch) -> None:
         sketches.add(batch, LAST_HOUR.assign(batch.rows, "ts_s").groupBy("first_end", "last_end").agg(visitor_sketch()))
-        windows = LAST_HOUR.expand(sketches.reached_by(batch)).groupBy(F.expr("window_end * 1000 AS window_end_ms"))
+        windows = LAST_HOUR.expand(sketches.touched_by(batch)).groupBy(F.expr("window_end * 1000 AS window_end_ms"))
         estimates.upsert(windows.agg(estimated_visitors()), batch.number)
 
-    job.run(_visit_stream(job).select("user_id", "ts_s"), handle, time="ts_s")
+    job.run(_visit_stream(job).select("user_id", "ts_s"), handle, time="ts_s", reach=MILLIS_REACH)
     return estimates.read()

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.hashing import decimal_text_hash
-from shoppulse.functions.time import DAY, HOUR, floor_to, utc_day, window_end_ms
-from shoppulse.jobs.traffic.counts import page_views
+from shoppulse.functions.time import DATE_REACH, DAY, HOUR, floor_to, utc_day, window_end_ms
+from shoppulse.jobs.traffic.counts import page_views, timed_views
 from shoppulse.locations import Location, output_folder
 from shoppulse.operators.bitmaps import bits_set, contains, members, to_bitmap, union
 from shoppulse.plans.lineage import cached
@@ -61,7 +61,7 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str, out_dir: str | No
     count.
     """
     out = JobOutput(spark, out_dir)
-    views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
+    views = timed_views(spark, data_dir, out, "user_id")
     bitmaps = visitor_bitmaps(output_folder(spark, out_dir))
     bitmaps.merge(visitor_bits(views), bitmaps.next_commit(), union())
     return out.publish("visitors", count_visitor_bits(bitmaps.read()))
@@ -88,7 +88,7 @@ def unique_visitors_sketch_rollup(spark: SparkSession, data_dir: str, out_dir: s
     over the log. A later run into the same folder merges in only the rows that have arrived since.
     """
     out = JobOutput(spark, out_dir)
-    views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
+    views = timed_views(spark, data_dir, out, "user_id")
     summaries = KeyedTable(
         output_folder(spark, out_dir) / "hourly_summaries",
         "hour_start_s bigint, views bigint, sketch binary",
@@ -106,7 +106,7 @@ def returning_visitors_approx(spark: SparkSession, data_dir: str, out_dir: str |
     new user for a returning one. The next day's run needs only that day's log.
     """
     out = JobOutput(spark, out_dir)
-    views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s")
+    views = out.require(page_views(USER_BEHAVIOR.read(spark, data_dir)), "user_id", "ts_s", reach=DATE_REACH)
     record = KeyedTable(
         output_folder(spark, out_dir) / "visitor_record",
         "utc_day date, word_no bigint, bits bigint",

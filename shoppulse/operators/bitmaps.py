@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORD_BITS = 64
+
 
 def to_bitmap(rows: DataFrame, keys: Sequence[Column | str], member: Column) -> DataFrame:
     """Set the bit numbered ``member`` for each row. Returns the keys, ``word_no`` and ``bits``."""
@@ -23,6 +25,27 @@ def union() -> Column:
     return F.bit_or("bits").alias("bits")
 
 
+def without(words: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``words`` less the members of ``others``, which may hold several versions of a word."""
+    taken = others.groupBy(*keys, "word_no").agg(F.bit_or("bits").alias("_taken"))
+    left = words.join(taken, [*keys, "word_no"], "left").withColumn("bits", F.expr("bits & ~coalesce(_taken, 0L)"))
+    return left.where("bits != 0").drop("_taken")
+
+
+def rows_in(rows: DataFrame, words: DataFrame, keys: Sequence[str], member: Column) -> DataFrame:
+    """The ``rows`` whose ``member`` is set in the bitmap of their ``keys``."""
+    return _with_words(rows, words, keys, member).where(contains(F.col("bits"), member)).select(*rows.columns)
+
+
+def rows_not_in(rows: DataFrame, words: DataFrame, keys: Sequence[str], member: Column) -> DataFrame:
+    """The other ``rows``."""
+    return _with_words(rows, words, keys, member, "left").where(~contains(F.col("bits"), member)).select(*rows.columns)
+
+
+def _with_words(rows: DataFrame, words: DataFrame, keys: Sequence[str], member: Column, how="inner") -> DataFrame:
+    return rows.withColumn("word_no", F.shiftright(member, 6)).join(words, [*keys, "word_no"], how)
+
+
 def bits_set() -> Column:
     """An aggregate: the number of members in the bitmap that a group's words make up."""
     return F.sum(F.bit_count("bits"))

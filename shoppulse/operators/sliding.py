@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import floor_to
+from shoppulse.operators.joins import join_lookup
 from shoppulse.operators.ranking import top_rows
 from shoppulse.plans.lineage import materialize
 from shoppulse.session import shuffle_partitions
@@ -64,6 +65,33 @@ class SlidingWindows:
         """Let ``panes`` count only in the windows before the one that ends at ``end``."""
         return panes.withColumn("last_end", F.least("last_end", end - self.slide)).where("first_end <= last_end")
 
+    def covered(self, panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The windows that each key's ``panes`` lie in, as one row per key and ``span``.
+
+        Within a span they are those up to ``stays_until``, when the last pane of the span before leaves,
+        and those from ``enters`` on, when the first new one comes. Either may be null.
+        """
+        edges = panes.withColumn("span", self.span()).selectExpr(
+            *(f"`{name}`" for name in keys),
+            f"stack(2, span, first_end, NULL, span + {self.size}, NULL, last_end) AS (span, enters, stays_until)",
+        )
+        return edges.groupBy("span", *keys).agg(
+            F.min("enters").alias("enters"), F.max("stays_until").alias("stays_until")
+        )
+
+    def within(self, panes: DataFrame, covered: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Let ``panes`` count only in the windows that are ``covered`` for their ``keys``."""
+        spans = panes.withColumn("span", F.explode(F.array(self.span(), self.span() + self.size)))
+        stretches = join_lookup(spans, covered, ["span", *keys]).selectExpr(
+            *(f"`{name}`" for name in panes.columns),
+            f"""stack(2,
+                span, stays_until,
+                greatest(enters, stays_until + {self.slide}), IF(enters IS NULL, NULL, span + {self.size - self.slide})
+            ) AS (_from, _to)""",
+        )
+        cut = {"first_end": F.greatest("first_end", "_from"), "last_end": F.least("last_end", "_to")}
+        return stretches.withColumns(cut).where("_to IS NOT NULL AND first_end <= last_end").drop("_from", "_to")
+
     def expand(self, stretches: DataFrame) -> DataFrame:
         """Repeat each row for every ``window_end`` from its ``first_end`` to its ``last_end``."""
         ends = F.sequence("first_end", "last_end", F.lit(self.slide).cast("bigint"))
@@ -89,26 +117,20 @@ class SlidingWindows:
         Within a span, a value is present until the last of its rows from the span before has left,
         and again once its first new row has entered. Those two points are all that is kept of it.
         """
-        sightings = self.assign(rows.where(F.col(value).isNotNull()), time).withColumn("span", self._span())
-        sightings = sightings.selectExpr(
-            f"`{value}`",
-            f"stack(2, span, first_end, NULL, span + {self.size}, NULL, last_end) AS (span, enters, stays_until)",
-        )
-        presence = sightings.groupBy("span", value).agg(
-            F.min("enters").alias("enters"), F.max("stays_until").alias("stays_until")
-        )
+        presence = self.covered(self.assign(rows.where(F.col(value).isNotNull()), time), [value])
         alike = presence.groupBy("span", "enters", "stays_until").agg(F.count("*").alias("cnt"))
         whole_span = {"first_end": F.col("span"), "last_end": F.col("span") + (self.size - self.slide)}
         present = self.expand(alike.withColumns(whole_span)).where("window_end >= enters OR window_end <= stays_until")
         return present.groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
 
-    def _span(self) -> Column:
+    def span(self) -> Column:
+        """The first window end of the span in which a pane enters."""
         return floor_to("first_end", self.size)
 
     def _runs(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """The keys, ``first_end``, ``last_end`` and the totals, for each run with rows in it."""
         next_span, leaves = f"span + {self.size}", f"last_end + {self.slide}"
-        steps = panes.withColumn("span", self._span()).selectExpr(
+        steps = panes.withColumn("span", self.span()).selectExpr(
             *(f"`{name}`" for name in (*keys, *sums)),
             f"""stack(3,
                 span, first_end, 1,

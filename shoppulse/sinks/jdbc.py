@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONNECTIONS = 16
 
 
+def connection_properties(driver: str | None, user: str | None, password_variable: str | None) -> dict[str, str]:
+    """Those of a driver class, a user and a password that are given.
+
+    The password comes from the named environment variable, so that it shows in no command line.
+    """
+    password = password_variable and os.environ[password_variable]
+    given = {"driver": driver, "user": user, "password": password}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A MySQL or PostgreSQL table with a primary key. The database's JDBC jar must be on Spark's class path."""
@@ -21,6 +32,7 @@ class JdbcTable:
     columns: Mapping[str, str]
     """The SQL type of each column."""
     keys: Sequence[str]
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, creating the table if it is missing. Repeating this changes nothing.
@@ -32,7 +44,7 @@ class JdbcTable:
         self._execute(spark, self.create_statement(self.name), self.create_statement(staging, keyed=False))
         try:
             writer = rows.select(*self.columns).write.option("numPartitions", MAX_CONNECTIONS)
-            writer.jdbc(self.url, staging, mode="append")
+            writer.jdbc(self.url, staging, mode="append", properties=dict(self.properties))
             self._execute(spark, self.upsert_statement(staging))
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
@@ -57,6 +69,13 @@ class JdbcTable:
         return self.url.startswith("jdbc:mysql:")
 
     def _execute(self, spark: SparkSession, *statements: str) -> None:
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+        jvm = spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            if name == "driver":
+                jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(value)
+            else:
+                properties.setProperty(name, value)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             for statement in statements:
                 connection.createStatement().execute(statement)

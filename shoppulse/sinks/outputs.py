@@ -7,11 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.functions.time import ARITHMETIC_REACH, MILLIS
 from shoppulse.locations import Location
 from shoppulse.plans.lineage import materialize
 from shoppulse.sinks.tables import SnapshotTable
 
 SET_ASIDE = "set_aside"
+MISSING_VALUE = "missing_value"
+TIME_OUT_OF_RANGE = "time_out_of_range"
 
 
 class JobOutput:
@@ -45,11 +48,24 @@ class JobOutput:
             self.publish(name, rows.where(F.col(tag) == value))
         return rows
 
-    def keep(self, rows: DataFrame, usable: Column, name: str = SET_ASIDE) -> DataFrame:
-        """Return the ``usable`` rows, and set the others aside in an output of their own."""
-        self.publish(name, rows.where(~usable.eqNullSafe(True)))
-        return rows.where(usable)
+    def keep(self, rows: DataFrame, usable: Column, name: str = SET_ASIDE, reach: int | None = None) -> DataFrame:
+        """Return the ``usable`` rows, and set the others aside in an output of their own, with the ``reason``.
 
-    def require(self, rows: DataFrame, *columns: str, name: str = SET_ASIDE) -> DataFrame:
-        """Return the rows that have a value in all ``columns``, and set the others aside."""
-        return self.keep(rows, F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns)), name)
+        With ``reach``, a row's event time must also be at most that many seconds from the epoch.
+        """
+        kept = usable
+        if reach is not None:
+            time, per_second = ("ts_s", 1) if "ts_s" in rows.columns else ("ts_ms", MILLIS)
+            furthest = min(reach * per_second, ARITHMETIC_REACH)
+            kept &= F.col(time).between(-furthest, furthest)
+        if self._folder is not None:
+            reason = F.when(usable, TIME_OUT_OF_RANGE).otherwise(MISSING_VALUE)
+            self.publish(name, rows.where(~kept.eqNullSafe(True)).withColumn("reason", reason))
+        return rows.where(kept)
+
+    def require(
+        self, rows: DataFrame, *columns: str, name: str = SET_ASIDE, reach: int = ARITHMETIC_REACH
+    ) -> DataFrame:
+        """Keep the rows that have a value in all ``columns``. An event time among those must be within ``reach``."""
+        complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+        return self.keep(rows, complete, name, reach if {"ts_s", "ts_ms"} & set(columns) else None)

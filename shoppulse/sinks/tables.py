@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import re
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoppulse.locations import Location
+from shoppulse.plans.lineage import cached
 
 COMMIT = "commit"
 MERGED = "merged"
@@ -44,7 +44,7 @@ class Layer(NamedTuple):
         return f"{MERGED}{self.level}" if self.level else COMMIT
 
 
-class Table(ABC):
+class Table:
     """What the three kinds of table share: the schema, the format and atomic commits."""
 
     def __init__(
@@ -62,9 +62,9 @@ class Table(ABC):
         self.partition_by = list(partition_by)
         self._written: list[Layer] = []
 
-    @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before the commit numbered ``before``."""
+        return self._load([self._folder_of(layer) for layer in self._live_layers(before)])
 
     def create(self) -> None:
         """Create the empty table, unless it exists. A different table in its place is an error."""
@@ -84,6 +84,20 @@ class Table(ABC):
     def commit_folder(self, number: int) -> Location:
         return self._folder_of(Layer(number))
 
+    def read_commit(self, number: int) -> DataFrame:
+        """The rows that one commit wrote."""
+        return self._load([self.commit_folder(number)])
+
+    def superseded(self) -> list[Location]:
+        """The folders that neither a reader nor a replay of the newest commit needs."""
+        layers = self._layers(None)
+        needed = self._live_layers(None) + self._live_layers(before=self.next_commit() - 1)
+        return [self._folder_of(layer) for layer in layers if layer not in needed]
+
+    def _live_layers(self, before: int | None) -> list[Layer]:
+        """The layers that make up the table as it was before the commit numbered ``before``."""
+        return self._layers(before)
+
     def _settings(self) -> dict:
         return {"file_format": self.file_format, "options": self.options}
 
@@ -124,9 +138,6 @@ class Table(ABC):
 class AppendTable(Table):
     """Rows are only ever added. Any Spark reader can read the folder as it is."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._load([self.commit_folder(number) for number in self.commits(before)])
-
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         self._commit(rows.to(self.schema), number)
 
@@ -138,14 +149,14 @@ class AppendTable(Table):
 class SnapshotTable(Table):
     """Each commit holds the whole table, and the newest one counts."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._load([self.commit_folder(number) for number in self.commits(before)[-1:]])
-
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Publish ``rows``. The snapshot before them stays, for running readers and for a replay."""
         self._commit(rows.to(self.schema), number)
         self._discard_own(keep=self._written[-2:])
 
+    def _live_layers(self, before: int | None) -> list[Layer]:
+        return self._layers(before)[-1:]
+
 
 class KeyedTable(Table):
     """One row per key. A commit holds only what changed, and a key's newest row or deletion counts.
@@ -200,8 +211,9 @@ class KeyedTable(Table):
 
     def merge(self, partial: DataFrame, number: int, *combined: Column, delete_if: Column | None = None) -> None:
         """Fold ``partial`` into the stored rows of its keys, with one aggregate for each other column."""
-        both = self.lookup(partial, before=number).unionByName(partial)
-        self.upsert(both.groupBy(*self.keys).agg(*combined), number, delete_if)
+        with cached(partial, only_if=bool(self._layers(before=number))):
+            both = self.lookup(partial, before=number).unionByName(partial)
+            self.upsert(both.groupBy(*self.keys).agg(*combined), number, delete_if)
 
     def revise(self, old: DataFrame, new: DataFrame, number: int) -> None:
         """Exchange the stored rows ``old`` for ``new``, writing only where the two differ."""
@@ -274,9 +286,13 @@ def read_all(tables: Iterable[Table]) -> DataFrame:
     return reduce(DataFrame.unionByName, (table.read() for table in tables))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the table at ``path``, such as ``<output folder>/rankings``."""
-    folder = Location(spark, path)
+def open_table(folder: Location) -> Table:
+    """The table that ``folder`` holds, of whichever kind."""
     description = json.loads((folder / DESCRIPTION).read_text())
     kind = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, KeyedTable)}[description["kind"]]
-    return kind(folder, description["schema"], **description["settings"]).read()
+    return kind(folder, description["schema"], **description["settings"])
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, such as ``<output folder>/rankings``."""
+    return open_table(Location(spark, path)).read()

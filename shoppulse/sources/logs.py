@@ -10,10 +10,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shoppulse.locations import Location
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default would skip one that is dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "100000d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 @dataclass(frozen=True)
 class Log:
     name: str
@@ -31,9 +38,7 @@ class Log:
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The log's files as a stream, oldest first; by default all that are there make one micro-batch."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(spark, files_per_batch).schema(self.schema)
         location = self.location(spark, data_dir)
         if location.is_file():
             # The file source takes folders and patterns only, so a single file is named by a pattern.
@@ -57,3 +62,21 @@ ACCESS_LOG = Log("access_log", "seq bigint, line string")
 TEXT_LINES = Log("text_lines", "seq bigint, line string")
 KEY_TIME_LINES = Log("key_time_lines", "seq bigint, line string")
 CSV_LANDING = Log("csv_landing", "file_name string, line_no bigint, feed string, line string")
+
+LOGS = {
+    log.name: log
+    for log in (
+        USER_BEHAVIOR,
+        AD_CLICKS,
+        LOGINS,
+        ORDERS,
+        RECEIPTS,
+        MARKETING,
+        SENSOR_READINGS,
+        SENSOR_TOPIC,
+        ACCESS_LOG,
+        TEXT_LINES,
+        KEY_TIME_LINES,
+        CSV_LANDING,
+    )
+}

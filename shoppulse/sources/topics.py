@@ -1,13 +1,16 @@
-"""Message topics, read from Kafka or from files of stored messages, and their sensor payloads."""
+"""Kafka's addresses, options and records, and the sensor payloads of a topic's messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.text import plain_decimal, unsigned
+from shoppulse.functions.time import MILLIS
 from shoppulse.plans.lineage import with_computed_once
-from shoppulse.sources.logs import SENSOR_TOPIC
 
 KAFKA_SCHEME = "kafka://"
 MESSAGE_ID = ["shard", "msg_offset"]
@@ -21,10 +24,26 @@ def kafka_address(url: str) -> tuple[str, str]:
     return brokers, topic
 
 
-def kafka_source_options(url: str) -> dict[str, str]:
-    """Options for Spark's Kafka source. A new job starts at the newest messages; a resumed one carries on."""
+def kafka_source_options(
+    url: str, start: str | datetime = "earliest", messages_per_batch: int | None = None, settings: Sequence[str] = ()
+) -> dict[str, str]:
+    """Options for Spark's Kafka source, with further consumer ``settings`` given as ``name=value``.
+
+    A new job begins at ``start``, which is earliest, latest or a moment. A resumed one carries on.
+    """
     brokers, topic = kafka_address(url)
-    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "latest"}
+    if not all("=" in setting for setting in settings):
+        raise ValueError("consumer settings must be given as name=value")
+    options = {f"kafka.{name}": value for name, value in (setting.split("=", 1) for setting in settings)}
+    options |= {"kafka.bootstrap.servers": brokers, "subscribe": topic}
+    if isinstance(start, datetime):
+        options["startingTimestamp"] = str(round(start.timestamp() * MILLIS))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    else:
+        options["startingOffsets"] = start
+    if messages_per_batch is not None:
+        options["maxOffsetsPerTrigger"] = str(messages_per_batch)
+    return options
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -38,16 +57,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of messages at ``source``, which is a ``kafka://`` address or a data folder.
-
-    Kafka needs Spark's ``spark-sql-kafka`` package on the class path.
-    """
-    if source.startswith(KAFKA_SCHEME):
-        return from_kafka_records(spark.readStream.format("kafka").options(**kafka_source_options(source)).load())
-    return SENSOR_TOPIC.read_stream(spark, source, files_per_batch)
-
-
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Decode payloads of the form ``id,epoch_seconds,temperature[,...]``, without trimming or quoting.
 

@@ -12,21 +12,24 @@ import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse.functions.time import ARITHMETIC_REACH
 from shoppulse.locations import Location, output_folder
 from shoppulse.plans.lineage import cached
 from shoppulse.session import default_settings, local_defaults
+from shoppulse.sinks.outputs import SET_ASIDE, TIME_OUT_OF_RANGE
+from shoppulse.sinks.tables import AppendTable
 from shoppulse.sources.logs import Log
-from shoppulse.streaming.repeats import drop_repeats
 
 END_MARKER = "input_ended"
 
 STREAM_SETTINGS = {
     # Lets a small cached batch shrink to few partitions, and so to few output files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Keeps the state of deduplications and aggregations off the executors' heaps.
+    # Keeps the state of aggregations off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,12 +48,18 @@ class StreamOptions:
     """Keep running, and look for new input this often, as in ``"30 seconds"``."""
     end_of_input: bool = False
     """No input will follow this run, so results that still wait for event time are emitted at its end."""
-    remember_for: str | None = None
-    """How long a job that skips redelivered rows remembers a row, as in ``"7 days"``; for ever by default."""
+    start: str = "earliest"
+    """Where a topic's first run begins: "earliest" takes its backlog, "latest" only what is appended later."""
+    messages_per_batch: int | None = None
+    """Cut a Kafka topic into micro-batches of at most this many messages."""
+    consumer_settings: Sequence[str] = ()
+    """Further settings for Kafka's consumer, each as ``name=value``."""
 
     def __post_init__(self):
         if self.interval and self.end_of_input:
             raise ValueError("a job that keeps running can't know the end of its input")
+        if self.start not in ("earliest", "latest"):
+            raise ValueError(f"start must be earliest or latest, not {self.start!r}")
 
 
 DEFAULT_OPTIONS = StreamOptions()
@@ -123,15 +132,11 @@ class StreamJob:
         # Without its checkpoint, the job would count batches from 0 and take the commits it finds for its own.
         if self.folder.names() and not self._checkpoints.exists():
             raise ValueError(f"{self.folder.path} is not empty, and has no checkpoint of {name} to resume from")
-        self._checkpoints.create()
+        self.has_begun = bool(self._checkpoints.create().names())
 
     def read(self, log: Log) -> DataFrame:
         return log.read_stream(self.spark, self.data_dir, self.options.files_per_batch)
 
-    def drop_repeats(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Pass on each row, as identified by ``keys``, only the first time that it is delivered."""
-        return drop_repeats(stream, keys, self.options.remember_for)
-
     def run(self, stream: DataFrame, handle: Callable[[Batch], None], **query_options) -> None:
         """``start`` one query and ``wait`` for the job."""
         self.start(stream, handle, **query_options)
@@ -145,23 +150,29 @@ class StreamJob:
         part: str = "main",
         output_mode: str = "append",
         time: str | None = None,
+        reach: int = ARITHMETIC_REACH,
         in_seq_order: bool = False,
         cache: bool = False,
     ) -> None:
         """Start a query that calls ``handle`` for each micro-batch of ``stream`` that has rows.
 
-        ``time`` names an integer event time column without nulls. With ``in_seq_order``, a batch that
-        reaches back before an earlier one fails the query, as the results would depend on the cuts.
-        ``cache`` computes each batch only once, which pays if the stream parses text or keeps state.
+        ``time`` names an integer event time column without nulls. Rows where it is further than ``reach``
+        from the epoch are set aside. With ``in_seq_order``, a batch that reaches back before an earlier
+        one fails the query, as the results would depend on the cuts. ``cache`` computes each batch only
+        once, which pays if the stream parses text or keeps state. In the complete output mode a batch
+        is the whole result, so it is handled even without rows.
         """
         log = self._progress_log(part)
         seq, time = "seq" if in_seq_order else "NULL", time or "NULL"
+        extent = ["count(*)", f"min({seq})", f"max({seq})", f"min({time})", f"max({time})"]
 
         def process(rows: DataFrame, number: int) -> None:
             with cached(rows, only_if=cache):
-                extent = rows.selectExpr("count(*)", f"min({seq})", f"max({seq})", f"min({time})", f"max({time})")
-                count, first_seq, last_seq, earliest, latest = extent.first()
-                if not count:
+                count, first_seq, last_seq, earliest, latest = rows.selectExpr(*extent).first()
+                if earliest is not None and max(-earliest, latest) > reach:
+                    rows = self._keep(rows, F.col(time).between(-reach, reach), number)
+                    count, first_seq, last_seq, earliest, latest = rows.selectExpr(*extent).first()
+                if not count and output_mode != "complete":
                     return
                 if (self.state / END_MARKER).exists():
                     raise RuntimeError(f"{self.name} got new rows after its input was declared to have ended")
@@ -196,5 +207,10 @@ class StreamJob:
             self.state.add_file(END_MARKER, "")
         return self._progress_log(part).read()
 
+    def _keep(self, rows: DataFrame, in_range: Column, number: int) -> DataFrame:
+        others = rows.where(~in_range).withColumn("reason", F.lit(TIME_OUT_OF_RANGE))
+        AppendTable(self.folder / SET_ASIDE, others.schema).append(others, number)
+        return rows.where(in_range)
+
     def _progress_log(self, part: str) -> ProgressLog:
         return ProgressLog(self.state / "progress" / part)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.operators.joins import join_lookup
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.sinks.tables import KeyedTable
 from shoppulse.streaming.job import Batch, StreamJob
@@ -30,9 +31,21 @@ class PaneStore:
     def add(self, batch: Batch, panes: DataFrame) -> None:
         self._table.merge(panes, batch.number, self._merged)
 
-    def reached_by(self, batch: Batch) -> DataFrame:
-        """All panes so far, narrowed to the windows that overlap the batch's times. Only those can have changed."""
-        first_end = self._windows.first_end_after(batch.earliest)
-        beyond = self._windows.first_end_after(batch.latest) + self._windows.size
-        panes = self._table.read(before=batch.number + 1).where(f"last_end >= {first_end} AND first_end < {beyond}")
-        return self._windows.before_window(self._windows.from_window(panes, F.lit(first_end)), F.lit(beyond))
+    def touched_by(self, batch: Batch, keys: Sequence[str] = ()) -> DataFrame:
+        """All panes so far, narrowed to the windows that the batch added to for the same ``keys``.
+
+        Only those can have changed, so a row that is hours late costs no more than one that is on time.
+        """
+        added = self._table.read_commit(batch.number)
+        if not self._table.commits(before=batch.number):
+            return added
+        windows = self._windows
+        touched = windows.covered(added, keys)
+        feeding = touched.select(*keys, F.explode(F.array("span", F.col("span") - windows.size)).alias("span"))
+        in_range = F.col("first_end").between(batch.earliest - windows.size, batch.latest + windows.size)
+
+        def narrow(panes: DataFrame) -> DataFrame:
+            spans = panes.where(in_range).withColumn("span", windows.span())
+            return join_lookup(spans, feeding.distinct(), ["span", *keys], "left_semi").drop("span")
+
+        return windows.within(self._table.read(batch.number + 1, narrow), touched, keys)

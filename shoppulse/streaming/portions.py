@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.sinks.tables import KeyedTable
+from shoppulse.operators.bitmaps import WORD_BITS, rows_in, to_bitmap, without
+from shoppulse.plans.lineage import materialize
+from shoppulse.sinks.tables import AppendTable, KeyedTable
 
 
 def merge_new_rows(
@@ -20,17 +22,35 @@ def merge_new_rows(
     """Merge the rows of ``log`` that ``table`` has not seen, in up to ``portions`` ranges of rising ``seq``.
 
     ``summarise`` turns a portion into rows of the table, and ``combined`` merges them with the stored
-    ones. A portion is committed under its last ``seq``, so the data and the record of how far it goes
-    appear in one step: a rerun finds nothing to do, and a stopped run resumes where it left off.
+    ones. The ``seq`` of each portion's rows are recorded as a bitmap just before it is merged, so every
+    row counts once, in whatever order and under whatever name its file arrives. A rerun finds nothing
+    to do, and a stopped run first completes the portion that it had recorded.
     """
     if portions < 1:
         raise ValueError(f"portions must be at least 1, not {portions}")
-    merged = table.commits()
-    unmerged = log.where(F.col("seq") > merged[-1]) if merged else log
+    taken, seq = AppendTable(table.folder / "_taken", "word_no bigint, bits bigint"), F.col("seq")
+    number = table.next_commit()
+    if number > taken.next_commit():
+        raise ValueError(f"{table.folder.path} has no record of the rows that it holds")
+    if number < taken.next_commit():
+        recorded = taken.read_commit(number)
+        if not without(recorded, to_bitmap(log, [], seq), []).isEmpty():
+            raise ValueError(f"the log lacks rows that a stopped run was merging into {table.folder.path}")
+        table.merge(summarise(rows_in(log, recorded, [], seq)), number, *combined)
+
+    last_word = taken.read().agg(F.max("word_no")).first()[0]
+    unmerged = log
+    if last_word is not None:
+        # Most new rows lie beyond all recorded ones, and need no lookup.
+        is_beyond = seq > (last_word + 1) * WORD_BITS - 1
+        stragglers = without(to_bitmap(log.where(~is_beyond), [], seq), taken.read(), [])
+        unmerged = log.where(is_beyond).unionByName(rows_in(log.where(~is_beyond), materialize(stragglers), [], seq))
+
     first, last = unmerged.agg(F.min("seq"), F.max("seq")).first()
     if first is None:
         return
     width = (last - first) // portions + 1
-    for start in range(first, last + 1, width):
-        end = min(start + width - 1, last)
-        table.merge(summarise(log.where(F.col("seq").between(start, end))), end, *combined)
+    for number, start in enumerate(range(first, last + 1, width), table.next_commit()):
+        portion = unmerged.where(seq.between(start, min(start + width - 1, last)))
+        taken.append(to_bitmap(portion, [], seq), number)
+        table.merge(summarise(portion), number, *combined)

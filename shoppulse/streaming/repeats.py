@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.operators.bitmaps import rows_not_in, to_bitmap, union
+from shoppulse.plans.lineage import cached
+from shoppulse.sinks.tables import KeyedTable
+from shoppulse.streaming.job import Batch, StreamJob
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str], remember_for: str | None) -> DataFrame:
-    """Keep the ``keys`` seen so far in Spark's state store, for ever or for as long as ``remember_for``."""
-    thinned = drop_nearby_repeats(stream, keys)
-    if remember_for is None:
-        return thinned.dropDuplicates(list(keys))
-    # The watermark follows the wall clock. It only expires state, since no new row can be behind it.
-    expiring = thinned.withColumn("_taken_at", F.current_timestamp()).withWatermark("_taken_at", remember_for)
-    return expiring.dropDuplicatesWithinWatermark(list(keys)).drop("_taken_at")
+Handler = Callable[[Batch], None]
 
 
-def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the repeats within each Arrow batch, without a shuffle.
+def without_repeats(job: StreamJob, stream: DataFrame, identity: Sequence[str], handle: Handler) -> Handler:
+    """A handler for ``stream`` that passes each row on to ``handle`` only the first time that it is delivered.
 
-    Streaming deduplication has no such step of its own, and would send a flood of copies to one task.
+    The two ``identity`` columns are a row's origin, such as a shard or a file, and its place there. The
+    places seen are kept as a bitmap per origin, so the record is exact and takes a few bits per row. A
+    batch's own repeats go in an aggregate, which reduces a flood of copies before it is shuffled.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(list(keys)).to_pandas().duplicated()))
-
-    return rows.mapInArrow(thin, rows.schema)
+    origin, place = identity[0], F.col(identity[1])
+    schema = f"{origin} {stream.schema[origin].dataType.simpleString()}, word_no bigint, bits bigint"
+    seen = KeyedTable(job.state / "seen", schema, ["word_no", origin])
+
+    def handle_new(batch: Batch) -> None:
+        words = to_bitmap(batch.rows, [origin], place)
+        distinct = batch.rows.dropDuplicates(list(identity))
+        with cached(rows_not_in(distinct, seen.lookup(words, before=batch.number), [origin], place)) as new:
+            handle(replace(batch, rows=new))
+            seen.merge(to_bitmap(new, [origin], place), batch.number, union())
+
+    return handle_new

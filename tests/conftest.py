@@ -48,6 +48,8 @@ def stoppable_commits() -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample logs in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

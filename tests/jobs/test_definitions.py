@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from shoppulse import StreamOptions
@@ -16,19 +13,13 @@ from tests.comparison import assert_matches_definition
 from tests.failures import stopped
 from tests.inbox import Inbox
 from tests.odd_logs import odd_logs
+from tests.parallel import side_by_side
 
 DEFINED = [name for name in JOBS if sql_definition(name)]
 STREAMS = [name for name in DEFINED if is_streaming(JOBS[name])]
 BATCH_JOBS = [name for name in DEFINED if name not in STREAMS]
 
 
-def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
-    """Run ``check`` for the job of every selected test that uses the fixture. One small job leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(check, name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def sample_runs(request, spark, sample_data):
     data_dir = str(sample_data / "sf0.001")

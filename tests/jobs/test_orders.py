@@ -4,7 +4,7 @@ from pathlib import Path
 
 from shoppulse import read_table
 from shoppulse.jobs.orders.lifecycle import order_state_merge
-from shoppulse.jobs.orders.live import stream_order_timeout
+from shoppulse.jobs.orders.live import stream_order_timeout, stream_order_timeout_state
 from shoppulse.jobs.orders.timeouts import order_timeout_pattern, order_timeout_state
 from shoppulse.jobs.payments.pairing import stream_tx_match
 from shoppulse.jobs.payments.reconciliation import STATUS_OUTPUTS, tx_match
@@ -29,6 +29,24 @@ def test_the_two_timeout_rules_differ_for_early_pays_and_at_the_deadline(spark,
     assert rows_of(order_timeout_state(spark, inbox.path)) == [(3, 900, "order timeout")]
 
 
+def test_repeated_creates_follow_the_paid_flag_and_a_stream_replays_only_the_news(spark, inbox, out_dir):
+    # The pay at 100 answers the deadline 900 and silences the create at 200, which leaves 950 unpaid.
+    # The pay at 5000 still marks the order at 9000. The late create at 4500 clears that mark at 5400.
+    deliveries = [
+        ([(1, "create", 0), (1, "create", 50), (1, "pay", 100), (2, "create", 0)], []),
+        ([(1, "create", 200), (1, "pay", 5000)], [(1, 950), (2, 900)]),
+        ([(1, "create", 9000), (3, "pay", 20_000)], [(1, 950), (2, 900)]),
+        ([(1, "create", 4500), (2, "create", -10)], [(1, 950), (1, 9900), (2, 890), (2, 900)]),
+    ]
+    for number, (rows, expected) in enumerate(deliveries):
+        inbox.deliver(ORDERS, events(*rows, first_seq=10 * number))
+        assert rows_of(stream_order_timeout_state(spark, inbox.path, out_dir), "order_id", "deadline_s") == expected
+    assert rows_of(order_timeout_state(spark, inbox.path), "order_id", "deadline_s") == expected
+
+    replayed = spark.read.parquet(f"{out_dir}/state/traces").where("commit < 3")
+    assert rows_of(replayed, "order_id", "ts_s") == [(1, time) for time in (0, 50, 100, 200, 5000, 9000)]
+
+
 def test_replay_of_an_order_carries_on_across_arrow_batches(spark, odd_data):
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_matches_definition("order_timeout_state", order_timeout_state(spark, odd_data), odd_data)
@@ -48,14 +66,20 @@ def test_pending_order_times_out_and_a_late_pay_corrects_that(spark, inbox, out_
 def test_merge_resumes_after_a_stop_and_takes_each_row_once(spark, inbox, out_dir):
     logs = {ORDERS: odd_logs(seed=4)[ORDERS]}
     inbox.deliver_part(logs, 0, of=2)
-    with stopped(out_dir, after_commits=2):
+    with stopped(out_dir, after_commits=4):
         order_state_merge(spark, inbox.path, out_dir, portions=3)
     assert len(list(Path(out_dir, "order_state").glob("commit=*"))) == 1
 
     inbox.deliver_part(logs, 1, of=2)
     for _ in range(2):
         assert_matches_definition("order_state_merge", order_state_merge(spark, inbox.path, out_dir), inbox.path)
-    assert len(list(Path(out_dir, "order_state").glob("commit=*"))) == 3
+    assert len(list(Path(out_dir, "order_state").glob("commit=*"))) == 4
+
+
+def test_file_that_arrives_after_one_with_higher_seq_is_merged_once(spark, inbox, out_dir):
+    for seq in (10, 5, 1000, -70):
+        merged = order_state_merge(spark, inbox.deliver(ORDERS, events((1, "pay", 0), first_seq=seq)), out_dir)
+    assert rows_of(merged, "event_cnt") == rows_of(order_state_merge(spark, inbox.path, out_dir), "event_cnt") == [(4,)]
 
 
 def test_reconciliation_writes_three_outputs_and_sets_aside_what_it_cannot_match(spark, inbox, out_dir):

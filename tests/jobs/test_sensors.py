@@ -3,10 +3,9 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
-from shoppulse import StreamOptions, read_table
+from shoppulse import read_table
 from shoppulse.jobs.sensors.catalog import sensor_catalog_query
 from shoppulse.jobs.sensors.live import stream_sensor_count_histogram, stream_sensor_silence
 from shoppulse.jobs.sensors.windows import stream_sensor_tumble_count
@@ -72,12 +71,12 @@ def test_decoding_stamps_each_message_once_despite_redelivery_and_a_stop(spark,
     assert rows_of(read_table(spark, f"{out_dir}/quarantine"), "msg_offset") == [(1,), (2,), (4,), (5,)]
 
 
-@pytest.mark.parametrize(("remember_for", "copies"), [("1 hour", 1), ("1 millisecond", 2)])
-def test_redelivery_is_recognised_for_as_long_as_asked(spark, inbox, out_dir, remember_for, copies):
-    for offset in (0, 1, 0):
-        inbox.deliver(SENSOR_TOPIC, messages("a,1,1", first_offset=offset) * 2)
-        decoded = stream_sensor_topic_decode(spark, inbox.path, out_dir, StreamOptions(remember_for=remember_for))
-    assert rows_of(decoded, "msg_offset") == [(0,)] * copies + [(1,)]
+def test_redelivery_is_recognised_in_any_later_batch_from_one_word_per_64_offsets(spark, inbox, out_dir):
+    for first_offset in (64, 0, 60):
+        inbox.deliver(SENSOR_TOPIC, messages(*["a,1,1"] * 62, first_offset=first_offset) * 2)
+        decoded = stream_sensor_topic_decode(spark, inbox.path, out_dir)
+    assert rows_of(decoded, "msg_offset") == [(offset,) for offset in range(126)]
+    assert read_table(spark, f"{out_dir}/state/seen").count() == 2
 
 
 def test_csv_output_is_plain_and_headerless(spark, inbox, out_dir):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 from shoppulse import read_table
 from shoppulse.jobs.items.rankings import hot_items_report
-from shoppulse.jobs.pages.requests import access_log_parse
+from shoppulse.jobs.pages.requests import access_log_parse, hot_urls_report
 from shoppulse.jobs.traffic.counts import page_views_hourly
 from shoppulse.jobs.traffic.summaries import (
     returning_visitors_approx,
@@ -65,6 +65,12 @@ def test_reports_are_written_as_utf8_text_in_time_order(spark, inbox, out_dir):
     assert text.count(rule) == 24
 
 
+def test_page_reports_are_written_as_text_too(spark, odd_data, out_dir):
+    reports = rows_of(hot_urls_report(spark, odd_data, out_dir))
+    files = sorted(Path(out_dir).glob("reports_text/commit=0/part-*"))
+    assert b"".join(file.read_bytes() for file in files).decode() == "".join(f"{report}\n" for _, report in reports)
+
+
 def test_every_request_line_is_either_parsed_or_quarantined(spark, odd_data, out_dir):
     parsed = access_log_parse(spark, odd_data, out_dir)
     others = ACCESS_LOG.read(spark, odd_data).join(parsed, "seq", "left_anti")

@@ -7,24 +7,45 @@ from unittest.mock import MagicMock
 import duckdb
 import pytest
 
-from shoppulse.sinks.jdbc import JdbcTable
+from shoppulse.sinks.jdbc import JdbcTable, connection_properties
 from shoppulse.sinks.kafka import kafka_sink_options
 from shoppulse.sources.logs import SENSOR_TOPIC
 from shoppulse.sources.topics import from_kafka_records, kafka_source_options
 from tests.comparison import rows_of
+from tests.odd_logs import EPOCH
 
 COLUMNS = {"sensor_id": "VARCHAR(20)", "cnt": "BIGINT"}
 
 
 def test_kafka_address_becomes_options():
     url, brokers = "kafka://a.example:9092,b.example:9092/readings", "a.example:9092,b.example:9092"
-    source = {"kafka.bootstrap.servers": brokers, "subscribe": "readings", "startingOffsets": "latest"}
+    source = {"kafka.bootstrap.servers": brokers, "subscribe": "readings", "startingOffsets": "earliest"}
     assert kafka_source_options(url) == source
     assert kafka_sink_options(url) == {"kafka.bootstrap.servers": brokers, "topic": "readings"}
     with pytest.raises(ValueError, match="expected kafka://"):
         kafka_source_options("kafka://a.example:9092")
 
 
+def test_kafka_start_batch_size_and_consumer_settings_are_passed_on():
+    url = "kafka://a.example:9092/readings"
+    expected = {"startingOffsets": "latest", "maxOffsetsPerTrigger": "500", "kafka.group.id": "a=b"}
+    assert kafka_source_options(url, "latest", 500, ["group.id=a=b"]).items() >= expected.items()
+    assert kafka_source_options(url, EPOCH.replace(second=2))["startingTimestamp"] == "2000"
+    with pytest.raises(ValueError, match="name=value"):
+        kafka_source_options(url, settings=["group.id"])
+
+
+def test_database_credentials_reach_the_writer_but_not_the_logs(monkeypatch):
+    # The password is made up for this test.
+    monkeypatch.setenv("SHOP_DB_PASSWORD", "not-a-real-password")
+    properties = connection_properties("org.postgresql.Driver", "shop", "SHOP_DB_PASSWORD")
+    table, rows = JdbcTable("jdbc:postgresql://db.example/shop", "t", COLUMNS, ["sensor_id"], properties), MagicMock()
+    table.upsert(rows)
+    expected = {"driver": "org.postgresql.Driver", "user": "shop", "password": "not-a-real-password"}
+    assert rows.select().write.option().jdbc.call_args.kwargs["properties"] == expected
+    assert "not-a-real-password" not in repr(table) and connection_properties(None, None, None) == {}
+
+
 def test_kafka_records_take_the_shape_of_the_stored_topic(spark):
     records = spark.sql(
         "SELECT binary('键') AS key, binary(NULL) AS value, 2 AS partition, 7L AS offset, timestamp(0) AS timestamp"

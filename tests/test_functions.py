@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import struct
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shoppulse.functions.hashing import decimal_text_hash, register_text_hash
@@ -41,6 +43,14 @@ def test_shortest_decimal_has_no_exponent_and_no_spare_digits(spark):
     assert apply(spark, shortest_decimal, cases, "double") == list(cases.values())
 
 
+def test_shortest_decimal_agrees_with_numpy_over_the_whole_range(spark):
+    dice = random.Random(0)
+    numbers = [dice.uniform(-9, 9) * 10.0 ** dice.choice([0, 1, dice.randint(-320, 307)]) for _ in range(3000)]
+    numbers += [-0.0, 5e-324, 1e7, 0.001, 1.7976931348623157e308]
+    expected = [np.format_float_positional(number, trim="0") for number in numbers]
+    assert apply(spark, shortest_decimal, [*numbers, float("inf"), float("nan")], "double") == [*expected, None, None]
+
+
 def test_calendar_values_are_utc_through_clock_changes_and_before_the_epoch(spark):
     spring, autumn = range(1_710_030_600, 1_710_060_000, 1800), range(1_730_590_200, 1_730_620_000, 1800)
     seconds = [-1, 0, *spring, *autumn, 9_999_999_999]

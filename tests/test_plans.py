@@ -6,7 +6,8 @@ import pytest
 
 from shoppulse.jobs.registry import JOBS
 from shoppulse.plans.explain import plan_text
-from shoppulse.streaming.repeats import drop_nearby_repeats
+from shoppulse.streaming.job import Batch, StreamJob, StreamOptions
+from shoppulse.streaming.repeats import without_repeats
 
 
 def test_filter_and_projection_reach_the_scan(spark, odd_data):
@@ -20,11 +21,27 @@ def test_click_floods_are_trimmed_before_the_shuffle(spark, odd_data):
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]
 
 
-def test_floods_of_one_message_are_thinned_before_the_shuffle(spark):
-    messages = spark.range(30_000, numPartitions=1).selectExpr("IF(id % 3 = 0, -1, id) AS msg_offset")
-    thinned = drop_nearby_repeats(messages, ["msg_offset"])
-    assert "Exchange" not in plan_text(thinned, "simple")
-    assert tuple(thinned.selectExpr("count_if(msg_offset = -1)", "count_if(msg_offset > 0)").first()) == (3, 20_000)
+def test_floods_of_one_message_are_reduced_in_the_jvm_before_the_shuffle(spark, out_dir):
+    messages = spark.range(30_000, numPartitions=2).selectExpr("0 AS shard", "IF(id % 3 = 0, -1, id) AS place", "'a'")
+    job, seen = StreamJob(spark, "flood", "", out_dir, StreamOptions()), []
+
+    def look(batch):
+        seen.extend([batch.rows.count(), plan_text(batch.rows, "simple")])
+
+    without_repeats(job, messages, ["shard", "place"], look)(Batch(messages, 0, None, None, None))
+    count, plan = seen
+    assert count == 20_001 and "Aggregate" in plan.split("Exchange")[-1] and "Arrow" not in plan
+
+
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize(
+    "name", ["login_fail_buffered", "login_fail_pattern", "sensor_reading_ranks", "purchase_funnel_by_category"]
+)
+def test_chained_scans_over_heavy_keys_read_their_input_once(spark, odd_data, name):
+    result = JOBS[name](spark, odd_data)
+    result.collect()
+    executed = plan_text(result, "simple").split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in executed and executed.count("FileScan") == 1
 
 
 @pytest.mark.parametrize(
