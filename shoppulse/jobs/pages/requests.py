@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import MINUTE, window_end
+from shoppulse.functions.time import MINUTE, utc_day, utc_text, window_end
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.sinks.outputs import JobOutput
 from shoppulse.sinks.reports import ReportLayout, publish_reports
 from shoppulse.sinks.tables import AppendTable
-from shoppulse.sources.lines import parse_requests
+from shoppulse.sources.lines import parse_request_times, parse_requests
 from shoppulse.sources.logs import ACCESS_LOG
 from shoppulse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from shoppulse.streaming.watermark import EventTimeRule, run_by_event_time
@@ -56,6 +56,21 @@ def access_log_parse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return out.publish("requests", requests)
 
 
+def access_log_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each line's date and time as written, the true instant once its UTC offset is applied, and the run's time of day.
+
+    This shows which servers log in local time. What a line doesn't state properly is null.
+    """
+    times = parse_request_times(ACCESS_LOG.read(spark, data_dir)).select(
+        "seq",
+        utc_day("ts_s").alias("local_day"),
+        F.timestamp_seconds("ts_s").alias("logged_at"),
+        F.timestamp_seconds(F.expr("ts_s - offset_s")).alias("happened_at"),
+        F.substring_index(utc_text(F.unix_seconds(F.current_timestamp())), " ", -1).alias("run_time"),
+    )
+    return JobOutput(spark, out_dir).publish("times", times)
+
+
 def hot_urls_top5(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 5) -> DataFrame:
     """Where the load is: the five busiest pages of the past ten minutes, renewed every five seconds."""
     out = JobOutput(spark, out_dir)

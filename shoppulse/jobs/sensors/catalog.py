@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.jobs.sensors.readings import WATCHED_SENSOR
 from shoppulse.locations import output_folder
 from shoppulse.sinks.tables import SnapshotTable
-from shoppulse.sources.catalog import LOSSLESS_CSV, create_database, declare_csv_table, sql_name
+from shoppulse.sources.catalog import LOSSLESS_CSV, create_database, declare_table, sql_name
 from shoppulse.sources.logs import SENSOR_READINGS
 
 FILE_SCHEMA = "sensor_id string, ts_s bigint, temperature double"
@@ -32,7 +32,8 @@ def sensor_catalog_query(
     files.replace(SENSOR_READINGS.read(spark, data_dir), export)
 
     create_database(spark, database, folder / "database")
-    table = declare_csv_table(spark, database, "readings_csv", files.schema, files.commit_folder(export))
+    exported = files.commit_folder(export)
+    table = declare_table(spark, database, "readings_csv", files.schema, exported, "csv", LOSSLESS_CSV)
     view = sql_name(database, "readings")
     spark.sql(
         f"CREATE OR REPLACE VIEW {view} AS "

@@ -22,6 +22,15 @@ def build_session(app_name: str = "shoppulse", *, hive: bool = False) -> SparkSe
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalogs, but with its own current database and no temporary views."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sibling.conf.get(key, None) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

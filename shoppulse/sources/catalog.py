@@ -1,7 +1,9 @@
-"""Declaring folders of CSV files as tables of the session's catalog."""
+"""Declaring folders of files as tables of the session's catalog."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,12 +36,27 @@ def create_database(spark: SparkSession, database: str, folder: Location) -> Non
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_string(folder.uri())}")
 
 
-def declare_csv_table(spark: SparkSession, database: str, table: str, schema: StructType, folder: Location) -> str:
+def declare_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    schema: StructType,
+    folder: Location,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> str:
     """Make the files in ``folder`` an external table, or point the existing table at them. Returns its name."""
     name, location = sql_name(database, table), sql_string(folder.uri())
-    if spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(name):
+        listed = ", ".join(f"{key} {sql_string(value)}" for key, value in (options or {}).items())
+        source = f"{file_format} OPTIONS ({listed})" if listed else file_format
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {source} LOCATION {location}")
+    elif [(column.name, column.dataType) for column in spark.catalog.listColumns(name)] == _columns(schema):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     else:
-        options = ", ".join(f"{key} {sql_string(value)}" for key, value in LOSSLESS_CSV.items())
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING csv OPTIONS ({options}) LOCATION {location}")
+        raise ValueError(f"the catalog already has a table {name} with other columns")
     return name
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]

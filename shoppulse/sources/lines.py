@@ -12,6 +12,8 @@ from shoppulse.plans.lineage import with_computed_once
 _LOG_TIME = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 # The start, from 1, and the length of year, month, day, hour, minute and second in such a time.
 _LOG_TIME_PARTS = ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2))
+# A sign, then HHmm up to 1800.
+_UTC_OFFSET = "[+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)"
 
 
 def _log_seconds(text: Column) -> Column:
@@ -42,6 +44,15 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_request_times(lines: DataFrame) -> DataFrame:
+    """Add a web server line's time as written, ``ts_s``, and its ``offset_s`` from UTC; each is null if malformed."""
+    tokens = F.col("_tokens")
+    hhmm = F.when(matches(F.get(tokens, 4), _UTC_OFFSET), F.get(tokens, 4).cast("int"))
+    split = lines.withColumn("_tokens", F.split("line", " ", 6))
+    parsed = with_computed_once(split, ts_s=_log_seconds(F.get(tokens, 3)), _hhmm=hhmm)
+    return parsed.withColumn("offset_s", F.expr("_hhmm DIV 100 * 3600 + _hhmm % 100 * 60")).drop("_tokens", "_hhmm")
+
+
 def parse_key_times(lines: DataFrame) -> DataFrame:
     """Parse lines of the form ``key epoch_milliseconds ...`` into ``event_key`` and ``ts_ms``, null if malformed."""
     tokens = F.split("line", " ", 3)

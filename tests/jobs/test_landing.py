@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,13 @@ from shoppulse.jobs.landing.deliveries import (
     csv_landing_quarantine,
     csv_landing_validation,
 )
+from shoppulse.jobs.landing.live import stream_raw_file_traffic
 from shoppulse.jobs.landing.text_files import import_text_files
 from shoppulse.jobs.logins.live import stream_login_fail_pairwise
 from shoppulse.session import default_settings
 from shoppulse.sources.logs import CSV_LANDING
 from tests.comparison import rows_of
+from tests.failures import stopped
 
 CLEAN = [("clean.csv", 1, "behavior", "007,2,3,pv,10,extra")]
 DIRTY = [("dirty.csv", 1, "behavior", "1,2,3,,20"), ("dirty.csv", 2, "behavior", "1,2,3,pv,30\r")]
@@ -27,9 +30,9 @@ def test_loading_files_again_adds_nothing(spark, inbox, out_dir):
     for delivery in (DIRTY, CLEAN + DIRTY):
         loaded = behavior_csv_load(spark, inbox.deliver(CSV_LANDING, delivery), out_dir)
     assert rows_of(loaded, "user_id", "behavior", "ts_s") == [(1, "", 20), (7, "pv", 10)]
-    assert rows_of(csv_landing_quarantine(spark, inbox.path, out_dir), "line_no", "reason", "field_no") == [
-        (2, "bad_time", 5)
-    ]
+    quarantined = rows_of(read_table(spark, f"{out_dir}/quarantine"))
+    assert quarantined == [(*DIRTY[1], "bad_time", 5)]
+    assert rows_of(csv_landing_quarantine(spark, inbox.path, out_dir)) == quarantined
 
 
 def test_file_with_a_bad_line_is_refused_whole(spark, inbox, out_dir):
@@ -80,5 +83,43 @@ def test_import_types_the_fields_and_stops_at_a_malformed_line(spark, raw, out_d
 
     (raw / "bad.csv").write_text(f"{line}\n{line}x")
     with pytest.raises(MalformedLineError, match="bad.csv, line 2"):
-        import_text_files(spark, str(raw), out_dir, log=log)
+        import_text_files(spark, str(raw), out_dir, log=log, strict=True)
     assert spark.read.parquet(f"{out_dir}/{log}.parquet").count() == 1
+
+
+def land(raw: Path, name: str, content: str) -> Path:
+    (raw / name).parent.mkdir(exist_ok=True)
+    (raw / name).write_bytes(content.encode())
+    return raw / name
+
+
+def test_import_by_folder_splits_at_line_feeds_only_and_resumes_between_tables(spark, raw, out_dir):
+    land(raw, "text_lines/a.txt", "\ufeff\ufeffone\rtwo\r\r\n\nlast")
+    land(raw, "text_lines/b.txt", "\ufeff")
+    land(raw, "receipt_log/a.csv", "\ufefft1,,5\r\nt2,card, 5\n")
+    land(raw, "RECEIPT_LOG/a.csv", "t3,card,5")
+    with stopped(out_dir, after_commits=1):
+        import_text_files(spark, str(raw), out_dir)
+    imported = import_text_files(spark, str(raw), out_dir)
+
+    assert rows_of(imported, "log_name", "line_no", "tx_id", "pay_channel", "line") == [
+        ("receipt_log", 1, "t1", "", None),
+        ("text_lines", 1, None, None, "\ufeffone\rtwo\r"),
+        ("text_lines", 2, None, None, ""),
+        ("text_lines", 3, None, None, "last"),
+    ]
+    quarantine = read_table(spark, f"{out_dir}/quarantine")
+    assert rows_of(quarantine, "line_no", "reason") == [(1, "unknown_feed"), (2, "bad_time")]
+
+
+def test_raw_files_are_counted_once_however_old_and_despite_a_stop(spark, raw, out_dir):
+    land(raw, "user_behavior/z.csv", "\ufeff1,2,3,pv,3599\r\n1,2,3,buy,7200\n1,2,3,pv,x")
+    assert rows_of(stream_raw_file_traffic(spark, str(raw), out_dir)) == [(3_600_000, 1, 0)]
+
+    request = "192.0.2.1 - - 01/01/1970:01:00:00 +0800 GET "
+    os.utime(land(raw, "user_behavior/a [1].csv", "1,2,3,pv,0"), (86_400, 86_400))
+    land(raw, "access_log/a.log", f"{request}/\n{request}/a.js\r\n{request}\n")
+    with stopped(out_dir, after_commits=1):
+        stream_raw_file_traffic(spark, str(raw), out_dir)
+    assert rows_of(stream_raw_file_traffic(spark, str(raw), out_dir)) == [(3_600_000, 2, 0), (7_200_000, 0, 1)]
+    assert rows_of(read_table(spark, f"{out_dir}/quarantine"), "reason") == [("bad_request",), ("bad_time",)]

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoppulse.jobs.warehouse.retention import superseded_folders
 from shoppulse.locations import Location, shared_folder
 from shoppulse.plans.explain import plan_text
 from shoppulse.sinks.tables import AppendTable, KeyedTable, SnapshotTable, read_table
@@ -67,6 +69,20 @@ def test_keyed_table_keeps_its_rows_through_deletes_and_compaction(spark, folder
     assert spark.read.parquet(f"{folder.path}/merged3=7").count() == 3
 
 
+def test_deleting_the_superseded_folders_after_each_run_keeps_tables_small_and_whole(spark, folder, frame):
+    for run in range(6):
+        rows = frame(f"({run}, 'a')")
+        SnapshotTable(folder / "snapshot", SCHEMA).replace(rows)
+        AppendTable(folder / "append", SCHEMA).append(rows)
+        KeyedTable(folder / "state" / "keyed", SCHEMA, ["key"], compact_every=2).upsert(rows)
+        for (path,) in superseded_folders(spark, folder.path).collect():
+            shutil.rmtree(path.removeprefix("file:"))
+
+    assert folders_in(f"{folder.path}/snapshot") == {"commit=4", "commit=5"}
+    assert folders_in(f"{folder.path}/state/keyed") == {"merged2=3", "commit=4", "commit=5"}
+    assert [read_table(spark, f"{folder.path}/{name}").count() for name in ("append", "state/keyed")] == [6, 6]
+
+
 def test_compaction_leaves_out_what_is_not_retained(folder, frame):
     table = KeyedTable(folder, SCHEMA, ["key"], compact_every=2, retain=lambda rows: rows.where("key > 1"))
     for key in (1, 2, 3):
