@@ -111,4 +111,5 @@ def test_heavy_key_that_a_tiny_input_explodes_into_is_sliced(spark):
 
 
 def test_places_have_one_type_on_both_sides_of_the_limit_for_early_trimming(rows):
-    assert first_rows(rows, ["key"], ORDER, 1000, "place").dtypes == first_rows(rows, ["key"], ORDER, 1001, "place").dtypes
+    trimmed, sliced = (first_rows(rows, ["key"], ORDER, n, "place") for n in (1000, 1001))
+    assert trimmed.dtypes == sliced.dtypes
