@@ -36,6 +36,8 @@ PASSAGE_WORDS = 1000
 # A text's scale is the root of its length, padded by PADDING_WORDS, in units of UNIT_WORDS.
 PADDING_WORDS = 50
 UNIT_WORDS = 100
+# In term counts, each of this many largest groups of copies counts as one document.
+COPY_GROUPS = 20_000
 
 
 @dataclass(frozen=True)
@@ -102,15 +104,15 @@ def train_toxicity(
     """Learn from the documents whose ``toxic`` is 1 in ``labels``. Those marked 0 only help to estimate the prior.
 
     Equal texts count once, and are confirmed if one of them is. Without a confirmed text the model
-    gives every text a score of about 0.
+    gives every text a score of about 0. With neither a prior nor a text marked 0, only the confirmed
+    share of the corpus is taken to be toxic.
     """
     hashed = docs.select("doc_id", utf8("text").alias("text")).withColumn("key", F.xxhash64("text"))
     with scratch_tables(docs.sparkSession) as keep:
         marked = join_lookup(hashed.drop("text"), agreed_labels(labels, "toxic"), ["doc_id"], "left")
         texts = keep(marked.groupBy("key").agg(F.max("label").alias("label"), F.count("*").alias("copies")))
         confirmed = F.col("label").eqNullSafe(1)
-        totals = texts.agg(F.sum("copies"), F.count("*"), F.count("label"), F.count_if(confirmed)).first()
-        n_docs, n_texts, n_labelled, n_confirmed = totals
+        n_texts, n_labelled, n_confirmed = texts.agg(F.count("*"), F.count("label"), F.count_if(confirmed)).first()
         if not n_confirmed:
             return ToxicityModel(pd.Index([], dtype=np.uint64), np.zeros(0), logit(0.0))
 
@@ -118,7 +120,7 @@ def train_toxicity(
         others = bounded_sample(texts.where(~confirmed), "key", training.max_unlabelled)
         chosen = positives.union(others).select("key", confirmed.alias("confirmed"))
         sample = keep(hashed.drop("doc_id").join(F.broadcast(chosen), "key").distinct())
-        terms, evidence = _choose_terms(hashed, n_docs, sample.where("confirmed"), training)
+        terms, evidence = _choose_terms(hashed, texts, sample.where("confirmed"), training)
         is_positive, features = _collect_features(sample, terms)
 
     # Confirmed texts are part of the corpus too. Each of the two samples stands for its own part of it.
@@ -159,7 +161,7 @@ def _known_terms(words: Words, terms: pd.Index) -> tuple[Ragged, np.ndarray]:
 
 
 def _choose_terms(
-    docs: DataFrame, n_docs: int, positives: DataFrame, training: ToxicityTraining
+    docs: DataFrame, texts: DataFrame, positives: DataFrame, training: ToxicityTraining
 ) -> tuple[pd.Index, np.ndarray]:
     """The terms whose documents are ``positives`` more often than chance explains, and the G statistic of that."""
     distinct = over_texts(lambda texts: _terms(Words.of(texts)).sorted().runs()[0].to_arrow(), "array<bigint>", "text")
@@ -168,7 +170,7 @@ def _choose_terms(
     candidates = frequent.limit(training.max_candidates).toArrow()
     terms = pd.Index(candidates["term"].to_numpy().view(np.uint64))
 
-    in_corpus = _document_frequencies(docs, terms)
+    in_corpus, n_docs = _document_frequencies(docs, texts, terms)
     shares = candidates["count"].to_numpy() / in_corpus, positives.count() / n_docs
     found, expected = (np.clip(share, 1e-15, 1 - 1e-9) for share in shares)
     evidence = 2 * in_corpus * (found * np.log(found / expected) + (1 - found) * np.log((1 - found) / (1 - expected)))
@@ -177,20 +179,28 @@ def _choose_terms(
     return terms[best], evidence[best]
 
 
-def _document_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
-    """In how many of all ``docs`` each term occurs. Every task adds up its own documents first."""
+def _document_frequencies(docs: DataFrame, texts: DataFrame, terms: pd.Index) -> tuple[np.ndarray, int]:
+    """In how many of all ``docs`` each term occurs, and out of how many. Every task adds up its own documents first.
+
+    A text that floods the corpus would make its insults look like common words, so its copies share one count.
+    """
+    copied = texts.where("copies > 1").orderBy(F.desc("copies"), "key").limit(COPY_GROUPS).toArrow()
+    keys, copies = pd.Index(copied["key"].to_numpy()), np.append(copied["copies"].to_numpy(), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms), dtype=np.int64)
+        counts = np.zeros(len(terms))
         for batch in batches:
+            shares = 1 / copies[keys.get_indexer(batch["key"].to_numpy())]
             for part in chunks(batch["text"]):
-                np.add.at(counts, _known_terms(Words.of(batch["text"][part].to_pylist()), terms)[0].values, 1)
+                present, _ = _known_terms(Words.of(batch["text"][part].to_pylist()), terms)
+                np.add.at(counts, present.values, np.repeat(shares[part], present.lengths))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"term": seen, "n": counts[seen]})
 
-    partial = docs.select("text").mapInArrow(count, "term bigint, n bigint")
-    totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), len(terms))
+    partial = docs.select("key", "text").mapInArrow(count, "term bigint, n double")
+    totals = partial.groupBy("term").agg(F.round(F.sum("n")).alias("n")).toArrow()
+    n_docs = texts.agg(F.sum("copies")).first()[0] - (copies - 1).sum()
+    return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), len(terms)), n_docs
 
 
 def _collect_features(sample: DataFrame, terms: pd.Index) -> tuple[np.ndarray, Features]:

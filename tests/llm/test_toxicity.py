@@ -25,9 +25,9 @@ CORPUS = [(n, prose(n, 60) + f" zorx{'ab'[n % 2]} Grrzt!" * (n % 5 == 0)) for n
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """Trained without any clean example, on a third of the toxic documents, with bounds that bite."""
+    """Trained without any clean example, on a third of the toxic documents, amid a flood of one of them."""
     confirmed = [(n, 1) for n in range(105, 700, 15)] * 2 + [(None, 1), (101, None), (1, 1), (9999, 1)]
-    docs = frame(spark, CORPUS + ODD_DOCS + [CORPUS[1]] * 300)
+    docs = frame(spark, CORPUS + ODD_DOCS + [CORPUS[0]] * 900)
     training = ToxicityTraining(max_positives=30, max_unlabelled=400, prior=0.2)
     return train_toxicity(with_clashing_columns(docs), frame(spark, confirmed, LABELS), training)
 
