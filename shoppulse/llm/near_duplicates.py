@@ -190,7 +190,9 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     The bucket's largest component needs no comparing with itself. Its blocks come last and meet only
     the blocks of the others, so a huge group of near copies with a few outsiders costs linear work.
     """
-    loads = members.groupBy("bucket", "component").agg(F.sum(F.col("size") + _TEXT_LOAD).alias("load"))
+    # A text can't be split, so however long it is, it calls for only one block.
+    load = F.least(F.col("size") + _TEXT_LOAD, F.lit(block_shingles))
+    loads = members.groupBy("bucket", "component").agg(F.sum(load).alias("load"))
     layouts = loads.groupBy("bucket").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         F.ceil(F.max("load") / block_shingles).alias("late_blocks"),
