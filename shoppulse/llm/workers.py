@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -42,7 +43,8 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(root.rglob("*.py")):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    context.addPyFile(shared_folder(SparkSession.active()).add_file("shoppulse-sources.zip", content.getvalue()).uri())
+    name = f"shoppulse-{uuid.uuid4().hex}.zip"
+    context.addPyFile(shared_folder(SparkSession.active()).add_file(name, content.getvalue()).uri())
 
 
 def utf8(text: Column | str) -> Column:
