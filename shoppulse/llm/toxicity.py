@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,8 @@ class ToxicityTraining:
     """The candidates that the model uses: those with the most evidence of favouring confirmed texts."""
     min_evidence: float = 8.0
     """The least likelihood-ratio statistic of a term."""
+    min_lift: float = 2.0
+    """How many times more frequent a term must be in confirmed texts than in all. Keep it below ``1 / prior``."""
     ridge: float = 4.0
     """A term's squared weight is penalised by ``(ridge / evidence) ** 2`` examples' worth of loss."""
     steps: int = 300
@@ -73,12 +76,16 @@ class Features:
     def of(cls, words: Words, terms: pd.Index) -> Features:
         return cls(*_known_terms(words, terms), np.sqrt((words.lengths + PADDING_WORDS) / UNIT_WORDS))
 
+    @cached_property
+    def rows(self) -> np.ndarray:
+        return self.columns.owners()
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.bincount(self.columns.owners(), self.counts * weights[self.columns.values], len(self.scales))
+        sums = np.bincount(self.rows, self.counts * weights[self.columns.values], len(self.scales))
         return sums / self.scales
 
     def transposed_times(self, factors: np.ndarray, n_terms: int) -> np.ndarray:
-        return np.bincount(self.columns.values, self.counts * (factors / self.scales)[self.columns.owners()], n_terms)
+        return np.bincount(self.columns.values, self.counts * (factors / self.scales)[self.rows], n_terms)
 
 
 @dataclass(frozen=True)
@@ -174,7 +181,7 @@ def _choose_terms(
     shares = candidates["count"].to_numpy() / in_corpus, positives.count() / n_docs
     found, expected = (np.clip(share, 1e-15, 1 - 1e-9) for share in shares)
     evidence = 2 * in_corpus * (found * np.log(found / expected) + (1 - found) * np.log((1 - found) / (1 - expected)))
-    telling = np.flatnonzero((found > expected) & (evidence >= training.min_evidence))
+    telling = np.flatnonzero((found >= training.min_lift * expected) & (evidence >= training.min_evidence))
     best = telling[np.argsort(-evidence[telling], kind="stable")[: training.max_terms]]
     return terms[best], evidence[best]
 
@@ -216,7 +223,7 @@ def _collect_features(sample: DataFrame, terms: pd.Index) -> tuple[np.ndarray, F
     rows = sample.select("key", "confirmed", features.alias("features")).select("key", "confirmed", "features.*")
     rows = rows.toArrow().sort_by("key")
     columns, counts = rows["terms"].combine_chunks(), rows["counts"].combine_chunks()
-    columns = Ragged(columns.flatten().to_numpy(), columns.offsets.to_numpy())
+    columns = Ragged(columns.flatten().to_numpy().astype(np.intp), columns.offsets.to_numpy())
     return rows["confirmed"].to_numpy(), Features(columns, counts.flatten().to_numpy(), rows["scale"].to_numpy())
 
 
