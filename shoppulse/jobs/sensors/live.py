@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shoppulse.functions.time import MINUTE, floor_to
 from shoppulse.jobs.sensors.readings import HOT_ABOVE, nan_as_null
 from shoppulse.operators.changelog import retraction_messages, upsert_messages
 from shoppulse.plans.lineage import cached
+from shoppulse.plans.pruning import in_ranges_of
 from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.logs import SENSOR_READINGS
 from shoppulse.streaming.arrivals import count_on, with_previous
@@ -112,6 +115,27 @@ def silences(spells: DataFrame, clock: int, silence_s: int) -> DataFrame:
     return silent.select("sensor_id", "last_seen_s", "alert_s")
 
 
+def _revise_alerts(batch: Batch, spells: KeyedTable, alerts: KeyedTable, silence_s: int) -> None:
+    """Judge anew the cells that the clock has just passed, and each sensor's cells with and before its new readings."""
+    changed = spells.read_commit(batch.number)
+    clock_cell = (batch.clock_before // silence_s - 1) * silence_s
+
+    def reopened(time: str, *steps: int) -> Callable[[DataFrame], DataFrame]:
+        cells = F.explode(F.array(*(F.col("cell_s") + step * silence_s for step in steps)))
+        near = changed.select(cells.alias("_cell"), "sensor_id")
+        is_recent, in_range = F.col(time) >= clock_cell, in_ranges_of(near, "_cell", time, width=silence_s)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            older = rows.where(in_range & ~is_recent).withColumn("_cell", floor_to(time, silence_s))
+            return rows.where(is_recent).unionByName(older.join(near, near.columns, "left_semi").drop("_cell"))
+
+        return narrow
+
+    in_question = reopened("last_seen_s", -1, 0)
+    fresh = silences(spells.read(batch.number + 1, reopened("cell_s", -1, 0, 1)), batch.clock, silence_s)
+    alerts.revise(alerts.read(batch.number, in_question), in_question(fresh), batch.number)
+
+
 def stream_sensor_silence(
     spark: SparkSession,
     data_dir: str,
@@ -133,27 +157,10 @@ def stream_sensor_silence(
         seen = batch.rows.withColumn("cell_s", floor_to("ts_s", silence_s))
         seen = seen.groupBy(*spells.keys).agg(F.min("ts_s").alias("first_s"), F.max("ts_s").alias("last_s"))
         spells.merge(seen, batch.number, F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"))
-
-        def first_cell(time: int) -> int:
-            return (time // silence_s - 1) * silence_s
-
-        def reopened(rows: DataFrame, *steps: int) -> DataFrame:
-            """The rows of the cells that the clock has just passed, or ``steps`` cells from their sensor's news."""
-            cells = F.explode(F.array(*(F.col("cell_s") + step * silence_s for step in steps))).alias("cell_s")
-            near = spells.read_commit(batch.number).select(cells, "sensor_id")
-            is_recent = F.col("cell_s") >= first_cell(batch.clock_before)
-            older = rows.where(~is_recent & (F.col("cell_s") >= first_cell(batch.earliest)))
-            return rows.where(is_recent).unionByName(older.join(near, spells.keys, "left_semi"))
-
-        def reopened_alerts(rows: DataFrame) -> DataFrame:
-            return reopened(rows.withColumn("cell_s", floor_to("last_seen_s", silence_s)), -1, 0).drop("cell_s")
-
         if batch.clock_before is None:
             alerts.upsert(silences(spells.read_commit(batch.number), batch.clock, silence_s), batch.number)
         else:
-            around = spells.read(batch.number + 1, lambda rows: reopened(rows, -1, 0, 1))
-            fresh = reopened_alerts(silences(around, batch.clock, silence_s))
-            alerts.revise(alerts.read(batch.number, reopened_alerts), fresh, batch.number)
+            _revise_alerts(batch, spells, alerts, silence_s)
 
     job.run(_reading_stream(job).where("ts_s IS NOT NULL").select("sensor_id", "ts_s"), handle, time="ts_s")
     return alerts.read()

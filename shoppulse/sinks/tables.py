@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shoppulse.locations import Location
 from shoppulse.plans.lineage import cached
+from shoppulse.plans.pruning import in_ranges_of
 
 COMMIT = "commit"
 MERGED = "merged"
@@ -162,7 +163,7 @@ class KeyedTable(Table):
     """One row per key. A commit holds only what changed, and a key's newest row or deletion counts.
 
     Keys must not be null. Where one of them is a time, name it first: lookups then skip the files
-    outside the range of time that they ask for. Whenever ``compact_every`` folders of one level have
+    outside the ranges of time that they ask for. Whenever ``compact_every`` folders of one level have
     piled up, they are merged into one of the next level. That keeps the folders few without rewriting
     old rows again and again. On that occasion, ``retain`` may leave out rows that nobody will ask for.
     """
@@ -193,11 +194,7 @@ class KeyedTable(Table):
         """The rows whose key occurs in ``wanted``."""
 
         def narrow(changes: DataFrame) -> DataFrame:
-            # The bounds travel as text, since Python's dates end at the year 9999.
-            first = self.schema[self.keys[0]]
-            bounds = wanted.agg(F.min(first.name).cast("string"), F.max(first.name).cast("string")).first()
-            low, high = (F.lit(bound).cast(first.dataType) for bound in bounds)
-            in_range = changes.where(F.col(first.name).between(low, high))
+            in_range = changes.where(in_ranges_of(wanted, self.keys[0]))
             return in_range.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
         return self.read(before, narrow)

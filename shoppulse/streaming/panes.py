@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators.joins import join_lookup
 from shoppulse.operators.sliding import SlidingWindows
+from shoppulse.plans.pruning import in_ranges_of
 from shoppulse.sinks.tables import KeyedTable
 from shoppulse.streaming.job import Batch, StreamJob
 
@@ -42,7 +43,7 @@ class PaneStore:
         windows = self._windows
         touched = windows.covered(added, keys)
         feeding = touched.select(*keys, F.explode(F.array("span", F.col("span") - windows.size)).alias("span"))
-        in_range = F.col("first_end").between(batch.earliest - windows.size, batch.latest + windows.size)
+        in_range = in_ranges_of(feeding, "span", "first_end", width=windows.size)
 
         def narrow(panes: DataFrame) -> DataFrame:
             spans = panes.where(in_range).withColumn("span", windows.span())

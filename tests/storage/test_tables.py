@@ -90,12 +90,13 @@ def test_compaction_leaves_out_what_is_not_retained(folder, frame):
     assert rows_of(table.read(), "key") == [(2,), (3,)]
 
 
-def test_lookup_hands_its_key_range_to_the_scan(folder, frame):
+def test_lookup_hands_its_key_ranges_to_the_scan(folder, frame):
     table = KeyedTable(folder, SCHEMA, ["key"])
     for key in (1, 2):
         table.upsert(frame(f"({key}, 'a')"))
-    plan = plan_text(table.lookup(frame("(2, ''), (5, '')")), "formatted")
-    assert "GreaterThanOrEqual(key,2), LessThanOrEqual(key,5)" in plan
+    plan = plan_text(table.lookup(frame("(2, ''), (5, ''), (9000, '')")), "formatted")
+    assert "And(GreaterThanOrEqual(key,2),LessThanOrEqual(key,5))" in plan
+    assert "And(GreaterThanOrEqual(key,9000),LessThanOrEqual(key,9000))" in plan
 
 
 def test_folder_of_a_different_table_is_refused(folder, frame):
