@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators.joins import join_lookup
+from shoppulse.plans.lineage import materialize
 
 OUTCOME = "order timeout"
 SUMMARY_SCHEMA = "order_id bigint, first_create_s bigint, last_create_s bigint, first_pay_s bigint"
@@ -115,7 +116,8 @@ def resuming_seconds(trace: DataFrame, within_s: int) -> DataFrame:
 
 def missed_deadlines(events: DataFrame, within_s: int) -> DataFrame:
     """A warning for each ``deadline_s`` at which an order counts as unpaid, from all its creates and pays."""
-    summaries = order_summaries(events)
+    is_settled = f"first_create_s = last_create_s AND first_pay_s <= first_create_s + {within_s:d}"
+    summaries = materialize(order_summaries(events).where(f"({is_settled}) IS NOT TRUE"))
     recreated = join_lookup(events, summaries.where(IS_RECREATED), ["order_id"], "left_semi")
     return missed_only_deadlines(summaries, within_s).union(warnings_of(replay(order_seconds(recreated), within_s)))
 
