@@ -103,7 +103,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         undecided = keep(_in_mixed_buckets(_labelled(members.drop("leader"), first, "node")))
         suspects = undecided.join(_loners(undecided, texts, similarity, keep), ["node", "bucket"], "anti")
         tiles = _tiles(keep(_in_mixed_buckets(keep(suspects.drop("components")))), similarity.block_shingles)
-        second = connected_components(_links_in_tiles(join_lookup(tiles, texts, ["node"]), similarity))
+        second = keep(connected_components(_links_in_tiles(join_lookup(tiles, texts, ["node"]), similarity)))
 
         labelled = _labelled(nodes.select("node", "digest", "doc_id"), first, "node")
         labelled = keep(_labelled(labelled, second, "component"))
