@@ -38,7 +38,7 @@ def plain_statistics(text):
 
 def test_statistics_equal_plain_counting(spark):
     dice = random.Random(0)
-    pieces = ["a ", "a ", "a ", "b ", "ab", "\n", "\r\n", "\x0b", "É", "<|", " ", "🌡 "]
+    pieces = ["a ", "a ", "a ", "b ", "ab", "\n", "\r\n", "\x0b", "É", "<|", "\xa0", "🌡 "]
     docs = [*ODD_DOCS, *((100 + n, "".join(dice.choices(pieces, k=n))) for n in range(150)), (300, "la " * 40_000)]
     rows = measure_text(with_clashing_columns(frame(spark, docs), "n_words", "base_failed")).collect()
 

@@ -11,7 +11,7 @@ from shoppulse.llm.tokenizer import Encoding
 from shoppulse.llm.words import Words
 from tests.llm.texts import ODD_DOCS, plain_words
 
-PIECES = [*"aZ09 \n\t\r\x00\x1c_'.#é\x85\xa0   　🌡", "'s", "  ", "abcdefgh", "<|endoftext|>"]
+PIECES = [*"aZ09 \n\t\r\x00\x1c_'.#é\x85\xa0\u1680\u2003\u2028\u3000🌡", "'s", "  ", "abcdefgh", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), min_size=1, max_size=5)
 
 

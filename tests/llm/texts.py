@@ -37,7 +37,7 @@ ODD_DOCS = [
     (7, prose("twice", 40)),
     (7, prose("same id", 40)),
     (None, prose("no id", 40)),
-    (-(2**63), "Ünï\x00code 🌡 wide    spaces  and <|endoftext|> it's\r\n\n \nover "),
+    (-(2**63), "Ünï\x00code 🌡\xa0wide\u2003 \u2028 spaces  and <|endoftext|> it's\r\n\n \nover "),
     (2**63 - 1, "one"),
 ]
 
