@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators.joins import join_lookup
-from shoppulse.plans.lineage import materialize
+from shoppulse.plans.lineage import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time, and a logarithmic number of ever smaller passes is enough.
     """
     merges = []
-    edges = materialize(_simple(edges))
+    edges = materialize_as_table(_simple(edges))
     while not edges.isEmpty():
-        merged_into = materialize(_least_neighbours(edges, salt=len(merges)))
+        merged_into = materialize_as_table(_least_neighbours(edges, salt=len(merges)))
         merges.append(merged_into)
         for end in ("a", "b"):
             renamed = join_lookup(edges, merged_into.withColumnRenamed("node", end), [end])
             edges = renamed.withColumn(end, F.col("component")).select("a", "b")
-        edges = materialize(_simple(edges))
+        edges = materialize_as_table(_simple(edges))
 
     if not merges:
         return edges.selectExpr("a AS node", "b AS component")

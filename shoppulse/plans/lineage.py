@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet files whose true size the optimiser then knows. Use this in loops.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply those estimates, so after a dozen
+    passes they have millions of digits, and planning takes far longer than the work.
+    """
+    table = shared_folder(rows.sparkSession) / f"table-{uuid.uuid4().hex}"
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
 @contextmanager
 def cached(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost blocks are computed again."""
