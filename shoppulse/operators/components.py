@@ -2,50 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators.joins import join_lookup
-from shoppulse.plans.lineage import materialize_as_table
+from shoppulse.plans.lineage import Stage, scratch_tables, stage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Stage = stage) -> DataFrame:
     """Give each ``node`` on the undirected ``edges`` (``a``, ``b``) a ``component``: one of its nodes.
 
-    Nodes may be numbers or text. Those that are linked to nothing but themselves are left out.
+    Nodes may be numbers or text. Those that are linked to nothing but themselves or null are left out.
+    The result is written by ``store``, and the tables of the passes that led to it are removed.
+    """
+    with scratch_tables(edges.sparkSession) as keep:
+        merges = list(contractions(edges, keep))
+        labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component").limit(0)
+        for earlier in reversed(merges):
+            later = labels.selectExpr("node AS component", "component AS final")
+            labels = join_lookup(earlier, later, ["component"], "left")
+            labels = labels.select("node", F.coalesce("final", "component").alias("component"))
+        return store(labels)
+
+
+def contractions(edges: DataFrame, keep: Stage) -> Iterator[DataFrame]:
+    """Shrink the graph until it has no edges, giving for each pass the ``component`` that a ``node`` merged into.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass, every node merges into the neighbour, or itself, with the least
-    hash. The hash changes from pass to pass, so even a long chain shrinks by a constant factor each
-    time, and a logarithmic number of ever smaller passes is enough.
+    analysis", 2020), in which nodes merge into a nearby one of least hash. The hash changes from pass to
+    pass, so even a long chain shrinks by a constant factor each time. Nodes look two steps ahead, which
+    folds a hub and all its leaves in one pass; with one step, the leaves of lesser hash than the hub would stay.
     """
-    merges = []
-    edges = materialize_as_table(_simple(edges))
-    while not edges.isEmpty():
-        merged_into = materialize_as_table(_least_neighbours(edges, salt=len(merges)))
-        merges.append(merged_into)
+    for salt in count():
+        edges = keep(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if edges.isEmpty():
+            return
+        merged_into = keep(_lesser_of_two_steps(keep(_least_neighbours(edges, salt)), salt))
+        yield merged_into
         for end in ("a", "b"):
-            renamed = join_lookup(edges, merged_into.withColumnRenamed("node", end), [end])
+            renamed = edges.join(merged_into.withColumnRenamed("node", end), end)
             edges = renamed.withColumn(end, F.col("component")).select("a", "b")
-        edges = materialize_as_table(_simple(edges))
 
-    if not merges:
-        return edges.selectExpr("a AS node", "b AS component")
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = join_lookup(earlier, later, ["component"], "left")
-        labels = labels.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
 
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats."""
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+    """For each ``node``, its ``neighbour`` of least hash."""
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    return ends.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour")).alias("neighbour"))
 
 
-def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    """For each node, whichever of its neighbours and itself has the least hash."""
-    lesser_end = f"IF(xxhash64({salt}, a) < xxhash64({salt}, b), a, b)"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS choice")
-    return ends.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(salt), "choice")).alias("component"))
+def _lesser_of_two_steps(steps: DataFrame, salt: int) -> DataFrame:
+    """For each ``node``, its least neighbour or that one's least neighbour, whichever has the lesser hash."""
+    both = steps.join(steps.selectExpr("node AS neighbour", "neighbour AS beyond"), "neighbour")
+    lesser = f"IF(xxhash64({salt}, neighbour) < xxhash64({salt}, beyond), neighbour, beyond)"
+    return both.selectExpr("node", f"{lesser} AS component")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.locations import shared_folder
+from shoppulse.locations import Location, shared_folder
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,17 +21,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Like ``materialize``, as Parquet files whose true size the optimiser then knows. Use this in loops.
 
     A checkpoint keeps the size estimate of its plan. Joins multiply those estimates, so after a dozen
     passes they have millions of digits, and planning takes far longer than the work.
     """
-    table = shared_folder(rows.sparkSession) / f"table-{uuid.uuid4().hex}"
+    table = (folder or shared_folder(rows.sparkSession)) / f"table-{uuid.uuid4().hex}"
     rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a ``stage`` whose tables are removed at the end of the block."""
+    folder = shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield partial(stage, folder=folder)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost blocks are computed again."""

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shoppulse.operators.components import connected_components
+from shoppulse.locations import shared_folder
+from shoppulse.operators.components import connected_components, contractions
 from shoppulse.operators.joins import join_lookup, join_nearest
 from shoppulse.plans.explain import plan_text
+from shoppulse.plans.lineage import scratch_tables
 from shoppulse.session import default_settings
 from tests.comparison import rows_of
 
@@ -48,3 +50,30 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = spark.createDataFrame([*chain, *star, *star, (2000, 2000), (3001, 3000)], "a bigint, b bigint")
     components = connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(components.drop("component")) == [(-150, 150, 301), (1000, 1099, 100), (3000, 3001, 2)]
+
+
+def test_components_equal_brute_force_and_leave_one_table_behind(spark):
+    dice = random.Random(2)
+    pairs = [(f"n{dice.randrange(300)}", f"n{dice.randrange(300)}") for _ in range(200)]
+    expected: list[set[str]] = []
+    for pair in (set(pair) for pair in pairs if pair[0] != pair[1]):
+        joined = pair.union(*(group for group in expected if group & pair))
+        expected = [joined, *(group for group in expected if not group & pair)]
+
+    before = set(shared_folder(spark).names())
+    components = connected_components(spark.createDataFrame([*pairs, ("alone", None)], "a string, b string"))
+    found = components.groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
+    assert all(component in nodes for component, nodes in found)
+    assert len(set(shared_folder(spark).names()) - before) == 1
+
+
+def test_graph_without_edges_has_no_components(spark):
+    assert rows_of(connected_components(spark.range(3).selectExpr("id AS a", "id AS b")), "node", "component") == []
+
+
+def test_hubs_of_any_size_are_folded_in_one_pass(spark):
+    stars = spark.range(10, 30_000).selectExpr("id % 10 AS a", "id AS b")
+    with scratch_tables(spark) as keep:
+        (merged,) = contractions(stars, keep)
+        assert rows_of(merged.groupBy("component").count(), "count") == [(3000,)] * 10
