@@ -13,8 +13,8 @@ from shoppulse.llm.decontamination import remove_contaminated
 from shoppulse.llm.near_duplicates import remove_near_duplicates
 from shoppulse.llm.quality_rules import remove_low_quality
 from shoppulse.llm.queries import packing_plan
-from shoppulse.llm.staging import scratch_tables, stage
 from shoppulse.llm.toxicity import remove_toxic, train_toxicity
+from shoppulse.plans.lineage import scratch_tables, stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
