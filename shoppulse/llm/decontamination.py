@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.llm.columns import free_name
 from shoppulse.llm.ragged import Ragged, offsets_of, ranges
-from shoppulse.llm.staging import free_name, stage
 from shoppulse.llm.words import Words
 from shoppulse.llm.workers import over_texts, utf8
 from shoppulse.operators.joins import join_lookup
+from shoppulse.plans.lineage import stage
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

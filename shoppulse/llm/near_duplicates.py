@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.llm.bag_minhash import Bags
+from shoppulse.llm.columns import free_name
 from shoppulse.llm.ragged import Ragged
-from shoppulse.llm.staging import Stage, free_name, scratch_tables, stage
 from shoppulse.llm.workers import over_texts, utf8
 from shoppulse.operators.components import connected_components
 from shoppulse.operators.joins import join_lookup
+from shoppulse.plans.lineage import Stage, scratch_tables, stage
 
 # What a text counts for in a tile besides its shingles, which bounds the number of short texts in one.
 _TEXT_LOAD = 32
@@ -99,11 +100,11 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = keep(_distinct_texts(docs, similarity))
         members = keep(_bucket_members(nodes))
         texts = keep(_texts_of(members, nodes, docs))
-        first = keep(connected_components(_links_to_leaders(members, texts, similarity)))
+        first = connected_components(_links_to_leaders(members, texts, similarity), keep)
         undecided = keep(_in_mixed_buckets(_labelled(members.drop("leader"), first, "node")))
         suspects = undecided.join(_loners(undecided, texts, similarity, keep), ["node", "bucket"], "anti")
         tiles = _tiles(keep(_in_mixed_buckets(keep(suspects.drop("components")))), similarity.block_shingles)
-        second = keep(connected_components(_links_in_tiles(join_lookup(tiles, texts, ["node"]), similarity)))
+        second = connected_components(_links_in_tiles(join_lookup(tiles, texts, ["node"]), similarity), keep)
 
         labelled = _labelled(nodes.select("node", "digest", "doc_id"), first, "node")
         labelled = keep(_labelled(labelled, second, "component"))

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.staging import free_name, stage
+from shoppulse.llm.columns import free_name
 from shoppulse.llm.tokenizer import ID_TYPE, Encoding
 from shoppulse.llm.workers import prepare_workers
+from shoppulse.plans.lineage import stage
 
 
 @dataclass(frozen=True)

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.llm.columns import bounded_sample, free_name
 from shoppulse.llm.corpus import agreed_labels
 from shoppulse.llm.logistic import Logistic, sigmoid
-from shoppulse.llm.staging import Stage, bounded_sample, free_name, scratch_tables
 from shoppulse.llm.words import Words
 from shoppulse.llm.workers import over_texts, utf8
 from shoppulse.operators.joins import join_lookup
+from shoppulse.plans.lineage import Stage, scratch_tables
 
 VIEWS = ("content", "metadata")
 WORD_BUCKETS = 64

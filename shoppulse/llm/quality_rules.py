@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.llm.columns import free_name
 from shoppulse.llm.corpus import agreed_labels
-from shoppulse.llm.staging import free_name, scratch_tables, stage
 from shoppulse.operators.joins import join_lookup
+from shoppulse.plans.lineage import scratch_tables, stage
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20

@@ -18,8 +18,9 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.staging import stage, unit_interval
+from shoppulse.llm.columns import unit_interval
 from shoppulse.operators.ordered import OrderedGroups, row_number
+from shoppulse.plans.lineage import stage
 
 _LEVELS = ("region", "rack", "number")
 

@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.llm.columns import bounded_sample
 from shoppulse.llm.corpus import agreed_labels
 from shoppulse.llm.logistic import logit, sigmoid
 from shoppulse.llm.ragged import Ragged, offsets_of, ranges
-from shoppulse.llm.staging import bounded_sample, scratch_tables
 from shoppulse.llm.words import Words
 from shoppulse.llm.workers import chunks, over_texts, utf8
 from shoppulse.operators.joins import join_lookup
+from shoppulse.plans.lineage import scratch_tables
 
 THRESHOLD = 0.7
 STEM_BYTES = 4

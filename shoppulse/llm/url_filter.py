@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.staging import free_name, scratch_tables, stage
+from shoppulse.llm.columns import free_name
 from shoppulse.operators.components import connected_components
 from shoppulse.operators.joins import join_lookup
-from shoppulse.plans.lineage import with_computed_once
+from shoppulse.plans.lineage import scratch_tables, stage, with_computed_once
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -75,7 +75,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, default: st
         urls = keep(pages.select("url").union(ends).fillna("").distinct())
         edges = links.select(_address(F.col("source")).alias("a"), _address(F.col("target")).alias("b"))
         ruled = urls.join(_longest_rules(urls, rules), "url", "left").withColumn("node", _address(F.col("url")))
-        members = join_lookup(ruled, connected_components(edges), ["node"], "left")
+        members = join_lookup(ruled, connected_components(edges, keep), ["node"], "left")
         members = keep(members.withColumn("component", F.coalesce("component", "node")))
         # "allow" sorts before "block", so the least verdict gives it precedence.
         decided = members.groupBy("component").agg(F.min("own").alias("inherited"), F.min("node").alias("alias_class"))
