@@ -30,6 +30,7 @@ from shoppulse.llm.workers import over_texts, utf8
 from shoppulse.operators.components import connected_components
 from shoppulse.operators.joins import join_lookup
 from shoppulse.plans.lineage import Stage, scratch_tables, stage
+from shoppulse.session import shuffle_partitions
 
 # What a text counts for in a tile besides its shingles, which bounds the number of short texts in one.
 _TEXT_LOAD = 32
@@ -100,7 +101,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = keep(_distinct_texts(docs, similarity))
         members = keep(_bucket_members(nodes))
         texts = keep(_texts_of(members, nodes, docs))
-        first = connected_components(_links_to_leaders(members, texts, similarity), keep)
+        first = connected_components(_links_to_leaders(members, texts, similarity, keep), keep)
         undecided = keep(_in_mixed_buckets(_labelled(members.drop("leader"), first, "node")))
         suspects = undecided.join(_loners(undecided, texts, similarity, keep), ["node", "bucket"], "anti")
         tiles = _tiles(keep(_in_mixed_buckets(keep(suspects.drop("components")))), similarity.block_shingles)
@@ -143,20 +144,40 @@ def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFram
     return rows.join(wanted, "identity").drop("identity").dropDuplicates(["node"])
 
 
-def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
+    """The links ``a``, ``b`` from members to those leaders of their buckets that they are similar to."""
+
     def are_similar(own: Sequence[bytes], leaders: pa.Array) -> pa.Array:
         left, right = similarity.occurrences(own), similarity.occurrences(leaders.to_pylist())
         shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right, strict=True)])
         return pa.array(shared / (left.lengths + right.lengths - shared) >= similarity.threshold)
 
     pairs = members.where("node != leader").select("node", "size", "leader").distinct()
-    pairs = pairs.join(texts.selectExpr("node AS leader", "size AS leader_size", "text AS leader_text"), "leader")
+    pairs = pairs.join(texts.selectExpr("node AS leader", "size AS leader_size"), "leader")
     pairs = pairs.where(F.least("size", "leader_size") / F.greatest("size", "leader_size") >= similarity.threshold)
-    pairs = pairs.join(texts.drop("size"), "node")
+    followers = keep(_in_teams(pairs, similarity.block_shingles))
+    leaders = texts.selectExpr("node AS leader", "text AS leader_text")
+    leaders = leaders.join(followers.select("leader", "team").distinct(), "leader")
+    pairs = followers.join(texts, "node").join(leaders, ["leader", "team"])
     similar = pairs.where(over_texts(are_similar, "boolean", "text", F.col("leader_text")))
     return similar.selectExpr("node AS a", "leader AS b")
 
 
+def _in_teams(pairs: DataFrame, block_shingles: int) -> DataFrame:
+    """Give each ``node`` a ``team`` of its ``leader``: one per block of text, up to one per shuffle partition.
+
+    A leader's text then travels once per team, and a huge group of near copies is verified by many tasks.
+    """
+    blocks = F.ceil(F.sum(_load(block_shingles)) / block_shingles)
+    teams = pairs.groupBy("leader").agg(F.least(blocks, F.lit(shuffle_partitions(pairs.sparkSession))).alias("teams"))
+    return join_lookup(pairs, teams, ["leader"]).selectExpr("node", "leader", "pmod(xxhash64(node), teams) AS team")
+
+
+def _load(block_shingles: int) -> Column:
+    """How much of a block a text fills. A text can't be split, so however long it is, it calls for only one."""
+    return F.least(F.col("size") + _TEXT_LOAD, F.lit(block_shingles))
+
+
 def _labelled(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     """Set ``component`` to that of the node in ``column``, or to that node itself if it has no links."""
     joined = rows.join(components.selectExpr(f"node AS {column}", "component AS merged"), column, "left")
@@ -191,9 +212,7 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     The bucket's largest component needs no comparing with itself. Its blocks come last and meet only
     the blocks of the others, so a huge group of near copies with a few outsiders costs linear work.
     """
-    # A text can't be split, so however long it is, it calls for only one block.
-    load = F.least(F.col("size") + _TEXT_LOAD, F.lit(block_shingles))
-    loads = members.groupBy("bucket", "component").agg(F.sum(load).alias("load"))
+    loads = members.groupBy("bucket", "component").agg(F.sum(_load(block_shingles)).alias("load"))
     layouts = loads.groupBy("bucket").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         F.ceil(F.max("load") / block_shingles).alias("late_blocks"),

@@ -103,6 +103,13 @@ def test_shared_passage_and_large_group_of_near_copies_never_reach_the_tiles(spa
     assert max(Counter(row.bucket for row in tiled).values(), default=0) <= Similarity().crowd
 
 
+def test_followers_of_a_hot_leader_are_spread_evenly_and_a_few_stay_together(spark):
+    pairs = spark.range(8_010).selectExpr("id AS node", "500 AS size", "IF(id < 10, -1, -2) AS leader")
+    teams = near_duplicates._in_teams(pairs, Similarity().block_shingles).groupBy("leader", "team").count().collect()
+    assert [size for leader, _, size in teams if leader == -1] == [10]
+    assert [size for leader, _, size in teams if leader == -2] == pytest.approx([1000] * 8, rel=0.15)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = [*ODD_DOCS, (50, edited(prose("long", 60_000), 0, 100)), (None, prose("no id", 40))]
     kept = remove_near_duplicates(with_clashing_columns(frame(spark, docs))).collect()
