@@ -108,9 +108,8 @@ def stream_login_fail_pairwise(
     Attempts are compared in order of arrival, so a late failure after a failure always warns.
     """
     job = StreamJob(spark, "login_pairs", data_dir, out_dir, options)
-    last_attempts = KeyedTable(
-        job.state / "last_attempts", "user_id bigint, seq bigint, is_fail boolean, ts_s bigint", ["user_id"]
-    )
+    schema = "user_id bigint, seq bigint, is_fail boolean, ts_s bigint"
+    last_attempts = KeyedTable(job.state / "last_attempts", schema, ["user_id"], hashed=True)
     warnings = AppendTable(
         job.folder / "warnings", "seq bigint, user_id bigint, first_fail_s bigint, last_fail_s bigint, msg string"
     )

@@ -23,7 +23,7 @@ def _reading_stream(job: StreamJob) -> DataFrame:
 
 
 def _reading_counts(job: StreamJob) -> KeyedTable:
-    return KeyedTable(job.state / "reading_counts", "sensor_id string, cnt bigint", ["sensor_id"])
+    return KeyedTable(job.state / "reading_counts", "sensor_id string, cnt bigint", ["sensor_id"], hashed=True)
 
 
 def stream_sensor_count_retractions(
@@ -52,7 +52,9 @@ def stream_hot_sensor_upserts(
 ) -> DataFrame:
     """Publish the set of sensors whose newest reading is hot, as upsert and delete messages keyed by sensor."""
     job = StreamJob(spark, "hot_sensors", data_dir, out_dir, options)
-    newest = KeyedTable(job.state / "newest", "seq bigint, sensor_id string, temperature double", ["sensor_id"])
+    newest = KeyedTable(
+        job.state / "newest", "seq bigint, sensor_id string, temperature double", ["sensor_id"], hashed=True
+    )
     changelog = AppendTable(
         job.folder / "changelog", "seq bigint, change_type string, sensor_id string, temperature double"
     )

@@ -45,7 +45,7 @@ def stream_word_count(
 ) -> DataFrame:
     """Running word totals from a stream of lines: one row per occurrence, split at ASCII white space."""
     job = StreamJob(spark, "running_words", data_dir, out_dir, options)
-    totals = KeyedTable(job.state / "totals", "word string, cnt bigint", ["word"])
+    totals = KeyedTable(job.state / "totals", "word string, cnt bigint", ["word"], hashed=True)
     running = AppendTable(job.folder / "running_totals", "seq bigint, word_no int, word string, running_cnt bigint")
 
     def handle(batch: Batch) -> None:

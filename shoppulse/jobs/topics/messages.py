@@ -28,7 +28,7 @@ def stream_topic_word_count(
 ) -> DataFrame:
     """Keep the totals of the space-separated words in the topic's payloads current. A redelivery counts once."""
     job = StreamJob(spark, "topic_words", data_dir, out_dir, options)
-    totals = KeyedTable(job.folder / "word_totals", "word string, cnt bigint", ["word"])
+    totals = KeyedTable(job.folder / "word_totals", "word string, cnt bigint", ["word"], hashed=True)
 
     def handle(batch: Batch) -> None:
         totals.merge(count_words(batch.rows, "payload"), batch.number, F.sum("cnt").alias("cnt"))
@@ -96,6 +96,7 @@ def sensor_changelog_merge(spark: SparkSession, data_dir: str, out_dir: str | No
         output_folder(spark, out_dir) / "current_values",
         "msg_key string, payload string, shard int, msg_offset bigint",
         keys=["msg_key"],
+        hashed=True,
     )
     apply_changes(JobOutput(spark, out_dir).require(SENSOR_TOPIC.read(spark, data_dir), "msg_key"), table)
     return table.read().where("payload IS NOT NULL")

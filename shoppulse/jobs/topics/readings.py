@@ -130,7 +130,7 @@ def stream_sensor_count_upsert(
     The database password is read from the environment variable named by ``jdbc_password_variable``.
     """
     job = StreamJob(spark, "sensor_count", data_dir, out_dir, options)
-    table = KeyedTable(job.folder / "sensor_count", "sensor_id string, cnt bigint", ["sensor_id"])
+    table = KeyedTable(job.folder / "sensor_count", "sensor_id string, cnt bigint", ["sensor_id"], hashed=True)
     table.create()
     columns = {"sensor_id": f"VARCHAR({MAX_ID_LENGTH})", "cnt": "BIGINT"}
     properties = connection_properties(jdbc_driver, jdbc_user, jdbc_password_variable)

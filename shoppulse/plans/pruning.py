@@ -23,3 +23,9 @@ def in_ranges_of(wanted: DataFrame, name: str, column: str | None = None, width:
     bounds = wanted.select(name, band.alias("_band")).groupBy("_band").agg(*ends).collect()
     ranges = (F.col(column or name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in bounds)
     return reduce(lambda left, right: left | right, ranges, F.lit(False))
+
+
+def in_buckets_of(wanted: DataFrame, bucket: Column, column: str) -> Column:
+    """Whether ``column`` holds the ``bucket`` of a row of ``wanted``. Buckets are whole numbers from a small range."""
+    touched = sorted(number for (number,) in wanted.select(bucket).distinct().collect())
+    return F.expr(f"{column} IN ({', '.join(map(str, touched))})") if touched else F.lit(False)

@@ -21,11 +21,13 @@ from pyspark.sql.types import StructType
 
 from shoppulse.locations import Location
 from shoppulse.plans.lineage import cached
-from shoppulse.plans.pruning import in_ranges_of
+from shoppulse.plans.pruning import in_buckets_of, in_ranges_of
 
 COMMIT = "commit"
 MERGED = "merged"
 DELETED = "is_deleted"
+BUCKET = "key_bucket"
+BUCKETS = 1024
 DESCRIPTION = "_table.json"
 
 
@@ -163,9 +165,12 @@ class KeyedTable(Table):
     """One row per key. A commit holds only what changed, and a key's newest row or deletion counts.
 
     Keys must not be null. Where one of them is a time, name it first: lookups then skip the files
-    outside the ranges of time that they ask for. Whenever ``compact_every`` folders of one level have
-    piled up, they are merged into one of the next level. That keeps the folders few without rewriting
-    old rows again and again. On that occasion, ``retain`` may leave out rows that nobody will ask for.
+    outside the ranges of time that they ask for. Keys without a useful order, such as words, can be
+    ``hashed`` into buckets instead, and lookups skip the files that hold none of their buckets.
+
+    Whenever ``compact_every`` folders of one level have piled up, they are merged into one of the next
+    level, sorted by key or bucket. That keeps the folders few without rewriting old rows again and
+    again. On that occasion, ``retain`` may leave out rows that nobody will ask for.
     """
 
     def __init__(
@@ -175,6 +180,7 @@ class KeyedTable(Table):
         keys: Sequence[str],
         compact_every: int = 16,
         retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        hashed: bool = False,
     ):
         if compact_every < 2:
             raise ValueError(f"compact_every must be at least 2, not {compact_every}")
@@ -182,6 +188,7 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.compact_every = compact_every
         self.retain = retain
+        self.hashed = hashed
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks some of them by their keys, before the costly merge of commits."""
@@ -194,8 +201,8 @@ class KeyedTable(Table):
         """The rows whose key occurs in ``wanted``."""
 
         def narrow(changes: DataFrame) -> DataFrame:
-            in_range = changes.where(in_ranges_of(wanted, self.keys[0]))
-            return in_range.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+            near = in_buckets_of(wanted, self._bucket(), BUCKET) if self.hashed else in_ranges_of(wanted, self.keys[0])
+            return changes.where(near).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
         return self.read(before, narrow)
 
@@ -204,6 +211,8 @@ class KeyedTable(Table):
         number = self.next_commit() if number is None else number
         self._compact(before=number)
         deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
+        if self.hashed:
+            rows = rows.withColumn(BUCKET, self._bucket())
         self._commit(rows.withColumn(DELETED, deleted).to(self._stored_schema()), number)
 
     def merge(self, partial: DataFrame, number: int, *combined: Column, delete_if: Column | None = None) -> None:
@@ -221,10 +230,15 @@ class KeyedTable(Table):
         self.upsert(changes.select("*", "_new.*"), number, delete_if=F.col("_new").isNull())
 
     def _settings(self) -> dict:
-        return {"keys": self.keys}
+        return {"keys": self.keys, "hashed": True} if self.hashed else {"keys": self.keys}
+
+    def _bucket(self) -> Column:
+        keys = (F.col(name).cast(self.schema[name].dataType) for name in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
     def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema)).add(DELETED, "boolean")
+        stored = StructType(list(self.schema)).add(DELETED, "boolean")
+        return stored.add(BUCKET, "integer") if self.hashed else stored
 
     def _live_layers(self, before: int | None) -> list[Layer]:
         """The layers that no other one stands for, newest first."""
@@ -256,7 +270,8 @@ class KeyedTable(Table):
                 # No older layer is left in which a deletion could hide a row.
                 changes = changes.where(f"NOT {DELETED}")
             merged = Layer(pile[0].number, pile[0].level + 1)
-            self._write(changes.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), merged)
+            order = [BUCKET, *self.keys] if self.hashed else self.keys
+            self._write(changes.repartitionByRange(*order).sortWithinPartitions(*order), merged)
             live = [merged, *live[len(pile) :]]
         if live != in_use:
             # Running readers may still need what was just merged, so that stays until the next time.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shoppulse.jobs.warehouse.retention import superseded_folders
 from shoppulse.locations import Location, shared_folder
 from shoppulse.plans.explain import plan_text
-from shoppulse.sinks.tables import AppendTable, KeyedTable, SnapshotTable, read_table
+from shoppulse.session import default_settings
+from shoppulse.sinks.tables import BUCKET, BUCKETS, AppendTable, KeyedTable, SnapshotTable, read_table
 from tests.comparison import rows_of
 from tests.failures import stopped
 
@@ -99,6 +100,24 @@ def test_lookup_hands_its_key_ranges_to_the_scan(folder, frame):
     assert "And(GreaterThanOrEqual(key,9000),LessThanOrEqual(key,9000))" in plan
 
 
+def test_hashed_keys_are_merged_by_bucket_and_a_lookup_asks_the_scan_for_its_own(spark, folder, frame):
+    table = KeyedTable(folder, SCHEMA, ["key"], compact_every=2, hashed=True)
+    table.upsert(spark.range(5000).selectExpr("id AS key", "'old' AS value"))
+    table.upsert(frame("(7, 'new'), (8, 'gone')"), delete_if=F.col("value") == "gone")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(frame("(4999, 'newer')"))
+
+    found = table.lookup(frame("(0, ''), (7, ''), (8, ''), (4999, ''), (-1, '')"))
+    assert rows_of(found) == [(0, "old"), (7, "new"), (4999, "newer")]
+    assert f"In({BUCKET}, " in plan_text(found, "formatted")
+    assert rows_of(table.lookup(found.limit(0))) == []
+    assert read_table(spark, folder.path).count() == 4999
+
+    merged = spark.read.parquet(f"{folder.path}/merged1=1").withColumn("file", F.input_file_name())
+    spans = rows_of(merged.groupBy("file").agg(F.min(BUCKET), F.max(BUCKET)).drop("file"))
+    assert max(last - first for first, last in spans) < BUCKETS / 4
+
+
 def test_folder_of_a_different_table_is_refused(folder, frame):
     AppendTable(folder, SCHEMA).append(frame("(1, 'a')"))
     with pytest.raises(ValueError, match="different table"):
