@@ -38,8 +38,6 @@ PASSAGE_WORDS = 1000
 # A text's scale is the root of its length, padded by PADDING_WORDS, in units of UNIT_WORDS.
 PADDING_WORDS = 50
 UNIT_WORDS = 100
-# In term counts, each of this many largest groups of copies counts as one document.
-COPY_GROUPS = 20_000
 
 
 @dataclass(frozen=True)
@@ -128,7 +126,8 @@ def train_toxicity(
         others = bounded_sample(texts.where(~confirmed), "key", training.max_unlabelled)
         chosen = positives.union(others).select("key", confirmed.alias("confirmed"))
         sample = keep(hashed.drop("doc_id").join(F.broadcast(chosen), "key").distinct())
-        terms, evidence = _choose_terms(hashed, texts, sample.where("confirmed"), training)
+        weighted = _with_shares(hashed, keep(texts.where("copies > 1").select("key", "copies")))
+        terms, evidence = _choose_terms(weighted, n_texts, sample.where("confirmed"), training)
         is_positive, features = _collect_features(sample, terms)
 
     # Confirmed texts are part of the corpus too. Each of the two samples stands for its own part of it.
@@ -168,8 +167,16 @@ def _known_terms(words: Words, terms: pd.Index) -> tuple[Ragged, np.ndarray]:
     return Ragged(places[known], np.searchsorted(known, present.offsets)).sorted().runs()
 
 
+def _with_shares(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """Each row's ``text`` and its ``share`` of one document, which the copies of a text divide among them.
+
+    A text that floods the corpus would otherwise make its insults look like common words.
+    """
+    return join_lookup(docs, copied, ["key"], "left").selectExpr("text", "1 / coalesce(copies, 1) AS share")
+
+
 def _choose_terms(
-    docs: DataFrame, texts: DataFrame, positives: DataFrame, training: ToxicityTraining
+    docs: DataFrame, n_texts: int, positives: DataFrame, training: ToxicityTraining
 ) -> tuple[pd.Index, np.ndarray]:
     """The terms whose documents are ``positives`` more often than chance explains, and the G statistic of that."""
     distinct = over_texts(lambda texts: _terms(Words.of(texts)).sorted().runs()[0].to_arrow(), "array<bigint>", "text")
@@ -178,8 +185,8 @@ def _choose_terms(
     candidates = frequent.limit(training.max_candidates).toArrow()
     terms = pd.Index(candidates["term"].to_numpy().view(np.uint64))
 
-    in_corpus, n_docs = _document_frequencies(docs, texts, terms)
-    shares = candidates["count"].to_numpy() / in_corpus, positives.count() / n_docs
+    in_corpus = _document_frequencies(docs, terms)
+    shares = candidates["count"].to_numpy() / in_corpus, positives.count() / n_texts
     found, expected = (np.clip(share, 1e-15, 1 - 1e-9) for share in shares)
     evidence = 2 * in_corpus * (found * np.log(found / expected) + (1 - found) * np.log((1 - found) / (1 - expected)))
     telling = np.flatnonzero((found >= training.min_lift * expected) & (evidence >= training.min_evidence))
@@ -187,28 +194,22 @@ def _choose_terms(
     return terms[best], evidence[best]
 
 
-def _document_frequencies(docs: DataFrame, texts: DataFrame, terms: pd.Index) -> tuple[np.ndarray, int]:
-    """In how many of all ``docs`` each term occurs, and out of how many. Every task adds up its own documents first.
-
-    A text that floods the corpus would make its insults look like common words, so its copies share one count.
-    """
-    copied = texts.where("copies > 1").orderBy(F.desc("copies"), "key").limit(COPY_GROUPS).toArrow()
-    keys, copies = pd.Index(copied["key"].to_numpy()), np.append(copied["copies"].to_numpy(), 1)
+def _document_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
+    """For each term, the total ``share`` of the ``docs`` that hold it. Every task adds up its own documents first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms))
         for batch in batches:
-            shares = 1 / copies[keys.get_indexer(batch["key"].to_numpy())]
+            shares = batch["share"].to_numpy()
             for part in chunks(batch["text"]):
                 present, _ = _known_terms(Words.of(batch["text"][part].to_pylist()), terms)
                 np.add.at(counts, present.values, np.repeat(shares[part], present.lengths))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"term": seen, "n": counts[seen]})
 
-    partial = docs.select("key", "text").mapInArrow(count, "term bigint, n double")
+    partial = docs.mapInArrow(count, "term bigint, n double")
     totals = partial.groupBy("term").agg(F.round(F.sum("n")).alias("n")).toArrow()
-    n_docs = texts.agg(F.sum("copies")).first()[0] - (copies - 1).sum()
-    return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), len(terms)), n_docs
+    return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), len(terms))
 
 
 def _collect_features(sample: DataFrame, terms: pd.Index) -> tuple[np.ndarray, Features]:

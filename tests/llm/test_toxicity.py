@@ -16,6 +16,7 @@ from shoppulse.llm.toxicity import (
     score_toxicity,
     train_toxicity,
 )
+from shoppulse.session import default_settings
 from tests.comparison import query, rows_of
 from tests.llm.texts import ODD_DOCS, assert_bystanders_intact, frame, prose, with_clashing_columns
 
@@ -47,6 +48,20 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert_bystanders_intact(rows)
 
 
+def test_copies_leave_the_model_unchanged_however_many_texts_have_them(spark):
+    fillers = spark.range(1000, 31_000).selectExpr("id AS doc_id", "concat('filler ', id) AS text")
+    docs = frame(spark, CORPUS).unionByName(fillers, allowMissingColumns=True)
+    labels = frame(spark, [(n, 1) for n in range(105, 700, 15)], LABELS)
+    training = ToxicityTraining(max_unlabelled=400, prior=0.004)
+
+    once = train_toxicity(docs, labels, training)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        thrice = train_toxicity(docs.union(docs).union(docs), labels, training)
+
+    assert len(once.terms) > 0 and once.terms.equals(thrice.terms)
+    assert np.array_equal(once.weights, thrice.weights) and once.bias == thrice.bias
+
+
 def test_correction_keeps_a_flexible_model_from_memorising_the_confirmed_examples():
     is_positive, shares = np.arange(1000) < 50, np.full(1000, 0.001)
     one_term_each = Features(Ragged(np.arange(1000), np.arange(1001)), np.ones(1000), np.ones(1000))
