Rank items before repeating them for each window

Symptom: hot_items_full_ranking shuffled 220 MB for 33 MB of input.
Evidence: 155 MB of that was the ranking shuffle, which carried all 17.4 million result rows because each count was repeated per window first.
Fix: Shuffle each stretch of equal counts once per twelve windows, number it with one running count per window, and repeat it afterwards. Crowded hours are still sliced over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1285 -> 674 s, shuffle 2.32 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 5294 -> 2266 s, shuffle 13.70 -> 4.43 GB, spill 0.39 -> 0.00 GB, read 0.83 -> 0.82 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1114 -> 649 s, shuffle 1.95 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -52,9 +52,9 @@ def running_sum(value: Column) -> Measure:
     return Measure(lambda window: F.sum(value).over(_so_far(window)), lambda _: F.sum(value), F.sum, _add)
 
 
-def row_number() -> Measure:
-    """Each row's place among the rows of its key, from 1, as a bigint."""
-    return running_sum(F.lit(1))
+def row_number(counted: Column | None = None) -> Measure:
+    """Each row's place among the rows of its key, or among those that are ``counted``, from 1, as a bigint."""
+    return running_sum(F.lit(1) if counted is None else counted.cast("int"))
 
 
 def running_max(value: Column) -> Measure:
@@ -101,17 +101,24 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> OrderedGroups:
         """Group ``rows``, which runs one sampling job over their key and order columns.
 
         Rows that tie in ``order`` stay in one slice, so it should tell a key's rows apart. If ``rows``
         are costly to compute, pass cheaper rows with the same key and order columns as ``like``.
+        With ``tasks``, the rows are shuffled to that many, however few bytes they are.
         """
         cuts = Cuts.find(rows if like is None else like, keys, order)
         if cuts is None:
-            return cls(rows, tuple(keys), tuple(order), None)
-        shuffled = cuts.with_slice(rows, _SLICE).repartition(*keys, _SLICE)
+            return cls(rows.repartition(tasks, *keys) if tasks else rows, tuple(keys), tuple(order), None)
+        placed = cuts.with_slice(rows, _SLICE)
+        shuffled = placed.repartition(tasks, *keys, _SLICE) if tasks else placed.repartition(*keys, _SLICE)
         # Spark reuses a shuffle only for readers that want the same of it. A generator that takes whole
         # rows keeps their different filters and projections from being pushed into it.
         whole_row = F.struct(*rows.drop(*keys).columns, cuts.is_heavy(F.col(_SLICE)).alias(_IS_HEAVY))
@@ -122,6 +129,10 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE, _IS_HEAVY)
 
+    def presorted(self) -> OrderedGroups:
+        """Sort the shuffled rows now. A scan would first add a column per measure, and sort those along."""
+        return replace(self, sliced=self.sliced.sortWithinPartitions(*self._slice_key(), *self.order))
+
     def scan(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
         window = self._within_slice().orderBy(*self.order)
@@ -157,8 +168,11 @@ class OrderedGroups:
         }
         return self._with_carry(scanned.withColumn("_place", F.row_number().over(window)), summaries, carry, combined)
 
+    def _slice_key(self) -> tuple[str, ...]:
+        return self.keys if self.cuts is None else (*self.keys, _SLICE, _IS_HEAVY)
+
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *(() if self.cuts is None else (_SLICE, _IS_HEAVY)))
+        return Window.partitionBy(*self._slice_key())
 
     def _earlier_slices(self, start: int) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(start, -1)

@@ -2,32 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.operators.ordered import OrderedGroups, previous, row_number, running_max
+from shoppulse.session import shuffle_partitions
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int | None, place: str) -> DataFrame:
+@dataclass(frozen=True)
+class Lists:
+    """Several lists per key that share one order. A row is shuffled once, however many of them it is on."""
+
+    includes: Sequence[Column]
+    """For each list, whether a row is on it."""
+    repeat: Callable[[DataFrame], DataFrame]
+    """Repeats each row for every list that it is on."""
+    list_no: Column
+    """The list that a repeated row stands for, from 0."""
+
+    def numbered(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], place: str) -> DataFrame:
+        """The repeated rows, each with its ``place`` on its list, from one running count per list."""
+        counts = {f"_count_{number}": row_number(included) for number, included in enumerate(self.includes)}
+        # The number of tasks is fixed because few bytes of rows can turn into many rows of output.
+        groups = OrderedGroups.of(rows, keys, order, tasks=shuffle_partitions(rows.sparkSession))
+        counted = groups.presorted().scan(**counts).rows.select(*rows.columns, F.array(*counts).alias(place))
+        return self.repeat(counted).withColumn(place, F.col(place)[self.list_no])
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int | None, place: str, lists: Lists | None = None
+) -> DataFrame:
     """Each key's first ``n`` rows in ascending ``order``, or all for None, numbered from 1 in ``place``.
 
     For a small ``n``, Spark trims every group to ``n`` rows in each task before it shuffles, so a heavy
     key costs nothing extra. Beyond the limit of that optimisation, heavy keys are numbered in slices.
-    The place is an int for any ``n``, and a bigint for None.
+    The place is an int for any ``n``, and a bigint for None. With ``lists``, each of those is numbered apart.
     """
-    if n is not None and n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if lists is not None:
+        numbered = lists.numbered(rows, keys, order, place)
+    elif n is not None and n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = OrderedGroups.of(rows, keys, order).scan(**{place: row_number()}).rows
     return numbered if n is None else numbered.where(F.col(place) <= n).withColumn(place, F.col(place).cast("int"))
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], score: str, tie_break: str, n: int | None) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], score: str, tie_break: str, n: int | None, lists: Lists | None = None
+) -> DataFrame:
     """Each key's ``n`` rows of highest ``score``, ties going to the lower ``tie_break``, with their ``rank_no``."""
     descending = rows.withColumn("_descending", -F.col(score))
-    return first_rows(descending, keys, ["_descending", tie_break], n, "rank_no").drop("_descending")
+    return first_rows(descending, keys, ["_descending", tie_break], n, "rank_no", lists).drop("_descending")
 
 
 def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import floor_to
 from shoppulse.operators.joins import join_lookup
-from shoppulse.operators.ranking import top_rows
+from shoppulse.operators.ranking import Lists, top_rows
 from shoppulse.plans.lineage import materialize
 from shoppulse.session import shuffle_partitions
 
@@ -107,8 +107,13 @@ class SlidingWindows:
         Ties go to the lower item.
         """
         runs = self._runs(panes, [item, *within], ["cnt"])
-        runs = materialize(runs) if n is None else self._contenders(runs, item, n, within)
-        ranked = top_rows(self.expand(runs), ["window_end", *within], "cnt", item, n)
+        if n is None:
+            # A piece has one count in all of its windows, so one sort of a cell's pieces ranks all of them.
+            pieces = materialize(self._pieces(runs))
+            ranked = top_rows(pieces, ["_cell", *within], "cnt", item, n, self._cell_windows())
+        else:
+            contenders = self._contenders(runs, item, n, within)
+            ranked = top_rows(self.expand(contenders), ["window_end", *within], "cnt", item, n)
         return ranked.select("window_end", *within, "rank_no", item, "cnt")
 
     def distinct_counts(self, rows: DataFrame, time: Column | str, value: str) -> DataFrame:
@@ -147,19 +152,32 @@ class SlidingWindows:
         runs = steps.select(*keys, "first_end", (next_step - self.slide).alias("last_end"), *totals)
         return runs.where("first_end <= last_end AND cnt > 0")
 
+    def _cut(self, stretches: DataFrame, length: int, start: str) -> DataFrame:
+        """Cut ``stretches`` at every multiple of ``length``; ``start`` is the multiple at or before each piece."""
+        starts = F.sequence(floor_to("first_end", length), "last_end", F.lit(length).cast("bigint"))
+        cut = {
+            "first_end": F.greatest("first_end", start),
+            "last_end": F.least("last_end", F.col(start) + (length - self.slide)),
+        }
+        return stretches.withColumn(start, F.explode(starts)).withColumns(cut)
+
+    def _pieces(self, runs: DataFrame) -> DataFrame:
+        """Cut the runs into pieces along a fixed grid; ``_cell`` is the first window end of a piece's cell."""
+        return self._cut(runs, GRID_WINDOWS * self.slide, "_cell")
+
+    def _cell_windows(self) -> Lists:
+        """The windows of a grid cell, each as the list of the pieces that lie in it."""
+        ends = (F.col("_cell") + number * self.slide for number in range(GRID_WINDOWS))
+        window_no = F.expr(f"int((window_end - _cell) div {self.slide})")
+        return Lists([end.between(F.col("first_end"), F.col("last_end")) for end in ends], self.expand, window_no)
+
     def _contenders(self, runs: DataFrame, item: str, n: int, within: Sequence[str]) -> DataFrame:
         """Cut the runs into pieces along a fixed grid, and keep the best ``n`` of those over the same windows.
 
         The others are beaten in every one of their windows. A grid cell has room for only so many
         different pieces, so what is left to expand no longer depends on the number of items.
         """
-        cell = GRID_WINDOWS * self.slide
-        cells = F.explode(F.sequence(floor_to("first_end", cell), "last_end", F.lit(cell).cast("bigint")))
-        cut = {
-            "first_end": F.expr("greatest(first_end, _cell)"),
-            "last_end": F.expr(f"least(last_end, _cell + {cell - self.slide})"),
-        }
         # Both ends in one number, which sorts faster than two.
         piece = F.expr(f"first_end * {GRID_WINDOWS} + (last_end - first_end)")
-        pieces = runs.withColumn("_cell", cells).withColumns(cut).withColumn("_piece", piece)
+        pieces = self._cut(runs, GRID_WINDOWS * self.slide, "_start").withColumn("_piece", piece)
         return top_rows(pieces, ["_piece", *within], "cnt", item, n).select(*runs.columns)

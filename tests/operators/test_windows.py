@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoppulse.operators.ordered import previous
@@ -36,6 +37,33 @@ def test_sliding_windows_equal_brute_force(spark, size, slide):
     assert rows_of(windows.distinct_counts(rows, "time", "item")) == sorted((end, len(c)) for end, c in truth.items())
 
 
+def assert_ranks_like_a_plain_window(spark, windows: SlidingWindows, n: int | None) -> None:
+    """On rows that repeat, lack a time, shelf or item, or lie far apart, and on no rows at all."""
+    dice = random.Random(windows.size)
+    times, shelves, items = [None, -(10**15), 10**15, *range(-60, 60)], ["a", "a", "", None], [None, *range(40)]
+    made = [(dice.choice(times), dice.choice(shelves), dice.choice(items)) for _ in range(500)]
+    rows = spark.createDataFrame(made + made[:50], "time bigint, shelf string, item bigint")
+    counts = windows.expand(windows.assign(rows, "time")).groupBy("window_end", "shelf", "item").count()
+    place = F.row_number().over(Window.partitionBy("window_end", "shelf").orderBy(F.desc("count"), "item"))
+    expected = rows_of(counts.select("window_end", "shelf", place, "item", "count"))
+
+    panes = windows.panes(rows, "time", ["shelf", "item"])
+    ranked = windows.top(panes, "item", n, ["shelf"])
+    assert rows_of(ranked) == [row for row in expected if n is None or row[2] <= n]
+    assert dict(ranked.dtypes)["rank_no"] == ("bigint" if n is None else "int")
+    assert rows_of(windows.top(panes.where("item < 0"), "item", n, ["shelf"])) == []
+
+
+@pytest.mark.parametrize(("size", "slide"), [(10, 10), (24, 2), (50, 1)])
+def test_full_rankings_of_odd_rows(spark, size, slide):
+    assert_ranks_like_a_plain_window(spark, SlidingWindows(size, slide), None)
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_full_rankings_of_crowded_windows_run_on_across_slices(spark):
+    assert_ranks_like_a_plain_window(spark, SlidingWindows(120, 10), None)
+
+
 @pytest.mark.parametrize(("size", "slide"), [(10, 3), (0, 1), (5, 0)])
 def test_sliding_windows_must_tile(size, slide):
     with pytest.raises(ValueError, match="multiple of the slide"):
