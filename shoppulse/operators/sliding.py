Shuffle each pane once for the sliding running sum

Symptom: hot_items_full_ranking still wrote 116 MB of shuffle for 33 MB of input.
Evidence: Its 1.8 million five-minute counts were turned into 5.4 million steps before the shuffle, 53 MB, because the running sum restarted every hour.
Fix: Restart the sum in blocks of 384 windows, or one window length if that is more, shuffle the counts themselves and make the steps afterwards. Groups stay bounded by the block.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1285 -> 674 s, shuffle 2.32 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 5294 -> 2266 s, shuffle 13.70 -> 4.43 GB, spill 0.39 -> 0.00 GB, read 0.83 -> 0.82 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1114 -> 649 s, shuffle 1.95 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -9,7 +9,8 @@ slides by the second. Here no row is copied per window:
    steps gives *runs*, the stretches of windows over which the total stays the same.
 3. Runs are written out as one row per window, which is the size of the result.
 
-The running sum restarts in every *span* of one window length, so no group grows with the data.
+The running sum restarts in every *block* of a few hundred windows, or of one window length if that is
+more, so no group grows with the data. A pane is shuffled once, or twice if it lies in two blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from shoppulse.plans.lineage import materialize
 from shoppulse.session import shuffle_partitions
 
 GRID_WINDOWS = 12
+BLOCK_WINDOWS = 32 * GRID_WINDOWS
 
 
 @dataclass(frozen=True)
@@ -129,25 +131,24 @@ class SlidingWindows:
         return present.groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
 
     def span(self) -> Column:
-        """The first window end of the span in which a pane enters."""
+        """The first window end of the span, a stretch of one window length, in which a pane enters."""
         return floor_to("first_end", self.size)
 
     def _runs(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """The keys, ``first_end``, ``last_end`` and the totals, for each run with rows in it."""
-        next_span, leaves = f"span + {self.size}", f"last_end + {self.slide}"
-        steps = panes.withColumn("span", self.span()).selectExpr(
-            *(f"`{name}`" for name in (*keys, *sums)),
-            f"""stack(3,
-                span, first_end, 1,
-                {next_span}, {next_span}, IF({leaves} >= {next_span}, 1, 0),
-                IF({leaves} >= {next_span}, {next_span}, span), {leaves}, -1
-            ) AS (span, first_end, _sign)""",
+        block = max(self.size, BLOCK_WINDOWS * self.slide)
+        # Nearly all panes are equally long, so their length compresses far better than their last end.
+        blocks = self._cut(panes, block, "_block").select(
+            *keys, *sums, "_block", F.expr(f"last_end - first_end + {self.slide} AS _length"), "first_end"
         )
-        # The number of tasks is fixed because few bytes of steps can turn into many rows of output.
-        steps = steps.where("_sign != 0").repartition(shuffle_partitions(panes.sparkSession), *keys, "span")
-        in_time = Window.partitionBy(*keys, "span").orderBy("first_end")
+        # The number of tasks is fixed because few bytes of panes can turn into many rows of output.
+        blocks = blocks.repartition(shuffle_partitions(panes.sparkSession), *keys, "_block")
+        enter_and_leave = F.expr("stack(2, first_end, 1, first_end + _length, -1) AS (first_end, _sign)")
+        next_block = F.col("_block") + block
+        steps = blocks.select(*keys, *sums, "_block", enter_and_leave).where(F.col("first_end") < next_block)
+        in_time = Window.partitionBy(*keys, "_block").orderBy("first_end")
         so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_step = F.coalesce(F.lead("first_end").over(in_time), F.expr(next_span))
+        next_step = F.coalesce(F.lead("first_end").over(in_time), next_block)
         totals = [F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in sums]
         runs = steps.select(*keys, "first_end", (next_step - self.slide).alias("last_end"), *totals)
         return runs.where("first_end <= last_end AND cnt > 0")

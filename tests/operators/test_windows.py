@@ -48,6 +48,7 @@ def assert_ranks_like_a_plain_window(spark, windows: SlidingWindows, n: int | No
     expected = rows_of(counts.select("window_end", "shelf", place, "item", "count"))
 
     panes = windows.panes(rows, "time", ["shelf", "item"])
+    assert rows_of(windows.counts(panes, ["shelf", "item"])) == rows_of(counts)
     ranked = windows.top(panes, "item", n, ["shelf"])
     assert rows_of(ranked) == [row for row in expected if n is None or row[2] <= n]
     assert dict(ranked.dtypes)["rank_no"] == ("bigint" if n is None else "int")

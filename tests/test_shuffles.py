@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shoppulse.jobs.registry import JOBS
+from shoppulse.jobs.traffic.counts import LAST_HOUR
 from shoppulse.sources.logs import USER_BEHAVIOR
 
 
@@ -42,3 +43,9 @@ def test_full_ranking_repeats_an_item_for_its_windows_only_after_the_shuffle(spa
     ranking = JOBS["hot_items_full_ranking"](spark, inbox.deliver(USER_BEHAVIOR, single_views(500)))
     assert 500 <= shuffles_of(ranking)[0].written <= 2 * 500
     assert ranking.count() == 12 * 500
+
+
+def test_a_pane_is_shuffled_once_for_the_running_sum(spark, inbox):
+    views = USER_BEHAVIOR.read(spark, inbox.deliver(USER_BEHAVIOR, single_views(500)))
+    counts = LAST_HOUR.counts(LAST_HOUR.panes(views, "ts_s", ["item_id"]), ["item_id"])
+    assert [shuffle.written for shuffle in shuffles_of(counts)] == [500, 500]
