Give ordinary users' visits one narrow shuffle of their own

Symptom: visitor_sessions shuffled 80 MB for 33 MB of input, and far more as soon as one user was heavy.
Evidence: The shuffle carried a second copy of each event's time for the window function. With a crawler in the log, the plan read all users' events three times and shuffled them twice more to count items.
Fix: Handle light and heavy users apart. Light users' events are shuffled once, without the copy, and summed up in place. Only heavy users are sliced, which costs one more scan when there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 403 s, shuffle 2.02 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.82 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 705 -> 137 MB; at 6 GB of input CPU 1754 -> 1007 s, shuffle 13.22 -> 3.76 GB, spill 0.35 -> 0.00 GB, read 3.07 -> 4.92 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 906 -> 147 MB; with hot keys, at 1 GB of input CPU 474 -> 449 s, shuffle 1.77 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.79 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 671 -> 139 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,23 @@ def describe_visits(behavior: DataFrame, idle_s: int) -> DataFrame:
     events = behavior.selectExpr(
         "user_id", "ts_s", "seq", "item_id", "behavior = 'pv' AS viewed", "behavior = 'buy' AS bought"
     )
-    groups = OrderedGroups.of(events, ["user_id"], ["ts_s", "seq"])
+    parts = OrderedGroups.by_weight(events, ["user_id"], ["ts_s", "seq"])
+    return reduce(DataFrame.unionByName, (_visits_of(groups, idle_s) for groups in parts))
+
+
+def _visits_of(groups: OrderedGroups, idle_s: int) -> DataFrame:
     continues = F.col("ts_s") - F.col("before.ts_s") < idle_s
     labelled = label_runs(groups, ["ts_s"], continues, F.struct("ts_s", "item_id")).rows
-    return labelled.groupBy("user_id", F.col("run.ts_s").alias("start_s")).agg(
+    # A light user's items fit into a set, which takes less memory than a row each. A heavy user's stay spread out.
+    items = F.size(F.collect_set("item_id")).cast("bigint") if groups.cuts is None else F.count_distinct("item_id")
+    events = labelled.withColumns({"start_s": F.col("run.ts_s"), "entry_item_id": F.col("run.item_id")})
+    return events.groupBy("user_id", "start_s").agg(
         F.max("ts_s").alias("end_s"),
         F.count("*").alias("event_cnt"),
         F.count_if("viewed").alias("views"),
         F.count_if("bought").alias("buys"),
-        F.count_distinct("item_id").alias("item_cnt"),
-        F.max("run.item_id").alias("entry_item_id"),
+        items.alias("item_cnt"),
+        F.max("entry_item_id").alias("entry_item_id"),
     )
 
 

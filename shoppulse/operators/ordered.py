@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoppulse.operators.slices import Cuts
+from shoppulse.session import shuffle_partitions
 
 _SLICE = "_slice"
 _IS_HEAVY = "_is_heavy"
@@ -125,6 +126,22 @@ class OrderedGroups:
         sliced = shuffled.select(*keys, _SLICE, F.inline(F.array(whole_row))).select(*rows.columns, _SLICE, _IS_HEAVY)
         return cls(sliced, tuple(keys), tuple(order), cuts)
 
+    @classmethod
+    def by_weight(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[OrderedGroups]:
+        """The light keys of ``rows`` and, if there are any, the heavy ones, as groups of their own.
+
+        Heavy keys cost one more read of the input. In return only their rows are sliced, read again for
+        summaries, and shuffled again by a later grouping within the keys.
+        """
+        # The number of tasks is fixed so that rows which compress well aren't packed into fewer, larger sorts.
+        tasks = shuffle_partitions(rows.sparkSession)
+        groups = cls.of(rows, keys, order, tasks=tasks)
+        if groups.cuts is None:
+            return [groups.presorted()]
+        is_heavy = groups.cuts.has_cut(rows.sparkSession, keys)
+        light = replace(groups, sliced=rows.where(~is_heavy).repartition(tasks, *keys), cuts=None)
+        return [light.presorted(), replace(groups, sliced=groups.sliced.where(is_heavy))]
+
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE, _IS_HEAVY)

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -63,6 +63,11 @@ class Cuts:
         ends = (F.get(self.places, number)[_HASH] for number in (slice_no - 1, slice_no))
         return self.place[_HASH].isin(*ends).eqNullSafe(True)
 
+    def has_cut(self, spark: SparkSession, keys: Sequence[str]) -> Column:
+        """Like ``is_heavy``, from the ``keys`` alone, so that Spark can test it before any slice is searched for."""
+        hashes = spark.range(1, numPartitions=1).select(F.array_distinct(self.places[_HASH])).first()[0]
+        return F.xxhash64(*keys).isin(hashes)
+
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the number of cuts below each row. All rows of a light key get the same.
 

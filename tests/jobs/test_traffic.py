@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import random
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from shoppulse import read_table
 from shoppulse.jobs.items.rankings import hot_items_report
 from shoppulse.jobs.pages.requests import access_log_parse, hot_urls_report
@@ -12,8 +15,9 @@ from shoppulse.jobs.traffic.summaries import (
     unique_visitors_bitmap,
     unique_visitors_sketch_rollup,
 )
+from shoppulse.jobs.traffic.visits import visitor_sessions
 from shoppulse.sources.logs import ACCESS_LOG, USER_BEHAVIOR
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_definition, rows_of
 from tests.inbox import Inbox
 
 
@@ -57,6 +61,17 @@ def test_next_day_needs_only_its_own_log_and_the_record(spark, tmp_path, out_dir
     ]
 
 
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize(("crawled", "others"), [(600, 600), (600, 0), (0, 60), (0, 0)])
+def test_visits_of_heavy_and_light_users_with_missing_and_repeated_values(spark, inbox, crawled, others):
+    dice = random.Random(0)
+    users = [None, *[-1] * crawled, *(number // 3 for number in range(others))]
+    items, kinds, times = [None, 1, 2, 3], [None, "pv", "PV", "buy"], [None, -1, 0, 0, 1799, 3599, 9000]
+    events = [(user, dice.choice(items), 1, dice.choice(kinds), dice.choice(times)) for user in users]
+    data_dir = inbox.deliver(USER_BEHAVIOR, [(seq, *event) for seq, event in enumerate(events + events[::7])])
+    assert_matches_definition("visitor_sessions", visitor_sessions(spark, data_dir), data_dir)
+
+
 def test_reports_are_written_as_utf8_text_in_time_order(spark, inbox, out_dir):
     hot_items_report(spark, inbox.deliver(USER_BEHAVIOR, views((1, 0), (2, 0))), out_dir)
     text = "".join(file.read_text("utf-8") for file in sorted(Path(out_dir).glob("reports_text/commit=0/part-*")))

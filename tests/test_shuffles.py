@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from shoppulse.jobs.registry import JOBS
 from shoppulse.jobs.traffic.counts import LAST_HOUR
+from shoppulse.operators.slices import MIN_SLICE_ROWS_SETTING
+from shoppulse.session import default_settings
 from shoppulse.sources.logs import USER_BEHAVIOR
 
 
@@ -49,3 +51,19 @@ def test_a_pane_is_shuffled_once_for_the_running_sum(spark, inbox):
     views = USER_BEHAVIOR.read(spark, inbox.deliver(USER_BEHAVIOR, single_views(500)))
     counts = LAST_HOUR.counts(LAST_HOUR.panes(views, "ts_s", ["item_id"]), ["item_id"])
     assert [shuffle.written for shuffle in shuffles_of(counts)] == [500, 500]
+
+
+def test_visits_shuffle_each_event_once_and_no_column_twice(spark, inbox):
+    visits = JOBS["visitor_sessions"](spark, inbox.deliver(USER_BEHAVIOR, single_views(500)))
+    assert shuffles_of(visits) == [Shuffle(written=500, read=500, columns=6)]
+
+
+def test_a_crawler_does_not_send_the_other_users_events_through_more_shuffles(spark, inbox):
+    crawled, others = 4_000, 16_000
+    users = [-1] * crawled + [number // 4 for number in range(others)]
+    events = [(seq, user, seq, 1, "pv", seq) for seq, user in enumerate(users)]
+    with default_settings(spark, {MIN_SLICE_ROWS_SETTING: "512"}):
+        shuffles = shuffles_of(JOBS["visitor_sessions"](spark, inbox.deliver(USER_BEHAVIOR, events)))
+    *smaller, largest = sorted(shuffles)
+    assert largest.written == largest.read == others
+    assert max(shuffle.written for shuffle in smaller) == crawled
