@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import floor_to
 from shoppulse.operators.joins import join_lookup
-from shoppulse.operators.ranking import Lists, top_rows
+from shoppulse.operators.ranking import Lists, top_rows, trims_early
 from shoppulse.plans.lineage import materialize
 from shoppulse.session import shuffle_partitions
 
@@ -108,11 +108,20 @@ class SlidingWindows:
 
         Ties go to the lower item.
         """
-        runs = self._runs(panes, [item, *within], ["cnt"])
+        many_short_lists = bool(within) and trims_early(panes, n)
+        runs = self._runs(panes, [item, *within], ["cnt"], with_task=many_short_lists)
         if n is None:
             # A piece has one count in all of its windows, so one sort of a cell's pieces ranks all of them.
             pieces = materialize(self._pieces(runs))
             ranked = top_rows(pieces, ["_cell", *within], "cnt", item, n, self._cell_windows())
+        elif many_short_lists:
+            # Spread over many lists, few of a task's pieces cover the same windows, so Spark would trim little.
+            # Each task picks its own leaders instead, and one shuffle by cell serves both rankings that follow.
+            cell = ["_cell", *within]
+            leaders = self._leaders(self._pieces(runs), item, n, [*cell, "_task"]).drop("_task")
+            gathered = leaders.repartition(shuffle_partitions(panes.sparkSession), *cell)
+            contenders = self._contenders(gathered, item, n, cell)
+            ranked = top_rows(self.expand(contenders), ["window_end", *cell], "cnt", item, n)
         else:
             contenders = self._contenders(runs, item, n, within)
             ranked = top_rows(self.expand(contenders), ["window_end", *within], "cnt", item, n)
@@ -134,21 +143,31 @@ class SlidingWindows:
         """The first window end of the span, a stretch of one window length, in which a pane enters."""
         return floor_to("first_end", self.size)
 
-    def _runs(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """The keys, ``first_end``, ``last_end`` and the totals, for each run with rows in it."""
+    def _runs(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str], with_task: bool = False) -> DataFrame:
+        """The keys, ``first_end``, ``last_end`` and the totals, for each run with rows in it.
+
+        ``with_task`` adds ``_task``, the number of a run's task. Grouping by that takes no further shuffle.
+        """
         block = max(self.size, BLOCK_WINDOWS * self.slide)
         # Nearly all panes are equally long, so their length compresses far better than their last end.
         blocks = self._cut(panes, block, "_block").select(
             *keys, *sums, "_block", F.expr(f"last_end - first_end + {self.slide} AS _length"), "first_end"
         )
-        # The number of tasks is fixed because few bytes of panes can turn into many rows of output.
-        blocks = blocks.repartition(shuffle_partitions(panes.sparkSession), *keys, "_block")
         enter_and_leave = F.expr("stack(2, first_end, 1, first_end + _length, -1) AS (first_end, _sign)")
-        next_block = F.col("_block") + block
-        steps = blocks.select(*keys, *sums, "_block", enter_and_leave).where(F.col("first_end") < next_block)
-        in_time = Window.partitionBy(*keys, "_block").orderBy("first_end")
+        # The number of tasks is fixed because few bytes of panes can turn into many rows of output.
+        tasks = shuffle_partitions(panes.sparkSession)
+        if with_task:
+            # All panes leave by the end of their block, so a key's blocks in one task can share a running sum.
+            blocks = blocks.withColumn("_task", F.pmod(F.hash(*keys, "_block"), tasks))
+            keys = group = [*keys, "_task"]
+            steps = blocks.repartitionById(tasks, "_task").select(*group, *sums, enter_and_leave)
+        else:
+            group = [*keys, "_block"]
+            steps = blocks.repartition(tasks, *group).select(*group, *sums, enter_and_leave)
+            steps = steps.where(f"first_end < _block + {block}")
+        in_time = Window.partitionBy(*group).orderBy("first_end")
         so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_step = F.coalesce(F.lead("first_end").over(in_time), next_block)
+        next_step = F.coalesce(F.lead("first_end").over(in_time), floor_to("first_end", block) + block)
         totals = [F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in sums]
         runs = steps.select(*keys, "first_end", (next_step - self.slide).alias("last_end"), *totals)
         return runs.where("first_end <= last_end AND cnt > 0")
@@ -182,3 +201,12 @@ class SlidingWindows:
         piece = F.expr(f"first_end * {GRID_WINDOWS} + (last_end - first_end)")
         pieces = self._cut(runs, GRID_WINDOWS * self.slide, "_start").withColumn("_piece", piece)
         return top_rows(pieces, ["_piece", *within], "cnt", item, n).select(*runs.columns)
+
+    def _leaders(self, pieces: DataFrame, item: str, n: int, group: Sequence[str]) -> DataFrame:
+        """The pieces that are among the best ``n`` of their ``group`` in at least one window."""
+        order = [F.desc("cnt"), item]
+        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        places = [F.when(inside, F.count_if(inside).over(so_far)) for inside in self._cell_windows().includes]
+        # Sorted first, so that the sort doesn't hold a column per window.
+        placed = pieces.sortWithinPartitions(*group, *order).withColumn("_best_place", F.least(*places))
+        return placed.where(F.col("_best_place") <= n).drop("_best_place")

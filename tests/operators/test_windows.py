@@ -65,6 +65,11 @@ def test_full_rankings_of_crowded_windows_run_on_across_slices(spark):
     assert_ranks_like_a_plain_window(spark, SlidingWindows(120, 10), None)
 
 
+@pytest.mark.parametrize(("size", "slide", "n"), [(10, 10, 3), (24, 2, 1), (50, 1, 2), (120, 10, 1001)])
+def test_top_items_per_group_of_odd_rows(spark, size, slide, n):
+    assert_ranks_like_a_plain_window(spark, SlidingWindows(size, slide), n)
+
+
 @pytest.mark.parametrize(("size", "slide"), [(10, 3), (0, 1), (5, 0)])
 def test_sliding_windows_must_tile(size, slide):
     with pytest.raises(ValueError, match="multiple of the slide"):

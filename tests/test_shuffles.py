@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shoppulse.jobs.registry import JOBS
 from shoppulse.jobs.traffic.counts import LAST_HOUR
 from shoppulse.operators.slices import MIN_SLICE_ROWS_SETTING
-from shoppulse.session import default_settings
+from shoppulse.session import default_settings, shuffle_partitions
 from shoppulse.sources.logs import USER_BEHAVIOR
 
 
@@ -36,9 +36,9 @@ def shuffles_of(result: DataFrame) -> list[Shuffle]:
     return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
 
 
-def single_views(items: int, categories: int = 1) -> list[tuple]:
+def single_views(items: int) -> list[tuple]:
     """One view of each item, spread over an hour."""
-    return [(item, 1, item, item % categories, "pv", item * 97 % 3600) for item in range(items)]
+    return [(item, 1, item, 1, "pv", item * 97 % 3600) for item in range(items)]
 
 
 def test_full_ranking_repeats_an_item_for_its_windows_only_after_the_shuffle(spark, inbox):
@@ -67,3 +67,10 @@ def test_a_crawler_does_not_send_the_other_users_events_through_more_shuffles(sp
     *smaller, largest = sorted(shuffles)
     assert largest.written == largest.read == others
     assert max(shuffle.written for shuffle in smaller) == crawled
+
+
+def test_only_each_tasks_leaders_of_a_crowded_category_are_shuffled_to_its_ranking(spark, inbox):
+    ranking = JOBS["hot_items_per_category"](spark, inbox.deliver(USER_BEHAVIOR, single_views(20_000)))
+    leaders, *panes = shuffles_of(ranking)
+    assert [shuffle.written for shuffle in panes] == [20_000, 20_000]
+    assert leaders.written < ranking.count() * shuffle_partitions(spark)
